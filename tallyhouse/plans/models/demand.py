@@ -1,10 +1,18 @@
 """How much of each product is bought: its response to price, and its forecast."""
 
+from statistics import fmean
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.settlement.pricing import billed_lines, sold_lines
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.scratch import materialize
+
+YEAR_WEEKS = 52
+YEARS_LEARNED = 3
+# A week's season is the mean of this many weeks on either side and itself.
+SEASON_REACH = 3
 
 
 def price_elasticity(spark: SparkSession, data_dir: str, min_lines: int = 30) -> DataFrame:
@@ -23,3 +31,57 @@ def price_elasticity(spark: SparkSession, data_dir: str, min_lines: int = 30) ->
         .where(f"n_lines >= {min_lines} AND price_varies")
         .drop("price_varies")
     )
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, first_monday: str = "2024-09-30", weeks: int = 13) -> DataFrame:
+    """Each product's forecast units for the weeks from `first_monday`, beside what was really sold.
+
+    The forecast is the mean of two simple ones, which errs less than either: the product's weekly mean
+    over the last year, and its longer-run level times the season of the whole business. The level
+    weighs each whole year half as much as the next. Only demand before `first_monday` is learned from.
+    """
+    inputs, origin = Inputs(spark, data_dir), F.lit(first_monday).cast("date")
+    demand = materialize(
+        sold_lines(inputs.lines().where("quantity > 0"), inputs.invoices())
+        .groupBy("product_id", F.floor(F.datediff("invoice_date", origin) / 7).cast("int").alias("week"))
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("n_lines"))
+    )
+    past = demand.where("week < 0")
+    seasons = F.posexplode(F.lit(_seasonal_factors(past, weeks))).alias("week", "season")
+    return (
+        _weekly_levels(past)
+        .select("*", seasons)
+        .join(demand.where("week >= 0"), ["product_id", "week"], "left")
+        .select(
+            "product_id",
+            F.date_add(origin, F.col("week") * 7).alias("week_start"),
+            F.expr("coalesce(units, 0) AS actual_units"),
+            F.expr("(last_year + level * season) / 2 AS forecast_units"),
+        )
+    )
+
+
+def _weekly_levels(past: DataFrame) -> DataFrame:
+    """Per product the mean weekly units of the `last_year`, and the `level` over the whole years it has been sold."""
+    yearly = [f"sum(if((-1 - week) DIV {YEAR_WEEKS} = {age}, units, 0)) / {YEAR_WEEKS}" for age in range(YEARS_LEARNED)]
+    weighted = " + ".join(f"if({age} < n_years, means[{age}] / {2**age}, 0)" for age in range(YEARS_LEARNED))
+    return (
+        past.groupBy("product_id")
+        .agg(
+            F.expr(f"array({', '.join(yearly)}) AS means"),
+            F.expr(f"least(greatest(-min(week) DIV {YEAR_WEEKS}, 1), {YEARS_LEARNED}) AS n_years"),
+        )
+        .selectExpr("product_id", "means[0] AS last_year", f"({weighted}) / (2 - pow(0.5, n_years - 1)) AS level")
+    )
+
+
+def _seasonal_factors(past: DataFrame, weeks: int) -> list[float]:
+    """How busy each coming week was in earlier years, by lines sold, which one bulk order cannot sway."""
+    oldest = -YEARS_LEARNED * YEAR_WEEKS
+    lines = dict(past.groupBy(F.greatest("week", F.lit(oldest - 1))).agg(F.sum("n_lines")).collect())
+    n_years = min(-min(lines, default=0) // YEAR_WEEKS, YEARS_LEARNED)
+    cycle = [sum(lines.get(week - age * YEAR_WEEKS, 0) for age in range(1, n_years + 1)) for week in range(YEAR_WEEKS)]
+    if not any(cycle):
+        return [1.0] * weeks
+    nearby = range(-SEASON_REACH, SEASON_REACH + 1)
+    return [fmean(cycle[(week + step) % YEAR_WEEKS] for step in nearby) / fmean(cycle) for week in range(weeks)]
