@@ -30,6 +30,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return facts.withColumns(copies).join(lookup, list(copies), how).drop(*copies)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch. A small batch spares the table its shuffle."""
+    return lookup_join(table, batch.select(key).distinct(), key, "left_semi")
+
+
 class TimeSlots(NamedTuple):
     """Cuts time into spans of `days` and deals them onto a ring of `count` slots.
 

@@ -19,7 +19,9 @@ class RejectedRowError(ValueError):
 
 
 class Check(NamedTuple):
-    failed: Column
+    """`failed` is a SQL condition; a row for which it is null passes."""
+
+    failed: str
     error_code: str
     error_column: str | None = None
 
@@ -41,14 +43,12 @@ class Field(NamedTuple):
 
 def screen(df: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Give each row the error of the first check that it fails, unless it has one already."""
-    errors = [
-        F.when(check.failed, F.array(F.lit(check.error_code), F.lit(check.error_column))) for check in checks
-    ]
-    if "error_code" in df.columns:
-        errors.insert(0, F.expr("if(error_code IS NULL, NULL, array(error_code, error_column))"))
-    first = F.coalesce(*errors, F.expr("cast(NULL AS array<string>)"))
-    verdict = {"error_code": F.expr("_error[0]"), "error_column": F.expr("_error[1]")}
-    return df.withColumn("_error", first).withColumns(verdict).drop("_error")
+    cases = ["WHEN error_code IS NOT NULL THEN array(error_code, error_column)"] if "error_code" in df.columns else []
+    for failed, code, column in checks:
+        cases.append(f"WHEN {failed} THEN array('{code}', {repr(column) if column else 'NULL'})")
+    others = [f"`{name}`" for name in df.columns if name not in ("error_code", "error_column")]
+    screened = df.selectExpr(*others, f"CASE {' '.join(cases)} END AS _error")
+    return screened.selectExpr(*others, "_error[0] AS error_code", "_error[1] AS error_column")
 
 
 def screen_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -62,12 +62,12 @@ def screen_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         text, value = field.text, f"_values.`{field.name}`"
         if field.parse:
             values.append(field.parse(F.expr(text)).alias(field.name))
-            checks.append(Check(F.expr(f"{value} IS NULL AND {text} != ''"), "conversion", field.source))
+            checks.append(Check(f"{value} IS NULL AND {text} != ''", "conversion", field.source))
         else:
             values.append(F.expr(text).alias(field.name))
-        checks.append(Check(F.expr(f"{value} IS NULL"), "missing", field.source))
+        checks.append(Check(f"{value} IS NULL", "missing", field.source))
         if field.max_chars:
-            checks.append(Check(F.expr(f"length({value}) > {field.max_chars}"), "too_long", field.source))
+            checks.append(Check(f"length({value}) > {field.max_chars}", "too_long", field.source))
     screened = screen(with_column_once(records, "_values", F.struct(*values)), checks)
     return screened.drop(*(field.source for field in fields)).select("*", "_values.*").drop("_values")
 
@@ -75,7 +75,7 @@ def screen_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def screen_parent(df: DataFrame, column: str, parent: DataFrame, parent_column: str, label: str | None = None) -> DataFrame:
     """Mark as `orphan` the rows whose non-null `column` is not among the parent's unique keys."""
     keys = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("_has_parent"))
-    orphan = Check(F.expr(f"`{column}` IS NOT NULL AND _has_parent IS NULL"), "orphan", label or column)
+    orphan = Check(f"`{column}` IS NOT NULL AND _has_parent IS NULL", "orphan", label or column)
     return screen(lookup_join(df, keys, column, "left"), [orphan]).drop("_has_parent")
 
 
@@ -121,4 +121,4 @@ def _extremes(screened: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def _screen_keys(df: DataFrame, refused: DataFrame, key: str, label: str | None) -> DataFrame:
     marked = lookup_join(df, refused.select(key, F.lit(True).alias("_refused")), key, "left")
-    return screen(marked, [Check(F.col("_refused"), "duplicate_key", label or key)]).drop("_refused")
+    return screen(marked, [Check("_refused", "duplicate_key", label or key)]).drop("_refused")

@@ -15,7 +15,7 @@ HOLIDAY_FIELDS = (Field("DATE", "falls_on", parse_day_month), Field("HOLIDAY", "
 def screen_holidays(inputs: Inputs) -> DataFrame:
     """Every data line with the month and day it `falls_on`, its name and its verdict."""
     screened = screen_fields(inputs.records("holiday_file"), HOLIDAY_FIELDS)
-    return screen(screened, [Check(F.expr("holiday_name = ''"), "missing", "HOLIDAY")])
+    return screen(screened, [Check("holiday_name = ''", "missing", "HOLIDAY")])
 
 
 def days_covering(df: DataFrame, date: str) -> DataFrame:

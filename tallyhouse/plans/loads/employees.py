@@ -47,32 +47,31 @@ def refresh_employees(commit: Commit, inputs: Inputs, strict: bool = False, swap
     return store_dimension(commit, EMPLOYEE, swap_day_and_month(screened) if swap_dates else screened, "EMPLOYEE_ID", strict)
 
 
-def run_employee_append(inputs: Inputs, store: TableStore) -> DataFrame:
+def append_employees(commit: Commit, inputs: Inputs) -> DataFrame:
     """Append each staff list whole or not at all, and return a report with the first bad line of each failed one.
 
     A list fails on an invalid line, or on an id that is stored already or is on another valid line.
     """
-    with store.commit() as commit:
-        screened = screen_employees(inputs)
-        stored = commit.read(EMPLOYEE.name, like=screened)
-        lines = commit.scratch.materialize(screen_unique(screened, EMPLOYEE.key, stored, "EMPLOYEE_ID"))
-        passing = lookup_join(lines, rejected(lines).select("file_name").distinct(), "file_name", "left_anti")
-        commit.append(EMPLOYEE.name, passing.select(EMPLOYEE.columns))
-
-        counts = lines.groupBy("file_name").agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(error_code != 'duplicate_key') AS n_invalid"),
-            F.expr("count_if(error_code = 'duplicate_key') AS n_key_clashes"),
-            F.expr("min(struct(line_no, raw_line, error_code, error_column)) FILTER (WHERE error_code IS NOT NULL) AS offence"),
-        )
-        files = inputs.read("employee_file").select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
-        report = files.selectExpr(
-            "* EXCEPT (offence)",
-            "if(offence IS NULL, 'loaded', 'failed') AS status",
-            "if(offence IS NULL, n_lines, 0) AS rows_loaded",
-            "offence",
-        )
-        return commit.append(FILE_REPORTS, report)
+    screened = screen_employees(inputs)
+    stored = commit.read(EMPLOYEE.name, like=screened)
+    lines = commit.scratch.materialize(screen_unique(screened, EMPLOYEE.key, stored, "EMPLOYEE_ID"))
+    passing = lookup_join(lines, rejected(lines).select("file_name").distinct(), "file_name", "left_anti")
+    commit.append(EMPLOYEE.name, passing.select(EMPLOYEE.columns))
+
+    counts = lines.groupBy("file_name").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(error_code != 'duplicate_key') AS n_invalid"),
+        F.expr("count_if(error_code = 'duplicate_key') AS n_key_clashes"),
+        F.expr("min(if(error_code IS NULL, NULL, struct(line_no, raw_line, error_code, error_column))) AS offence"),
+    )
+    files = inputs.read("employee_file").select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+    report = files.selectExpr(
+        "* EXCEPT (offence)",
+        "if(offence IS NULL, 'loaded', 'failed') AS status",
+        "if(offence IS NULL, n_lines, 0) AS rows_loaded",
+        "offence",
+    )
+    return commit.append(FILE_REPORTS, report)
 
 
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,8 @@ def employee_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_employee_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome for each staff list of a strict append to an empty table."""
-    return run_employee_append(Inputs(spark, data_dir), TableStore.temporary(spark)).drop("offence")
+    with TableStore.temporary(spark).commit() as commit:
+        return append_employees(commit, Inputs(spark, data_dir)).drop("offence")
 
 
 def rewrite_employee_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Table
+from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVOICE_LINE, PRICE, PRODUCT, Table
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import Check, screen, screen_parent
 from tallyhouse.operators.transforms import union_tagged
@@ -22,8 +22,8 @@ NUMBERED_LINES = "numbered_line"
 
 def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Screen typed rows for required values, then lengths, then the foreign keys into the given `parents`."""
-    checks = [Check(F.isnull(name), "missing", name) for name in table.required]
-    checks += [Check(F.length(name) > limit, "too_long", name) for name, limit in table.max_chars.items()]
+    checks = [Check(f"{name} IS NULL", "missing", name) for name in table.required]
+    checks += [Check(f"length({name}) > {limit}", "too_long", name) for name, limit in table.max_chars.items()]
     screened = screen(rows.select(table.columns), checks)
     for column, (parent, parent_column) in table.foreign_keys.items():
         if parent in parents:
@@ -31,6 +31,11 @@ def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     return screened
 
 
+def stored_dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The parents of the sales tables."""
+    return {table.name: snapshot.read(table.name) for table in (CALENDAR, CLIENT, EMPLOYEE, PRODUCT)}
+
+
 def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataFrame], strict: bool = False) -> None:
     """Replace the four sales tables and their quarantines, parents first.
 

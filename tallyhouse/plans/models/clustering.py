@@ -1,13 +1,17 @@
 """K-means from several starts."""
 
-from pyspark.ml.clustering import KMeans
+import math
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.transforms import spread
 from tallyhouse.session import run_together
 
 STARTS = 3
+POINTS_PER_TASK = 20_000
+MAX_TASKS = 20_000
 
 
 def with_cluster(points: DataFrame, key: str, name: str, k: int, max_iterations: int, seed: int) -> DataFrame:
@@ -16,20 +20,17 @@ def with_cluster(points: DataFrame, key: str, name: str, k: int, max_iterations:
     Of several runs the tightest wins, among those that fill the most clusters. The points are put in
     the order of their unique `key` first, so the starts do not depend on how the input was laid out.
     """
-    ordered = spread(points.select(key, "features"), key).sortWithinPartitions(key).persist()
-    try:
-        if ordered.count() == 0:
-            return points.withColumn(name, F.lit(0))
-        runs = [
-            KMeans(k=k, maxIter=max_iterations, tol=5e-3, initSteps=min(k, 5), seed=seed + start, predictionCol=name)
-            for start in range(STARTS)
-        ]
-
-        def fit(run: KMeans) -> tuple:
-            model = run.fit(ordered)
-            return (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost), model
-
-        fitted = run_together(points.sparkSession, *(lambda run=run: fit(run) for run in runs))
-    finally:
-        ordered.unpersist()
-    return min(fitted, key=lambda result: result[0])[1].transform(points)
+    n_points = points.count()
+    if n_points == 0:
+        return points.withColumn(name, F.lit(0))
+    n_tasks = min(math.ceil(n_points / POINTS_PER_TASK), MAX_TASKS)
+    ordered = points.select(key, "features").repartition(n_tasks, key).sortWithinPartitions(key)
+
+    def fit(start: int) -> tuple[int, float, KMeansModel]:
+        kmeans = KMeans(k=k, maxIter=max_iterations, tol=5e-3, initSteps=5, seed=seed + start, predictionCol=name)
+        model = kmeans.fit(ordered)
+        return k - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
+
+    runs = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
+    *_, best = min(runs, key=lambda run: run[:2])
+    return best.transform(points)

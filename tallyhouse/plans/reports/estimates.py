@@ -14,6 +14,9 @@ BUYER_SKETCHES = "buyer_sketch"
 SKETCH_BITS = 14
 # Quantiles are off by at most 1 / 2000 of a group's rows.
 QUANTILE_ACCURACY = 2000
+# With this many products tracked, a count is off by at most 0.03% of all rows, in any order of rows.
+ITEMS_TRACKED = 10_000
+SKETCHES_PER_MERGE = 1000
 
 
 def add_buyer_sketches(commit: Commit, invoices: DataFrame, lines: DataFrame) -> None:
@@ -54,15 +57,22 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:
-    """The products on at least `min_share` of the line feed's rows, copies included."""
-    counts = (
+    """The products on at least `min_share` of the line feed's rows, copies included, with their estimated rows.
+
+    Tasks exchange frequent-item sketches, merged in two steps, instead of a count for every product.
+    """
+    return (
         Inputs(spark, data_dir)
         .read("invoice_lines")
         .where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("tasks")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {ITEMS_TRACKED}) AS sketch"), F.expr("count(*) AS n_rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {ITEMS_TRACKED}) AS sketch", "sum(n_rows) AS n_rows")
+        .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {ITEMS_TRACKED})) AS (product_id, approx_rows)")
+        .where(F.col("approx_rows") >= F.col("n_rows") * min_share)
+        .drop("n_rows")
     )
-    return counts.where(F.col("approx_rows") >= counts.select(F.sum("approx_rows") * min_share).scalar())
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

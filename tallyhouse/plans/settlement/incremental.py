@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS
 from tallyhouse.model import Sales
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.operators.mutations import update_from, upsert
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, gross_amounts, sold_lines
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, settle
@@ -37,11 +38,12 @@ def merge_batch(commit: Commit, batch: Sales) -> None:
         lambda: commit.append_new(RECEIVED_LINES, batch.lines.withColumn("bucket", bucket), "line_id", "bucket"),
     )
     touched = new_headers.select("invoice_id", "bucket").union(new_lines.select("invoice_id", "bucket"))
-    touched = touched.where("invoice_id IS NOT NULL").distinct()
+    touched = commit.scratch.materialize(touched.where("invoice_id IS NOT NULL").distinct())
     buckets = partition_values(touched, "bucket")
 
-    invoices = commit.read(RECEIVED_INVOICES, buckets).join(touched.select("invoice_id"), "invoice_id", "left_semi")
-    settled = settle(batch._replace(invoices=invoices, lines=commit.read(RECEIVED_LINES, buckets)))
+    invoices = narrowed_to(commit.read(RECEIVED_INVOICES, buckets), touched, "invoice_id")
+    lines = narrowed_to(commit.read(RECEIVED_LINES, buckets), touched, "invoice_id")
+    settled = settle(Sales(invoices, lines, narrowed_to(batch.prices, lines, "product_id"), batch.discounts))
     stored = commit.read(SETTLED, buckets, like=settled)
     commit.replace_partitions(SETTLED, upsert(stored, settled, "invoice_id", touched), "bucket", buckets)
 

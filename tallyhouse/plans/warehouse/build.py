@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import CALENDAR, CLIENT, EMPLOYEE, PRODUCT
 from tallyhouse.plans.loads.calendar import refresh_calendar
 from tallyhouse.plans.loads.clients import refresh_clients
 from tallyhouse.plans.loads.employees import refresh_employees
 from tallyhouse.plans.loads.geography import refresh_geography
 from tallyhouse.plans.loads.products import refresh_products
-from tallyhouse.plans.loads.sales import refresh_sales
+from tallyhouse.plans.loads.sales import refresh_sales, stored_dimensions
 from tallyhouse.plans.loads.stock import refresh_stock
 from tallyhouse.plans.settlement.settle import store_settlement
 from tallyhouse.plans.settlement.steps import stored_sales
-from tallyhouse.plans.warehouse.catalog import Warehouse
+from tallyhouse.plans.warehouse.catalog import SHOWN_VERSION, Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit
@@ -31,7 +30,7 @@ def _load_feeds(commit: Commit, inputs: Inputs) -> None:
 
 
 def _load_sales(commit: Commit, inputs: Inputs) -> None:
-    refresh_sales(commit, inputs, {table.name: commit.read(table.name) for table in (CALENDAR, CLIENT, EMPLOYEE, PRODUCT)})
+    refresh_sales(commit, inputs, stored_dimensions(commit))
 
 
 def _settle(commit: Commit, _: Inputs) -> None:
@@ -50,7 +49,10 @@ def run_build(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     for number in range(warehouse.store.snapshot().notes.get(_NEXT_STAGE, 0), len(_STAGES)):
         with warehouse.store.commit() as commit:
             _STAGES[number](commit, inputs)
-            commit.notes[_NEXT_STAGE] = (number + 1) % len(_STAGES)
+            commit.notes.setdefault(SHOWN_VERSION, commit.version - 1)
+            commit.notes[_NEXT_STAGE] = number + 1
+            if number + 1 == len(_STAGES):
+                del commit.notes[SHOWN_VERSION], commit.notes[_NEXT_STAGE]
     warehouse.publish()
     return warehouse.control_totals()
 

@@ -10,17 +10,19 @@ from tallyhouse.model import INVOICE, TABLES, Table
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.settlement.steps import stored_sales
 from tallyhouse.plans.settlement.views import register_views
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Snapshot, TableStore
 
+# While a job of several commits is under way, this note holds the version that SQL users go on seeing.
+SHOWN_VERSION = "shown_version"
+
 
 class Warehouse:
-    """Opens the warehouse at `location` as the database `name`, creating whatever does not exist yet."""
+    """Opens a store as the database `name`, creating whichever of the ten tables do not exist yet."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark = spark
+    def __init__(self, store: TableStore, name: str):
+        self.spark = spark = store.spark
+        self.store = store
         self.name = name
-        self.store = TableStore(spark, location)
         if missing := [table for table in TABLES.values() if not self.store.snapshot().has(table.name)]:
             with self.store.commit() as commit:
                 for table in missing:
@@ -37,17 +39,17 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder whose files last as long as the application."""
-        return cls(spark, f"warehouse_{uuid.uuid4().hex[:12]}", Scratch(spark).new_path())
+        return cls(TableStore.temporary(spark), f"warehouse_{uuid.uuid4().hex[:12]}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"`{self.name}`.{name}")
 
     def publish(self) -> None:
-        """Point the database's tables and the settlement views at the store's latest commit.
+        """Point the database's tables and the settlement views at the store's latest complete state.
 
         The catalog switches one table at a time, children first, so lines go before their invoices.
         """
-        snapshot = self.store.snapshot()
+        snapshot = self.store.snapshot(self.store.snapshot().notes.get(SHOWN_VERSION))
         for name in reversed(list(TABLES)):
             self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {_quoted(self._location(snapshot, name))}")
         register_views(stored_sales(snapshot))

@@ -25,6 +25,8 @@ from tallyhouse.sources.scratch import Scratch
 # Runs of 2 ** 20 neighbouring ids share a bucket, so a batch of recent ids touches few buckets.
 BUCKET_RUN_BITS = 20
 MIN_BUCKETS = 64
+# Up to this many partitions, every task writes its own file in each and no shuffle is needed.
+FEW_PARTITIONS = 2
 
 
 def rejects_of(name: str) -> str:
@@ -62,8 +64,10 @@ class TableStore:
         """An empty store in the shared folder that lasts as long as the application."""
         return cls(spark, Scratch(spark).new_path())
 
-    def snapshot(self) -> "Snapshot":
-        """The tables as of the latest commit. Later commits do not change what it reads."""
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """The tables as of the latest commit, or of an earlier one. Later commits do not change what it reads."""
+        if version:
+            return Snapshot(self, json.loads(self.root.read_text(self._commit_file(version))))
         while self.root.has(name := self._commit_file(self._state["version"] + 1)):
             self._state = json.loads(self.root.read_text(name))
         return Snapshot(self, self._state)
@@ -91,6 +95,7 @@ class Snapshot:
     def __init__(self, store: TableStore, state: dict[str, Any]):
         self.spark = store.spark
         self.state = state
+        self.version: int = state["version"]
         self.notes: dict[str, Any] = state["notes"]
         self._root = store.root
         self._tables: dict[str, dict[str, Any]] = state["tables"]
@@ -102,6 +107,12 @@ class Snapshot:
         """The Parquet folders that hold a table, for readers that do not use this library."""
         return [self._root.path(folder) for folder in self._tables[name]["folders"]]
 
+    def superseded_locations(self) -> list[str]:
+        """The writes that no table uses any more. They may be deleted once no job is reading or writing the store."""
+        in_use = {"/".join(folder.split("/")[:2]) for table in self._tables.values() for folder in table["folders"]}
+        writes = (f"{name}/{write}" for name in self._tables for write in self._root.children(name))
+        return [self._root.path(write) for write in writes if write not in in_use]
+
     def bucket(self, key: str) -> Column:
         """The partition of a row by its integer id. Null ids share the first one."""
         return F.expr(f"coalesce(pmod(shiftright({key}, {BUCKET_RUN_BITS}), {self.state['buckets']}), 0)")
@@ -143,15 +154,15 @@ class Commit(Snapshot):
 
     def append_new(self, name: str, rows: DataFrame, key: str, partition_by: str) -> DataFrame:
         """Append the rows whose unique `key` is not stored yet, looking only in the partitions they touch."""
-        if self.has(name):
-            rows = rows.join(self.read(name, partition_values(rows, partition_by)).select(key), key, "left_anti")
-        return self.append(name, rows, partition_by)
+        touched = partition_values(rows, partition_by)
+        new = rows.join(self.read(name, touched, like=rows).select(key), key, "left_anti")
+        return self._switch(name, self._write(name, new, partition_by, touched), kept=self._folders(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable[Any]) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Sequence[Any]) -> DataFrame:
         """Put `rows` in place of the partitions with these values; the other folders are not touched."""
         replaced = {str(value) for value in values}
         kept = [folder for folder in self._folders(name) if _partition_of(folder) not in replaced]
-        return self._switch(name, self._write(name, rows, partition_by), kept)
+        return self._switch(name, self._write(name, rows, partition_by, values), kept)
 
     def merge(self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows together."""
@@ -175,6 +186,11 @@ class Commit(Snapshot):
         switch(rejects_of(name), "verdict=rejected", screened.schema)
         return switch(name, "verdict=loaded", StructType([screened.schema[column] for column in columns]))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        partition_by = self._tables[name]["partition_by"]
+        self.replace(name, self.read(name) if partition_by else self.read(name).hint("rebalance"), partition_by)
+
     def clear(self, name: str, schema: StructType | None = None) -> None:
         """Empty a table and keep its schema, or declare an empty table with this one."""
         declared = {"schema": schema.jsonValue(), "partition_by": None} if schema else self._tables[name]
@@ -186,11 +202,15 @@ class Commit(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{name}/write=v{self.state['version']}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict[str, Any]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, values: Sequence[Any] | None = None
+    ) -> dict[str, Any]:
         folder = self._new_folder(name)
         if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._root.path(folder))
+            if values is None or len(values) > FEW_PARTITIONS:
+                # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+                rows = rows.hint("rebalance", partition_by)
+            rows.write.partitionBy(partition_by).parquet(self._root.path(folder))
             folders = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
         else:
             rows.write.parquet(self._root.path(folder))
@@ -205,4 +225,5 @@ class Commit(Snapshot):
 
 
 def _layout(table: dict[str, Any]) -> tuple:
-    return table["partition_by"], {field["name"]: field["type"] for field in table["schema"]["fields"]}
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
+    return table["partition_by"], types

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import gross_sum
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.operators.mutations import upsert
 from tallyhouse.operators.screening import accepted, rejected
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.stock import screen_stock
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, complete_prices, newest_price, sold_lines
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import Inputs, unique_lines
+from tallyhouse.sources.inputs import Inputs, unique_invoices, unique_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Commit, TableStore, partition_values, rejects_of
 from tallyhouse.streaming.jobs import StreamJob, first_arrivals
@@ -27,7 +28,7 @@ WEEKLY_STOCK = "weekly_stock"
 
 def daily_sales_job(inputs: Inputs) -> StreamJob:
     """Keeps `daily_product_sales` current from a stream of lines. Invoices and prices are static."""
-    invoices, billed = inputs.invoices(), billed_prices(inputs.read("prices"))
+    invoices, prices = inputs.read("invoices"), inputs.read("prices")
 
     def add_up(totals: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("n_lines", "units", "n_unpriced"))
@@ -35,7 +36,9 @@ def daily_sales_job(inputs: Inputs) -> StreamJob:
 
     def apply(commit: Commit, lines: DataFrame) -> None:
         new = first_arrivals(commit, "seen_line", unique_lines(lines), "line_id")
-        totals = at_billed_prices(sold_lines(new, invoices), billed, how="left").selectExpr(
+        headers = unique_invoices(narrowed_to(invoices, lines, "invoice_id"))
+        billed = billed_prices(narrowed_to(prices, lines, "product_id"))
+        totals = at_billed_prices(sold_lines(new, headers), billed, how="left").selectExpr(
             "product_id",
             "invoice_date",
             "trunc(invoice_date, 'month') AS month",

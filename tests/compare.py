@@ -1,5 +1,7 @@
 """Comparing a job's result with what plain SQL gives on DuckDB."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,13 @@ def assert_matches_sql(df: DataFrame, data_dir: str, name: str) -> None:
     assert_same_table(df.toArrow(), run_sql(data_dir, plain_sql(name)))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     collected = (df.select(*columns) if columns else df).collect()
