@@ -53,7 +53,7 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
         F.regexp_extract("content", rf"{_PROLOG}<([^\s/>]+)[\s/>]", 1).alias("root"),
         F.col("content").rlike(rf"(?s)<(?:/(?:{known})\s*|(?:{known}){_ATTRIBUTES}\s*/)>{_FILLER}\z").alias("closed"),
     )
-    roots = "CASE _read.root " + " ".join(f"WHEN '{root}' THEN _read.tree.`{root}`" for root in layout.roots) + " END"
+    roots = "concat({})".format(", ".join(f"coalesce(_read.tree.`{root}`, array())" for root in layout.roots))
     error = f"""
         CASE WHEN _read.tree.malformed IS NOT NULL OR _read.root = '' THEN 'malformed'
              WHEN _read.root NOT IN ({", ".join(map(repr, layout.roots))}) THEN 'unknown_root'
