@@ -15,7 +15,7 @@ from tallyhouse.plans.quality import checks, reconciliation
 from tallyhouse.plans.reports import discounts, estimates, prices, revenue
 from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
-from tallyhouse.plans.settlement import audits, incremental, previews, pricing, settle, steps, views
+from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
 from tallyhouse.plans.warehouse import build, exports, maintenance
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.session import build_session
@@ -97,12 +97,12 @@ def _settle(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
 
 def _close_books(inputs: Inputs, store: TableStore, args: Arguments) -> None:
     """Store the amounts of the invoices before a day, at the prices known by then."""
-    incremental.close_books(inputs, store, args.day)
+    restatement.close_books(inputs, store, args.day)
 
 
 def _restate(inputs: Inputs, store: TableStore, _: Arguments) -> DataFrame:
     """Update the closed amounts for prices that were back-dated since."""
-    return incremental.run_restatement(inputs, store)
+    return restatement.run_restatement(inputs, store)
 
 
 def _clear(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:

@@ -196,6 +196,7 @@ TABLES: Mapping[str, Table] = {
     table.name: table
     for table in (CALENDAR, GEOGRAPHY, CLIENT, PRODUCT, STOCK, EMPLOYEE, PRICE, DISCOUNT, INVOICE, INVOICE_LINE)
 }
+CHILDREN_FIRST = tuple(TABLES)[::-1]
 
 
 class Sales(NamedTuple):

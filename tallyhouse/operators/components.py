@@ -13,7 +13,8 @@ from tallyhouse.sources.scratch import materialize
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links `a`, `b`: each `node` with the lowest node of its component, `root`. Roots have no row."""
-    edges = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").where("node != root").distinct())
+    downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = materialize(downward.distinct())
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
@@ -28,10 +29,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node's lower neighbours to its lowest one."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup_join(edges, lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    neighbours = lookup_join(edges, lowest, "node")
+    return neighbours.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a lower one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    return ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS inner_node")).where("inner_node").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()

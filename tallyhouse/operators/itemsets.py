@@ -1,6 +1,6 @@
 """Exact counts of items that occur together, from a table of distinct (`basket`, `item`) rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
@@ -26,19 +26,23 @@ def frequent_pairs(items: DataFrame, min_count: int, chunk_size: int = 512) -> D
     large = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
     in_large = materialize(lookup_join(items, large, "basket"))
     if in_large.isEmpty():
-        return _count_pairs(_pairs_within(_chunks(items.withColumn("chunk", F.lit(0))))).where(F.col("n_baskets") >= min_count)
+        return _count_pairs(_pairs_within(_chunks(items, "1"))).where(F.col("n_baskets") >= min_count)
 
     deferred = top_per_group(in_large, "place", min_count - 1, [F.desc("size"), "basket"], ["item"])
-    kept = in_large.join(deferred, ["basket", "item"], "left_anti")
-    in_small = lookup_join(items, in_large.select("basket").distinct(), "basket", "left_anti")
-    parts = _chunks(kept.withColumn("chunk", F.expr(f"pmod(hash(item), ceil(size / {chunk_size}))")))
-    whole = _chunks(in_small.withColumn("chunk", F.lit(0)))
-    seen = _count_pairs(_pairs_within(whole.union(parts)).union(_pairs_across(parts)))
+    parts = _chunks(in_large.join(deferred, ["basket", "item"], "left_anti"), f"ceil(size / {chunk_size})")
+    small = _chunks(lookup_join(items, in_large.select("basket").distinct(), "basket", "left_anti"), "1")
+    seen = _count_pairs(_pairs_within(small.union(parts)).union(_pairs_across(parts)))
     return _add_deferred(seen, deferred, in_large, min_count)
 
 
-def _chunks(items: DataFrame) -> DataFrame:
-    return spread(items, "basket", "chunk").groupBy("basket", "chunk").agg(F.expr("sort_array(collect_list(item)) AS items"))
+def _chunks(items: DataFrame, n_chunks: str) -> DataFrame:
+    """Each basket as so many sorted arrays of its items."""
+    chunked = spread(items.withColumn("chunk", F.expr(f"pmod(hash(item), {n_chunks})")), "basket", "chunk")
+    return chunked.groupBy("basket", "chunk").agg(_sorted_items().alias("items"))
+
+
+def _sorted_items() -> Column:
+    return F.sort_array(F.collect_list("item"))
 
 
 def _pairs_within(chunks: DataFrame) -> DataFrame:
@@ -63,8 +67,11 @@ def _add_deferred(seen: DataFrame, deferred: DataFrame, in_large: DataFrame, min
     pairs = lookup_join(lookup_join(seen, lists.toDF("a", "of_a"), "a", "left"), lists.toDF("b", "of_b"), "b", "left")
     probes = """concat(transform(of_a, basket -> named_struct('basket', basket, 'item', b)),
                        transform(array_except(of_b, of_a), basket -> named_struct('basket', basket, 'item', a)))"""
-    possible = pairs.withColumn("probes", F.expr(probes)).where(f"n_baskets + coalesce(array_size(probes), 0) >= {min_count}")
-    probed = possible.selectExpr("a", "b", "n_baskets", "inline_outer(probes)")
+    probed = (
+        pairs.withColumn("probes", F.expr(probes))
+        .where(f"n_baskets + coalesce(array_size(probes), 0) >= {min_count}")
+        .selectExpr("a", "b", "n_baskets", "inline_outer(probes)")
+    )
     return (
         lookup_join(probed, in_large, ["basket", "item"], "left")
         .groupBy("a", "b")
@@ -82,22 +89,24 @@ def frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
     is longer than the number of frequent items.
     """
     singles = materialize(item_counts(items, min_count))
-    baskets = lookup_join(items, singles, "item", "left_semi").groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS rest"))
+    baskets = lookup_join(items, singles, "item", "left_semi").groupBy("basket").agg(_sorted_items().alias("rest"))
     rows = baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1 AS n_baskets")
     found = [singles.selectExpr("array(item) AS itemset", "n_baskets")]
+    n_baskets = F.sum("n_baskets").alias("n_baskets")
     while True:
-        rows = materialize(rows.where("size(rest) > 1").groupBy("prefix", "rest").agg(F.expr("sum(n_baskets) AS n_baskets")))
+        rows = materialize(rows.where("size(rest) > 1").groupBy("prefix", "rest").agg(n_baskets))
         if rows.isEmpty():
             return union_all(found)
         branches = (
             spread(rows, "prefix", "rest")
             .selectExpr("*", "posexplode(rest) AS (index, item)")
-            .selectExpr("array_append(prefix, item) AS prefix", "slice(rest, index + 2, size(rest)) AS rest", "n_baskets")
+            .withColumn("prefix", F.expr("array_append(prefix, item)"))
+            .withColumn("rest", F.expr("slice(rest, index + 2, size(rest))"))
         )
-        counts = branches.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(F.expr("sum(n_baskets) AS n_baskets"))
+        counts = branches.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(n_baskets)
         frequent = materialize(counts.where(F.col("n_baskets") >= min_count))
         found.append(frequent.selectExpr("array_append(prefix, item) AS itemset", "n_baskets"))
-        extensions = frequent.groupBy("prefix").agg(F.expr("collect_list(item) AS extensions"))
+        extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         rows = lookup_join(branches.where("size(rest) > 1"), extensions, "prefix").selectExpr(
             "prefix", "sort_array(array_intersect(extensions, rest)) AS rest", "n_baskets"
         )

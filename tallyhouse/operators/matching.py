@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrowed_to
 from tallyhouse.operators.transforms import spread, union_all
 from tallyhouse.sources.scratch import materialize
 
@@ -32,8 +32,8 @@ def links_by_edits(df: DataFrame, id_column: str, keys: Sequence[str], text: str
     lowest id that fits the same one. The work is linear in the rows, however many share their keys.
     """
     variants = df.groupBy(*keys, text).agg(F.min(id_column).alias("a"))
-    patterns = with_lowest_id(variants, "a", keys).selectExpr("a", "first_id AS block", f"`{text}` AS pattern", "0 AS at")
-    patterns = spread(patterns, "a")
+    with_rivals = spread(with_lowest_id(variants, "a", keys), "a")
+    patterns = with_rivals.selectExpr("a", "first_id AS block", f"`{text}` AS pattern", "0 AS at")
     for _ in range(max_edits):
         patterns = _with_one_more_wildcard(patterns)
     # A pattern fits no more distinct texts than its wildcards have fillings, which bounds the window.
@@ -67,7 +67,7 @@ def equal_groups(
         F.count("*").alias("n_rows"), F.sum(row_hash(*columns).cast("decimal(20,0)")).alias("hash_sum")
     )
     candidates = materialize(with_lowest_id(sums, id_column, ["n_rows", "hash_sum"]))
-    counted = lookup_join(rows, candidates.select(id_column), id_column, "left_semi").groupBy(id_column, *columns).count()
+    counted = narrowed_to(rows, candidates, id_column).groupBy(id_column, *columns).count()
     counted = materialize(counted.select(id_column, F.struct(*columns, "count").alias("content")))
 
     confirmed = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
-# A stratum is drawn from in 2 ** 12 equal lots, so a task sorts a 4096th of it at most.
+# A stratum is drawn from in 2 ** 12 equal lots, so even the largest is sorted in small pieces.
 _LOT_BITS = 12
 
 
@@ -26,8 +26,9 @@ def stratified_sample(df: DataFrame, key: str, strata: Sequence[str], one_in: in
     lots = (
         rows.groupBy("_stratum", "_lot")
         .count()
-        .withColumns({"stratum_size": F.sum("count").over(stratum), "through": F.sum("count").over(stratum.orderBy("_lot"))})
-        .selectExpr("_stratum", "_lot", "stratum_size", f"(stratum_size + {one_in - 1}) DIV {one_in} - (through - count) AS _wanted")
+        .withColumn("stratum_size", F.sum("count").over(stratum))
+        .withColumn("before", F.sum("count").over(stratum.orderBy("_lot")) - F.col("count"))
+        .selectExpr("_stratum", "_lot", "stratum_size", f"(stratum_size - 1) DIV {one_in} + 1 - before AS _wanted")
         .where("_wanted > 0")
     )
     place = F.row_number().over(Window.partitionBy("_stratum", "_lot").orderBy("_ticket", key))

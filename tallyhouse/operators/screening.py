@@ -72,7 +72,9 @@ def screen_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return screened.drop(*(field.source for field in fields)).select("*", "_values.*").drop("_values")
 
 
-def screen_parent(df: DataFrame, column: str, parent: DataFrame, parent_column: str, label: str | None = None) -> DataFrame:
+def screen_parent(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, label: str | None = None
+) -> DataFrame:
     """Mark as `orphan` the rows whose non-null `column` is not among the parent's unique keys."""
     keys = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("_has_parent"))
     orphan = Check(f"`{column}` IS NOT NULL AND _has_parent IS NULL", "orphan", label or column)
@@ -87,6 +89,17 @@ def screen_unique(df: DataFrame, key: str, stored: DataFrame | None = None, labe
     return _screen_keys(df, keys.groupBy(key).count().where("count > 1"), key, label)
 
 
+def screen_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, in one shuffle. If a key's rows are not all copies, one of them is kept as `duplicate_key`."""
+    others = [f"`{name}`" for name in df.columns if name != key]
+    # The hash skips nulls, so it is told where they are.
+    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in others)})"
+    merged = df.groupBy(key).agg(
+        *(F.expr(f"first({name}) AS {name}") for name in others), F.expr(f"min({digest}) != max({digest}) AS _differ")
+    )
+    return screen(merged, [Check("_differ", "duplicate_key", key)]).drop("_differ")
+
+
 def agreed_rows(screened: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key whose good rows are all equal in `columns`. Keys in dispute give none."""
     return _extremes(screened, key, columns).where("lowest = highest").select("lowest.*")

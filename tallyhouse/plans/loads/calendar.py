@@ -42,10 +42,13 @@ def days_covering(df: DataFrame, date: str) -> DataFrame:
 
 def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Mark holidays and business days. A holiday recurs every year; of two on one day the first name is shown."""
-    # At most 366 rows, whatever the file holds.
-    names = F.broadcast(holidays.groupBy("falls_on.month", "falls_on.day").agg(F.min("holiday_name").alias("holiday_name")))
-    marked = days.join(names, ["month", "day"], "left").withColumn("is_holiday", F.isnotnull("holiday_name"))
-    return marked.withColumn("is_business_day", F.expr("day_of_week <= 5 AND NOT is_holiday"))
+    names = holidays.groupBy("falls_on.month", "falls_on.day").agg(F.min("holiday_name").alias("holiday_name"))
+    # The broadcast has at most 366 rows, whatever the file holds.
+    return (
+        days.join(F.broadcast(names), ["month", "day"], "left")
+        .withColumn("is_holiday", F.isnotnull("holiday_name"))
+        .withColumn("is_business_day", F.expr("day_of_week <= 5 AND NOT is_holiday"))
+    )
 
 
 def calendar_rows(inputs: Inputs) -> DataFrame:

@@ -29,13 +29,14 @@ CLIENT_FIELDS = (
 def client_records(documents: DataFrame) -> DataFrame:
     """The records of both feeds as text, tagged with the `client_type` that their document's root stands for."""
     tags = " ".join(f"WHEN '{root}' THEN '{client_type}'" for root, client_type in CLIENT_TYPE_BY_ROOT.items())
-    return parse_documents(documents, CUSTOMER_XML).selectExpr("* EXCEPT (root)", f"CASE root {tags} END AS client_type")
+    records = parse_documents(documents, CUSTOMER_XML)
+    return records.selectExpr("* EXCEPT (root)", f"CASE root {tags} END AS client_type")
 
 
 def screen_clients(documents: DataFrame, geography: DataFrame) -> DataFrame:
     """Every record with its typed values and its verdict, and one rejected row per unreadable document."""
-    screened = screen_fields(client_records(documents).withColumn("record", F.struct(*CUSTOMER_XML.fields)), CLIENT_FIELDS)
-    return screen_parent(screened.drop("CITY", "STATE"), "postal_code", geography, "postal_code", "ZIPCODE")
+    records = client_records(documents).withColumn("record", F.struct(*CUSTOMER_XML.fields)).drop("CITY", "STATE")
+    return screen_parent(screen_fields(records, CLIENT_FIELDS), "postal_code", geography, "postal_code", "ZIPCODE")
 
 
 def client_rows(inputs: Inputs, geography: DataFrame | None = None) -> DataFrame:
@@ -52,7 +53,8 @@ def located_clients(inputs: Inputs) -> DataFrame:
 
 def refresh_clients(commit: Commit, inputs: Inputs, geography: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the client table and its quarantine. An id with differing records, as in both feeds, is rejected."""
-    return store_dimension(commit, CLIENT, screen_clients(inputs.read("customer_xml"), geography), "CUSTOMER_ID", strict)
+    screened = screen_clients(inputs.read("customer_xml"), geography)
+    return store_dimension(commit, CLIENT, screened, "CUSTOMER_ID", strict)
 
 
 def merge_clients(commit: Commit, documents: DataFrame, geography: DataFrame) -> DataFrame:

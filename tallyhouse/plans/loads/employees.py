@@ -44,7 +44,9 @@ def swap_day_and_month(employees: DataFrame) -> DataFrame:
 def refresh_employees(commit: Commit, inputs: Inputs, strict: bool = False, swap_dates: bool = False) -> DataFrame:
     """Replace the employee table and its quarantine."""
     screened = screen_employees(inputs)
-    return store_dimension(commit, EMPLOYEE, swap_day_and_month(screened) if swap_dates else screened, "EMPLOYEE_ID", strict)
+    if swap_dates:
+        screened = swap_day_and_month(screened)
+    return store_dimension(commit, EMPLOYEE, screened, "EMPLOYEE_ID", strict)
 
 
 def append_employees(commit: Commit, inputs: Inputs) -> DataFrame:
@@ -103,4 +105,5 @@ def rewrite_employee_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         "birth_date",
         F.struct("hire_date", "birth_date").alias("before"),
     )
-    return swap_day_and_month(loaded).selectExpr("* EXCEPT (before)", "struct(hire_date, birth_date) != before AS changed")
+    changed = F.struct("hire_date", "birth_date") != F.col("before")
+    return swap_day_and_month(loaded).withColumn("changed", changed).drop("before")

@@ -7,7 +7,7 @@ from tallyhouse.operators.screening import require_no_rejects, screen_repeats
 from tallyhouse.sources.tables import Commit, rejects_of
 
 
-def store_screened(commit: Commit, table: Table, screened: DataFrame, strict: bool = False) -> DataFrame:
+def store_screened(commit: Commit, table: Table, screened: DataFrame, strict: bool) -> DataFrame:
     """Replace a table by the good rows and its quarantine by the others.
 
     With `strict`, one bad row raises instead. The commit is then abandoned and the old rows stay.
@@ -18,7 +18,7 @@ def store_screened(commit: Commit, table: Table, screened: DataFrame, strict: bo
     return stored
 
 
-def store_dimension(commit: Commit, table: Table, screened: DataFrame, key_field: str, strict: bool = False) -> DataFrame:
+def store_dimension(commit: Commit, table: Table, screened: DataFrame, key_field: str, strict: bool) -> DataFrame:
     """`store_screened` with one row per key: copies count once, and rows that disagree are all rejected."""
     unique = screen_repeats(commit.scratch.materialize(screened), table.key, table.columns, key_field)
     return store_screened(commit, table, unique, strict)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVOICE_LINE, PRICE, PRODUCT, Table
 from tallyhouse.operators.ordering import next_key, with_identity
-from tallyhouse.operators.screening import Check, screen, screen_parent
+from tallyhouse.operators.screening import Check, screen, screen_copies, screen_parent
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.clients import client_rows
 from tallyhouse.plans.loads.employees import employee_rows
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.refresh import store_screened
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import Inputs, recorded_before, unique_lines
+from tallyhouse.sources.inputs import EXTRACTS, Inputs, recorded_before, unique_lines
 from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
 
 NUMBERED_LINES = "numbered_line"
@@ -24,7 +24,7 @@ def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     """Screen typed rows for required values, then lengths, then the foreign keys into the given `parents`."""
     checks = [Check(f"{name} IS NULL", "missing", name) for name in table.required]
     checks += [Check(f"length({name}) > {limit}", "too_long", name) for name, limit in table.max_chars.items()]
-    screened = screen(rows.select(table.columns), checks)
+    screened = screen(rows, checks)
     for column, (parent, parent_column) in table.foreign_keys.items():
         if parent in parents:
             screened = screen_parent(screened, column, parents[parent], parent_column)
@@ -39,20 +39,17 @@ def stored_dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
 def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataFrame], strict: bool = False) -> None:
     """Replace the four sales tables and their quarantines, parents first.
 
-    Rows sent again count once, which leaves the keys unique. Each table is checked against what was
-    loaded before it, so a rejected invoice takes its lines along.
+    Rows sent again count once, and a key whose rows differ is rejected. Each table is checked against
+    what was loaded before it, so a rejected invoice takes its lines along.
     """
-    sales, parents = inputs.sales(), dict(dimensions)
+    parents = dict(dimensions)
 
-    def load_in_order(*tables: tuple[Table, DataFrame]) -> None:
-        for table, rows in tables:
+    def load_in_order(*tables: Table) -> None:
+        for table in tables:
+            rows = screen_copies(inputs.read(EXTRACTS[table]).select(table.columns), table.key)
             parents[table.name] = store_screened(commit, table, screen_table(rows, table, parents), strict)
 
-    run_together(
-        commit.spark,
-        lambda: load_in_order((DISCOUNT, sales.discounts), (INVOICE, sales.invoices), (INVOICE_LINE, sales.lines)),
-        lambda: load_in_order((PRICE, sales.prices)),
-    )
+    run_together(commit.spark, lambda: load_in_order(DISCOUNT, INVOICE, INVOICE_LINE), lambda: load_in_order(PRICE))
 
 
 def sales_verdicts(snapshot: Snapshot) -> DataFrame:
@@ -63,7 +60,7 @@ def sales_verdicts(snapshot: Snapshot) -> DataFrame:
         rejects = snapshot.read(rejects_of(table.name)).selectExpr(row_id, "error_code AS outcome", "error_column")
         return rejects.union(snapshot.read(table.name).selectExpr(row_id, "'loaded'", "NULL"))
 
-    return union_tagged({table.name: verdicts(table) for table in (PRICE, DISCOUNT, INVOICE, INVOICE_LINE)}, "table_name")
+    return union_tagged({table.name: verdicts(table) for table in EXTRACTS}, "table_name")
 
 
 def append_numbered_lines(commit: Commit, lines: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ FROM (
         ]
     ] AS v
     FROM (
-        SELECT file_name, exported_at, client_type, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+        SELECT file_name, exported_at, client_type, unnest(records) AS record,
+               generate_subscripts(records, 1) AS record_no
         FROM (
             SELECT file_name, exported_at,
                    CASE WHEN regexp_matches(content, '</clientesMinoristas>\s*$') THEN 'retail'

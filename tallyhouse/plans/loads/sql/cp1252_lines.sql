@@ -3,4 +3,8 @@ SELECT feed, file_name, line_no, coalesce(array_to_string([
     CASE WHEN code BETWEEN 128 AND 159 THEN substr('€?‚ƒ„…†‡ˆ‰Š‹Œ?Ž??‘’“”•–—˜™š›œ?žŸ', code - 127, 1) ELSE chr(code) END
     FOR code IN [CAST('0x' || pair AS INTEGER) FOR pair IN regexp_extract_all(hex(content), '..')]
 ], ''), '') AS raw_line
-FROM (SELECT 'employee_file' AS feed, * FROM employee_file UNION ALL BY NAME SELECT 'region_file' AS feed, * FROM region_file)
+FROM (
+    SELECT 'employee_file' AS feed, * FROM employee_file
+    UNION ALL
+    SELECT 'region_file', * FROM region_file
+)

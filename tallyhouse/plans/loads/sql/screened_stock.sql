@@ -12,7 +12,8 @@ FROM (
                 WHEN quantity IS NULL THEN [if(f[3] = '', 'missing', 'conversion'), 'quantity']
                 WHEN product_id NOT IN (SELECT product_id FROM load_products) THEN ['orphan', 'code'] END AS error
     FROM (
-        SELECT file_name, line_no, content AS raw_line, [trim(field, ' ') FOR field IN string_split(content, chr(9))] AS f,
+        SELECT file_name, line_no, content AS raw_line,
+               [trim(field, ' ') FOR field IN string_split(content, chr(9))] AS f,
                CASE WHEN regexp_full_match(f[1], '[0-9]{1,18}') THEN TRY_CAST(f[1] AS BIGINT) END AS product_id,
                f[2] AS stock_time_raw,
                CASE WHEN regexp_full_match(f[3], '-?[0-9]{1,9}') THEN TRY_CAST(f[3] AS INTEGER) END AS quantity,

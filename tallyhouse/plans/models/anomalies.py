@@ -40,28 +40,25 @@ def score_invoices(sales: Sales, threshold: float = 4.0) -> DataFrame:
     measured = invoices.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
     overall = measured.select(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in MEASURES)).first()
 
+    scored = measured
     for party, key in PARTIES.items():
         sums = [F.expr(f"array(count(*), sum({name}), sum({name} * {name})) AS sums_{name}") for name in MEASURES]
-        measured = lookup_join(measured, _measures(invoices, key).groupBy(key).agg(*sums), key, "left")
+        scored = lookup_join(scored, measured.groupBy(key).agg(*sums), key, "left")
         departures = {f"{party}_{name}_z": F.expr(_departure(name, *overall[name])) for name in MEASURES}
-        measured = measured.withColumns(departures).drop(*(f"sums_{name}" for name in MEASURES))
+        scored = scored.withColumns(departures).drop(*(f"sums_{name}" for name in MEASURES))
 
     names = [f"{party}_{name}" for party in PARTIES for name in MEASURES]
     largest = ", ".join(f"named_struct('score', abs({name}_z), 'reason', '{name}')" for name in names)
-    return measured.withColumn("largest", F.expr(f"greatest({largest})")).selectExpr(
+    return scored.withColumn("largest", F.expr(f"greatest({largest})")).selectExpr(
         *invoices.columns, *(f"{name}_z" for name in names), "largest.*", f"largest.score >= {threshold} AS is_unusual"
     )
 
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settled invoices scored by how far their quantity, total and discount depart from the client's and seller's habits."""
+    """Settled invoices scored by how far quantity, total and discount depart from the client's and seller's habits."""
     return score_invoices(Inputs(spark, data_dir).sales())
 
 
-def _measures(invoices: DataFrame, key: str) -> DataFrame:
-    return invoices.selectExpr(key, *(f"{value} AS {name}" for name, value in MEASURES.items()))
-
-
 def _departure(name: str, overall_mean: float | None, overall_variance: float | None) -> str:
     """The SQL for a measure's z-score against its party's other invoices, or against everyone's without a party."""
     if not overall_variance:

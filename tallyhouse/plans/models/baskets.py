@@ -26,8 +26,8 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
     pairs = lookup_join(frequent_pairs(items, min_baskets), singles.toDF("a", "n_a"), "a")
     return (
         lookup_join(pairs, singles.toDF("b", "n_b"), "b")
-        .withColumn("n_all", items.select(F.count_distinct("basket")).scalar())
-        .selectExpr("a AS product_a", "b AS product_b", "n_baskets", "n_a", "n_b", "n_baskets / n_a * (n_all / n_b) AS lift")
+        .withColumn("lift", F.expr("n_baskets / n_a / n_b") * items.select(F.count_distinct("basket")).scalar())
+        .withColumnsRenamed({"a": "product_a", "b": "product_b"})
     )
 
 

@@ -42,8 +42,8 @@ def same_person_groups(clients: DataFrame) -> DataFrame:
     ]
     roots = connected_components(union_all(links)).toDF("client_id", "group_id")
     sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    groups = clients.join(roots, "client_id", "left").selectExpr("client_id", "coalesce(group_id, client_id) AS group_id")
-    return lookup_join(groups, sizes, "group_id", "left").fillna(1, "group_size")
+    groups = clients.join(roots, "client_id", "left").withColumn("group_id", F.coalesce("group_id", "client_id"))
+    return lookup_join(groups.select("client_id", "group_id"), sizes, "group_id", "left").fillna(1, "group_size")
 
 
 def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,11 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed:
     habits = materialize(
         settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "client_id")
         .groupBy("client_id")
-        .agg(F.max("invoice_date").alias("latest"), F.count("*").alias("n_invoices"), net_sum("total_amount").alias("net_amount"))
+        .agg(
+            F.max("invoice_date").alias("latest"),
+            F.count("*").alias("n_invoices"),
+            net_sum("total_amount").alias("net_amount"),
+        )
     )
     recency = F.datediff(habits.select(F.max("latest")).scalar(), "latest")
     clients = habits.select("client_id", recency.alias("recency_days"), "n_invoices", "net_amount")
@@ -65,7 +69,8 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed:
     moments = clients.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-    return with_cluster(points, "client_id", "segment", segments, max_iterations=60, seed=seed).drop("features")
+    clustered = with_cluster(points, "client_id", "segment", segments, seed, starts=3, maxIter=60, initSteps=5)
+    return clustered.drop("features")
 
 
 def client_histories(invoices: DataFrame, day: Column) -> DataFrame:

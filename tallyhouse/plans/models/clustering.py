@@ -9,28 +9,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
 
-STARTS = 3
 POINTS_PER_TASK = 20_000
 MAX_TASKS = 20_000
 
 
-def with_cluster(points: DataFrame, key: str, name: str, k: int, max_iterations: int, seed: int) -> DataFrame:
-    """Add the cluster, 0 to `k` - 1, of each row's `features` vector.
+def with_cluster(points: DataFrame, key: str, name: str, k: int, seed: int, starts: int, **params: int) -> DataFrame:
+    """Add the cluster, 0 to `k` - 1, of each row's `features` vector. `params` are those of MLlib's KMeans.
 
-    Of several runs the tightest wins, among those that fill the most clusters. The points are put in
+    Of several starts the tightest wins, among those that fill the most clusters. The points are put in
     the order of their unique `key` first, so the starts do not depend on how the input was laid out.
     """
-    n_points = points.count()
-    if n_points == 0:
+    k = points.select("features").distinct().limit(k).count()
+    if k < 2:
         return points.withColumn(name, F.lit(0))
-    n_tasks = min(math.ceil(n_points / POINTS_PER_TASK), MAX_TASKS)
+    n_tasks = min(math.ceil(points.count() / POINTS_PER_TASK), MAX_TASKS)
     ordered = points.select(key, "features").repartition(n_tasks, key).sortWithinPartitions(key)
 
     def fit(start: int) -> tuple[int, float, KMeansModel]:
-        kmeans = KMeans(k=k, maxIter=max_iterations, tol=5e-3, initSteps=5, seed=seed + start, predictionCol=name)
-        model = kmeans.fit(ordered)
-        return k - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
+        model = KMeans(k=k, tol=5e-3, seed=seed + start, predictionCol=name, **params).fit(ordered)
+        n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
+        return n_empty, model.summary.trainingCost, model
 
-    runs = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
+    runs = run_together(points.sparkSession, *(partial(fit, start) for start in range(starts)))
     *_, best = min(runs, key=lambda run: run[:2])
     return best.transform(points)

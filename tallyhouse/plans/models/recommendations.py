@@ -1,7 +1,7 @@
 """Products to offer each client, from what clients of the same taste buy."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +13,8 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 TASTES = 12
-# Products are hashed onto this many features, which bounds a client's vector and the cluster centres.
-FEATURES = 2**14
+# Tastes are learned from hashed product ids, which bounds a client's vector and the cluster centres.
+HASHED_IDS = 2**18
 # A taste's buying rates are blended with everyone's, as if it had this many more average clients.
 PRIOR_CLIENTS = 20
 _RANKS_PER_ROW = 1024
@@ -22,20 +22,17 @@ _RANKS_PER_ROW = 1024
 
 def client_tastes(purchases: DataFrame, seed: int) -> DataFrame:
     """Each client's `taste` and `n_bought`. Products that few clients buy say the most about a taste."""
-    clients = materialize(
-        purchases.groupBy("client_id").agg(
-            F.expr("count(*) AS n_bought"), F.expr(f"collect_set(pmod(xxhash64(product_id), {4 * FEATURES})) AS terms")
-        )
-    )
+    terms = F.expr(f"cast(collect_set(pmod(xxhash64(product_id), {HASHED_IDS})) AS array<string>) AS terms")
+    clients = materialize(purchases.groupBy("client_id").agg(F.expr("count(*) AS n_bought"), terms))
     if clients.isEmpty():
         return clients.selectExpr("client_id", "n_bought", "0 AS taste")
     stages = [
-        HashingTF(inputCol="terms", outputCol="bought", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="bought", vocabSize=HASHED_IDS),
         IDF(inputCol="bought", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     points = Pipeline(stages=stages).fit(clients).transform(clients)
-    clustered = with_cluster(points, "client_id", "taste", TASTES, max_iterations=15, seed=seed)
+    clustered = with_cluster(points, "client_id", "taste", TASTES, seed, starts=2, maxIter=15)
     return materialize(clustered.select("client_id", "n_bought", "taste"))
 
 
@@ -50,7 +47,9 @@ def product_scores(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
             *(F.expr(f"count_if(taste = {taste}) AS in_{taste}") for taste in sizes),
         )
     )
-    scores = (f"{taste}, (in_{taste} + {PRIOR_CLIENTS} * overall) / {size + PRIOR_CLIENTS}" for taste, size in sizes.items())
+    scores = [
+        f"{taste}, (in_{taste} + {PRIOR_CLIENTS} * overall) / {size + PRIOR_CLIENTS}" for taste, size in sizes.items()
+    ]
     return buyers.selectExpr("product_id", f"stack({len(sizes)}, {', '.join(scores)}) AS (taste, score)")
 
 

@@ -8,7 +8,7 @@ is observational: anything else that coincided with a rule's period is credited
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Sales
@@ -33,7 +33,7 @@ CONTROLS = (
 
 
 def daily_spending(sales: Sales) -> DataFrame:
-    """Per day, the `spending` on purchases at each product's constant mean price, and the `price_level` against that."""
+    """Per day, the `spending` on purchases at each product's mean price, and the `price_level` against that."""
     prices = complete_prices(sales.prices).where("unit_price > 0")
     constant = prices.groupBy("product_id").agg(F.avg("unit_price").alias("constant_price"))
     history = lookup_join(billed_prices(prices), constant, "product_id")
@@ -49,7 +49,7 @@ def daily_spending(sales: Sales) -> DataFrame:
 
 
 def estimate_uplift(sales: Sales, calendar: DataFrame) -> DataFrame:
-    """Per rule: its `n_days` with sales and their `spending`, its `uplift` with a 95% interval, and the `extra_spending`.
+    """Per rule: its `n_days` with sales, their `spending`, its `uplift` with a 95% interval and the `extra_spending`.
 
     The uplift is a share of what would have been spent without the rule. It is null for a rule that
     can never apply or had no day with sales.
@@ -60,7 +60,8 @@ def estimate_uplift(sales: Sales, calendar: DataFrame) -> DataFrame:
     rule_days = interval_join(days, usable, "calendar_date", "start_date", "end_date", how="left")
 
     observations = rule_days.groupBy(days.columns).agg(F.collect_list("discount_id").alias("rules")).collect()
-    effects = calendar.sparkSession.createDataFrame(_fit(sorted(observations)), "discount_id bigint, effect double, error double")
+    fitted = _fit(sorted(observations))
+    effects = calendar.sparkSession.createDataFrame(fitted, "discount_id bigint, effect double, error double")
     exposure = rule_days.groupBy("discount_id").agg(F.count("*").alias("n_days"), F.sum("spending").alias("spending"))
     return (
         sales.discounts.join(exposure, "discount_id", "left")
@@ -84,7 +85,7 @@ def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_uplift(inputs.sales(), calendar_rows(inputs))
 
 
-def _fit(days: list) -> list[tuple[int, float, float]]:
+def _fit(days: list[Row]) -> list[tuple[int, float, float]]:
     """Each rule's posterior mean and standard deviation of its effect on log spending."""
     rules = sorted({rule for day in days for rule in day.rules})
     if not rules:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import parse_id
 from tallyhouse.model import CLIENT, DISCOUNT, EMPLOYEE, GEOGRAPHY, INVOICE, INVOICE_LINE, PRICE, PRODUCT, STOCK, TABLES
-from tallyhouse.operators.constraints import duplicate_keys, length_violations, null_violations, orphans, range_violations
+from tallyhouse.operators.constraints import (
+    duplicate_keys,
+    length_violations,
+    null_violations,
+    orphans,
+    range_violations,
+)
 from tallyhouse.operators.screening import accepted
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.clients import CLIENT_FIELDS, client_records, client_rows, screen_clients
@@ -13,13 +19,11 @@ from tallyhouse.plans.loads.employees import EMPLOYEE_FIELDS, employee_rows, scr
 from tallyhouse.plans.loads.geography import GEOGRAPHY_FIELDS, geography_rows, screen_geography
 from tallyhouse.plans.loads.products import PRODUCT_FIELDS, product_rows, screen_products
 from tallyhouse.plans.loads.stock import STOCK_FIELDS
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.inputs import EXTRACTS, Inputs
 
 # The XML feeds declare the id as an unsigned 16-bit and the postal code as an unsigned 32-bit integer.
 XML_BOUNDS = {"CUSTOMER_ID": (0, 65_535), "ZIPCODE": (0, 4_294_967_295)}
 
-_EXTRACTS = {INVOICE: "invoices", INVOICE_LINE: "invoice_lines", PRICE: "prices", DISCOUNT: "discounts"}
-
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once. One version means plain copies; more mean a conflict.
@@ -34,7 +38,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         CLIENT: screen_clients(inputs.read("customer_xml"), geography_rows(inputs)),
     }
     rows = {table: accepted(feed).select(table.columns) for table, feed in screened.items()}
-    rows |= {table: inputs.read(_EXTRACTS[table]) for table in (INVOICE, INVOICE_LINE)}
+    rows |= {table: inputs.read(EXTRACTS[table]) for table in (INVOICE, INVOICE_LINE)}
     prices = inputs.read("prices").where("product_id IS NOT NULL AND effective_date IS NOT NULL")
 
     def repeated(df: DataFrame, *key: str) -> DataFrame:
@@ -51,7 +55,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     reports = {
         table.name: null_violations(inputs.read(name), table.required, [F.expr(f"string({table.key}) AS row_ref")])
-        for table, name in _EXTRACTS.items()
+        for table, name in EXTRACTS.items()
     }
     records = accepted(client_records(inputs.read("customer_xml")))
     elements = [field.source.lower() for field in CLIENT_FIELDS]
@@ -76,7 +80,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         INVOICE.name: inputs.read("invoices"),
     }
     client_feed = accepted(client_records(inputs.read("customer_xml")))
-    children = {table.name: inputs.read(name) for table, name in _EXTRACTS.items()} | {
+    children = {table.name: inputs.read(name) for table, name in EXTRACTS.items()} | {
         STOCK.name: inputs.records("stock_file").select(parse_id(F.trim("code")).alias("product_id")),
         CLIENT.name: client_feed.select(parse_id(F.col("ZIPCODE")).alias("postal_code")),
     }

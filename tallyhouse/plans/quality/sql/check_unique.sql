@@ -9,10 +9,12 @@ FROM (
     UNION ALL
     SELECT 'price', product_id || '/' || effective_date, CAST([unit_price] AS VARCHAR) FROM prices
     UNION ALL
-    SELECT 'employee', employee_id, concat_ws(';', employee_name, category, hire_date, birth_date, education_level, gender)
+    SELECT 'employee', employee_id,
+           concat_ws(';', employee_name, category, hire_date, birth_date, education_level, gender)
     FROM screened_employees WHERE error_code IS NULL
     UNION ALL
-    SELECT 'geography', postal_code, concat_ws('|', region, state, city) FROM screened_geography WHERE error_code IS NULL
+    SELECT 'geography', postal_code, concat_ws('|', region, state, city)
+    FROM screened_geography WHERE error_code IS NULL
     UNION ALL
     SELECT 'product', product_id, concat_ws('|', product_name, capacity) FROM screened_products WHERE error_code IS NULL
     UNION ALL

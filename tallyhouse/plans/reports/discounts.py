@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GROSS, NET_SUM
+from tallyhouse.functions.money import GROSS, net_sum
 from tallyhouse.operators.joins import best_match
 from tallyhouse.plans.settlement.discounts import rules_in_force
 from tallyhouse.plans.settlement.settle import priced_invoices, settle
@@ -23,7 +23,7 @@ def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(*) AS n_in_period"),
             F.expr("count_if(eligible) AS n_eligible"),
             F.expr("count_if(won) AS n_won"),
-            F.expr("sum(amount - total_amount) FILTER (WHERE won) AS cost"),
+            net_sum(F.expr("if(won, amount - total_amount, 0)")).alias("cost"),
         )
     )
     named = settled.groupBy("discount_id").agg(F.expr("count(*) AS n_named"))
@@ -32,9 +32,7 @@ def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(in_period, "discount_id", "left")
         .join(named, "discount_id", "left")
         .fillna(0)
-        .selectExpr(
-            "discount_id", "n_in_period", "n_eligible", "n_won", "n_named - n_won AS n_carried", f"cast(cost AS {NET_SUM}) AS cost"
-        )
+        .selectExpr("discount_id", "n_in_period", "n_eligible", "n_won", "n_named - n_won AS n_carried", "cost")
     )
 
 

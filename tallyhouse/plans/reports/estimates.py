@@ -68,7 +68,9 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, min_share: float = 0
         .withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("tasks")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {ITEMS_TRACKED}) AS sketch"), F.expr("count(*) AS n_rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {ITEMS_TRACKED}) AS sketch", "sum(n_rows) AS n_rows")
+        # One group rather than none, so that an empty feed gives no row instead of a sketch of nothing.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {ITEMS_TRACKED}) AS sketch"), F.expr("sum(n_rows) AS n_rows"))
         .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {ITEMS_TRACKED})) AS (product_id, approx_rows)")
         .where(F.col("approx_rows") >= F.col("n_rows") * min_share)
         .drop("n_rows")

@@ -11,7 +11,8 @@ from tallyhouse.sources.inputs import Inputs
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period in which each charge per unit held, and its change from the one before."""
-    billed = with_next_date(billed_prices(Inputs(spark, data_dir).read("prices")), ["product_id"], "effective_date", "next_date")
+    prices = Inputs(spark, data_dir).read("prices")
+    billed = with_next_date(billed_prices(prices), ["product_id"], "effective_date", "next_date")
     previous = F.lag("billed_price").over(Window.partitionBy("product_id").orderBy("effective_date"))
     return billed.withColumn("previous_price", previous).selectExpr(
         "product_id",
@@ -25,9 +26,10 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest price at the end of every month, from its first price to the last month with any."""
-    prices = complete_prices(Inputs(spark, data_dir).read("prices")).withColumn("month", F.trunc("effective_date", "month"))
-    changes = prices.groupBy("product_id", "month").agg(newest_price().alias("price"))
-    end_of_list = prices.select(F.add_months(F.max("month"), 1)).scalar()
+    prices = complete_prices(Inputs(spark, data_dir).read("prices"))
+    month = F.trunc("effective_date", "month")
+    changes = prices.groupBy("product_id", month.alias("month")).agg(newest_price().alias("price"))
+    end_of_list = prices.select(F.add_months(F.max(month), 1)).scalar()
     return (
         with_next_date(changes, ["product_id"], "month", "next_change")
         .withColumn("n_months", F.months_between(F.coalesce("next_change", end_of_list), "month").cast("int"))

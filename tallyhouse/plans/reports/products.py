@@ -51,8 +51,12 @@ def top_products_by_region(spark: SparkSession, data_dir: str, count: int = 10)
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with positive sales, best first: class A makes up the first 80% of the total, and B the next 15%."""
-    sold = billed_lines(Inputs(spark, data_dir).sales()).groupBy("product_id").agg(gross_sum("gross_amount").alias("gross_amount"))
-    sold = materialize(sold.where("gross_amount > 0"))
+    sold = materialize(
+        billed_lines(Inputs(spark, data_dir).sales())
+        .groupBy("product_id")
+        .agg(gross_sum("gross_amount").alias("gross_amount"))
+        .where("gross_amount > 0")
+    )
     running = {"position": F.lit(1), "cumulative_amount": F.col("gross_amount")}
     return (
         with_running_totals(sold, running, [F.desc("gross_amount"), "product_id"])

@@ -20,7 +20,11 @@ UNKNOWN = "(unknown)"
 
 
 def _totals() -> list[Column]:
-    return [F.expr("count(*) AS n_invoices"), gross_sum("amount").alias("gross_amount"), net_sum("total_amount").alias("net_amount")]
+    return [
+        F.expr("count(*) AS n_invoices"),
+        gross_sum("amount").alias("gross_amount"),
+        net_sum("total_amount").alias("net_amount"),
+    ]
 
 
 def _sums_of_totals() -> list[Column]:
@@ -38,11 +42,12 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs, places = Inputs(spark, data_dir), ["region", "state", "city"]
     by_client = settle(inputs.sales()).groupBy("client_id").agg(*_totals())
+    level = F.expr("3 - bit_count(grouping_id()) AS level")
     return (
         by_client.join(located_clients(inputs).select("client_id", *places), "client_id", "left")
         .fillna(UNKNOWN, places)
         .rollup(*places)
-        .agg(F.expr("3 - bit_count(grouping_id()) AS level"), F.expr("count(client_id) AS n_clients"), *_sums_of_totals())
+        .agg(level, F.expr("count(client_id) AS n_clients"), *_sums_of_totals())
         .fillna("(all)", places)
         .select("level", *places, "n_invoices", "n_clients", "gross_amount", "net_amount")
     )
@@ -67,11 +72,11 @@ def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day on holidays, weekends and business days. Days without sales count too."""
     inputs = Inputs(spark, data_dir)
-    days = settled_with(inputs.sales(), "invoice_date").groupBy(F.col("invoice_date").alias("calendar_date")).agg(*_totals())
+    days = settled_with(inputs.sales(), "invoice_date").groupBy("invoice_date").agg(*_totals())
     day_kind = "CASE WHEN is_holiday THEN 'holiday' WHEN is_business_day THEN 'business' ELSE 'weekend' END AS day_kind"
     return (
         calendar_rows(inputs)
-        .join(days, "calendar_date", "left")
+        .join(days, F.expr("calendar_date = invoice_date"), "left")
         .groupBy(F.year("calendar_date").alias("year"), F.expr(day_kind))
         .agg(F.expr("count(*) AS n_days"), *_sums_of_totals())
         .drop("gross_amount")
@@ -111,7 +116,8 @@ def revenue_by_client_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup_join(settled_with(inputs.sales(), "invoice_date", "client_id"), client_rows(inputs), "client_id")
         .withColumn("age", completed_years(F.col("birth_date"), F.col("invoice_date")))
-        .groupBy(F.year("invoice_date").alias("year"), "client_type", F.expr("if(age < 0, -1, age - age % 10) AS age_band"))
+        .withColumn("age_band", F.expr("if(age < 0, -1, int(age DIV 10) * 10)"))
+        .groupBy(F.year("invoice_date").alias("year"), "client_type", "age_band")
         .agg(
             F.expr("count(*) AS n_invoices"),
             F.expr("count(DISTINCT client_id) AS n_clients"),
@@ -121,7 +127,7 @@ def revenue_by_client_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's revenue for every day from its first sale to its last, with the last 28 days and the year so far."""
+    """Each branch's revenue per day from its first sale to its last, with the last 28 days and the year so far."""
     sales_days = (
         settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "branch_id")
         .groupBy("branch_id", "invoice_date")
@@ -138,7 +144,7 @@ def branch_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     four_weeks = Window.partitionBy("branch_id").orderBy("day").rowsBetween(-27, 0)
-    year_to_date = Window.partitionBy("branch_id", F.year("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    year_to_date = Window.partitionBy("branch_id", F.year("day")).orderBy("day")
     return all_days.withColumns(
         {
             "net_28_days": F.sum("net_amount").over(four_weeks).cast(NET_SUM),

@@ -7,4 +7,6 @@ FROM (
     ))) AS month_end
     FROM complete_prices
 )
-QUALIFY row_number() OVER (PARTITION BY product_id, month_end ORDER BY effective_date DESC, recorded_at DESC, price_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY product_id, month_end ORDER BY effective_date DESC, recorded_at DESC, price_id DESC
+) = 1

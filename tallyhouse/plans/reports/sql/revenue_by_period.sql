@@ -10,6 +10,7 @@ WITH periods AS (
     )
     GROUP BY ALL
 )
-SELECT p.*, earlier.net_amount AS prior_net_amount, CAST(p.net_amount AS DOUBLE) / nullif(earlier.net_amount, 0) AS ratio
+SELECT p.*, earlier.net_amount AS prior_net_amount,
+       CAST(p.net_amount AS DOUBLE) / nullif(earlier.net_amount, 0) AS ratio
 FROM periods p
 LEFT JOIN periods earlier ON earlier.grain = p.grain AND earlier.period = p.period AND earlier.year = p.year - 1

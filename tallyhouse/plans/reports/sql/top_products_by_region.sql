@@ -1,7 +1,8 @@
 -- The ten products with the highest gross sales per region and year.
 -- uses: priced_lines, load_clients
 SELECT region, year,
-       CAST(row_number() OVER (PARTITION BY region, year ORDER BY gross_amount DESC, product_id) AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY region, year ORDER BY gross_amount DESC, product_id) AS INTEGER)
+            AS position,
        product_id, gross_amount, n_invoices
 FROM (
     SELECT coalesce(g.region, '(unknown)') AS region, CAST(year(l.invoice_date) AS INTEGER) AS year, product_id,

@@ -59,6 +59,6 @@ def stock_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("product_id", "stock_date", "record.stock_time", "record.quantity AS stock_quantity")
     )
     lines = sold_lines(inputs.lines(), inputs.invoices())
-    return asof_join(lines, day_ends, ["product_id"], "invoice_date", "stock_date", "left", one_per_date=True).selectExpr(
-        "line_id", "product_id", "invoice_date", "stock_time", "stock_quantity", "datediff(invoice_date, stock_date) AS age_days"
-    )
+    matched = asof_join(lines, day_ends, ["product_id"], "invoice_date", "stock_date", "left", one_per_date=True)
+    age = F.datediff("invoice_date", "stock_date").alias("age_days")
+    return matched.select("line_id", "product_id", "invoice_date", "stock_time", "stock_quantity", age)

@@ -9,7 +9,7 @@ from tallyhouse.operators.matching import equal_groups
 from tallyhouse.plans.settlement.discounts import apply_best_discount
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, gross_amounts, sold_lines, with_header
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, at_amounts, purge_outcomes, without_settled_values
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.inputs import Inputs, unique_invoices
 
 
 def purge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,10 @@ def purge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carried_values_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose settlement rests on figures they came with, found by settling them again without those."""
-    sales = Inputs(spark, data_dir).sales()
-    prefilled = sales.invoices.where(" OR ".join(f"{name} IS NOT NULL" for name in SETTLED_COLUMNS))
-    amounts = gross_amounts(sales._replace(invoices=prefilled))
+    inputs = Inputs(spark, data_dir)
+    prefilled = unique_invoices(inputs.read("invoices").dropna(how="all", subset=SETTLED_COLUMNS))
+    sales = inputs.sales_of(prefilled)
+    amounts = gross_amounts(sales)
 
     def settled_as(name: str, invoices: DataFrame) -> DataFrame:
         settled = apply_best_discount(at_amounts(invoices, amounts), sales.discounts)
@@ -112,7 +113,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("invoice_id")
         .agg(F.expr("max(invoice_date) AS invoice_date"), F.expr("cast(max(recorded_at) AS date) AS completed_on"))
         .where("invoice_date IS NOT NULL")
-        .groupBy(F.expr("trunc(invoice_date, 'month') AS month"), F.expr("datediff(completed_on, invoice_date) AS delay"))
+        .withColumn("delay", F.datediff("completed_on", "invoice_date"))
+        .groupBy(F.trunc("invoice_date", "month").alias("month"), "delay")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(completed_on > last_day(invoice_date)) AS n_after_month"))
     )
     month = Window.partitionBy("month")

@@ -4,25 +4,20 @@ The tables are partitioned by runs of invoice ids. A batch reads and rewrites on
 that it touches, and settles only its own invoices.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GROSS
 from tallyhouse.model import Sales
 from tallyhouse.operators.joins import narrowed_to
-from tallyhouse.operators.mutations import update_from, upsert
-from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, gross_amounts, sold_lines
+from tallyhouse.operators.mutations import upsert
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, settle
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs, recorded_before, unique_invoices, unique_lines
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Commit, TableStore, partition_values
+from tallyhouse.sources.tables import Commit, TableStore
 
 SETTLED = "settled_invoice"
 RECEIVED_INVOICES = "received_invoice"
 RECEIVED_LINES = "received_line"
-CLOSED_AMOUNTS = "closed_amount"
-_CLOSE = "books_closed_on"
 
 
 def merge_batch(commit: Commit, batch: Sales) -> None:
@@ -31,15 +26,18 @@ def merge_batch(commit: Commit, batch: Sales) -> None:
     All rows ever received are kept as they came. So a line can wait for its header, a purged invoice
     can come back, no provisional discount carries over, and a row sent again changes nothing.
     """
-    bucket = commit.bucket("invoice_id")
+
+    def receive(name: str, rows: DataFrame, key: str) -> DataFrame:
+        bucketed = rows.withColumn("bucket", commit.bucket("invoice_id"))
+        return commit.append_new(name, bucketed, key, "bucket").select("invoice_id")
+
     new_headers, new_lines = run_together(
         commit.spark,
-        lambda: commit.append_new(RECEIVED_INVOICES, batch.invoices.withColumn("bucket", bucket), "invoice_id", "bucket"),
-        lambda: commit.append_new(RECEIVED_LINES, batch.lines.withColumn("bucket", bucket), "line_id", "bucket"),
+        lambda: receive(RECEIVED_INVOICES, batch.invoices, "invoice_id"),
+        lambda: receive(RECEIVED_LINES, batch.lines, "line_id"),
     )
-    touched = new_headers.select("invoice_id", "bucket").union(new_lines.select("invoice_id", "bucket"))
-    touched = commit.scratch.materialize(touched.where("invoice_id IS NOT NULL").distinct())
-    buckets = partition_values(touched, "bucket")
+    touched = commit.scratch.materialize(new_headers.union(new_lines).distinct())
+    buckets = sorted(commit.written_partitions(RECEIVED_INVOICES) | commit.written_partitions(RECEIVED_LINES))
 
     invoices = narrowed_to(commit.read(RECEIVED_INVOICES, buckets), touched, "invoice_id")
     lines = narrowed_to(commit.read(RECEIVED_LINES, buckets), touched, "invoice_id")
@@ -56,77 +54,20 @@ def run_increment(inputs: Inputs, store: TableStore) -> DataFrame:
 def settle_increment(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
     """Settle the rows recorded before `cutoff`, merge the rest, and say what that changed for each invoice."""
     inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
-    before, after = (
-        _merged(
-            store,
-            inputs.sales()._replace(
-                invoices=unique_invoices(inputs.read("invoices").where(in_batch)),
-                lines=unique_lines(inputs.read("invoice_lines").where(in_batch)),
-            ),
-        )
-        for in_batch in (recorded_before(cutoff), ~recorded_before(cutoff))
-    )
+
+    def batch(recorded: Column) -> Sales:
+        headers, lines = inputs.read("invoices").where(recorded), inputs.read("invoice_lines").where(recorded)
+        return Sales(unique_invoices(headers), unique_lines(lines), inputs.read("prices"), inputs.read("discounts"))
+
+    before = _merged(store, batch(recorded_before(cutoff)))
+    after = _merged(store, batch(~recorded_before(cutoff)))
     values = F.struct(*SETTLED_COLUMNS)
     change = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == values, "unchanged").otherwise("updated")
     compared = after.join(before.select("invoice_id", values.alias("earlier")), "invoice_id", "left")
     return compared.select("invoice_id", *SETTLED_COLUMNS, change.alias("change"))
 
 
-def close_books(inputs: Inputs, store: TableStore, close: str) -> None:
-    """Store the gross amount of every invoice dated before the day `close`, at the prices known by then."""
-    sales = _closed_sales(inputs, close)
-    amounts = _amount_of_each(sales._replace(prices=sales.prices.where(recorded_before(close))))
-    with store.commit() as commit:
-        commit.replace(CLOSED_AMOUNTS, amounts.withColumn("bucket", commit.bucket("invoice_id")), "bucket")
-        commit.notes[_CLOSE] = close
-
-
-def run_restatement(inputs: Inputs, store: TableStore) -> DataFrame:
-    """Update the closed amounts that prices entered since the close have changed, and list the changes.
-
-    A line's charge can have changed only if the price date now in force for it holds a late entry,
-    so only invoices with such a line are priced again.
-    """
-    close = store.snapshot().notes[_CLOSE]
-    sales = _closed_sales(inputs, close)
-    billed = billed_prices(sales.prices, F.bool_or(~recorded_before(close)).alias("entered_late"))
-    lines = at_billed_prices(sold_lines(inputs.read("invoice_lines"), sales.invoices), billed)
-    affected = sales.invoices.join(lines.where("entered_late").select("invoice_id").distinct(), "invoice_id")
-    restated = _amount_of_each(sales._replace(invoices=affected)).selectExpr("invoice_id", "amount AS new_amount")
-
-    with store.commit() as commit:
-        changes = materialize(commit.read(CLOSED_AMOUNTS).join(restated, "invoice_id").where("NOT amount <=> new_amount"))
-        buckets = partition_values(changes, "bucket")
-        new_amounts = changes.selectExpr("invoice_id", "new_amount AS amount")
-        updated = update_from(commit.read(CLOSED_AMOUNTS, buckets), new_amounts, "invoice_id", ["amount"])
-        commit.replace_partitions(CLOSED_AMOUNTS, updated, "bucket", buckets)
-    return changes.selectExpr(
-        "invoice_id",
-        "invoice_date",
-        "amount AS old_amount",
-        "new_amount",
-        f"cast(coalesce(new_amount, 0) - coalesce(amount, 0) AS {GROSS}) AS difference",
-    )
-
-
-def reprice_backdated(spark: SparkSession, data_dir: str, close: str = "2024-07-01") -> DataFrame:
-    """The invoices whose amount at the close of the books is changed by prices that were back-dated afterwards."""
-    inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
-    close_books(inputs, store, close)
-    return run_restatement(inputs, store)
-
-
 def _merged(store: TableStore, batch: Sales) -> DataFrame:
     with store.commit() as commit:
         merge_batch(commit, batch)
     return store.read(SETTLED).drop("bucket")
-
-
-def _closed_sales(inputs: Inputs, close: str) -> Sales:
-    dated_before = inputs.read("invoices").where(F.col("invoice_date") < F.lit(close).cast("date"))
-    return inputs.sales()._replace(invoices=unique_invoices(dated_before))
-
-
-def _amount_of_each(sales: Sales) -> DataFrame:
-    """Every invoice with the sum of its priced lines, null if it has none."""
-    return sales.invoices.select("invoice_id", "invoice_date").join(gross_amounts(sales), "invoice_id", "left")

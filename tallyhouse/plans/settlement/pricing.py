@@ -75,7 +75,8 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line beside each price that it is billed at: two rows if two prices share the date in force."""
     sales = Inputs(spark, data_dir).sales()
     prices = complete_prices(sales.prices).drop("recorded_at")
-    priced = asof_join(sold_lines(sales.lines, sales.invoices), prices, ["product_id"], "invoice_date", "effective_date")
+    lines = sold_lines(sales.lines, sales.invoices)
+    priced = asof_join(lines, prices, ["product_id"], "invoice_date", "effective_date")
     return priced.selectExpr(
         "line_id",
         "price_id",

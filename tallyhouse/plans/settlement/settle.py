@@ -53,7 +53,7 @@ def purge_outcomes(invoices: DataFrame, lines: DataFrame, prices: DataFrame) ->
     summaries = (
         lookup_join(lines.where("invoice_id IS NOT NULL"), first_prices, "product_id", "left")
         .groupBy("invoice_id")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(priced_from) FILTER (WHERE quantity IS NOT NULL) AS priced_from"))
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(if(quantity IS NULL, NULL, priced_from)) AS priced_from"))
     )
     outcome = """
         CASE WHEN priced_from <= invoice_date THEN 'kept'
@@ -100,5 +100,5 @@ def settle_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line table that settlement leaves. Unpriced lines of surviving invoices stay, as do lines without a header."""
+    """The line table that settlement leaves. Unpriced lines of kept invoices stay, as do lines without a header."""
     return run_line_purge(Inputs(spark, data_dir), TableStore.temporary(spark))

@@ -5,6 +5,7 @@ alone which step is next. The end state is that of `settle`, which is faster whe
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -74,8 +75,8 @@ def stored_sales(snapshot: Snapshot) -> Sales:
 def begin_settlement(inputs: Inputs, store: TableStore) -> None:
     """Store the four sales tables, so that every later attempt works on the same rows."""
     with store.commit() as commit:
-        tables = zip(SALES_TABLES, inputs.sales())
-        counts = run_together(store.spark, *(lambda table=table: _write(commit, *table) for table in tables))
+        writes = [partial(_write, commit, name, rows) for name, rows in zip(SALES_TABLES, inputs.sales())]
+        counts = run_together(store.spark, *writes)
         sizes = {name: count["rows"] for name, count in zip(SALES_TABLES, counts)}
         commit.notes[_PROGRESS] = {"sizes": sizes, "log": []}
 

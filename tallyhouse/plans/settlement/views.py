@@ -12,6 +12,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 _VIEWS_SIDE_BY_SIDE = """
+    WITH best AS (SELECT invoice_id, count(*) AS n_rules FROM best_discounts GROUP BY invoice_id)
     SELECT invoice_id,
            gross.amount AS line_amount,
            coalesce(best.n_rules, 0) AS n_best_rules,
@@ -19,7 +20,7 @@ _VIEWS_SIDE_BY_SIDE = """
            totals.total_amount
     FROM invoice_totals AS totals
     LEFT JOIN invoice_amounts AS gross USING (invoice_id)
-    LEFT JOIN (SELECT invoice_id, count(*) AS n_rules FROM best_discounts GROUP BY invoice_id) AS best USING (invoice_id)
+    LEFT JOIN best USING (invoice_id)
     LEFT JOIN discounted_amounts AS discounted USING (invoice_id)
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import NET_SUM, net_sum
-from tallyhouse.model import INVOICE, TABLES, Table
+from tallyhouse.model import CHILDREN_FIRST, INVOICE, TABLES, Table
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.settlement.steps import stored_sales
 from tallyhouse.plans.settlement.views import register_views
@@ -50,7 +50,7 @@ class Warehouse:
         The catalog switches one table at a time, children first, so lines go before their invoices.
         """
         snapshot = self.store.snapshot(self.store.snapshot().notes.get(SHOWN_VERSION))
-        for name in reversed(list(TABLES)):
+        for name in CHILDREN_FIRST:
             self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {_quoted(self._location(snapshot, name))}")
         register_views(stored_sales(snapshot))
 
@@ -60,7 +60,8 @@ class Warehouse:
         def totals(table: Table) -> DataFrame:
             money = net_sum("total_amount") if table is INVOICE else F.lit(None).cast(NET_SUM)
             key_sum = f"cast(coalesce(sum(cast({table.key} AS decimal(20,0))), 0) AS decimal(38,0)) AS key_sum"
-            return self.table(table.name).agg(F.expr("count(*) AS n_rows"), F.expr(key_sum), money.alias("total_amount"))
+            rows = self.table(table.name)
+            return rows.agg(F.expr("count(*) AS n_rows"), F.expr(key_sum), money.alias("total_amount"))
 
         return union_tagged({name: totals(table) for name, table in TABLES.items()}, "table_name")
 

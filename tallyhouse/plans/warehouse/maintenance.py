@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import PRICE, STOCK, TABLES, Table
+from tallyhouse.model import CHILDREN_FIRST, PRICE, STOCK, TABLES, Table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import accepted, require_no_rejects, screen_unique
@@ -32,7 +32,8 @@ def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
             rows = with_identity(rows, table.key, start=next_key(stored, table.key))
         # The rows are checked as written, so their source is read once. They show only if the commit goes through.
         written = commit.append(table.name, rows.to(table.schema))
-        screened = screen_table(written, table, {parent: commit.read(parent) for parent, _ in table.foreign_keys.values()})
+        parents = {parent: commit.read(parent) for parent, _ in table.foreign_keys.values()}
+        screened = screen_table(written, table, parents)
         for key in (table.key, *table.unique):
             screened = screen_unique(screened, key, stored)
         require_no_rejects(screened, table.name)
@@ -50,7 +51,8 @@ def run_clear(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     with warehouse.store.commit() as commit:
         counts = {name: _count_blocking_rows(commit, table, names) for name, table in TABLES.items()}
         counts = commit.scratch.materialize(union_tagged(counts, "table_name"))
-        cleared = list(names) if (allowed := counts.where("blocking_rows > 0").isEmpty()) else []
+        allowed = counts.where("blocking_rows > 0").isEmpty()
+        cleared = [name for name in CHILDREN_FIRST if allowed and name in names]
         for name in cleared:
             commit.clear(name)
         if STOCK.name in cleared and commit.has(FILES_TAKEN):
@@ -72,7 +74,7 @@ def run_clear(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
 
 
 def clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of two requests to empty a built warehouse for a reload: one that forgets the lines, then a complete one."""
+    """The log of two requests to empty a built warehouse: one that forgets the lines, then a complete one."""
     warehouse = Warehouse.temporary(spark)
     run_build(Inputs(spark, data_dir), warehouse)
     names = ["invoice", "calendar", "employee", "geography", "client", "discount"]

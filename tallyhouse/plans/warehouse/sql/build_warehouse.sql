@@ -9,7 +9,8 @@ priced AS (
         SELECT invoice_id, CAST(sum(line_amount) AS DECIMAL(24, 2)) AS amount
         FROM priced_lines SEMI JOIN load_products USING (product_id) GROUP BY invoice_id
     ) a USING (invoice_id)
-    WHERE invoice_id IN (SELECT row_id FROM loaded WHERE table_name = 'invoice') AND coalesce(a.amount, i.amount) IS NOT NULL
+    WHERE invoice_id IN (SELECT row_id FROM loaded WHERE table_name = 'invoice')
+         AND coalesce(a.amount, i.amount) IS NOT NULL
 ),
 chosen AS (
     SELECT i.* REPLACE (coalesce(d.discount_id, i.discount_id) AS discount_id)
@@ -19,7 +20,8 @@ chosen AS (
     QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY pct DESC, d.discount_id) = 1
 ),
 stored(table_name, id, money) AS (
-    SELECT 'invoice', invoice_id, coalesce(if(d.discount_id IS NULL, discounted_amount, amount - amount * pct * 0.01), amount)
+    SELECT 'invoice', invoice_id,
+           coalesce(if(d.discount_id IS NULL, discounted_amount, amount - amount * pct * 0.01), amount)
     FROM chosen c LEFT JOIN discounts d ON d.discount_id = c.discount_id
     UNION ALL SELECT 'invoice_line', line_id, NULL FROM unique_lines SEMI JOIN priced USING (invoice_id)
               WHERE line_id IN (SELECT row_id FROM loaded WHERE table_name = 'invoice_line')

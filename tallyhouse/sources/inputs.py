@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.delimited import Layout, parse_lines, read_lines, stream_lines
 from tallyhouse.sources.xml import DOCUMENT_SCHEMA, XmlLayout, read_documents
 
@@ -29,6 +30,8 @@ CUSTOMER_XML = XmlLayout(
     fields=("CUSTOMER_ID", "FULL_NAME", "BIRTH_DATE", "CITY", "STATE", "ZIPCODE"),
 )
 
+EXTRACTS = {PRICE: "prices", DISCOUNT: "discounts", INVOICE: "invoices", INVOICE_LINE: "invoice_lines"}
+
 SCHEMAS = {
     "invoices": f"{INVOICE.ddl}, recorded_at timestamp_ntz",
     "invoice_lines": f"{INVOICE_LINE.ddl}, recorded_at timestamp_ntz",
@@ -113,3 +116,8 @@ class Inputs:
 
     def sales(self) -> Sales:
         return Sales(self.invoices(), self.lines(), self.read("prices"), self.read("discounts"))
+
+    def sales_of(self, invoices: DataFrame) -> Sales:
+        """`sales` for some of the invoices. Their lines are picked out before the costlier removal of copies."""
+        lines = unique_lines(narrowed_to(self.read("invoice_lines"), invoices, "invoice_id"))
+        return Sales(invoices, lines, self.read("prices"), self.read("discounts"))

@@ -186,6 +186,10 @@ class Commit(Snapshot):
         switch(rejects_of(name), "verdict=rejected", screened.schema)
         return switch(name, "verdict=loaded", StructType([screened.schema[column] for column in columns]))
 
+    def written_partitions(self, name: str) -> set[str]:
+        """The partitions of a table that this commit has put rows in."""
+        return {_partition_of(folder) for folder in self._folders(name) if f"/write=v{self.version}-" in folder}
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
         partition_by = self._tables[name]["partition_by"]
@@ -200,7 +204,7 @@ class Commit(Snapshot):
         return self._tables[name]["folders"] if self.has(name) else []
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/write=v{self.state['version']}-{uuid.uuid4().hex[:12]}"
+        return f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, values: Sequence[Any] | None = None

@@ -39,15 +39,17 @@ def intake_job(inputs: Inputs) -> StreamJob:
     def apply(commit: Commit, headers: DataFrame) -> None:
         new = first_arrivals(commit, "seen_invoice", unique_invoices(headers), "invoice_id")
         screened = screen_table(new, INVOICE, {"employee": employees, "client": clients})
-        commit.load(ACCEPTED, lookup_join(screened, clients, "client_id", "left"), [*INVOICE.columns, "client_type"], append=True)
+        typed = lookup_join(screened, clients, "client_id", "left")
+        commit.load(ACCEPTED, typed, [*INVOICE.columns, "client_type"], append=True)
 
     return StreamJob("intake", ("invoices",), apply)
 
 
 def intake_outcomes(store: TableStore) -> DataFrame:
     """Both outputs of the intake together, with one row per invoice."""
-    diverted = store.read(rejects_of(ACCEPTED)).selectExpr("invoice_id", "error_code AS outcome", "error_column", "client_type")
-    return diverted.union(store.read(ACCEPTED).selectExpr("invoice_id", "'accepted'", "NULL", "client_type"))
+    snapshot = store.snapshot()
+    both = snapshot.read(ACCEPTED).unionByName(snapshot.read(rejects_of(ACCEPTED)), allowMissingColumns=True)
+    return both.selectExpr("invoice_id", "coalesce(error_code, 'accepted') AS outcome", "error_column", "client_type")
 
 
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class StreamJob:
                 # Written down first: the sources are read once, and the rest is planned like any batch job.
                 batch = commit.scratch.materialize(batch)
                 if number > commit.notes.get(last_batch, -1):
-                    parts = (batch.where(F.col("source") == name).select(stream.columns) for name, stream in streams.items())
+                    parts = [batch.where(F.col("source") == name).select(streams[name].columns) for name in streams]
                     self.apply(commit, *parts)
                     commit.notes[last_batch] = number
 
@@ -64,7 +65,8 @@ class StreamJob:
         with Scratch(inputs.spark) as scratch:
             area = Folder(inputs.spark, scratch.new_path())
             landed = inputs.relocated(**{name: area.make(f"{name}.parquet") for name in self.sources})
-            run_together(inputs.spark, *(lambda name=name: _pack(inputs.read(name), area, name, deliveries) for name in self.sources))
+            packing = [partial(_pack, inputs.read(name), area, name, deliveries) for name in self.sources]
+            run_together(inputs.spark, *packing)
             for delivery in (f"delivery={number}" for number in range(deliveries)):
                 for name in self.sources:
                     if area.has(f"{name}/{delivery}"):

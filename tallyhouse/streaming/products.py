@@ -14,7 +14,13 @@ from tallyhouse.operators.mutations import upsert
 from tallyhouse.operators.screening import accepted, rejected
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.stock import screen_stock
-from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, complete_prices, newest_price, sold_lines
+from tallyhouse.plans.settlement.pricing import (
+    at_billed_prices,
+    billed_prices,
+    complete_prices,
+    newest_price,
+    sold_lines,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs, unique_invoices, unique_lines
 from tallyhouse.sources.scratch import materialize
@@ -32,7 +38,8 @@ def daily_sales_job(inputs: Inputs) -> StreamJob:
 
     def add_up(totals: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("n_lines", "units", "n_unpriced"))
-        return totals.groupBy("product_id", "invoice_date", "month").agg(*counts, gross_sum("gross_amount").alias("gross_amount"))
+        money = gross_sum("gross_amount").alias("gross_amount")
+        return totals.groupBy("product_id", "invoice_date", "month").agg(*counts, money)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
         new = first_arrivals(commit, "seen_line", unique_lines(lines), "line_id")
@@ -56,9 +63,15 @@ def latest_prices_job(_: Inputs) -> StreamJob:
     """Keeps `latest_price` current from a stream of price entries. Its state is one row per product."""
 
     def newest(prices: DataFrame) -> DataFrame:
-        backdated = F.expr("count_if(cast(recorded_at AS date) > effective_date) AS n_backdated")
-        latest = complete_prices(prices).groupBy("product_id").agg(newest_price().alias("price"), F.expr("count(*) AS n_prices"), backdated)
-        return latest.select("product_id", "price.price_id", "price.effective_date", "price.unit_price", "n_prices", "n_backdated")
+        return (
+            complete_prices(prices)
+            .groupBy("product_id")
+            .agg(
+                *(newest_price()[name].alias(name) for name in ("price_id", "effective_date", "unit_price")),
+                F.expr("count(*) AS n_prices"),
+                F.expr("count_if(cast(recorded_at AS date) > effective_date) AS n_backdated"),
+            )
+        )
 
     def apply(commit: Commit, changed: DataFrame) -> None:
         changed = changed.withColumn("bucket", commit.bucket("product_id"))
@@ -84,8 +97,8 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
 
     def apply(commit: Commit, lines: DataFrame) -> None:
         screened = commit.scratch.materialize(screen_stock(lines, products))
-        records = accepted(screened).where("stock_time IS NOT NULL").withColumn("week_start", week_start(F.col("stock_time")))
-        figures = records.selectExpr(
+        records = accepted(screened).where("stock_time IS NOT NULL")
+        figures = records.withColumn("week_start", week_start(F.col("stock_time"))).selectExpr(
             "product_id",
             "week_start",
             "trunc(week_start, 'month') AS month",

@@ -28,7 +28,7 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, and only in the last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
@@ -38,8 +38,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9)
         elif not actual[name].equals(expected[name]):
-            differing = (pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name])
-            raise AssertionError("got {}, expected {}".format(*next(differing)))
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            raise AssertionError(next(f"got {got}, not {wanted}" for got, wanted in pairs if got[name] != wanted[name]))
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, name: str) -> None:

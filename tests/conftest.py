@@ -27,6 +27,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
+            # Many short jobs run faster without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

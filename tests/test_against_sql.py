@@ -8,7 +8,7 @@ from tallyhouse.plans.quality import checks, reconciliation
 from tallyhouse.plans.reports import discounts, prices, revenue
 from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
-from tallyhouse.plans.settlement import audits, incremental, previews, pricing, settle, steps, views
+from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
 from tallyhouse.plans.warehouse import build, exports, maintenance
 from tallyhouse.streaming import invoices as invoice_streams
 from tallyhouse.streaming import matching
@@ -28,7 +28,7 @@ JOBS = [
     views.invoice_totals,
     steps.resume_settlement,
     incremental.settle_increment,
-    incremental.reprice_backdated,
+    restatement.reprice_backdated,
     previews.invoices_to_purge,
     previews.lines_to_purge,
     previews.invoices_after_pricing,

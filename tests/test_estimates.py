@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.reports import estimates
 from tallyhouse.sources.inputs import Inputs
 from tests.compare import rows, sql_rows
+from tests.inputs import write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -36,16 +37,19 @@ def test_sketches_stored_apart_merge_to_the_same_buyers(spark, odd_dir, store):
     for part in ("quantity < 50", "quantity > 3"):
         with store.commit() as commit:
             estimates.add_buyer_sketches(commit, inputs.invoices(), inputs.lines().where(part))
-    assert rows(estimates.estimate_buyers(store.read(estimates.BUYER_SKETCHES))) == rows(estimates.approx_buyers(spark, odd_dir))
+    merged = estimates.estimate_buyers(store.read(estimates.BUYER_SKETCHES))
+    assert rows(merged) == rows(estimates.approx_buyers(spark, odd_dir))
 
 
 def test_quantiles(spark, medium_dir, strata):
     estimated = rows(estimates.approx_amount_quantiles(spark, medium_dir))
-    assert {row[:2]: row[2] for row in estimated} == {key: len(group) for key, group in strata.items() if None not in key}
+    sizes = {key: len(group) for key, group in strata.items() if None not in key}
+    assert {row[:2]: row[2] for row in estimated} == sizes
     for branch, year, n, *quantiles in estimated:
         totals = sorted(float(invoice["total_amount"]) for invoice in strata[branch, year])
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert totals[max(math.floor((q - 0.005) * n), 1) - 1] <= estimate <= totals[min(math.ceil((q + 0.005) * n), n) - 1]
+            lowest, highest = max(math.floor((q - 0.005) * n), 1), min(math.ceil((q + 0.005) * n), n)
+            assert totals[lowest - 1] <= estimate <= totals[highest - 1]
 
 
 @pytest.mark.parametrize("catalogue", ["sample", "larger than the sketch"])
@@ -53,14 +57,19 @@ def test_best_sellers(spark, medium_dir, tmp_path, catalogue):
     data_dir = medium_dir
     if catalogue != "sample":
         data_dir = str(tmp_path)
-        products = spark.range(0, 300_000, 1, 4).selectExpr("if(id < 60000, bigint(sqrt(id) / 4), nullif(id, 99999)) AS product_id")
-        products.write.parquet(f"{data_dir}/invoice_lines.parquet")
+        product = "if(id < 60000, bigint(sqrt(id) / 4), nullif(id, 99999)) AS product_id"
+        spark.range(0, 300_000, 1, 4).selectExpr(product).write.parquet(f"{data_dir}/invoice_lines.parquet")
     counts = Counter(Inputs(spark, data_dir).read("invoice_lines").toArrow()["product_id"].drop_null().to_pylist())
     n = counts.total()
 
     estimated = dict(rows(estimates.approx_best_sellers(spark, data_dir)))
     assert estimated and {product for product, count in counts.items() if count >= 0.005 * n} <= estimated.keys()
-    assert all(counts[product] >= 0.003 * n and abs(counts[product] - count) <= 0.001 * n for product, count in estimated.items())
+    for product, count in estimated.items():
+        assert counts[product] >= 0.003 * n and abs(counts[product] - count) <= 0.001 * n
+
+
+def test_an_empty_feed_has_no_best_sellers(spark, tmp_path):
+    assert rows(estimates.approx_best_sellers(spark, write_inputs(tmp_path))) == []
 
 
 def test_audit_sample(spark, medium_dir, strata):

@@ -62,6 +62,6 @@ def test_percent_off_keeps_every_digit(spark):
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
-    days = frame(spark, "day date", [("2000-02-28",), ("2000-02-29",), ("2001-02-28",), ("2001-03-01",), ("2004-02-29",)])
+    days = frame(spark, "day date", list(zip(["2000-02-28", "2000-02-29", "2001-02-28", "2001-03-01", "2004-02-29"])))
     ages = days.select(dates.completed_years(F.lit(date(2000, 2, 29)), F.col("day")))
     assert [row[0] for row in ages.collect()] == [-1, 0, 0, 1, 4]

@@ -15,7 +15,8 @@ def random_baskets(n_items: int, sizes: list[int]) -> list[list[int]]:
 
 
 def as_items(spark, baskets):
-    return frame(spark, "basket bigint, item bigint", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    items = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    return frame(spark, "basket bigint, item bigint", items)
 
 
 @pytest.mark.parametrize(("min_count", "chunk_size"), [(3, 512), (3, 5), (1, 5), (4, 1)])

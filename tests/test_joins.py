@@ -16,19 +16,23 @@ slot_rings = st.builds(TimeSlots, st.integers(1, 9), st.integers(1, 6))
 
 
 def numbered(*columns):
-    return st.lists(st.tuples(*columns), min_size=25, max_size=40).map(lambda rows: [(n, *row) for n, row in enumerate(rows)])
+    tables = st.lists(st.tuples(*columns), min_size=25, max_size=40)
+    return tables.map(lambda table: [(n, *row) for n, row in enumerate(table)])
 
 
 @given(numbered(keys, days), numbered(keys, days), slot_rings)
 def test_asof_join_equals_brute_force(spark, events, history, slots):
     expected = Counter()
     for event, key, day in events:
-        earlier = [(entry, since) for entry, other, since in history if key and key == other and day and since and since <= day]
+        own = [(entry, since) for entry, other, since in history if key and key == other]
+        earlier = [(entry, since) for entry, since in own if day and since and since <= day]
         latest = max((since for _, since in earlier), default=None)
         expected.update([(event, entry) for entry, since in earlier if since == latest] or [(event, None)])
 
-    left, right = frame(spark, "event int, k bigint, day date", events), frame(spark, "entry int, k bigint, since date", history)
-    assert Counter(rows(asof_join(left, right, ["k"], "day", "since", "left", slots=slots), "event", "entry")) == expected
+    left = frame(spark, "event int, k bigint, day date", events)
+    right = frame(spark, "entry int, k bigint, since date", history)
+    joined = asof_join(left, right, ["k"], "day", "since", "left", slots=slots)
+    assert Counter(rows(joined, "event", "entry")) == expected
 
 
 @given(numbered(days), numbered(days, days), slot_rings)
@@ -39,13 +43,15 @@ def test_interval_join_equals_brute_force(spark, events, periods, slots):
         for period, opens, closes in periods
         if day and opens and opens <= day <= (closes or day)
     ]
-    left, right = frame(spark, "event int, day date", events), frame(spark, "period int, opens date, closes date", periods)
+    left = frame(spark, "event int, day date", events)
+    right = frame(spark, "period int, opens date, closes date", periods)
     assert rows(interval_join(left, right, "day", "opens", "closes", slots=slots), "event", "period") == expected
 
 
 def test_asof_join_tells_times_within_a_day_apart(spark):
     events = frame(spark, "k int, moment timestamp_ntz", [(1, "2020-01-01 09:00:00"), (1, "2020-01-01 10:00:00")])
-    history = frame(spark, "k int, since timestamp_ntz, v int", [(1, "2020-01-01 08:00:00", 8), (1, "2020-01-01 10:00:00", 10)])
+    entries = [(1, "2020-01-01 08:00:00", 8), (1, "2020-01-01 10:00:00", 10)]
+    history = frame(spark, "k int, since timestamp_ntz, v int", entries)
     assert rows(asof_join(events, history, ["k"], "moment", "since", one_per_date=True), "v") == [(8,), (10,)]
 
 

@@ -8,12 +8,13 @@ from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.loads.clients import CURRENT, merge_clients, refresh_clients
 from tallyhouse.plans.loads.employees import append_employees, refresh_employees
 from tallyhouse.plans.loads.geography import refresh_geography
+from tallyhouse.plans.loads.sales import refresh_sales, sales_verdicts
 from tallyhouse.plans.loads.stock import append_stock
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.tables import rejects_of
 from tests.compare import rows
 from tests.failures import StoppedError, stop_at_commit
-from tests.inputs import customer, export, file_lines, frame, staff_list, write_inputs
+from tests.inputs import customer, export, file_lines, frame, invoice, line, staff_list, write_inputs
 
 
 def staff(number, hired="4/3/2020"):
@@ -25,6 +26,11 @@ def inputs_of(spark, tmp_path_factory):
     return lambda **tables: Inputs(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **tables))
 
 
+@pytest.fixture
+def geography(spark):
+    return frame(spark, "postal_code int", [(1000,)])
+
+
 def test_a_refresh_replaces_its_own_table_only_and_a_failed_one_keeps_the_old_rows(store, inputs_of):
     first = inputs_of(employee_file=staff_list("a.csv", staff(1)), region_file=file_lines("r.txt", b"N|S|C|01000"))
     second = inputs_of(employee_file=staff_list("a.csv", staff(2), staff(3, hired="soon")))
@@ -38,13 +44,18 @@ def test_a_refresh_replaces_its_own_table_only_and_a_failed_one_keeps_the_old_ro
 
     with store.commit() as commit:
         refresh_employees(commit, second, swap_dates=True)
-    assert rows(store.read("employee"), "employee_id", "hire_date", "birth_date") == [(2, date(2020, 4, 3), date(1990, 3, 25))]
+    swapped = rows(store.read("employee"), "employee_id", "hire_date", "birth_date")
+    assert swapped == [(2, date(2020, 4, 3), date(1990, 3, 25))]
     assert rows(store.read("employee_rejects"), "line_no", "raw_line") == [(3, staff(3, hired="soon"))]
     assert rows(store.read("geography")) == [("N", "S", "C", 1000)]
 
 
 def test_a_staff_list_is_appended_whole_or_not_at_all(store, inputs_of):
-    later = [*staff_list("clash.csv", staff(2), staff(1)), *staff_list("bad.csv", staff(3), "x"), *staff_list("good.csv", staff(4))]
+    later = [
+        *staff_list("clash.csv", staff(2), staff(1)),
+        *staff_list("bad.csv", staff(3), "x"),
+        *staff_list("good.csv", staff(4)),
+    ]
     for lines in (staff_list("first.csv", staff(1)), later):
         with store.commit() as commit:
             report = append_employees(commit, inputs_of(employee_file=lines))
@@ -57,6 +68,19 @@ def test_a_staff_list_is_appended_whole_or_not_at_all(store, inputs_of):
     ]
 
 
+def test_a_sales_key_with_differing_rows_is_rejected_and_takes_its_lines_along(store, inputs_of):
+    day = "2020-01-01"
+    headers = [invoice(1, day), invoice(1, day), invoice(2, day, branch=5), invoice(2, day, branch=None, discount=5)]
+    with store.commit() as commit:
+        refresh_sales(commit, inputs_of(invoices=headers, invoice_lines=[line(1, 1, 1, 1), line(2, 2, 1, 1)]), {})
+    assert rows(sales_verdicts(store.snapshot())) == [
+        ("invoice", 1, "loaded", None),
+        ("invoice", 2, "duplicate_key", "invoice_id"),
+        ("invoice_line", 1, "loaded", None),
+        ("invoice_line", 2, "orphan", "invoice_id"),
+    ]
+
+
 def test_a_stock_append_that_stops_can_be_repeated(spark, store):
     products = spark.range(1, 2).toDF("product_id")
     january, february = file_lines("01.txt", "1\t\t5", "1\t\t5"), file_lines("02.txt", "9\t\t1", "1\t\t7")
@@ -73,14 +97,14 @@ def test_a_stock_append_that_stops_can_be_repeated(spark, store):
     assert rows(store.read("stock_rejects"), "file_name", "error_code") == [("02.txt", "orphan")]
 
 
-def test_bad_records_and_unreadable_documents_are_quarantined(spark, store, inputs_of):
+def test_bad_records_and_unreadable_documents_are_quarantined(store, inputs_of, geography):
     documents = [
         export("retail.xml", customer(1), customer(2), customer("x"), customer(3, code=7), customer(4, name=None)),
         export("wholesale.xml", customer(2), root="clientesMayoristas"),
         ("cut.xml", "2020-01-01 00:00:00", "<clientesMinoristas><cli"),
     ]
     with store.commit() as commit:
-        refresh_clients(commit, inputs_of(customer_xml=documents), frame(spark, "postal_code int", [(1000,)]))
+        refresh_clients(commit, inputs_of(customer_xml=documents), geography)
 
     assert rows(store.read("client"), "client_id") == [(1,)]
     assert rows(store.read("client_rejects"), "record.CUSTOMER_ID", "error_code", "document") == [
@@ -92,12 +116,12 @@ def test_bad_records_and_unreadable_documents_are_quarantined(spark, store, inpu
     ]
 
 
-def test_an_older_export_never_displaces_a_newer_one_however_often_it_comes(spark, store):
+def test_an_older_export_never_displaces_a_newer_one_however_often_it_comes(spark, store, geography):
     older = export("old.xml", customer(1, "Old"), customer(2, "Kept"), customer("x"), at="2020-01-01 00:00:00")
     newer = export("new.xml", customer(1, "Typo"), customer(1, "New"), customer(2, born="?"), at="2021-01-01 00:00:00")
     for document in (newer, older, older):
         with store.commit() as commit:
-            current = merge_clients(commit, frame(spark, SCHEMAS["customer_xml"], [document]), frame(spark, "postal_code int", [(1000,)]))
+            current = merge_clients(commit, frame(spark, SCHEMAS["customer_xml"], [document]), geography)
 
     assert rows(current, "client_id", "client_name", "first_seen", "last_seen") == [
         (1, "New", datetime(2020, 1, 1), datetime(2021, 1, 1)),

@@ -14,7 +14,8 @@ from tests.inputs import frame
 
 def test_components_follow_a_long_chain_a_hub_and_cycles(spark):
     chain = random.Random(1).sample(range(200), 200)
-    links = [*pairwise(chain), *((2000, n) for n in range(1000, 1300)), (-1, -2), (-2, -3), (-3, -1), (-1, -2), (5000, 5000)]
+    hub = [(2000, n) for n in range(1000, 1300)]
+    links = [*pairwise(chain), *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (5000, 5000)]
     expected = sorted((node, min(group)) for node, group in components(links).items() if node != min(group))
     assert rows(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
 

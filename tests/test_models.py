@@ -24,7 +24,8 @@ def purchases(medium_dir):
 
 def without_invoices_from(day: date, data_dir: str, folder) -> str:
     copy = write_inputs(folder, base=data_dir)
-    pq.write_table(pq.read_table(f"{data_dir}/invoices.parquet").filter(pc.field("invoice_date") < day), f"{copy}/invoices.parquet")
+    earlier = pq.read_table(f"{data_dir}/invoices.parquet").filter(pc.field("invoice_date") < day)
+    pq.write_table(earlier, f"{copy}/invoices.parquet")
     return copy
 
 
@@ -55,12 +56,13 @@ def test_segments_are_tight_and_clients_lie_nearest_their_own(spark, medium_dir)
     points = np.log1p(result[["recency_days", "n_invoices", "net_amount"]].astype(float).clip(lower=0).to_numpy())
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(5))
-    distances = np.stack([((points - points[result.segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(5)], axis=1)
+    means = np.stack([points[result.segment == n].mean(axis=0) for n in range(5)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
     assert distances[result.index, result.segment].sum() <= 0.35 * (points**2).sum()
 
 
-@pytest.mark.parametrize("amounts", [[7] * 3, [-1] * 200 + [1, "1.01", "1.02", 10**9]], ids=["one point", "five points"])
+@pytest.mark.parametrize("amounts", [[7] * 3, [-1] * 200 + [1, "1.01", "1.02", 10**9]], ids=["one", "five"])
 def test_there_are_as_many_segments_as_distinct_points(spark, tmp_path, amounts):
     headers = [invoice(n, "2020-01-01", client=n, amount=amount) for n, amount in enumerate(amounts)]
     segments = clients.client_segments(spark, write_inputs(tmp_path, invoices=headers))
@@ -78,12 +80,14 @@ def test_lapse_risk_beats_recency_and_does_not_look_ahead(spark, medium_dir, tmp
 
 
 def test_lapse_risk_without_a_past_to_learn_from(spark, tmp_path):
-    dates = [(1, "2024-06-30"), (1, "2024-12-31"), (2, "2024-06-01"), (2, "2025-01-01"), (3, "2024-07-01"), (None, "2024-06-01")]
-    data_dir = write_inputs(tmp_path, invoices=[invoice(n, day, client=client) for n, (client, day) in enumerate(dates)])
+    before = [(1, "2024-06-30"), (2, "2024-06-01"), (None, "2024-06-01")]
+    after = [(1, "2024-12-31"), (2, "2025-01-01"), (3, "2024-07-01")]
+    headers = [invoice(n, day, client=client) for n, (client, day) in enumerate(before + after)]
+    data_dir = write_inputs(tmp_path, invoices=headers)
     assert rows(clients.client_lapse_risk(spark, data_dir)) == [(1, 1, False, 0.5), (2, 30, True, 0.5)]
 
 
-def test_the_forecast_holds_its_own_against_the_yearly_mean_and_does_not_look_ahead(spark, medium_dir, purchases, tmp_path):
+def test_the_forecast_rivals_the_yearly_mean_and_does_not_look_ahead(spark, medium_dir, purchases, tmp_path):
     origin, units = date(2024, 9, 30), Counter()
     for sold in purchases:
         units[sold["product_id"], (sold["invoice_date"] - origin).days // 7] += sold["quantity"]
@@ -91,7 +95,7 @@ def test_the_forecast_holds_its_own_against_the_yearly_mean_and_does_not_look_ah
     means = {product: sum(units[product, week] for week in range(-52, 0)) / 52 for product in known}
 
     forecast = rows(demand.demand_forecast(spark, medium_dir))
-    expected = [(product, origin + timedelta(weeks=week), units[product, week]) for product in known for week in range(13)]
+    expected = [(product, origin + timedelta(weeks=n), units[product, n]) for product in known for n in range(13)]
     assert [row[:3] for row in forecast] == expected
     products, _, actual, predicted = zip(*forecast)
     assert min(predicted) >= 0
@@ -104,7 +108,8 @@ def test_the_forecast_holds_its_own_against_the_yearly_mean_and_does_not_look_ah
 def test_steady_demand_is_forecast_to_go_on(spark, tmp_path):
     headers = [invoice(n, date(2024, 9, 29) - timedelta(weeks=n)) for n in range(130)]
     data_dir = write_inputs(tmp_path, invoices=headers, invoice_lines=[line(n, n, 1, 6) for n in range(130)])
-    assert [units for (units,) in rows(demand.demand_forecast(spark, data_dir), "forecast_units")] == pytest.approx([6] * 13)
+    forecast = demand.demand_forecast(spark, data_dir).collect()
+    assert [row.forecast_units for row in forecast] == pytest.approx([6] * 13)
 
 
 def test_recommendations_are_new_to_the_client_and_beat_the_best_sellers(spark, medium_dir, purchases):
@@ -131,7 +136,8 @@ def test_recommendations_are_new_to_the_client_and_beat_the_best_sellers(spark,
 def test_a_client_who_bought_nearly_everything_is_offered_the_rest(spark, tmp_path):
     bought = [(1, product) for product in range(1100)] + [(2, product) for product in range(1102)]
     lines = [line(n, client, product, 1) for n, (client, product) in enumerate(bought)]
-    data_dir = write_inputs(tmp_path, invoices=[invoice(n, "2020-01-01", client=n) for n in (1, 2)], invoice_lines=lines)
+    headers = [invoice(n, "2020-01-01", client=n) for n in (1, 2)]
+    data_dir = write_inputs(tmp_path, invoices=headers, invoice_lines=lines)
     offers = recommendations.product_recommendations(spark, data_dir)
     assert rows(offers, "client_id", "position", "product_id") == [(1, 1, 1100), (1, 2, 1101)]
 

@@ -14,7 +14,8 @@ def target(spark):
 
 
 def test_a_matched_null_overwrites_and_unmatched_rows_keep_their_value(spark, target):
-    updated = update_from(target, frame(spark, COLUMNS, [(1, None), (3, 33), (9, 99), (None, 0)]), "k", ["v"], flag="hit")
+    source = frame(spark, COLUMNS, [(1, None), (3, 33), (9, 99), (None, 0)])
+    updated = update_from(target, source, "k", ["v"], flag="hit")
     assert rows(updated) == [(None, 40, False), (1, None, True), (2, 20, False), (3, 33, True)]
 
 

@@ -14,7 +14,8 @@ ORDER = ("score", "id")
 @pytest.fixture
 def scored(spark, at_scale):
     """One group holds most rows, one is null, and scores tie."""
-    return spark.range(0, 20_000, 1, 5).selectExpr("id", "if(id % 10 < 7, 0, nullif(id % 10, 9)) AS g", "id * 7 % 3001 AS score")
+    group = "if(id % 10 < 7, 0, nullif(id % 10, 9)) AS g"
+    return spark.range(0, 20_000, 1, 5).selectExpr("id", group, "id * 7 % 3001 AS score")
 
 
 def test_identity_follows_the_order_from_a_start_in_steps(scored):
@@ -43,6 +44,7 @@ def test_ties_share_a_rank(scored):
 
 def test_a_sample_has_exact_sizes_and_depends_on_the_seed_alone(scored):
     sample = stratified_sample(scored, "id", ["g"], one_in=30, seed=1)
-    assert rows(sample.groupBy("g", "stratum_size").count()) == [(None, 2000, 67), (0, 14_000, 467), (7, 2000, 67), (8, 2000, 67)]
+    sizes = rows(sample.groupBy("g", "stratum_size").count())
+    assert sizes == [(None, 2000, 67), (0, 14_000, 467), (7, 2000, 67), (8, 2000, 67)]
     assert rows(stratified_sample(scored.repartition(3), "id", ["g"], one_in=30, seed=1)) == rows(sample)
     assert rows(stratified_sample(scored, "id", ["g"], one_in=30, seed=2)) != rows(sample)

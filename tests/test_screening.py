@@ -11,8 +11,10 @@ FIELDS = (Field("CODE", "id", parse_id), Field("NAME", "name", max_chars=3))
 
 @pytest.fixture
 def screened(spark):
-    values = [("1", "abc"), (" 01 ", " abc "), ("2", "a"), ("2", "b"), ("x", "abcd"), (" ", ""), ("3", "abcd"), ("3", ""), ("4", None)]
-    return screening.screen_fields(frame(spark, "n int, CODE string, NAME string", [(n, *row) for n, row in enumerate(values)]), FIELDS)
+    codes = ["1", " 01 ", "2", "2", "x", " ", "3", "3", "4"]
+    names = ["abc", " abc ", "a", "b", "abcd", "", "abcd", "", None]
+    records = frame(spark, "n int, CODE string, NAME string", list(zip(range(9), codes, names)))
+    return screening.screen_fields(records, FIELDS)
 
 
 def test_each_row_gets_its_first_error(screened):
@@ -47,7 +49,8 @@ def test_failing_names_the_offending_row(screened):
 
 
 def test_planted_violations_are_found(spark):
-    table = frame(spark, "k int, v string", [(1, "65535"), (1, "65535"), (2, "65536"), (2, None), (None, "-1"), (3, "🍋" * 6)])
+    values = [(1, "65535"), (1, "65535"), (2, "65536"), (2, None), (None, "-1"), (3, "🍋" * 6)]
+    table = frame(spark, "k int, v string", values)
     assert rows(constraints.duplicate_keys(table, ["k"])) == [(1, 2, 1), (2, 2, 2)]
     assert rows(constraints.null_violations(table, ["k", "v"], ["k"])) == [(None, "k"), (2, "v")]
     assert rows(constraints.orphans(table, "k", spark.range(2), "id")) == [(2, 2), (3, 1)]

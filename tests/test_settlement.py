@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.model import Sales
-from tallyhouse.plans.settlement import incremental, steps
+from tallyhouse.plans.settlement import incremental, restatement, steps
 from tallyhouse.plans.settlement.pricing import gross_amounts, invoice_amounts
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, run_settlement, settle
 from tallyhouse.plans.settlement.views import register_views
@@ -47,7 +47,9 @@ CASES = {
     "an unknown rule": (invoice(13, None, amount=7, discount=99, discounted=1), [], (7, 99, 1, 1)),
 }
 HEADERS = [header for header, _, _ in CASES.values()]
-LINES = [line(header[0] * 10 + n, header[0], *item) for header, items, _ in CASES.values() for n, item in enumerate(items)]
+LINES = [
+    line(header[0] * 10 + n, header[0], *item) for header, items, _ in CASES.values() for n, item in enumerate(items)
+]
 SETTLED = [(header[0], *figures) for header, _, figures in CASES.values() if figures]
 REMAINING_LINES = [row[:4] for row in LINES if row[1] != 1]
 
@@ -89,7 +91,8 @@ def test_a_step_that_fails_is_never_seen_and_a_restart_needs_only_the_store(spar
     assert rows(store.read("invoice_line")) == REMAINING_LINES
 
     log = steps.run_stepwise_settlement(Inputs(spark), TableStore(spark, store.root.location))
-    assert rows(log, "step", "attempt", "rows_affected") == [(1, 1, 8), (2, 1, 1), (3, 2, 2), (4, 2, 6), (5, 2, 8), (6, 2, 11)]
+    logged = rows(log, "step", "attempt", "rows_affected")
+    assert logged == [(1, 1, 8), (2, 1, 1), (3, 2, 2), (4, 2, 6), (5, 2, 8), (6, 2, 11)]
     assert_settled(store)
 
 
@@ -112,20 +115,21 @@ def test_increments_add_up_and_leave_other_partitions_alone(example, store):
 
 def test_a_back_dated_price_restates_only_its_invoices_and_only_once(example, store):
     inputs = example(prices=[*PRICES, price(6, 1, "2020-01-01", 7, at="2020-03-01 00:00:00")])
-    incremental.close_books(inputs, store, "2020-03-01")
-    closed = rows(store.read(incremental.CLOSED_AMOUNTS), "invoice_id", "amount")
+    restatement.close_books(inputs, store, "2020-03-01")
+    closed = rows(store.read(restatement.CLOSED_AMOUNTS), "invoice_id", "amount")
 
-    assert rows(incremental.run_restatement(inputs, store)) == [(1, date(2020, 1, 5), None, 21, 21)]
-    assert rows(incremental.run_restatement(inputs, store)) == []
-    assert rows(store.read(incremental.CLOSED_AMOUNTS), "invoice_id", "amount") == [(1, 21), *closed[1:]]
+    assert rows(restatement.run_restatement(inputs, store)) == [(1, date(2020, 1, 5), None, 21, 21)]
+    assert rows(restatement.run_restatement(inputs, store)) == []
+    assert rows(store.read(restatement.CLOSED_AMOUNTS), "invoice_id", "amount") == [(1, 21), *closed[1:]]
 
 
 def test_an_invoice_with_half_of_all_lines_is_split_and_summed_whole(spark, at_scale):
-    invoices = spark.range(10_000).selectExpr("id AS invoice_id", "date_add(DATE '2020-01-01', int(id % 900)) AS invoice_date")
+    day = "DATE '2020-01-01'"
+    invoices = spark.range(10_000).selectExpr("id AS invoice_id", f"{day} + int(id % 900) AS invoice_date")
     lines = spark.range(0, 80_000, 1, 8).selectExpr(
         "if(id % 2 = 0, 0, id DIV 8) AS invoice_id", "pmod(xxhash64(id), 5000) AS product_id", "2 AS quantity"
     )
-    prices = spark.range(5000).selectExpr("id AS product_id", "DATE '2020-01-01' AS effective_date", "1.50 AS unit_price")
+    prices = spark.range(5000).selectExpr("id AS product_id", f"{day} AS effective_date", "1.50 AS unit_price")
     amounts = gross_amounts(Sales(invoices.dropDuplicates(["invoice_id"]), lines, prices, None))
     assert dict(amounts.collect())[0] == 3 * 40_004
     assert "skew=true" in plan_of(amounts)

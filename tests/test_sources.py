@@ -13,7 +13,8 @@ from tests.inputs import frame
 
 
 def test_a_file_in_code_page_1252_with_a_header_and_crlf(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('A;B\r\nñ€;"x\r\n\r\n  \r\n;\r\nshort\r\n1;2;3\r\nlast… ; line'.encode("cp1252"))
+    text = 'A;B\r\nñ€;"x\r\n\r\n  \r\n;\r\nshort\r\n1;2;3\r\nlast… ; line'
+    (tmp_path / "a.csv").write_bytes(text.encode("cp1252"))
     records = read_delimited(spark, str(tmp_path), Layout(("a", "b"), ";", header=True, encoding="cp1252"))
     assert rows(accepted(records), "line_no", "a", "b") == [(2, "ñ€", '"x'), (5, "", ""), (8, "last… ", " line")]
     assert rows(rejected(records), "raw_line", "error_code") == [("1;2;3", "field_count"), ("short", "field_count")]
@@ -21,7 +22,8 @@ def test_a_file_in_code_page_1252_with_a_header_and_crlf(spark, tmp_path):
 
 def test_empty_fields_can_be_retained_as_null(spark, tmp_path):
     (tmp_path / "a.txt").write_text("|x\n")
-    assert rows(read_delimited(spark, str(tmp_path), Layout(("a", "b"), "|", retain_nulls=True)), "a", "b") == [(None, "x")]
+    records = read_delimited(spark, str(tmp_path), Layout(("a", "b"), "|", retain_nulls=True))
+    assert rows(records, "a", "b") == [(None, "x")]
 
 
 def test_quoted_fields(spark, tmp_path):
@@ -44,7 +46,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
 
 DOCUMENTS = [
     "<r><c><A> a  b </A><B/></c><c/><c> </c></r>",
-    '<?xml version="1.0" encoding="UTF-8"?>\n<!-- <x> --><?pi?><r n="/>"><c n="1"><A n="2">q</A></c></r >\n<!-- end -->',
+    '<?xml version="1.0" encoding="UTF-8"?>\n<!-- <x> --><?pi?><r><c/></r>',
+    '<r n="/>"><c n="1"><A n="2">q</A></c></r >\n<!-- end -->',
     "<s><c><A>a<!-- x --> <!-- y -->b</A><B><![CDATA[</s>]]> &amp; &#241;&#x1F34B;</B></c></s>",
     "<r><x><c><A>nested</A></c></x><!-- <c/> --><c><Z>other</Z><B>null</B><A>007</A></c></r>",
     "<!DOCTYPE r><r><c><A>\n\t\xa0x\r\ny</A></c></r>",

@@ -89,8 +89,9 @@ def test_a_back_dated_price_does_not_displace_the_newest(feed, store):
 
 def test_matching_goes_by_event_time_however_late_a_row_arrives(feed, store):
     deliver, june = feed(matching.matching_job), "2020-06-01 00:00:00"
-    deliver(invoices=[invoice(2, DAY), invoice(3, DAY, at=june)], invoice_lines=[line(1, 1, 1, 1), line(4, 4, 1, 1, june)])
-    deliver(invoices=[invoice(1, DAY, at="2020-01-01 12:00:09")], invoice_lines=[line(1, 1, 1, 1), line(2, 2, 1, 1, june)])
+    early = line(1, 1, 1, 1)
+    deliver(invoices=[invoice(2, DAY), invoice(3, DAY, at=june)], invoice_lines=[early, line(4, 4, 1, 1, june)])
+    deliver(invoices=[invoice(1, DAY, at="2020-01-01 12:00:09")], invoice_lines=[early, line(2, 2, 1, 1, june)])
 
     decided = [(1, 1, "matched", -9), (2, None, "header_alone", None), (2, 2, "line_alone", None)]
     assert rows(matching.close_matching(store, complete_through=june)) == decided
@@ -102,12 +103,15 @@ def test_matching_goes_by_event_time_however_late_a_row_arrives(feed, store):
 def test_stock_text_files_are_taken_once_as_they_land(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    inputs = Inputs(spark, write_inputs(tmp_path / "static", product_file=file_lines("p.txt", "1|Tonic|")), stock_file=landing)
+    static = write_inputs(tmp_path / "static", product_file=file_lines("p.txt", "1|Tonic|"))
+    inputs = Inputs(spark, static, stock_file=landing)
     job = products.weekly_stock_job(inputs)
     # The broken line is made up for the test.
-    for name, text in (("01.txt", "1\t01/06/2020 12:00:00 a.m.\t5\r\nbroken\r\n"), ("02.txt", "1\t01/12/2020 11:59:59 p.m.\t7")):
+    files = {"01.txt": "1\t01/06/2020 12:00:00 a.m.\t5\r\nbroken\r\n", "02.txt": "1\t01/12/2020 11:59:59 p.m.\t7"}
+    for name, text in files.items():
         (landing / name).write_bytes(text.encode())
         job.start(inputs, store).awaitTermination()
 
-    assert rows(store.read(products.WEEKLY_STOCK), "week_start", "n_records", "total_quantity") == [(date(2020, 1, 6), 2, 12)]
+    weeks = rows(store.read(products.WEEKLY_STOCK), "week_start", "n_records", "total_quantity")
+    assert weeks == [(date(2020, 1, 6), 2, 12)]
     assert rows(store.read(rejects_of(products.WEEKLY_STOCK)), "raw_line") == [("broken",)]

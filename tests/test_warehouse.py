@@ -22,11 +22,13 @@ def warehouse(spark):
 
 
 def test_a_new_warehouse_has_ten_empty_typed_tables_with_their_constraints(spark, warehouse):
-    assert rows(spark.sql(f"SHOW TABLES IN {warehouse.name}").where("NOT isTemporary"), "tableName") == sorted(zip(TABLES))
+    listed = spark.sql(f"SHOW TABLES IN {warehouse.name}").where("NOT isTemporary")
+    assert rows(listed, "tableName") == sorted(zip(TABLES))
     assert all(warehouse.table(name).schema == table.schema for name, table in TABLES.items())
     assert rows(warehouse.control_totals(), "n_rows", "key_sum") == [(0, 0)] * 10
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {warehouse.name}.client").collect())
-    assert (properties["primary_key"], properties["foreign_keys"]) == ("client_id", "postal_code -> geography.postal_code")
+    assert properties["primary_key"] == "client_id"
+    assert properties["foreign_keys"] == "postal_code -> geography.postal_code"
 
 
 def test_a_build_from_the_original_files_survives_a_stop_and_repeats(spark, odd_dir, warehouse, tmp_path):
@@ -70,10 +72,13 @@ def test_clearing_refuses_to_leave_orphans_and_keeps_the_schema(spark, warehouse
     append_rows(warehouse, DISCOUNT, frame(spark, "start_date date", [("2020-01-01",)]))
 
     def outcome(*names):
-        return rows(run_clear(warehouse, names).where("rows_before > 0"), "table_name", "status", "rows_after", "blocking_rows")
+        log = run_clear(warehouse, names).where("rows_before > 0")
+        return {row.table_name: (row.status, row.rows_after, row.blocking_rows) for row in log.collect()}
 
-    assert outcome("product", "discount") == [("discount", "refused", 1, 0), ("price", "refused", 1, 1), ("product", "refused", 1, 0)]
-    assert outcome("product", "price") == [("discount", "done", 1, 0), ("price", "done", 0, 0), ("product", "done", 0, 0)]
+    refused = {"discount": ("refused", 1, 0), "price": ("refused", 1, 1), "product": ("refused", 1, 0)}
+    assert outcome("product", "discount") == refused
+    done = {"discount": ("done", 1, 0), "price": ("done", 0, 0), "product": ("done", 0, 0)}
+    assert outcome("product", "price") == done
     append_rows(warehouse, PRODUCT, frame(spark, UNNUMBERED_PRODUCT, [("Soda", "")]))
     assert rows(warehouse.table("product")) == [(1, "Soda", "", None)]
     assert warehouse.table("price").isEmpty()
