@@ -17,7 +17,7 @@ from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
 from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
 from tallyhouse.plans.warehouse import build, exports, maintenance
-from tallyhouse.plans.warehouse.catalog import Warehouse
+from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.jdbc import Database
@@ -51,9 +51,13 @@ STREAMS = {
 }
 
 
+def _warehouse(store: TableStore, args: Arguments) -> Warehouse:
+    return Warehouse(store, args.database or database_of(store) or "warehouse")
+
+
 def _build(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Load all ten tables and settle the invoices, or finish a build that was stopped."""
-    return build.run_build(inputs, Warehouse(store, args.database))
+    return build.run_build(inputs, _warehouse(store, args))
 
 
 def _load(inputs: Inputs, store: TableStore, args: Arguments) -> None:
@@ -107,7 +111,7 @@ def _restate(inputs: Inputs, store: TableStore, _: Arguments) -> DataFrame:
 
 def _clear(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Empty warehouse tables, unless that would leave orphans."""
-    log = maintenance.run_clear(Warehouse(store, args.database), args.tables)
+    log = maintenance.run_clear(_warehouse(store, args), args.tables)
     if blocking := [row.table_name for row in log.where("blocking_rows > 0").collect()]:
         raise SystemExit(f"refused: rows of {', '.join(blocking)} would become orphans")
     return log
@@ -162,9 +166,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--store", required=True, help="the folder of the table store")
         options.add_argument("--inputs", metavar="FOLDER", help="a folder that holds each input as NAME.parquet")
         options.add_argument("--input", action="append", default=[], metavar="NAME=LOCATION", help="one input's place")
+        options.add_argument("--database", help="the store's name for SQL users; remembered once given")
         return options.add_argument
 
-    command("build", _build)("--database", default="warehouse")
+    command("build", _build)
     option = command("load", _load)
     option("table", choices=["calendar", "geography", "product", "employee", "client", "stock", "sales"])
     option("--strict", action="store_true", help="fail on any bad row instead of quarantining it")
@@ -175,9 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--stop-after", type=int, default=len(steps.STEPS), metavar="STEP", help="in stepwise mode")
     command("close-books", _close_books)("day", metavar="YYYY-MM-DD")
     command("restate", _restate)
-    option = command("clear", _clear)
-    option("tables", nargs="+", choices=list(TABLES))
-    option("--database", default="warehouse")
+    command("clear", _clear)("tables", nargs="+", choices=list(TABLES))
     command("compact", _compact)("tables", nargs="*")
     command("export", _export)("--month", metavar="YYYY-MM", help="replace only this month")
     option = command("to-database", _to_database)
@@ -199,6 +202,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, args.inputs, **dict(item.split("=", 1) for item in args.input))
-    result = args.run(inputs, TableStore(spark, args.store), args)
+    store = TableStore(spark, args.store)
+    result = args.run(inputs, store, args)
+    if args.database or database_of(store):
+        # Opening the warehouse points its catalog tables at whatever the command wrote.
+        _warehouse(store, args)
     if result is not None:
         result.show(truncate=False)

@@ -108,19 +108,16 @@ def asof_join(
 ) -> DataFrame:
     """Join each row to the history rows of its key with the latest date `since` not after `at`.
 
-    Rows that tie on that date all match. Set `one_per_date` if the history has no ties, which saves
-    a join. The history becomes disjoint periods, so a row meets only those of its own time slot and
-    the left side is never sorted by key or multiplied. The only window runs over a key's distinct
-    dates, which the calendar bounds.
+    The history's distinct dates become disjoint periods, so a row meets only those of its own time slot
+    and the left side is never multiplied on the way. The only window runs over a key's dates, which the
+    calendar bounds. A second join then fetches all history rows of the date found; `one_per_date`
+    promises that there are no such ties and saves it.
     """
-    history = history.where(F.col(since).isNotNull())
-    if one_per_date:
-        periods = with_next_date(history, by, since, "_next_date")
-    else:
-        dates = with_next_date(history.select(*by, since).distinct(), by, since, "_next_date")
-        periods = lookup_join(history, dates, [*by, since])
+    dates = history if one_per_date else history.select(*by, since).distinct()
+    periods = with_next_date(dates.where(F.isnotnull(since)), by, since, "_next_date")
     before_next = F.expr(f"_next_date IS NULL OR `{at}` < _next_date")
-    return interval_join(left, periods, at, since, "_next_date", by, before_next, how, slots).drop("_next_date")
+    dated = interval_join(left, periods, at, since, "_next_date", by, before_next, how, slots).drop("_next_date")
+    return dated if one_per_date else lookup_join(dated, history, [*by, since], how)
 
 
 def best_match(candidates: DataFrame, key: str, order_by: Sequence[Column | str], keep_ties: bool = False) -> DataFrame:

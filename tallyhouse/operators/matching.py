@@ -37,7 +37,7 @@ def links_by_edits(df: DataFrame, id_column: str, keys: Sequence[str], text: str
     for _ in range(max_edits):
         patterns = _with_one_more_wildcard(patterns)
     # A pattern fits no more distinct texts than its wildcards have fillings, which bounds the window.
-    lowest = F.min("a").over(Window.partitionBy("block", "pattern"))
+    lowest = F.min("a").over(Window.partitionBy("pattern", "block"))
     near = patterns.select("a", lowest.alias("b")).where("a != b").distinct()
     return near.union(links_by_key(df, id_column, [*keys, text]))
 

@@ -18,6 +18,7 @@ from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.refresh import store_screened
 from tallyhouse.sources.delimited import parse_lines
 from tallyhouse.sources.inputs import LAYOUTS, Inputs
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Commit, TableStore
 
 FILES_TAKEN = "stock_file_taken"
@@ -31,16 +32,21 @@ STOCK_FIELDS = (
 
 
 def screen_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every data line with its typed values and its verdict. An unreadable time is kept as text and passes."""
+    """Every data line with its typed values and its verdict. The time is still text, and any text passes."""
     screened = screen_fields(parse_lines(lines, LAYOUTS["stock_file"]), STOCK_FIELDS)
-    timed = with_column_once(screened, "stock_time", parse_stock_time(F.col("stock_time_raw")))
-    return screen_parent(timed, "product_id", products, "product_id", "code")
+    return screen_parent(screened, "product_id", products, "product_id", "code")
+
+
+def stock_records(screened: DataFrame) -> DataFrame:
+    """The good lines as rows of the table, but for the key. `stock_time` is null where the text is unreadable."""
+    timed = with_column_once(accepted(screened), "stock_time", parse_stock_time(F.col("stock_time_raw")))
+    return timed.select(STOCK.columns[1:])
 
 
 def timed_stock(inputs: Inputs) -> DataFrame:
-    """The valid records that have a readable time, without storing or numbering them."""
-    records = accepted(screen_stock(inputs.read("stock_file"), product_rows(inputs)))
-    return records.where("stock_time IS NOT NULL").select("product_id", "stock_time", "quantity")
+    """The records that have a readable time, without storing or numbering them."""
+    screened = screen_stock(inputs.read("stock_file"), product_rows(inputs))
+    return stock_records(screened).where("stock_time IS NOT NULL")
 
 
 def refresh_stock(commit: Commit, inputs: Inputs, products: DataFrame, strict: bool = False) -> DataFrame:
@@ -58,9 +64,8 @@ def append_stock(commit: Commit, lines: DataFrame, products: DataFrame) -> DataF
     files = lines.select("file_name").distinct()
     new_files = commit.append(FILES_TAKEN, files.join(commit.read(FILES_TAKEN, like=files), "file_name", "left_anti"))
     screened = screen_stock(lookup_join(lines, new_files, "file_name", "left_semi"), products)
-    stored = commit.read(STOCK.name, like=screened.withColumn(STOCK.key, F.lit(0).cast("bigint")))
-    numbered = _numbered(screened, next_key(stored, STOCK.key))
-    added = commit.load(STOCK.name, numbered, STOCK.columns, append=True)
+    start = next_key(commit.read(STOCK.name), STOCK.key) if commit.has(STOCK.name) else 1
+    added = commit.load(STOCK.name, _numbered(screened, start), STOCK.columns, append=True)
 
     commit.notes[RUNS] = commit.notes.get(RUNS, 0) + 1
     totals = added.selectExpr(
@@ -88,7 +93,7 @@ def load_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_stock_files(spark: SparkSession, data_dir: str, first_late_file: str = "stock_2024") -> DataFrame:
     """The log of three appends: before the files from `first_late_file` on have arrived, after it, and once more."""
     inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
-    lines, products = inputs.read("stock_file"), product_rows(inputs)
+    lines, products = inputs.read("stock_file"), materialize(product_rows(inputs))
     for arrived in (lines.where(F.col("file_name") < first_late_file), lines, lines):
         with store.commit() as commit:
             append_stock(commit, arrived, products)
@@ -97,5 +102,5 @@ def append_stock_files(spark: SparkSession, data_dir: str, first_late_file: str
 
 def _numbered(screened: DataFrame, start: int) -> DataFrame:
     """Give keys to the good rows only, so that rejects leave no gaps."""
-    numbered = with_identity(accepted(screened).select(STOCK.columns[1:]), STOCK.key, start=start)
+    numbered = with_identity(stock_records(screened), STOCK.key, start=start)
     return numbered.unionByName(rejected(screened), allowMissingColumns=True)

@@ -14,6 +14,12 @@ from tallyhouse.sources.tables import Snapshot, TableStore
 
 # While a job of several commits is under way, this note holds the version that SQL users go on seeing.
 SHOWN_VERSION = "shown_version"
+_DATABASE = "database"
+
+
+def database_of(store: TableStore) -> str | None:
+    """The name under which the store was last opened as a warehouse, if it ever was."""
+    return store.snapshot().notes.get(_DATABASE)
 
 
 class Warehouse:
@@ -23,10 +29,12 @@ class Warehouse:
         self.spark = spark = store.spark
         self.store = store
         self.name = name
-        if missing := [table for table in TABLES.values() if not self.store.snapshot().has(table.name)]:
-            with self.store.commit() as commit:
-                for table in missing:
-                    commit.clear(table.name, table.schema)
+        if database_of(store) != name:
+            with store.commit() as commit:
+                commit.notes[_DATABASE] = name
+                for table in TABLES.values():
+                    if not commit.has(table.name):
+                        commit.clear(table.name, table.schema)
         self._no_rows = self.store.root.make("no_rows")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(self.store.root.location)}")
         for table in TABLES.values():

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import trim_white_space
@@ -38,28 +38,16 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     """One row per record, with `root`, `record_no` and the fields as trimmed text, null where missing.
 
     The result is screened. A document that is `malformed` or has an `unknown_root` gives none of its
-    records, but one row with that error and its text in `document`.
+    records, but one row with that error and its text in `document`. Entities that a document declares
+    itself are never expanded, so using one makes it malformed.
     """
-    fields = ", ".join(f"`{name}` string" for name in layout.fields)
-    schema = ", ".join(f"`{root}` array<struct<`{layout.record}` array<struct<{fields}>>>>" for root in layout.roots)
-    known = "|".join(layout.roots)
-
-    # Spark stops reading at the end of the root. An element around it makes it read on, so that a
-    # second root shows; anything else that follows fails the test of how the text ends.
-    wrapped = F.concat(F.regexp_replace("content", _PROLOG, "$0<document>"), F.lit("</document>"))
-    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
-    reading = F.struct(
-        F.from_xml(wrapped, f"{schema}, malformed string", options).alias("tree"),
-        F.regexp_extract("content", rf"{_PROLOG}<([^\s/>]+)[\s/>]", 1).alias("root"),
-        F.col("content").rlike(rf"(?s)<(?:/(?:{known})\s*|(?:{known}){_ATTRIBUTES}\s*/)>{_FILLER}\z").alias("closed"),
-    )
     roots = "concat({})".format(", ".join(f"coalesce(_read.tree.`{root}`, array())" for root in layout.roots))
     error = f"""
         CASE WHEN _read.tree.malformed IS NOT NULL OR _read.root = '' THEN 'malformed'
              WHEN _read.root NOT IN ({", ".join(map(repr, layout.roots))}) THEN 'unknown_root'
              WHEN (_read.closed AND array_size({roots}) = 1) IS NOT TRUE THEN 'malformed' END"""
     records = (
-        with_column_once(documents, "_read", reading)
+        with_column_once(documents, "_read", _read(F.col("content"), layout))
         .withColumn("error_code", F.expr(error))
         .selectExpr(
             "* EXCEPT (content, _read)",
@@ -75,3 +63,25 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
         F.expr("if(error_code IS NULL, _index + 1, NULL) AS record_no"),
         *(trim_white_space(F.col(f"_record.`{name}`")).alias(name) for name in layout.fields),
     )
+
+
+def _read(document: Column, layout: XmlLayout) -> Column:
+    """A document's parsed `tree`, the name of its `root`, and whether it ends where a known root is `closed`."""
+    fields = ", ".join(f"`{name}` string" for name in layout.fields)
+    schema = ", ".join(f"`{root}` array<struct<`{layout.record}` array<struct<{fields}>>>>" for root in layout.roots)
+    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
+    known = "|".join(layout.roots)
+
+    # Spark stops reading at the end of the root. An element around it makes it read on and see a second one.
+    opened = F.regexp_replace(_with_exact_case(document, layout), _PROLOG, "$0<document>")
+    return F.struct(
+        F.from_xml(F.concat(opened, F.lit("</document>")), f"{schema}, malformed string", options).alias("tree"),
+        F.regexp_extract(document, rf"{_PROLOG}<([^\s/>]+)[\s/>]", 1).alias("root"),
+        document.rlike(rf"(?s)<(?:/(?:{known})\s*|(?:{known}){_ATTRIBUTES}\s*/)>{_FILLER}\z").alias("closed"),
+    )
+
+
+def _with_exact_case(document: Column, layout: XmlLayout) -> Column:
+    """Spark would take `<city>` for `<CITY>`, unlike XML. Doubling its first letter makes it an unknown element."""
+    name = rf"(?:{'|'.join((layout.record, *layout.fields))})[\s/>]"
+    return F.regexp_replace(document, rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+)(?!{name})(?=(?i){name})(.))", "<$1$2$3$3")

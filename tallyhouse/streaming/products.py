@@ -11,9 +11,9 @@ from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import gross_sum
 from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.operators.mutations import upsert
-from tallyhouse.operators.screening import accepted, rejected
+from tallyhouse.operators.screening import rejected
 from tallyhouse.plans.loads.products import product_rows
-from tallyhouse.plans.loads.stock import screen_stock
+from tallyhouse.plans.loads.stock import screen_stock, stock_records
 from tallyhouse.plans.settlement.pricing import (
     at_billed_prices,
     billed_prices,
@@ -96,8 +96,8 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
         )
 
     def apply(commit: Commit, lines: DataFrame) -> None:
-        screened = commit.scratch.materialize(screen_stock(lines, products))
-        records = accepted(screened).where("stock_time IS NOT NULL")
+        screened = screen_stock(lines, products)
+        records = stock_records(screened).where("stock_time IS NOT NULL")
         figures = records.withColumn("week_start", week_start(F.col("stock_time"))).selectExpr(
             "product_id",
             "week_start",

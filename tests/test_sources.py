@@ -51,6 +51,8 @@ DOCUMENTS = [
     "<s><c><A>a<!-- x --> <!-- y -->b</A><B><![CDATA[</s>]]> &amp; &#241;&#x1F34B;</B></c></s>",
     "<r><x><c><A>nested</A></c></x><!-- <c/> --><c><Z>other</Z><B>null</B><A>007</A></c></r>",
     "<!DOCTYPE r><r><c><A>\n\t\xa0x\r\ny</A></c></r>",
+    "<r><C><A>no record</A></C><c><a>no field</a><b/><B><![CDATA[<a>]]></B></c></r>",
+    "<R><c><A>1</A></c></R>",
     "<r/>",
     "<rs><c><A>1</A></c></rs>",
     "<x><r><c><A>1</A></c></r></x>",
