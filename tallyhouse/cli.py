@@ -16,7 +16,7 @@ from tallyhouse.plans.reports import discounts, estimates, prices, revenue
 from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
 from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
-from tallyhouse.plans.warehouse import build, exports, maintenance
+from tallyhouse.plans.warehouse import build, exports, integrity, maintenance
 from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
@@ -61,7 +61,7 @@ def _build(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
 
 
 def _load(inputs: Inputs, store: TableStore, args: Arguments) -> None:
-    """Replace one table, checked against the parents already in the store."""
+    """Replace one table, checked against the parents and the children already in the store."""
     with store.commit() as commit:
         match args.table:
             case "calendar":
@@ -78,15 +78,16 @@ def _load(inputs: Inputs, store: TableStore, args: Arguments) -> None:
                 stock.refresh_stock(commit, inputs, commit.read(PRODUCT.name), args.strict)
             case "sales":
                 sales.refresh_sales(commit, inputs, sales.stored_dimensions(commit), args.strict)
+        integrity.require_no_orphans(commit, steps.SALES_TABLES if args.table == "sales" else [args.table])
 
 
 def _append(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
-    """Add newly arrived staff lists, stock files or client exports to their stored table."""
+    """Add new staff lists or stock files to their table, or merge client exports into current_client."""
     with store.commit() as commit:
         if args.table == "employee":
             return employees.append_employees(commit, inputs)
         if args.table == "stock":
-            return stock.append_stock(commit, inputs.read("stock_file"), commit.read(PRODUCT.name))
+            return stock.append_stock(commit, inputs, commit.read(PRODUCT.name))
         return clients.merge_clients(commit, inputs.read("customer_xml"), commit.read(GEOGRAPHY.name))
 
 
@@ -117,6 +118,14 @@ def _clear(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     return log
 
 
+def _verify(_: Inputs, store: TableStore, args: Arguments) -> None:
+    """Check the stored warehouse against all its constraints, and store the rows that break one."""
+    with _warehouse(store, args).store.commit() as commit:
+        violations = commit.replace("violation", integrity.stored_violations(commit))
+    if count := violations.count():
+        raise SystemExit(f"{count} rows break a constraint; see the table violation")
+
+
 def _compact(_: Inputs, store: TableStore, args: Arguments) -> None:
     """Rewrite tables that grew by many appends, and list the folders that no table uses any more."""
     with store.commit() as commit:
@@ -167,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--inputs", metavar="FOLDER", help="a folder that holds each input as NAME.parquet")
         options.add_argument("--input", action="append", default=[], metavar="NAME=LOCATION", help="one input's place")
         options.add_argument("--database", help="the store's name for SQL users; remembered once given")
+        options.add_argument("--buckets", type=int, help="for a new store: partitions of tables updated by id")
         return options.add_argument
 
     command("build", _build)
@@ -181,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("close-books", _close_books)("day", metavar="YYYY-MM-DD")
     command("restate", _restate)
     command("clear", _clear)("tables", nargs="+", choices=list(TABLES))
+    command("verify", _verify)
     command("compact", _compact)("tables", nargs="*")
     command("export", _export)("--month", metavar="YYYY-MM", help="replace only this month")
     option = command("to-database", _to_database)
@@ -202,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, args.inputs, **dict(item.split("=", 1) for item in args.input))
-    store = TableStore(spark, args.store)
+    store = TableStore(spark, args.store, args.buckets)
     result = args.run(inputs, store, args)
     if args.database or database_of(store):
         # Opening the warehouse points its catalog tables at whatever the command wrote.

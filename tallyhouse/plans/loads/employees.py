@@ -66,7 +66,7 @@ def append_employees(commit: Commit, inputs: Inputs) -> DataFrame:
         F.expr("count_if(error_code = 'duplicate_key') AS n_key_clashes"),
         F.expr("min(if(error_code IS NULL, NULL, struct(line_no, raw_line, error_code, error_column))) AS offence"),
     )
-    files = inputs.read("employee_file").select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+    files = inputs.file_names("employee_file").join(counts, "file_name", "left").fillna(0)
     report = files.selectExpr(
         "* EXCEPT (offence)",
         "if(offence IS NULL, 'loaded', 'failed') AS status",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_stock_time
 from tallyhouse.functions.text import parse_id, parse_quantity
 from tallyhouse.model import STOCK
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import Field, accepted, rejected, screen_fields, screen_parent
 from tallyhouse.operators.transforms import with_column_once
@@ -56,29 +56,33 @@ def refresh_stock(commit: Commit, inputs: Inputs, products: DataFrame, strict: b
     return store_screened(commit, STOCK, _numbered(screen_stock(lines, products), start=1), strict)
 
 
-def append_stock(commit: Commit, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Append the files that were not taken before, with keys after the highest stored one, and log the run.
+def append_stock(commit: Commit, inputs: Inputs, products: DataFrame, before: str | None = None) -> DataFrame:
+    """Append the files not taken yet, with keys after the highest stored one, and return the run's log.
 
     The rows and the names of their files are committed together, so a run that stops can be repeated.
+    `before` holds back the files whose names do not sort before it.
     """
-    files = lines.select("file_name").distinct()
+    files = inputs.file_names("stock_file")
+    if before:
+        files = files.where(F.col("file_name") < before)
     new_files = commit.append(FILES_TAKEN, files.join(commit.read(FILES_TAKEN, like=files), "file_name", "left_anti"))
-    screened = screen_stock(lookup_join(lines, new_files, "file_name", "left_semi"), products)
+    n_files, first_file, last_file = new_files.selectExpr("count(*)", "min(file_name)", "max(file_name)").first()
+
+    # Files are named by month, so the range of the new names lets the scan skip the history.
+    lines = inputs.read("stock_file", files=F.col("file_name").between(first_file, last_file))
+    screened = screen_stock(narrowed_to(lines, new_files, "file_name"), products)
     start = next_key(commit.read(STOCK.name), STOCK.key) if commit.has(STOCK.name) else 1
     added = commit.load(STOCK.name, _numbered(screened, start), STOCK.columns, append=True)
 
     commit.notes[RUNS] = commit.notes.get(RUNS, 0) + 1
-    totals = added.selectExpr(
+    log = added.selectExpr(
+        f"{commit.notes[RUNS]} AS run",
+        f"{n_files}L AS n_files",
         "count(*) AS rows_added",
         "coalesce(sum(quantity), 0) AS quantity_added",
         "min(stock_id) AS first_id",
         "max(stock_id) AS last_id",
-    )
-    log = totals.select(
-        F.lit(commit.notes[RUNS]).alias("run"),
-        new_files.groupBy().count().scalar().alias("n_files"),
-        "*",
-        commit.read(STOCK.name).groupBy().count().scalar().alias("rows_after"),
+        f"{commit.read(STOCK.name).count()}L AS rows_after",
     )
     return commit.append(RUNS, log)
 
@@ -93,10 +97,10 @@ def load_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_stock_files(spark: SparkSession, data_dir: str, first_late_file: str = "stock_2024") -> DataFrame:
     """The log of three appends: before the files from `first_late_file` on have arrived, after it, and once more."""
     inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
-    lines, products = inputs.read("stock_file"), materialize(product_rows(inputs))
-    for arrived in (lines.where(F.col("file_name") < first_late_file), lines, lines):
+    products = materialize(product_rows(inputs).select("product_id"))
+    for before in (first_late_file, None, None):
         with store.commit() as commit:
-            append_stock(commit, arrived, products)
+            append_stock(commit, inputs, products, before)
     return store.read(RUNS)
 
 

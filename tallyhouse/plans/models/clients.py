@@ -34,7 +34,9 @@ def same_person_groups(clients: DataFrame) -> DataFrame:
     Clients match on name and birth date, on name and postal code, or on birth date and postal code with
     names at most two edits apart. Case and repeated spaces are ignored, and empty names match nothing.
     """
-    named = clients.withColumn("name", F.expr("regexp_replace(lower(client_name), ' +', ' ')")).where("name != ''")
+    name = "regexp_replace(lower(client_name), ' +', ' ') AS name"
+    clients = materialize(clients.selectExpr("client_id", name, "birth_date", "postal_code"))
+    named = clients.where("name != ''")
     links = [
         links_by_key(named, "client_id", ["name", "birth_date"]),
         links_by_key(named, "client_id", ["name", "postal_code"]),
@@ -48,7 +50,7 @@ def same_person_groups(clients: DataFrame) -> DataFrame:
 
 def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded clients, grouped by the person that their ids belong to."""
-    return same_person_groups(materialize(client_rows(Inputs(spark, data_dir))))
+    return same_person_groups(client_rows(Inputs(spark, data_dir)))
 
 
 def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.model import CHILDREN_FIRST, PRICE, STOCK, TABLES, Table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import next_key, with_identity
-from tallyhouse.operators.screening import accepted, require_no_rejects, screen_unique
+from tallyhouse.operators.screening import accepted, require_no_rejects
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.products import refresh_products
 from tallyhouse.plans.loads.sales import screen_table
 from tallyhouse.plans.loads.stock import FILES_TAKEN
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
+from tallyhouse.plans.warehouse.integrity import screen_rows
 from tallyhouse.sources.inputs import Inputs, recorded_before
 from tallyhouse.sources.tables import Snapshot
 
@@ -32,11 +33,7 @@ def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
             rows = with_identity(rows, table.key, start=next_key(stored, table.key))
         # The rows are checked as written, so their source is read once. They show only if the commit goes through.
         written = commit.append(table.name, rows.to(table.schema))
-        parents = {parent: commit.read(parent) for parent, _ in table.foreign_keys.values()}
-        screened = screen_table(written, table, parents)
-        for key in (table.key, *table.unique):
-            screened = screen_unique(screened, key, stored)
-        require_no_rejects(screened, table.name)
+        require_no_rejects(screen_rows(commit, table, written, stored), table.name)
     warehouse.publish()
 
 

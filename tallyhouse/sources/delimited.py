@@ -32,16 +32,19 @@ class Layout:
         return f"file_name string, line_no bigint, content {self.content_type}"
 
 
-def read_lines(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, layout: Layout, files: Column | None = None) -> DataFrame:
     """Read text files, with LF or CRLF line ends, as `layout.line_schema`. A file's name is its full path.
 
     A large file is read in blocks by many tasks, and the blocks' line counts give the line numbers.
+    `files` is a condition on `file_name`; the files that fail it are not opened.
     """
     blocks = spark.read.text(location).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         f"cast(value AS {layout.content_type}) AS content",
     )
+    if files is not None:
+        blocks = blocks.where(files)
     return number_blocks(blocks, "line_no", "block", within=["file_name"]).select("file_name", "line_no", "content")
 
 

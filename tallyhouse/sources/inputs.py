@@ -85,14 +85,23 @@ class Inputs:
         """The same inputs, except that these lie elsewhere."""
         return Inputs(self.spark, **{**self._locations, **locations})
 
-    def read(self, name: str) -> DataFrame:
-        """An input as it came, under its declared schema."""
+    def read(self, name: str, files: Column | None = None) -> DataFrame:
+        """An input as it came, under its declared schema. Of a feed, `files` picks some by their `file_name`."""
         location = self.location(name)
-        if name in LAYOUTS and not is_archive(location):
-            return read_lines(self.spark, location, LAYOUTS[name])
-        if name == "customer_xml" and not is_archive(location):
-            return read_documents(self.spark, location)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(location)
+        if name in EXTRACTS.values() or is_archive(location):
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(location)
+        elif name in LAYOUTS:
+            return read_lines(self.spark, location, LAYOUTS[name], files)
+        else:
+            rows = read_documents(self.spark, location)
+        return rows if files is None else rows.where(files)
+
+    def file_names(self, name: str) -> DataFrame:
+        """The `file_name` of each file of a feed, found without reading its content."""
+        location = self.location(name)
+        if is_archive(location):
+            return self.read(name).select("file_name").distinct()
+        return self.spark.read.format("binaryFile").load(location).selectExpr("_metadata.file_path AS file_name")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An extract or delimited feed as a stream of the files that land in its folder or below it."""

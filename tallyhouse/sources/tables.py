@@ -24,7 +24,7 @@ from tallyhouse.sources.scratch import Scratch
 
 # Runs of 2 ** 20 neighbouring ids share a bucket, so a batch of recent ids touches few buckets.
 BUCKET_RUN_BITS = 20
-MIN_BUCKETS = 64
+MIN_BUCKETS = 8
 # Up to this many partitions, every task writes its own file in each and no shuffle is needed.
 FEW_PARTITIONS = 2
 
@@ -119,7 +119,9 @@ class Snapshot:
 
     def read(self, name: str, partitions: Iterable[Any] | None = None, like: DataFrame | None = None) -> DataFrame:
         """Read a table, or some of its partitions. A table not written yet reads as an empty `like`."""
-        if like is not None and not self.has(name):
+        if not self.has(name):
+            if like is None:
+                raise LookupError(f"the store {self._root.location} has no table {name} yet")
             return like.limit(0)
         table = self._tables[name]
         if partitions is not None:
@@ -192,8 +194,8 @@ class Commit(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
-        partition_by = self._tables[name]["partition_by"]
-        self.replace(name, self.read(name) if partition_by else self.read(name).hint("rebalance"), partition_by)
+        rows, partition_by = self.read(name), self._tables[name]["partition_by"]
+        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
     def clear(self, name: str, schema: StructType | None = None) -> None:
         """Empty a table and keep its schema, or declare an empty table with this one."""

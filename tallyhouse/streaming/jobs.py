@@ -61,7 +61,7 @@ class StreamJob:
         )
 
     def replay(self, inputs: Inputs, store: TableStore, deliveries: int = 3) -> TableStore:
-        """Backfill a store from stored inputs: they land in several deliveries, with a restart for each."""
+        """Fill a new store from stored inputs: they land in several deliveries, with a restart for each."""
         with Scratch(inputs.spark) as scratch:
             area = Folder(inputs.spark, scratch.new_path())
             landed = inputs.relocated(**{name: area.make(f"{name}.parquet") for name in self.sources})

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
             # Many short jobs run faster without the JVM's optimising compiler.

@@ -28,4 +28,8 @@ def test_loading_appending_and_clearing_from_text_files(run, store, tmp_path):
         run("append", "stock", "--input", f"stock_file={tmp_path}/stock.txt")
     with pytest.raises(SystemExit, match="refused: rows of stock"):
         run("clear", "product")
+    (tmp_path / "other_products.txt").write_bytes(b"02|Soda|1 Liter")
+    with pytest.raises(RejectedRowError, match="1 rows of stock need the product 1"):
+        run("load", "product", "--input", f"product_file={tmp_path}/other_products.txt")
+    assert rows(store.read("product"), "product_name") == [("Tonic",)]
     assert rows(store.read("stock"), "stock_id", "product_id", "quantity") == [(1, 1, 71)]

@@ -12,23 +12,28 @@ from tests.compare import rows, sql_rows
 from tests.inputs import write_inputs
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def strata(medium_dir):
+def strata(data_dir):
     """The settled invoices by branch and year."""
     groups = defaultdict(list)
-    for invoice in sql_rows(medium_dir, "settle_invoices"):
+    for invoice in sql_rows(data_dir, "settle_invoices"):
         groups[invoice["branch_id"], invoice["invoice_date"] and invoice["invoice_date"].year].append(invoice)
     return groups
 
 
-def test_buyers(spark, medium_dir):
+def test_buyers(spark, data_dir):
     buyers = defaultdict(set)
-    for line in sql_rows(medium_dir, "sold_lines"):
+    for line in sql_rows(data_dir, "sold_lines"):
         if line["client_id"] is not None:
             for period in (str(line["invoice_date"].year), "all"):
                 buyers[line["product_id"], period].add(line["client_id"])
 
-    estimated = {(product, period): n for product, period, n in rows(estimates.approx_buyers(spark, medium_dir))}
+    estimated = {(product, period): n for product, period, n in rows(estimates.approx_buyers(spark, data_dir))}
     assert estimated == pytest.approx({key: len(clients) for key, clients in buyers.items()}, rel=0.05, abs=2)
 
 
@@ -41,8 +46,8 @@ def test_sketches_stored_apart_merge_to_the_same_buyers(spark, odd_dir, store):
     assert rows(merged) == rows(estimates.approx_buyers(spark, odd_dir))
 
 
-def test_quantiles(spark, medium_dir, strata):
-    estimated = rows(estimates.approx_amount_quantiles(spark, medium_dir))
+def test_quantiles(spark, data_dir, strata):
+    estimated = rows(estimates.approx_amount_quantiles(spark, data_dir))
     sizes = {key: len(group) for key, group in strata.items() if None not in key}
     assert {row[:2]: row[2] for row in estimated} == sizes
     for branch, year, n, *quantiles in estimated:
@@ -72,8 +77,8 @@ def test_an_empty_feed_has_no_best_sellers(spark, tmp_path):
     assert rows(estimates.approx_best_sellers(spark, write_inputs(tmp_path))) == []
 
 
-def test_audit_sample(spark, medium_dir, strata):
-    sample = estimates.audit_sample(spark, medium_dir).collect()
+def test_audit_sample(spark, data_dir, strata):
+    sample = estimates.audit_sample(spark, data_dir).collect()
     sizes = Counter((row.branch_id, row.year, row.stratum_size) for row in set(sample))
     assert sizes == {(*key, len(group)): math.ceil(len(group) / 50) for key, group in strata.items()}
 

@@ -81,13 +81,13 @@ def test_a_sales_key_with_differing_rows_is_rejected_and_takes_its_lines_along(s
     ]
 
 
-def test_a_stock_append_that_stops_can_be_repeated(spark, store):
+def test_a_stock_append_that_stops_can_be_repeated(spark, store, inputs_of):
     products = spark.range(1, 2).toDF("product_id")
     january, february = file_lines("01.txt", "1\t\t5", "1\t\t5"), file_lines("02.txt", "9\t\t1", "1\t\t7")
 
     def append(lines):
         with store.commit() as commit:
-            append_stock(commit, frame(spark, SCHEMAS["stock_file"], lines), products)
+            append_stock(commit, inputs_of(stock_file=lines), products)
 
     append(january)
     with pytest.raises(StoppedError), stop_at_commit(1):

@@ -14,7 +14,7 @@ import pytest
 from tallyhouse.plans.models import anomalies, clients, demand, recommendations, uplift
 from tests.brute_force import components, edit_distance
 from tests.compare import rows, sql_rows
-from tests.inputs import file_lines, invoice, line, price, write_inputs
+from tests.inputs import file_lines, frame, invoice, line, price, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,25 @@ def test_duplicate_clients_equal_comparing_all_pairs(spark, medium_dir):
     assert rows(clients.duplicate_client_groups(spark, medium_dir)) == expected
 
 
+def test_each_kind_of_link_joins_a_chain_and_near_misses_stay_apart(spark):
+    # The people are made up for the test.
+    people = [
+        (2**40, "ÉVA   Núñez", "1980-01-01", 1),
+        (5, "éva núñez", "1980-01-01", 2),
+        (4, "Éva Núñez", "1999-09-09", 2),
+        (3, "Eva Núñe", "1999-09-09", 2),
+        (6, "Eva Nunez", "1980-01-01", 1),
+        (7, "Éva Núñez", "1970-01-01", 3),
+        (8, "", "1970-01-01", 3),
+        (9, "", "1970-01-01", 3),
+        (10, "🍋", "1970-01-01", 3),
+        (11, "Li", "1970-01-01", 3),
+    ]
+    table = frame(spark, "client_id bigint, client_name string, birth_date date, postal_code int", people)
+    groups = rows(clients.same_person_groups(table).where("group_size > 1"))
+    assert groups == [(3, 3, 4), (4, 3, 4), (5, 3, 4), (10, 10, 2), (11, 10, 2), (2**40, 3, 4)]
+
+
 def test_segments_are_tight_and_clients_lie_nearest_their_own(spark, medium_dir):
     result = clients.client_segments(spark, medium_dir).toPandas()
     points = np.log1p(result[["recency_days", "n_invoices", "net_amount"]].astype(float).clip(lower=0).to_numpy())

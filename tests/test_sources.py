@@ -3,6 +3,7 @@
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.screening import accepted, rejected
 from tallyhouse.sources.delimited import Layout, read_delimited, read_lines
@@ -93,6 +94,14 @@ def test_xml_records_equal_those_of_a_strict_parser(spark):
     assert rows(rejected(records), "n", "error_code", "document") == unreadable
 
 
+def test_files_are_picked_by_the_names_they_are_listed_under(spark, tmp_path):
+    for month in ("01", "02"):
+        (tmp_path / f"stock {month}.txt").write_text(month)
+    inputs = Inputs(spark, stock_file=tmp_path)
+    (last,) = rows(inputs.file_names("stock_file"))[-1]
+    assert rows(inputs.read("stock_file", files=F.col("file_name") == last)) == [(last, 1, "02")]
+
+
 def test_inputs_must_be_known_and_located(spark):
     with pytest.raises(ValueError, match="unknown inputs"):
         Inputs(spark, invoice="somewhere")

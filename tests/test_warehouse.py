@@ -1,11 +1,11 @@
 import pytest
 
 from tallyhouse.model import CALENDAR, DISCOUNT, PRICE, PRODUCT, TABLES
-from tallyhouse.operators.screening import RejectedRowError, rejected, screen_unique
-from tallyhouse.plans.loads.sales import screen_table
+from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.plans.warehouse.exports import SALES_LINES, run_export
+from tallyhouse.plans.warehouse.integrity import stored_violations
 from tallyhouse.plans.warehouse.maintenance import append_rows, run_clear
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import TableStore
@@ -41,8 +41,7 @@ def test_a_build_from_the_original_files_survives_a_stop_and_repeats(spark, odd_
     assert_matches_sql(run_build(Inputs(spark), reopened), odd_dir, "build_warehouse")
 
     stored = {name: reopened.table(name) for name in TABLES}
-    for name, table in TABLES.items():
-        assert rejected(screen_unique(screen_table(stored[name], table, stored), table.key)).isEmpty()
+    assert rows(stored_violations(reopened.store.snapshot())) == []
     assert rows(spark.sql("SELECT * FROM invoice_totals")) == rows(stored["invoice"], "invoice_id", "total_amount")
     assert_matches_sql(run_build(Inputs(spark, odd_dir), reopened), odd_dir, "build_warehouse")
 
@@ -66,6 +65,15 @@ def test_appends_continue_the_keys_and_one_bad_row_adds_nothing(spark, warehouse
     assert rows(warehouse.table("product"), "product_id", "product_name") == [(1, "Tonic"), (2, "Soda")]
 
 
+def test_rows_written_past_the_checks_are_found(spark, warehouse):
+    prices = [(1, 1, "2020-01-01", 1), (1, 1, "2020-01-02", 1), (2, 9, "2020-01-01", 1), (3, 1, None, 1)]
+    with warehouse.store.commit() as commit:
+        commit.replace("product", frame(spark, PRODUCT.ddl, [(1, "Tonic", "", None)]))
+        commit.replace("price", frame(spark, PRICE.ddl, prices))
+    found = rows(stored_violations(warehouse.store.snapshot()), "table_name", "row_id", "error_code")
+    assert found == [*[("price", 1, "duplicate_key")] * 2, ("price", 2, "orphan"), ("price", 3, "missing")]
+
+
 def test_clearing_refuses_to_leave_orphans_and_keeps_the_schema(spark, warehouse):
     append_rows(warehouse, PRODUCT, frame(spark, UNNUMBERED_PRODUCT, [("Tonic", "")]))
     append_rows(warehouse, PRICE, frame(spark, PRICE.ddl, [(1, 1, "2020-01-01", 1)]))
