@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import GEOGRAPHY, PRODUCT, TABLES
-from tallyhouse.plans.loads import calendar, clients, employees, geography, products, sales, staging, stock
+from tallyhouse.plans.loads import calendar, clients, employees, geography, products, refresh, sales, staging, stock
 from tallyhouse.plans.models import anomalies, baskets, demand, recommendations, uplift
 from tallyhouse.plans.models import clients as client_models
 from tallyhouse.plans.quality import checks, reconciliation
@@ -60,7 +61,7 @@ def _build(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     return build.run_build(inputs, _warehouse(store, args))
 
 
-def _load(inputs: Inputs, store: TableStore, args: Arguments) -> None:
+def _load(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Replace one table, checked against the parents and the children already in the store."""
     with store.commit() as commit:
         match args.table:
@@ -78,7 +79,9 @@ def _load(inputs: Inputs, store: TableStore, args: Arguments) -> None:
                 stock.refresh_stock(commit, inputs, commit.read(PRODUCT.name), args.strict)
             case "sales":
                 sales.refresh_sales(commit, inputs, sales.stored_dimensions(commit), args.strict)
-        integrity.require_no_orphans(commit, steps.SALES_TABLES if args.table == "sales" else [args.table])
+        replaced = steps.SALES_TABLES if args.table == "sales" else [args.table]
+        integrity.require_no_orphans(commit, replaced)
+    return refresh.load_summary(store.snapshot(), replaced)
 
 
 def _append(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
@@ -158,11 +161,11 @@ def _close_matching(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
 
 
 def _report(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
-    """Store a report, check or model under its name."""
-    if args.input or not args.inputs:
-        raise SystemExit("a report takes all its inputs from the folder given as --inputs")
+    """Store a report, check or model under its name. Without --inputs it reads the warehouse in the store."""
+    if args.input:
+        raise SystemExit("a report takes all its inputs from one folder")
     with store.commit() as commit:
-        return commit.replace(args.name, REPORTS[args.name](inputs.spark, args.inputs))
+        return commit.replace(args.name, REPORTS[args.name](inputs.spark, args.inputs or args.store))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -211,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, args.inputs, **dict(item.split("=", 1) for item in args.input))
     store = TableStore(spark, args.store, args.buckets)

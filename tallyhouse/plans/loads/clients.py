@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_feed_date
 from tallyhouse.functions.text import parse_id
 from tallyhouse.model import CLIENT
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.screening import Field, accepted, agreed_rows, rejected, screen_fields, screen_parent
 from tallyhouse.plans.loads.geography import geography_rows
 from tallyhouse.plans.loads.refresh import store_dimension
@@ -39,16 +38,9 @@ def screen_clients(documents: DataFrame, geography: DataFrame) -> DataFrame:
     return screen_parent(screen_fields(records, CLIENT_FIELDS), "postal_code", geography, "postal_code", "ZIPCODE")
 
 
-def client_rows(inputs: Inputs, geography: DataFrame | None = None) -> DataFrame:
+def client_rows(inputs: Inputs) -> DataFrame:
     """The rows that a refresh would store, without storing them."""
-    screened = screen_clients(inputs.read("customer_xml"), geography_rows(inputs) if geography is None else geography)
-    return agreed_rows(screened, CLIENT.key, CLIENT.columns)
-
-
-def located_clients(inputs: Inputs) -> DataFrame:
-    """`client_rows` with the region, state and city of each client's postal code."""
-    geography = geography_rows(inputs)
-    return lookup_join(client_rows(inputs, geography), geography, "postal_code")
+    return agreed_rows(screen_clients(inputs.read("customer_xml"), geography_rows(inputs)), CLIENT.key, CLIENT.columns)
 
 
 def refresh_clients(commit: Commit, inputs: Inputs, geography: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
 """What the full refreshes of the dimension tables have in common."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import Table
 from tallyhouse.operators.screening import require_no_rejects, screen_repeats
-from tallyhouse.sources.tables import Commit, rejects_of
+from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.sources.tables import Commit, Snapshot, rejects_of
 
 
 def store_screened(commit: Commit, table: Table, screened: DataFrame, strict: bool) -> DataFrame:
@@ -22,3 +25,14 @@ def store_dimension(commit: Commit, table: Table, screened: DataFrame, key_field
     """`store_screened` with one row per key: copies count once, and rows that disagree are all rejected."""
     unique = screen_repeats(commit.scratch.materialize(screened), table.key, table.columns, key_field)
     return store_screened(commit, table, unique, strict)
+
+
+def load_summary(snapshot: Snapshot, names: Iterable[str]) -> DataFrame:
+    """How many rows each table holds, and how many its quarantine holds for each error."""
+
+    def outcomes(name: str) -> DataFrame:
+        rejects = snapshot.read(rejects_of(name)).selectExpr("error_code AS outcome", "error_column")
+        return rejects.union(snapshot.read(name).selectExpr("'loaded'", "NULL"))
+
+    stacked = union_tagged({name: outcomes(name) for name in names}, "table_name")
+    return stacked.groupBy(stacked.columns).count().withColumnRenamed("count", "n_rows").orderBy(stacked.columns)

@@ -43,10 +43,9 @@ def stock_records(screened: DataFrame) -> DataFrame:
     return timed.select(STOCK.columns[1:])
 
 
-def timed_stock(inputs: Inputs) -> DataFrame:
-    """The records that have a readable time, without storing or numbering them."""
-    screened = screen_stock(inputs.read("stock_file"), product_rows(inputs))
-    return stock_records(screened).where("stock_time IS NOT NULL")
+def stock_rows(inputs: Inputs) -> DataFrame:
+    """The rows that a refresh would store, without storing or numbering them."""
+    return stock_records(screen_stock(inputs.read("stock_file"), product_rows(inputs)))
 
 
 def refresh_stock(commit: Commit, inputs: Inputs, products: DataFrame, strict: bool = False) -> DataFrame:

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import Sales
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.settlement.settle import settle
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.plans.books import open_books
 from tallyhouse.sources.scratch import materialize
 
 # Sizes are compared on a log-like scale that keeps the sign of returns.
@@ -16,18 +14,16 @@ PARTIES = {"client": "client_id", "seller": "employee_id"}
 PRIOR_INVOICES = 5
 
 
-def score_invoices(sales: Sales, threshold: float = 4.0) -> DataFrame:
+def score_invoices(settled: DataFrame, lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Every settled invoice with its departures from habit, in standard deviations.
 
     `client_total_z` and its five siblings compare one measure with the other invoices of one party; an
     invoice is left out of its own baseline, so an outlier cannot hide itself. `score` is the largest
     departure either way, `reason` names it, and `is_unusual` says that it reaches the threshold.
     """
-    units = sales.lines.groupBy("invoice_id").agg(F.sum("quantity").alias("units"))
+    units = lines.groupBy("invoice_id").agg(F.sum("quantity").alias("units"))
     invoices = materialize(
-        settle(sales)
-        .join(units, "invoice_id", "left")
-        .selectExpr(
+        settled.join(units, "invoice_id", "left").selectExpr(
             "invoice_id",
             "client_id",
             "employee_id",
@@ -56,7 +52,8 @@ def score_invoices(sales: Sales, threshold: float = 4.0) -> DataFrame:
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled invoices scored by how far quantity, total and discount depart from the client's and seller's habits."""
-    return score_invoices(Inputs(spark, data_dir).sales())
+    books = open_books(spark, data_dir)
+    return score_invoices(books.settled(), books.table("invoice_line"))
 
 
 def _departure(name: str, overall_mean: float | None, overall_variance: float | None) -> str:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import id_list
 from tallyhouse.operators.itemsets import frequent_itemsets, frequent_pairs, item_counts
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.pricing import complete_lines
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets; `lift` is how much more often than by chance."""
-    items = basket_items(Inputs(spark, data_dir).read("invoice_lines"))
+    items = basket_items(open_books(spark, data_dir).lines_with_copies())
     singles = item_counts(items, min_baskets)
     pairs = lookup_join(frequent_pairs(items, min_baskets), singles.toDF("a", "n_a"), "a")
     return (
@@ -35,7 +35,7 @@ def frequent_baskets(
     spark: SparkSession, data_dir: str, min_baskets: int = 10, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """All sets of products, of any size, that are in at least `min_baskets` baskets and `min_share` of all baskets."""
-    items = basket_items(Inputs(spark, data_dir).read("invoice_lines"))
+    items = basket_items(open_books(spark, data_dir).lines_with_copies())
     min_count = max(min_baskets, math.ceil(items.select("basket").distinct().count() * min_share))
     return frequent_itemsets(items, min_count).select(
         id_list(F.col("itemset")).alias("products"), F.size("itemset").alias("n_products"), "n_baskets"

@@ -1,7 +1,7 @@
 """Who the clients are: duplicates of one person, segments by habit, and the risk of losing them."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +10,8 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.matching import links_by_edits, links_by_key
 from tallyhouse.operators.transforms import union_all
-from tallyhouse.plans.loads.clients import client_rows
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.models.clustering import with_cluster
-from tallyhouse.plans.settlement.settle import settled_with
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 LAPSE_MONTHS = 6
@@ -50,13 +48,13 @@ def same_person_groups(clients: DataFrame) -> DataFrame:
 
 def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded clients, grouped by the person that their ids belong to."""
-    return same_person_groups(client_rows(Inputs(spark, data_dir)))
+    return same_person_groups(open_books(spark, data_dir).table("client"))
 
 
 def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:
     """Clients clustered by how recently, how often and how much they buy, each on a standardised log scale."""
     habits = materialize(
-        settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "client_id")
+        open_books(spark, data_dir).settled("invoice_date", "client_id")
         .groupBy("client_id")
         .agg(
             F.max("invoice_date").alias("latest"),
@@ -92,7 +90,6 @@ def client_histories(invoices: DataFrame, day: Column) -> DataFrame:
         )
         .where("n_invoices > 0")
         .selectExpr("client_id", "recency_days", "lapsed", f"array({', '.join(LAPSE_FEATURES)}) AS features")
-        .withColumn("features", array_to_vector(F.col("features")))
     )
 
 
@@ -102,15 +99,18 @@ def client_lapse_risk(spark: SparkSession, data_dir: str, as_of: str = "2024-07-
     A logistic regression learns from the same question asked half a year earlier, whose answer was
     known by `as_of`. So no invoice from that day on has any effect on a risk.
     """
-    invoices, day = Inputs(spark, data_dir).invoices(), F.lit(as_of).cast("date")
+    invoices, day = open_books(spark, data_dir).sales().invoices, F.lit(as_of).cast("date")
     clients = client_histories(invoices, day)
     earlier = client_histories(invoices, F.add_months(day, -LAPSE_MONTHS))
     examples = materialize(earlier.selectExpr("features", "double(lapsed) AS label"))
 
     n_examples, n_lapsed = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < n_lapsed < n_examples:
-        clients = LogisticRegression(regParam=1 / n_examples, maxIter=50, tol=1e-5).fit(examples).transform(clients)
-        risk = vector_to_array(F.col("probability"))[1]
+        vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+        model = LogisticRegression(regParam=1 / n_examples, maxIter=50, tol=1e-5).fit(vectors)
+        # Scored as an expression: the model object holds the session, which cannot always be sent to tasks.
+        terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+        risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         # With one outcome only there is nothing to tell apart, and all get the smoothed base rate.
         risk = F.lit((n_lapsed + 1) / (n_examples + 2))

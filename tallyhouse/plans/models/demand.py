@@ -5,8 +5,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.pricing import billed_lines, sold_lines
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 YEAR_WEEKS = 52
@@ -18,7 +18,7 @@ SEASON_REACH = 3
 def price_elasticity(spark: SparkSession, data_dir: str, min_lines: int = 30) -> DataFrame:
     """Per product, the least-squares line of log quantity on log price, from sales at an unambiguous price."""
     return (
-        billed_lines(Inputs(spark, data_dir).sales())
+        billed_lines(open_books(spark, data_dir).sales())
         .where("n_prices = 1 AND quantity > 0 AND billed_price > 0")
         .selectExpr("product_id", "billed_price", "ln(quantity) AS y", "ln(billed_price) AS x")
         .groupBy("product_id")
@@ -40,9 +40,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, first_monday: str = "202
     over the last year, and its longer-run level times the season of the whole business. The level
     weighs each whole year half as much as the next. Only demand before `first_monday` is learned from.
     """
-    inputs, origin = Inputs(spark, data_dir), F.lit(first_monday).cast("date")
+    sales, origin = open_books(spark, data_dir).sales(), F.lit(first_monday).cast("date")
     demand = materialize(
-        sold_lines(inputs.lines().where("quantity > 0"), inputs.invoices())
+        sold_lines(sales.lines.where("quantity > 0"), sales.invoices)
         .groupBy("product_id", F.floor(F.datediff("invoice_date", origin) / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("n_lines"))
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import top_per_group, with_identity
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.models.clustering import with_cluster
 from tallyhouse.plans.settlement.pricing import sold_lines
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 TASTES = 12
@@ -73,9 +73,9 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, as_of: str = "2024-07-01", count: int = 10, seed: int = 1
 ) -> DataFrame:
     """For each client, products they have not bought yet, learned from the purchases dated before `as_of`."""
-    inputs = Inputs(spark, data_dir)
-    invoices = inputs.invoices().where(F.isnotnull("client_id") & (F.col("invoice_date") < F.lit(as_of).cast("date")))
-    lines = sold_lines(inputs.read("invoice_lines").where("quantity > 0"), invoices, "client_id")
+    books, day = open_books(spark, data_dir), F.lit(as_of).cast("date")
+    invoices = books.sales().invoices.where(F.isnotnull("client_id") & (F.col("invoice_date") < day))
+    lines = sold_lines(books.lines_with_copies().where("quantity > 0"), invoices, "client_id")
     purchases = materialize(lines.select("client_id", "product_id").distinct())
     tastes = client_tastes(purchases, seed)
     return best_unbought(purchases, tastes, product_scores(purchases, tastes), count)

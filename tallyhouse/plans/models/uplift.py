@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import Sales
 from tallyhouse.operators.joins import interval_join, lookup_join
-from tallyhouse.plans.loads.calendar import calendar_rows
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, complete_prices, sold_lines
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 # Before seeing the data, a rule is expected to move spending by about this share. That keeps short
@@ -81,8 +80,8 @@ def estimate_uplift(sales: Sales, calendar: DataFrame) -> DataFrame:
 
 def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra spending that each discount rule caused, net of season, holidays and price changes."""
-    inputs = Inputs(spark, data_dir)
-    return estimate_uplift(inputs.sales(), calendar_rows(inputs))
+    books = open_books(spark, data_dir)
+    return estimate_uplift(books.sales(), books.table("calendar"))
 
 
 def _fit(days: list[Row]) -> list[tuple[int, float, float]]:

@@ -70,11 +70,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Invoice dates need no check, because the calendar is built to cover them.
     """
     inputs = Inputs(spark, data_dir)
-    geography = geography_rows(inputs)
     parents = {
         EMPLOYEE.name: employee_rows(inputs),
-        GEOGRAPHY.name: geography,
-        CLIENT.name: client_rows(inputs, geography),
+        GEOGRAPHY.name: geography_rows(inputs),
+        CLIENT.name: client_rows(inputs),
         PRODUCT.name: product_rows(inputs),
         DISCOUNT.name: inputs.read("discounts"),
         INVOICE.name: inputs.read("invoices"),

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS, net_sum
 from tallyhouse.operators.joins import best_match
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.discounts import rules_in_force
-from tallyhouse.plans.settlement.settle import priced_invoices, settle
-from tallyhouse.sources.inputs import Inputs
 
 
 def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rule, the invoices that fell in its period, qualified, won it or only carried it in, and its cost."""
-    sales = Inputs(spark, data_dir).sales()
-    settled = settle(sales)
+    books = open_books(spark, data_dir)
+    settled, discounts = books.settled(), books.table("discount")
     in_period = (
-        rules_in_force(settled, sales.discounts)
+        rules_in_force(settled, discounts)
         .withColumn("eligible", F.expr("pct IS NOT NULL AND amount >= min_amount"))
         .withColumn("won", F.expr("eligible AND discount_id = rule_id"))
         .groupBy(F.col("rule_id").alias("discount_id"))
@@ -28,7 +27,7 @@ def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     named = settled.groupBy("discount_id").agg(F.expr("count(*) AS n_named"))
     return (
-        sales.discounts.select("discount_id")
+        discounts.select("discount_id")
         .join(in_period, "discount_id", "left")
         .join(named, "discount_id", "left")
         .fillna(0)
@@ -38,11 +37,11 @@ def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_discount_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each invoice that could have had a higher percentage, the nearest such rule and the spending it lacked."""
-    sales = Inputs(spark, data_dir).sales()
-    usable = sales.discounts.where("pct IS NOT NULL AND min_amount IS NOT NULL")
+    books = open_books(spark, data_dir)
+    usable = books.table("discount").where("pct IS NOT NULL AND min_amount IS NOT NULL")
     reached = F.expr("max(if(amount >= min_amount, pct, NULL))").over(Window.partitionBy("invoice_id"))
     better = (
-        rules_in_force(priced_invoices(sales), usable)
+        rules_in_force(books.settled(), usable)
         .withColumn("current_pct", F.coalesce(reached, F.lit(0)).cast("decimal(5,2)"))
         .where("min_amount > amount AND pct > current_pct")
     )

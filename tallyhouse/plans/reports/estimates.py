@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sampling import stratified_sample
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.pricing import sold_lines
-from tallyhouse.plans.settlement.settle import settle, settled_with
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit, TableStore
 
@@ -39,9 +39,9 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct buyers of each product, per year and overall."""
-    inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
+    books, store = open_books(spark, data_dir), TableStore.temporary(spark)
     with store.commit() as commit:
-        add_buyer_sketches(commit, inputs.invoices(), inputs.read("invoice_lines"))
+        add_buyer_sketches(commit, books.sales().invoices, books.lines_with_copies())
     return estimate_buyers(store.read(BUYER_SKETCHES))
 
 
@@ -49,7 +49,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of settled totals per branch and year."""
     quantiles = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "branch_id")
+        open_books(spark, data_dir).settled("invoice_date", "branch_id")
         .groupBy("branch_id", F.year("invoice_date").alias("year"))
         .agg(F.count("*").alias("n_invoices"), quantiles.alias("q"))
         .selectExpr("branch_id", "year", "n_invoices", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
@@ -79,6 +79,6 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, min_share: float = 0
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """One in 50 settled invoices of every branch and year, drawn at random. The same seed gives the same sample."""
-    settled = settle(Inputs(spark, data_dir).sales())
+    settled = open_books(spark, data_dir).settled()
     invoices = settled.selectExpr("invoice_id", "branch_id", "year(invoice_date) AS year", "total_amount")
     return stratified_sample(invoices, "invoice_id", ["branch_id", "year"], one_in=50, seed=seed)

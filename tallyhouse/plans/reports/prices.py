@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS
 from tallyhouse.operators.joins import with_next_date
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.pricing import billed_prices, complete_prices, newest_price
 from tallyhouse.sources.inputs import Inputs
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period in which each charge per unit held, and its change from the one before."""
-    prices = Inputs(spark, data_dir).read("prices")
+    prices = open_books(spark, data_dir).table("price")
     billed = with_next_date(billed_prices(prices), ["product_id"], "effective_date", "next_date")
     previous = F.lag("billed_price").over(Window.partitionBy("product_id").orderBy("effective_date"))
     return billed.withColumn("previous_price", previous).selectExpr(

@@ -6,24 +6,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GROSS_SUM, gross_sum, ratio
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import top_per_group, with_running_totals
-from tallyhouse.plans.loads.clients import located_clients
-from tallyhouse.plans.loads.products import product_rows
+from tallyhouse.plans.books import open_books
 from tallyhouse.plans.reports.revenue import UNKNOWN
 from tallyhouse.plans.settlement.pricing import billed_lines
-from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
 
 def litres_by_drink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and litres of each drink per quarter, over all its packages. Units of unknown size are shown apart."""
-    inputs = Inputs(spark, data_dir)
+    books = open_books(spark, data_dir)
     quarters = (
-        billed_lines(inputs.sales())
+        billed_lines(books.sales())
         .groupBy("product_id", F.year("invoice_date").alias("year"), F.quarter("invoice_date").alias("quarter"))
         .agg(F.sum("quantity").alias("units"), F.sum("gross_amount").alias("gross_amount"))
     )
     return (
-        lookup_join(quarters, product_rows(inputs), "product_id", "left")
+        lookup_join(quarters, books.table("product"), "product_id", "left")
         .fillna(UNKNOWN, "product_name")
         .groupBy("product_name", "year", "quarter")
         .agg(
@@ -37,9 +35,9 @@ def litres_by_drink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The products with the highest gross sales in each region and year; the lower id first on equal sales."""
-    inputs = Inputs(spark, data_dir)
-    sales = inputs.sales()
-    invoices = lookup_join(sales.invoices, located_clients(inputs), "client_id", "left").fillna(UNKNOWN, "region")
+    books = open_books(spark, data_dir)
+    sales = books.sales()
+    invoices = lookup_join(sales.invoices, books.located_clients(), "client_id", "left").fillna(UNKNOWN, "region")
     totals = (
         billed_lines(sales._replace(invoices=invoices), "region")
         .groupBy("region", F.year("invoice_date").alias("year"), "product_id")
@@ -52,7 +50,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str, count: int = 10)
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with positive sales, best first: class A makes up the first 80% of the total, and B the next 15%."""
     sold = materialize(
-        billed_lines(Inputs(spark, data_dir).sales())
+        billed_lines(open_books(spark, data_dir).sales())
         .groupBy("product_id")
         .agg(gross_sum("gross_amount").alias("gross_amount"))
         .where("gross_amount > 0")
@@ -76,7 +74,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly growth in gross sales, as a factor for units sold times a factor for the mean price."""
     years = (
-        billed_lines(Inputs(spark, data_dir).sales())
+        billed_lines(open_books(spark, data_dir).sales())
         .groupBy("product_id", F.year("invoice_date").alias("year"))
         .agg(F.sum("quantity").alias("units"), gross_sum("gross_amount").alias("gross_amount"))
         .where("units > 0 AND gross_amount > 0")

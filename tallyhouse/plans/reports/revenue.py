@@ -10,11 +10,7 @@ from tallyhouse.functions.dates import completed_years
 from tallyhouse.functions.money import NET_SUM, gross_sum, net_sum, ratio
 from tallyhouse.operators.joins import lookup_join, with_next_date
 from tallyhouse.operators.ordering import with_rank
-from tallyhouse.plans.loads.calendar import calendar_rows
-from tallyhouse.plans.loads.clients import client_rows, located_clients
-from tallyhouse.plans.loads.employees import employee_rows
-from tallyhouse.plans.settlement.settle import settle, settled_with
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.plans.books import open_books
 
 UNKNOWN = "(unknown)"
 
@@ -40,11 +36,11 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A client has one address, so counting clients' rows gives distinct buyers at every level.
     """
-    inputs, places = Inputs(spark, data_dir), ["region", "state", "city"]
-    by_client = settle(inputs.sales()).groupBy("client_id").agg(*_totals())
+    books, places = open_books(spark, data_dir), ["region", "state", "city"]
+    by_client = books.settled().groupBy("client_id").agg(*_totals())
     level = F.expr("3 - bit_count(grouping_id()) AS level")
     return (
-        by_client.join(located_clients(inputs).select("client_id", *places), "client_id", "left")
+        by_client.join(books.located_clients().select("client_id", *places), "client_id", "left")
         .fillna(UNKNOWN, places)
         .rollup(*places)
         .agg(level, F.expr("count(client_id) AS n_clients"), *_sums_of_totals())
@@ -55,12 +51,12 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, quarter, half-year and year, each against the same period a year before."""
-    months = settled_with(Inputs(spark, data_dir).sales(), "invoice_date").groupBy(
-        F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
-    )
     year_before = Window.partitionBy("grain", "period").orderBy("year").rangeBetween(-1, -1)
     return (
-        months.agg(*_totals())
+        open_books(spark, data_dir)
+        .settled("invoice_date")
+        .groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"))
+        .agg(*_totals())
         .selectExpr("*", "stack(4, 'month', 1, 'quarter', 3, 'half', 6, 'year', 12) AS (grain, n_months)")
         .groupBy("grain", "year", F.expr("cast(ceil(month / n_months) AS int) AS period"))
         .agg(*_sums_of_totals())
@@ -71,11 +67,11 @@ def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day on holidays, weekends and business days. Days without sales count too."""
-    inputs = Inputs(spark, data_dir)
-    days = settled_with(inputs.sales(), "invoice_date").groupBy("invoice_date").agg(*_totals())
+    books = open_books(spark, data_dir)
+    days = books.settled("invoice_date").groupBy("invoice_date").agg(*_totals())
     day_kind = "CASE WHEN is_holiday THEN 'holiday' WHEN is_business_day THEN 'business' ELSE 'weekend' END AS day_kind"
     return (
-        calendar_rows(inputs)
+        books.table("calendar")
         .join(days, F.expr("calendar_date = invoice_date"), "left")
         .groupBy(F.year("calendar_date").alias("year"), F.expr(day_kind))
         .agg(F.expr("count(*) AS n_days"), *_sums_of_totals())
@@ -86,9 +82,9 @@ def revenue_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees ranked by yearly revenue within their staff category. Ties share a rank."""
-    inputs = Inputs(spark, data_dir)
+    books = open_books(spark, data_dir)
     totals = (
-        settled_with(inputs.sales(), "invoice_date", "employee_id")
+        books.settled("invoice_date", "employee_id")
         .groupBy(F.year("invoice_date").alias("year"), "employee_id")
         .agg(
             F.expr("count(*) AS n_invoices"),
@@ -97,7 +93,7 @@ def employee_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             net_sum(F.expr("amount - total_amount")).alias("discount_given"),
         )
     )
-    staff = lookup_join(totals, employee_rows(inputs).select("employee_id", "category"), "employee_id")
+    staff = lookup_join(totals, books.table("employee").select("employee_id", "category"), "employee_id")
     return with_rank(staff, "sales_rank", "net_amount", ["year", "category"]).selectExpr(
         "year",
         "employee_id",
@@ -112,9 +108,9 @@ def employee_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_client_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by client type and the buyer's decade of age on the day of sale; -1 is a sale before the birth."""
-    inputs = Inputs(spark, data_dir)
+    books = open_books(spark, data_dir)
     return (
-        lookup_join(settled_with(inputs.sales(), "invoice_date", "client_id"), client_rows(inputs), "client_id")
+        lookup_join(books.settled("invoice_date", "client_id"), books.table("client"), "client_id")
         .withColumn("age", completed_years(F.col("birth_date"), F.col("invoice_date")))
         .withColumn("age_band", F.expr("if(age < 0, -1, int(age DIV 10) * 10)"))
         .groupBy(F.year("invoice_date").alias("year"), "client_type", "age_band")
@@ -129,7 +125,7 @@ def revenue_by_client_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's revenue per day from its first sale to its last, with the last 28 days and the year so far."""
     sales_days = (
-        settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "branch_id")
+        open_books(spark, data_dir).settled("invoice_date", "branch_id")
         .groupBy("branch_id", "invoice_date")
         .agg(*_totals())
     )
@@ -156,7 +152,7 @@ def branch_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped by the month of their first purchase: how many buy in each later month, and for how much."""
     client_months = (
-        settled_with(Inputs(spark, data_dir).sales(), "invoice_date", "client_id")
+        open_books(spark, data_dir).settled("invoice_date", "client_id")
         .groupBy("client_id", F.trunc("invoice_date", "month").alias("month"))
         .agg(net_sum("total_amount").alias("net_amount"))
     )

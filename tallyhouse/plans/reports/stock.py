@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS_SUM
 from tallyhouse.operators.joins import asof_join
-from tallyhouse.plans.loads.stock import timed_stock
+from tallyhouse.plans.books import Books, open_books
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, sold_lines
-from tallyhouse.sources.inputs import Inputs
 
 # Of two records for one product and time, the greater quantity counts as the later.
 _LATEST_RECORD = "max(struct(stock_time, quantity))"
 
 
+def _timed_stock(books: Books) -> DataFrame:
+    return books.table("stock").where("stock_time IS NOT NULL")
+
+
+def _sold_lines(books: Books) -> DataFrame:
+    sales = books.sales()
+    return sold_lines(sales.lines, sales.invoices)
+
+
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each product's stock records per month, at the prices in force on their dates."""
-    inputs = Inputs(spark, data_dir)
-    records = timed_stock(inputs).withColumn("day", F.col("stock_time").cast("date"))
+    books = open_books(spark, data_dir)
+    records = _timed_stock(books).withColumn("day", F.col("stock_time").cast("date"))
     return (
-        at_billed_prices(records, billed_prices(inputs.read("prices")), at="day", how="left")
+        at_billed_prices(records, billed_prices(books.table("price")), at="day", how="left")
         .groupBy("product_id", F.trunc("day", "month").alias("month"))
         .agg(
             F.expr("count(*) AS n_records"),
@@ -31,9 +39,9 @@ def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_against_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded stock beside units sold per product and month, including months that have only one of them."""
-    inputs = Inputs(spark, data_dir)
+    books = open_books(spark, data_dir)
     stock = (
-        timed_stock(inputs)
+        _timed_stock(books)
         .groupBy("product_id", F.expr("trunc(cast(stock_time AS date), 'month') AS month"))
         .agg(
             F.expr("count(*) AS n_records"),
@@ -42,7 +50,7 @@ def stock_against_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sold = (
-        sold_lines(inputs.lines(), inputs.invoices())
+        _sold_lines(books)
         .groupBy("product_id", F.trunc("invoice_date", "month").alias("month"))
         .agg(F.sum("quantity").alias("units_sold"))
     )
@@ -51,14 +59,14 @@ def stock_against_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold line with its product's latest stock record up to the day of sale, and that record's age."""
-    inputs = Inputs(spark, data_dir)
+    books = open_books(spark, data_dir)
     day_ends = (
-        timed_stock(inputs)
+        _timed_stock(books)
         .groupBy("product_id", F.expr("cast(stock_time AS date) AS stock_date"))
         .agg(F.expr(f"{_LATEST_RECORD} AS record"))
         .selectExpr("product_id", "stock_date", "record.stock_time", "record.quantity AS stock_quantity")
     )
-    lines = sold_lines(inputs.lines(), inputs.invoices())
+    lines = _sold_lines(books)
     matched = asof_join(lines, day_ends, ["product_id"], "invoice_date", "stock_date", "left", one_per_date=True)
     age = F.datediff("invoice_date", "stock_date").alias("age_days")
     return matched.select("line_id", "product_id", "invoice_date", "stock_time", "stock_quantity", age)

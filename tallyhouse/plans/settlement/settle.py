@@ -23,11 +23,6 @@ def settle(sales: Sales) -> DataFrame:
     return apply_best_discount(priced_invoices(sales), sales.discounts)
 
 
-def settled_with(sales: Sales, *required: str) -> DataFrame:
-    """The settled invoices that have a value in all these header columns."""
-    return settle(sales).where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-
-
 def priced_invoices(sales: Sales) -> DataFrame:
     """The first half of `settle`: the invoices that survive the purge, with their gross amounts."""
     return at_amounts(sales.invoices, gross_amounts(sales))

@@ -22,6 +22,11 @@ def database_of(store: TableStore) -> str | None:
     return store.snapshot().notes.get(_DATABASE)
 
 
+def shown_snapshot(store: TableStore) -> Snapshot:
+    """The latest state of the store in which no build was half done."""
+    return store.snapshot(store.snapshot().notes.get(SHOWN_VERSION))
+
+
 class Warehouse:
     """Opens a store as the database `name`, creating whichever of the ten tables do not exist yet."""
 
@@ -57,7 +62,7 @@ class Warehouse:
 
         The catalog switches one table at a time, children first, so lines go before their invoices.
         """
-        snapshot = self.store.snapshot(self.store.snapshot().notes.get(SHOWN_VERSION))
+        snapshot = shown_snapshot(self.store)
         for name in CHILDREN_FIRST:
             self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {_quoted(self._location(snapshot, name))}")
         register_views(stored_sales(snapshot))

@@ -9,6 +9,7 @@ one writer at a time and any number of readers.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # Runs of 2 ** 20 neighbouring ids share a bucket, so a batch of recent ids touches few buckets.
 BUCKET_RUN_BITS = 20
 MIN_BUCKETS = 8
@@ -78,11 +81,14 @@ class TableStore:
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes to any tables and show them together, unless the block raises."""
-        state = copy.deepcopy(self.snapshot().state)
+        before = self.snapshot().state
+        state = copy.deepcopy(before)
         state["version"] += 1
         with Scratch(self.spark) as scratch:
             yield Commit(self, state, scratch)
         self.root.create_text(self._commit_file(state["version"]), json.dumps(state))
+        changed = [name for name, table in state["tables"].items() if table != before["tables"].get(name)]
+        log.info("commit %d of %s changed %s", state["version"], self.root.location, ", ".join(changed) or "no table")
 
     @staticmethod
     def _commit_file(version: int) -> str:

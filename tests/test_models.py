@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.models import anomalies, clients, demand, recommendations, uplift
 from tests.brute_force import components, edit_distance
@@ -98,6 +100,12 @@ def test_lapse_risk_beats_recency_and_does_not_look_ahead(spark, medium_dir, tmp
     assert rows(blind, "client_id", "risk") == rows(risks, "client_id", "risk")
 
 
+def test_lapse_risk_runs_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    """An observation makes the session unserialisable, and with it any fitted model that holds the session."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert all(0 <= risk <= 1 for (risk,) in rows(clients.client_lapse_risk(spark, odd_dir), "risk"))
+
+
 def test_lapse_risk_without_a_past_to_learn_from(spark, tmp_path):
     before = [(1, "2024-06-30"), (2, "2024-06-01"), (None, "2024-06-01")]
     after = [(1, "2024-12-31"), (2, "2025-01-01"), (3, "2024-07-01")]
@@ -152,6 +160,12 @@ def test_recommendations_are_new_to_the_client_and_beat_the_best_sellers(spark,
     assert hits >= 1.25 * best_seller_hits
 
 
+def test_recommendations_do_not_look_ahead(spark, odd_dir, tmp_path):
+    blind_dir = without_invoices_from(date(2024, 7, 1), odd_dir, tmp_path)
+    offers, blind = (recommendations.product_recommendations(spark, folder) for folder in (odd_dir, blind_dir))
+    assert rows(offers) == rows(blind)
+
+
 def test_a_client_who_bought_nearly_everything_is_offered_the_rest(spark, tmp_path):
     bought = [(1, product) for product in range(1100)] + [(2, product) for product in range(1102)]
     lines = [line(n, client, product, 1) for n, (client, product) in enumerate(bought)]

@@ -1,15 +1,19 @@
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.model import CALENDAR, DISCOUNT, PRICE, PRODUCT, TABLES
 from tallyhouse.operators.screening import RejectedRowError
+from tallyhouse.plans.reports.revenue import revenue_by_geography
+from tallyhouse.plans.reports.stock import stock_against_sales
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.plans.warehouse.exports import SALES_LINES, run_export
 from tallyhouse.plans.warehouse.integrity import stored_violations
 from tallyhouse.plans.warehouse.maintenance import append_rows, run_clear
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.inputs import EXTRACTS, Inputs
 from tallyhouse.sources.tables import TableStore
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, plan_of, rows
 from tests.failures import StoppedError, stop_at_commit
 from tests.inputs import frame, invoice, line, write_inputs, write_original_files
 
@@ -49,6 +53,19 @@ def test_a_build_from_the_original_files_survives_a_stop_and_repeats(spark, odd_
         append_rows(reopened, CALENDAR, stored["calendar"].drop("date_id"))
 
 
+def test_reports_on_a_warehouse_equal_those_on_the_raw_rows_that_it_loaded(spark, small_dir, warehouse, tmp_path):
+    run_build(Inputs(spark, small_dir), warehouse)
+    loaded_dir = write_inputs(tmp_path, base=small_dir)
+    for table, name in EXTRACTS.items():
+        loaded = pc.field(table.key).isin(warehouse.table(table.name).toArrow()[table.key])
+        pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").filter(loaded), f"{loaded_dir}/{name}.parquet")
+
+    for report in (revenue_by_geography, stock_against_sales):
+        on_warehouse = report(spark, warehouse.store.root.location)
+        assert_matches_sql(on_warehouse, loaded_dir, report.__name__)
+        assert "unit_price" not in plan_of(on_warehouse)
+
+
 def test_appends_continue_the_keys_and_one_bad_row_adds_nothing(spark, warehouse):
     for name in ("Tonic", "Soda"):
         append_rows(warehouse, PRODUCT, frame(spark, UNNUMBERED_PRODUCT, [(name, "1 Liter")]))
