@@ -69,8 +69,9 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed:
     moments = clients.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustered = with_cluster(points, "client_id", "segment", segments, seed, starts=3, maxIter=60, initSteps=5)
-    return clustered.drop("features")
+    return with_cluster(
+        points, "client_id", "segment", segments, seed, starts=3, maxIter=60, initSteps=5, tol=5e-3
+    ).drop("features")
 
 
 def client_histories(invoices: DataFrame, day: Column) -> DataFrame:

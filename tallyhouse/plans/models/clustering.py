@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from typing import Any
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
@@ -13,20 +14,20 @@ POINTS_PER_TASK = 20_000
 MAX_TASKS = 20_000
 
 
-def with_cluster(points: DataFrame, key: str, name: str, k: int, seed: int, starts: int, **params: int) -> DataFrame:
+def with_cluster(points: DataFrame, key: str, name: str, k: int, seed: int, starts: int, **params: Any) -> DataFrame:
     """Add the cluster, 0 to `k` - 1, of each row's `features` vector. `params` are those of MLlib's KMeans.
 
     Of several starts the tightest wins, among those that fill the most clusters. The points are put in
     the order of their unique `key` first, so the starts do not depend on how the input was laid out.
     """
-    k = points.select("features").distinct().limit(k).count()
-    if k < 2:
-        return points.withColumn(name, F.lit(0))
     n_tasks = min(math.ceil(points.count() / POINTS_PER_TASK), MAX_TASKS)
+    if n_tasks == 0:
+        return points.withColumn(name, F.lit(0))
     ordered = points.select(key, "features").repartition(n_tasks, key).sortWithinPartitions(key)
 
     def fit(start: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=k, tol=5e-3, seed=seed + start, predictionCol=name, **params).fit(ordered)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=k, solver="row", seed=seed + start, predictionCol=name, **params).fit(ordered)
         n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         return n_empty, model.summary.trainingCost, model
 

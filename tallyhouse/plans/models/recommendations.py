@@ -1,7 +1,7 @@
 """Products to offer each client, from what clients of the same taste buy."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +22,19 @@ _RANKS_PER_ROW = 1024
 
 def client_tastes(purchases: DataFrame, seed: int) -> DataFrame:
     """Each client's `taste` and `n_bought`. Products that few clients buy say the most about a taste."""
-    terms = F.expr(f"cast(collect_set(pmod(xxhash64(product_id), {HASHED_IDS})) AS array<string>) AS terms")
-    clients = materialize(purchases.groupBy("client_id").agg(F.expr("count(*) AS n_bought"), terms))
-    if clients.isEmpty():
-        return clients.selectExpr("client_id", "n_bought", "0 AS taste")
+    terms = F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(HASHED_IDS))).alias("terms")
+    clients = materialize(purchases.groupBy("client_id").agg(F.count("*").alias("n_bought"), terms))
+    n_features = min(4 * purchases.select("product_id").distinct().count() + 1, HASHED_IDS)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="bought", vocabSize=HASHED_IDS),
-        IDF(inputCol="bought", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="bought", numFeatures=n_features, binary=True),
+        IDF(inputCol="bought", outputCol="features"),
     ]
-    points = Pipeline(stages=stages).fit(clients).transform(clients)
-    clustered = with_cluster(points, "client_id", "taste", TASTES, seed, starts=2, maxIter=15)
+    # Counting one client who bought nothing keeps every weight above zero, and so every vector has a direction.
+    nobody = purchases.sparkSession.sql("SELECT cast(array() AS array<bigint>) AS terms")
+    points = Pipeline(stages=stages).fit(clients.select("terms").union(nobody)).transform(clients)
+    clustered = with_cluster(
+        points, "client_id", "taste", TASTES, seed, starts=2, maxIter=12, initMode="random", distanceMeasure="cosine"
+    )
     return materialize(clustered.select("client_id", "n_bought", "taste"))
 
 
