@@ -78,11 +78,10 @@ class StreamJob:
 def first_arrivals(commit: Commit, ledger: str, rows: DataFrame, key: str) -> DataFrame:
     """Of rows with a unique `key`, those that no earlier batch brought.
 
-    A copy may come months later, so no watermark could expire the keys seen. They are kept in the
-    table `ledger` instead of the executors' state, and a batch reads only its own runs of ids.
+    A copy may come months later, so no watermark could expire the rows seen. They are kept in the
+    table `ledger` instead of the executors' state, and a batch reads only the keys in its own runs of ids.
     """
-    new_keys = commit.append_new(ledger, rows.select(key, commit.bucket(key).alias("bucket")), key, "bucket")
-    return rows.join(new_keys.select(key), key, "left_semi")
+    return commit.append_new(ledger, rows.withColumn("bucket", commit.bucket(key)), key, "bucket").drop("bucket")
 
 
 def _pack(rows: DataFrame, area: Folder, name: str, deliveries: int) -> None:
