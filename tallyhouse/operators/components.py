@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links `a`, `b`: each `node` with the lowest node of its component, `root`. Roots have no row."""
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """For links `a`, `b`: each `node` with the lowest node of its component, `root`. Roots have no row.
+
+    The result lies in `scratch`, where each pass replaces the one before.
+    """
+    scratch = scratch or Scratch(links.sparkSession)
     downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(downward.distinct())
+    edges = scratch.materialize(downward.distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch.materialize(_small_star(_large_star(edges)), replacing=edges)
     return edges
 
 

@@ -1,12 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import TemporaryFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_switch = threading.Lock()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -30,6 +36,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._tables: dict[DataFrame, TemporaryFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -40,13 +47,39 @@ class Scratch:
     def new_path(self) -> str:
         return self._folder.path(uuid.uuid4().hex)
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute `df` once and return it as a table with no lineage and a known size."""
-        path = self.new_path()
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+    def materialize(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `df` once and return it as a table with no lineage and a known size.
+
+        The table that it is `replacing`, such as a loop's last pass, is released afterwards.
+        """
+        folder = TemporaryFolder(self._spark, self._folder.location)
+        with _freeing_shuffles(df.sparkSession):
+            df.write.parquet(folder.path("rows"))
+        table = self._spark.read.schema(df.schema).parquet(folder.path("rows"))
+        self._tables[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, table: DataFrame | None) -> None:
+        """Free the files of a table that was materialized here. Any other is left alone."""
+        if folder := self._tables.pop(table, None):
+            folder.close()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a table that lasts as long as the application."""
     return Scratch(df.sparkSession).materialize(df)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, rather than at some later garbage collection."""
+    with _cleanup_switch:
+        was_off = spark.conf.get(SHUFFLE_CLEANUP) == "false"
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _cleanup_switch:
+                spark.conf.unset(SHUFFLE_CLEANUP)
