@@ -6,18 +6,53 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.bpe import ChunkedBpe
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard import jaccard_classes
+from tallyhouse.llm.language_id import LanguageIdentifier
+from tallyhouse.llm.language_model import score_texts
+from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.quality_rules import BASE_RULES, judge_quality
 from tallyhouse.llm.repeats import find_repeats
 from tallyhouse.llm.tasks import per_text
+from tallyhouse.llm.toxicity import ToxicityClassifier
+from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under context-tree weighting and under word counts, a fifth held out."""
+    held_out = _in_fold(1, of=5)
+    scores = score_texts(read_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back by index after whole-file gzip archives were written and normalised."""
+    return archive_round_trip(read_table(spark, data_dir, "pages"))
+
+
+def archive_round_trip(pages: DataFrame) -> DataFrame:
+    """`page_id`, the size and digest of its payload, its `record_type`, and the page that a revisit `refers_to`."""
+    with Scratch(pages.sparkSession) as scratch:
+        with Scratch(pages.sparkSession) as incoming:
+            archives = warc.normalise(warc.write_pages(pages, incoming.new_path()), scratch.new_path())
+        if damaged := archives.where("error IS NOT NULL").first():
+            raise ValueError(f"{damaged.source}: {damaged.error}")
+        records = warc.read_records(warc.read_index(archives)).selectExpr(
+            "bigint(fields['page-id']) AS page_id",
+            "if(record_type = 'revisit', bigint(http_fields['content-length']), length(payload)) AS payload_bytes",
+            "substring_index(fields['warc-payload-digest'], ':', -1) AS payload_digest",
+            "record_type",
+            "bigint(fields['refers-to-page-id']) AS refers_to",
+        )
+        return materialize(records)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive (`base_failed`), and whether it is `kept`."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
@@ -26,11 +61,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("broken_rules", ",").alias("reasons"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, `predicted` from a half up. The labels of a fifth are held out."""
+    return _classified(spark, data_dir, ToxicityClassifier, "toxic", threshold=0.5)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 between five-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, `predicted` from 0.3 up. The labels of a fifth are held out."""
+    return _classified(spark, data_dir, QualityClassifier, "quality", threshold=0.3)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability, a third held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    predictions = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
     return encode_and_decode(read_table(spark, data_dir, "documents")).drop("ids")
@@ -72,5 +124,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """A split that any engine can repeat. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _classified(spark: SparkSession, data_dir: str, classifier: type, label: str, threshold: float) -> DataFrame:
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return classifier.fit(docs, labels).score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _ids_sha256(rows: pa.ListArray) -> pa.Array:
     return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
