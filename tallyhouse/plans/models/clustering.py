@@ -1,6 +1,5 @@
 """K-means from several starts."""
 
-import math
 from functools import partial
 from typing import Any
 
@@ -8,11 +7,9 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.transforms import spread
 from tallyhouse.session import run_together
 
-POINTS_PER_TASK = 20_000
-MAX_TASKS = 20_000
-
 
 def with_cluster(points: DataFrame, key: str, name: str, k: int, seed: int, starts: int, **params: Any) -> DataFrame:
     """Add the cluster, 0 to `k` - 1, of each row's `features` vector. `params` are those of MLlib's KMeans.
@@ -20,10 +17,9 @@ def with_cluster(points: DataFrame, key: str, name: str, k: int, seed: int, star
     Of several starts the tightest wins, among those that fill the most clusters. The points are put in
     the order of their unique `key` first, so the starts do not depend on how the input was laid out.
     """
-    n_tasks = min(math.ceil(points.count() / POINTS_PER_TASK), MAX_TASKS)
-    if n_tasks == 0:
+    if points.isEmpty():
         return points.withColumn(name, F.lit(0))
-    ordered = points.select(key, "features").repartition(n_tasks, key).sortWithinPartitions(key)
+    ordered = spread(points.select(key, "features"), key).sortWithinPartitions(key)
 
     def fit(start: int) -> tuple[int, float, KMeansModel]:
         # The block solver fails when there are fewer distinct points than clusters.

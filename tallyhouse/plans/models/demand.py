@@ -10,7 +10,7 @@ from tallyhouse.plans.settlement.pricing import billed_lines, sold_lines
 from tallyhouse.sources.scratch import materialize
 
 YEAR_WEEKS = 52
-YEARS_LEARNED = 3
+HALF_LIFE_WEEKS = 52
 # A week's season is the mean of this many weeks on either side and itself.
 SEASON_REACH = 3
 
@@ -36,9 +36,9 @@ def price_elasticity(spark: SparkSession, data_dir: str, min_lines: int = 30) ->
 def demand_forecast(spark: SparkSession, data_dir: str, first_monday: str = "2024-09-30", weeks: int = 13) -> DataFrame:
     """Each product's forecast units for the weeks from `first_monday`, beside what was really sold.
 
-    The forecast is the mean of two simple ones, which errs less than either: the product's weekly mean
-    over the last year, and its longer-run level times the season of the whole business. The level
-    weighs each whole year half as much as the next. Only demand before `first_monday` is learned from.
+    The forecast is the product's level, a decayed mean over all its weeks, moved halfway towards the season of
+    the whole business, which a single product follows only in part. All demand before `first_monday` is
+    learned from, and none after it.
     """
     sales, origin = open_books(spark, data_dir).sales(), F.lit(first_monday).cast("date")
     demand = materialize(
@@ -56,32 +56,29 @@ def demand_forecast(spark: SparkSession, data_dir: str, first_monday: str = "202
             "product_id",
             F.date_add(origin, F.col("week") * 7).alias("week_start"),
             F.expr("coalesce(units, 0) AS actual_units"),
-            F.expr("(last_year + level * season) / 2 AS forecast_units"),
+            F.expr("level * (1 + season) / 2 AS forecast_units"),
         )
     )
 
 
 def _weekly_levels(past: DataFrame) -> DataFrame:
-    """Per product the mean weekly units of the `last_year`, and the `level` over the whole years it has been sold."""
-    yearly = [f"sum(if((-1 - week) DIV {YEAR_WEEKS} = {age}, units, 0)) / {YEAR_WEEKS}" for age in range(YEARS_LEARNED)]
-    weighted = " + ".join(f"if({age} < n_years, means[{age}] / {2**age}, 0)" for age in range(YEARS_LEARNED))
-    return (
-        past.groupBy("product_id")
-        .agg(
-            F.expr(f"array({', '.join(yearly)}) AS means"),
-            F.expr(f"least(greatest(-min(week) DIV {YEAR_WEEKS}, 1), {YEARS_LEARNED}) AS n_years"),
-        )
-        .selectExpr("product_id", "means[0] AS last_year", f"({weighted}) / (2 - pow(0.5, n_years - 1)) AS level")
-    )
+    """Each product's mean weekly units since its first sale, a week's weight halving every `HALF_LIFE_WEEKS`.
+
+    A first sale is no sign that a rare product is new, so the mean spans a year at least.
+    """
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    weights = f"(1 - pow({decay}D, greatest(-min(week), {YEAR_WEEKS}))) / {1 - decay}D"
+    # Summed as decimals, so that the order of the rows cannot change the last digit.
+    weighted = f"double(sum(cast(units * pow({decay}D, -1 - week) AS decimal(38,18))))"
+    return past.groupBy("product_id").agg(F.expr(f"{weighted} / ({weights}) AS level"))
 
 
 def _seasonal_factors(past: DataFrame, weeks: int) -> list[float]:
-    """How busy each coming week was in earlier years, by lines sold, which one bulk order cannot sway."""
-    oldest = -YEARS_LEARNED * YEAR_WEEKS
-    lines = dict(past.groupBy(F.greatest("week", F.lit(oldest - 1))).agg(F.sum("n_lines")).collect())
-    n_years = min(-min(lines, default=0) // YEAR_WEEKS, YEARS_LEARNED)
-    cycle = [sum(lines.get(week - age * YEAR_WEEKS, 0) for age in range(1, n_years + 1)) for week in range(YEAR_WEEKS)]
-    if not any(cycle):
+    """How busy each coming week was in all earlier years, by lines sold, which one bulk order cannot sway."""
+    by_week = past.groupBy(F.pmod("week", F.lit(YEAR_WEEKS))).agg(F.sum("n_lines"), F.min("week")).collect()
+    lines, history = {week: total for week, total, _ in by_week}, -min((first for *_, first in by_week), default=0)
+    if history < YEAR_WEEKS:
         return [1.0] * weeks
+    cycle = [lines.get(week, 0) / ((history + week) // YEAR_WEEKS) for week in range(YEAR_WEEKS)]
     nearby = range(-SEASON_REACH, SEASON_REACH + 1)
     return [fmean(cycle[(week + step) % YEAR_WEEKS] for step in nearby) / fmean(cycle) for week in range(weeks)]

@@ -1,41 +1,57 @@
 """Products to offer each client, from what clients of the same taste buy."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import top_per_group, with_identity
 from tallyhouse.plans.books import open_books
-from tallyhouse.plans.models.clustering import with_cluster
 from tallyhouse.plans.settlement.pricing import sold_lines
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 TASTES = 12
-# Tastes are learned from hashed product ids, which bounds a client's vector and the cluster centres.
-HASHED_IDS = 2**18
+CLUSTERING_PASSES = 5
 # A taste's buying rates are blended with everyone's, as if it had this many more average clients.
 PRIOR_CLIENTS = 20
 _RANKS_PER_ROW = 1024
 
 
 def client_tastes(purchases: DataFrame, seed: int) -> DataFrame:
-    """Each client's `taste` and `n_bought`. Products that few clients buy say the most about a taste."""
-    terms = F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(HASHED_IDS))).alias("terms")
-    clients = materialize(purchases.groupBy("client_id").agg(F.count("*").alias("n_bought"), terms))
-    n_features = min(4 * purchases.select("product_id").distinct().count() + 1, HASHED_IDS)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="bought", numFeatures=n_features, binary=True),
-        IDF(inputCol="bought", outputCol="features"),
-    ]
-    # Counting one client who bought nothing keeps every weight above zero, and so every vector has a direction.
-    nobody = purchases.sparkSession.sql("SELECT cast(array() AS array<bigint>) AS terms")
-    points = Pipeline(stages=stages).fit(clients.select("terms").union(nobody)).transform(clients)
-    clustered = with_cluster(
-        points, "client_id", "taste", TASTES, seed, starts=2, maxIter=12, initMode="random", distanceMeasure="cosine"
+    """Each client's `taste` and `n_bought`, by spherical k-means with one dimension per product.
+
+    Products that few clients buy say the most about a taste. The centres are a table keyed by product and a
+    client is their rows of `purchases`, so neither is ever gathered, however large the catalogue.
+    """
+    start = F.pmod(F.xxhash64("client_id", F.lit(seed)), F.lit(TASTES)).alias("taste")
+    scratch = Scratch(purchases.sparkSession)
+    tastes = scratch.materialize(purchases.select("client_id", start).distinct())
+    n_clients = tastes.count()
+    for _ in range(CLUSTERING_PASSES):
+        centres = scratch.materialize(taste_centres(purchases, tastes, n_clients))
+        tastes = scratch.materialize(nearest_tastes(purchases, centres), replacing=tastes)
+        scratch.release(centres)
+    return tastes
+
+
+def taste_centres(purchases: DataFrame, tastes: DataFrame, n_clients: int) -> DataFrame:
+    """Each product's `rarity`, and its coordinate in the `centre` of every taste."""
+    rarity = F.log((n_clients + 1) / F.count("*"))
+    centre = F.array(*(F.count_if(F.col("taste") == taste) * rarity for taste in range(TASTES)))
+    by_product = lookup_join(purchases, tastes, "client_id").groupBy("product_id")
+    return by_product.agg(rarity.alias("rarity"), centre.alias("centre"))
+
+
+def nearest_tastes(purchases: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each client's `n_bought`, and the `taste` whose centre is at the smallest angle to their purchases."""
+    lengths = centres.selectExpr(*(f"sqrt(sum(pow(centre[{taste}], 2)))" for taste in range(TASTES))).first()
+    # Whole numbers add up alike in any order, so the same purchases always give the same tastes.
+    sums = (f"sum(bigint(rarity * centre[{taste}] * {1e9 / (length or 1)}D))" for taste, length in enumerate(lengths))
+    return (
+        lookup_join(purchases, centres, "product_id")
+        .groupBy("client_id")
+        .agg(F.expr("count(*) AS n_bought"), F.expr(f"array({', '.join(sums)}) AS nearness"))
+        .selectExpr("client_id", "n_bought", "array_position(nearness, array_max(nearness)) - 1 AS taste")
     )
-    return materialize(clustered.select("client_id", "n_bought", "taste"))
 
 
 def product_scores(purchases: DataFrame, tastes: DataFrame) -> DataFrame:

@@ -1,80 +1,101 @@
 """How much extra spending each discount rule caused.
 
-Spark reduces all sales to one row per day. A Bayesian regression on those rows then explains each
-day's spending by trend, season, weekday, holiday, price level and the rules in force. The estimate
-is observational: anything else that coincided with a rule's period is credited to the rule.
+The rules' thresholds cut invoices into bands by amount, and on each day one rule at most wins a band. A rule's
+dose on a day is its percentage times the usual share of spending in the bands that it wins. Usual shares,
+unlike the day's own, do not move when a rule lifts invoices into a higher band. A Bayesian regression then
+explains each day's log spending by trend, season, weekday, holiday, price level and the doses.
+
+Spark sums the normal equations, and only those are solved outside it. The estimate is observational: anything
+else that coincided with a rule's period is credited to the rule.
 """
 
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Sales
-from tallyhouse.operators.joins import interval_join, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.books import open_books
+from tallyhouse.plans.settlement.discounts import eligible_rules
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, complete_prices, sold_lines
 from tallyhouse.sources.scratch import materialize
 
-# Before seeing the data, a rule is expected to move spending by about this share. That keeps short
-# and overlapping rules from being credited with noise.
-PRIOR_EFFECT = 0.1
+# Before seeing the data, one percent off is expected to move spending by about this many percent. That keeps
+# short and overlapping rules from being credited with noise.
+PRIOR_RESPONSE = 1.0
 _Z_95 = 1.96
 
 CONTROLS = (
     "date_id / 365.25D",
     "double(is_holiday)",
-    "ln(price_level)",
+    "ln(at_list_prices / spending)",
     *(f"double(day_of_week = {day})" for day in range(1, 8)),
     *(f"{wave}({2 * math.pi * cycles / 365.25}D * date_id)" for cycles in (1, 2, 3) for wave in ("sin", "cos")),
 )
 
 
-def daily_spending(sales: Sales) -> DataFrame:
-    """Per day, the `spending` on purchases at each product's mean price, and the `price_level` against that."""
-    prices = complete_prices(sales.prices).where("unit_price > 0")
-    constant = prices.groupBy("product_id").agg(F.avg("unit_price").alias("constant_price"))
-    history = lookup_join(billed_prices(prices), constant, "product_id")
-    return (
-        at_billed_prices(sold_lines(sales.lines.where("quantity > 0"), sales.invoices), history)
-        .groupBy(F.col("invoice_date").alias("calendar_date"))
+def spending_by_band(sales: Sales) -> DataFrame:
+    """Per day and band, `spending` on purchases at each product's mean price, and the same `at_list_prices`.
+
+    A band's `amount` is the highest threshold that its invoices reach, and null below all of them.
+    """
+    prices = complete_prices(sales.prices)
+    constant = prices.where("unit_price > 0").groupBy("product_id").agg(F.avg("unit_price").alias("constant_price"))
+    history = lookup_join(billed_prices(prices), constant, "product_id", "left")
+    bought = "if(quantity > 0 AND billed_price > 0, quantity, 0)"
+    invoices = (
+        at_billed_prices(sold_lines(sales.lines, sales.invoices), history)
+        .groupBy("invoice_id", "invoice_date")
         .agg(
-            F.expr("sum(quantity * double(constant_price)) AS spending"),
-            F.expr("sum(quantity * double(billed_price) / n_prices) AS at_list_prices"),
+            F.expr("sum(gross_amount) AS amount"),
+            F.expr(f"sum({bought} * double(constant_price)) AS spending"),
+            F.expr(f"sum({bought} * double(billed_price) / n_prices) AS at_list_prices"),
         )
-        .selectExpr("calendar_date", "spending", "at_list_prices / spending AS price_level")
+    )
+    thresholds = sales.discounts.select(F.collect_set("min_amount")).scalar()
+    band = F.expr("array_max(filter(thresholds, threshold -> threshold <= amount)) AS amount")
+    return _summed(invoices.where("spending > 0").withColumn("thresholds", thresholds), "invoice_date", band)
+
+
+def rule_doses(bands: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per rule and day on which it wins a band: its `dose`, and the `spending` in its bands."""
+    usual = _summed(bands, "amount").select("amount", F.col("spending") / bands.select(F.sum("spending")).scalar())
+    all_bands = usual.toDF("amount", "share").select(F.collect_list(F.struct("amount", "share"))).scalar()
+    days = bands.select("invoice_date").distinct().withColumn("bands", all_bands)
+    winners = (
+        eligible_rules(days.select("invoice_date", F.inline("bands")), discounts)
+        .groupBy("invoice_date", "amount", "share")
+        .agg(F.expr("min_by(rule_id, struct(-pct, rule_id)) AS discount_id"), F.expr("max(pct) AS pct"))
+    )
+    return (
+        winners.join(bands, ["invoice_date", "amount"], "left")
+        .groupBy("discount_id", "invoice_date")
+        .agg(F.expr("sum(share * pct / 100) AS dose"), F.expr("sum(spending) AS spending"))
     )
 
 
 def estimate_uplift(sales: Sales, calendar: DataFrame) -> DataFrame:
-    """Per rule: its `n_days` with sales, their `spending`, its `uplift` with a 95% interval and the `extra_spending`.
+    """Per rule: the `spending` that it won on `n_days`, its `uplift` with a 95% interval, and the `extra_spending`.
 
-    The uplift is a share of what would have been spent without the rule. It is null for a rule that
-    can never apply or had no day with sales.
+    The uplift is a share of what those buyers would have spent without the rule. It is zero for a rule of 0%, and
+    null for one that never won an invoice; neither has any extra spending.
     """
-    days = calendar.join(daily_spending(sales), "calendar_date")
-    days = materialize(days.selectExpr("calendar_date", "spending", f"array({', '.join(CONTROLS)}) AS controls"))
-    usable = sales.discounts.where("pct IS NOT NULL AND min_amount IS NOT NULL")
-    rule_days = interval_join(days, usable, "calendar_date", "start_date", "end_date", how="left")
-
-    observations = rule_days.groupBy(days.columns).agg(F.collect_list("discount_id").alias("rules")).collect()
-    fitted = _fit(sorted(observations))
-    effects = calendar.sparkSession.createDataFrame(fitted, "discount_id bigint, effect double, error double")
-    exposure = rule_days.groupBy("discount_id").agg(F.count("*").alias("n_days"), F.sum("spending").alias("spending"))
-    return (
-        sales.discounts.join(exposure, "discount_id", "left")
-        .join(effects, "discount_id", "left")
-        .selectExpr(
-            "discount_id",
-            "pct",
-            "coalesce(n_days, 0) AS n_days",
-            "round(coalesce(spending, 0), 2) AS spending",
-            "round(expm1(effect), 6) AS uplift",
-            f"round(expm1(effect - {_Z_95} * error), 6) AS uplift_low",
-            f"round(expm1(effect + {_Z_95} * error), 6) AS uplift_high",
-            "round(-spending * expm1(-effect), 2) AS extra_spending",
-        )
+    bands = materialize(spending_by_band(sales))
+    doses = materialize(rule_doses(bands, sales.discounts))
+    days = _summed(bands, "invoice_date").join(calendar, F.expr("invoice_date = calendar_date"))
+    won = doses.groupBy("discount_id").agg(F.count("spending").alias("n_days"), F.sum("spending").alias("spending"))
+    effects = won.where("n_days > 0").join(_responses(days, doses), "discount_id")
+    return sales.discounts.join(effects, "discount_id", "left").selectExpr(
+        "discount_id",
+        "pct",
+        "coalesce(n_days, 0) AS n_days",
+        "round(coalesce(spending, 0), 2) AS spending",
+        "round(expm1(response * pct / 100), 6) AS uplift",
+        f"round(expm1((response - {_Z_95} * error) * pct / 100), 6) AS uplift_low",
+        f"round(expm1((response + {_Z_95} * error) * pct / 100), 6) AS uplift_high",
+        "round(coalesce(-spending * expm1(-response * pct / 100), 0), 2) AS extra_spending",
     )
 
 
@@ -84,20 +105,37 @@ def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_uplift(books.sales(), books.table("calendar"))
 
 
-def _fit(days: list[Row]) -> list[tuple[int, float, float]]:
-    """Each rule's posterior mean and standard deviation of its effect on log spending."""
-    rules = sorted({rule for day in days for rule in day.rules})
-    if not rules:
-        return []
-    design = np.array([[*day.controls, *np.isin(rules, day.rules)] for day in days])
-    outcome = np.log([day.spending for day in days])
-    prior_precision = np.diag([1e-4] * len(CONTROLS) + [PRIOR_EFFECT**-2] * len(rules))
+def _summed(rows: DataFrame, *keys) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("spending", "at_list_prices")))
 
-    noise = outcome.var() + 1e-6
+
+def _responses(days: DataFrame, doses: DataFrame) -> DataFrame:
+    """Each rule's posterior mean `response` of log spending to its dose, with its standard `error`."""
+    fixed = ", ".join(("ln(spending)", *CONTROLS))
+    terms = days.selectExpr("invoice_date", "false AS is_rule", f"posexplode(array({fixed})) AS (number, value)").union(
+        doses.selectExpr("invoice_date", "true", "discount_id", "dose")
+    )
+    terms = terms.selectExpr("invoice_date", "struct(is_rule, number) AS term", "value")
+    products = terms.join(terms.toDF("invoice_date", "other", "factor"), "invoice_date").groupBy("term", "other")
+    sums = products.agg(F.expr("sum(value * factor) AS total"), F.expr("count(*) AS n")).collect()
+
+    place = {term: at for at, term in enumerate(sorted({row.term for row in sums}))}
+    moments = np.zeros((len(place), len(place)))
+    for row in sums:
+        moments[place[row.term], place[row.other]] = row.total
+    rules = [term.number for term in place if term.is_rule]
+    fitted = zip(rules, *_solve(moments, n_days=max(row.n for row in sums))) if rules else []
+    return days.sparkSession.createDataFrame(list(fitted), "discount_id bigint, response double, error double")
+
+
+def _solve(moments: np.ndarray, n_days: int) -> tuple[list[float], list[float]]:
+    """The rules' means and errors from the summed products of outcome, controls and doses, in that order."""
+    outcome, with_outcome, gram = moments[0, 0], moments[0, 1:], moments[1:, 1:]
+    prior_precision = np.diag([1e-4] * len(CONTROLS) + [PRIOR_RESPONSE**-2] * (len(gram) - len(CONTROLS)))
+    noise = 1.0
     for _ in range(10):
-        covariance = np.linalg.inv(design.T @ design / noise + prior_precision)
-        effects = covariance @ design.T @ outcome / noise
-        fitted_parameters = design.shape[1] - np.trace(covariance @ prior_precision)
-        noise = np.sum((outcome - design @ effects) ** 2) / max(len(days) - fitted_parameters, 1) + 1e-6
-    errors = np.sqrt(np.diag(covariance)[len(CONTROLS) :])
-    return list(zip(rules, effects[len(CONTROLS) :].tolist(), errors.tolist()))
+        precision = gram / noise + prior_precision
+        means, covariance = np.linalg.solve(precision, with_outcome / noise), np.linalg.inv(precision)
+        residual = outcome - 2 * means @ with_outcome + means @ gram @ means
+        noise = max(residual, 0) / max(n_days - len(gram) + np.trace(covariance @ prior_precision), 1) + 1e-6
+    return means[len(CONTROLS) :].tolist(), np.sqrt(np.diag(covariance)[len(CONTROLS) :]).tolist()

@@ -74,6 +74,14 @@ def test_each_kind_of_link_joins_a_chain_and_near_misses_stay_apart(spark):
 
 def test_segments_are_tight_and_clients_lie_nearest_their_own(spark, medium_dir):
     result = clients.client_segments(spark, medium_dir).toPandas()
+    bought = defaultdict(list)
+    for sale in sql_rows(medium_dir, "settle_invoices"):
+        if sale["client_id"] is not None and sale["invoice_date"]:
+            bought[sale["client_id"]].append((sale["invoice_date"], sale["total_amount"]))
+    today = max(map(max, bought.values()))[0]
+    measures = {n: [(today - max(own)[0]).days, len(own), sum(total for _, total in own)] for n, own in bought.items()}
+    assert {n: values for n, *values, _ in result.itertuples(index=False)} == measures
+
     points = np.log1p(result[["recency_days", "n_invoices", "net_amount"]].astype(float).clip(lower=0).to_numpy())
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(5))
@@ -139,6 +147,20 @@ def test_steady_demand_is_forecast_to_go_on(spark, tmp_path):
     assert [row.forecast_units for row in forecast] == pytest.approx([6] * 13)
 
 
+def test_the_oldest_week_moves_the_forecast_after_many_years_or_part_of_one(spark, tmp_path):
+    # Product, weeks of history, and the units of its first week. All other weeks have one unit.
+    histories = [(1, 300, 1), (2, 300, 1000), (3, 103, 1), (4, 103, 1000)]
+    headers = [invoice(n, date(2024, 9, 29) - timedelta(weeks=n)) for n in range(300)]
+    lines = [
+        line(1000 * product + n, n, product, first if n == weeks - 1 else 1)
+        for product, weeks, first in histories
+        for n in range(weeks)
+    ]
+    forecast = demand.demand_forecast(spark, write_inputs(tmp_path, invoices=headers, invoice_lines=lines), weeks=1)
+    units = dict(rows(forecast, "product_id", "forecast_units"))
+    assert units[2] > 1.1 * units[1] and units[4] > 2 * units[3]
+
+
 def test_recommendations_are_new_to_the_client_and_beat_the_best_sellers(spark, medium_dir, purchases):
     earlier, later = defaultdict(set), defaultdict(set)
     for sold in purchases:
@@ -196,6 +218,10 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_season_holidays_or_p
         (2, date(2021, 12, 10), date(2022, 1, 10), 10, 0),
         (3, date(2022, 6, 1), date(2022, 7, 15), 10, 0),
         (4, date(2021, 1, 1), None, None, 0),
+        # In the period of the first rule: one that it beats, one that nobody reaches, and later one of 0%.
+        (5, date(2021, 4, 1), date(2021, 5, 15), 5, 0),
+        (6, date(2021, 4, 1), date(2021, 5, 15), 50, 10**12),
+        (7, date(2021, 4, 1), date(2021, 6, 15), 0, 0),
     ]
     draw, days = random.Random(5), [date(2020, 1, 1) + timedelta(n) for n in range(1095)]
 
@@ -214,5 +240,25 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_season_holidays_or_p
         discounts=rules,
         holiday_file=file_lines("h.csv", '"DATE","HOLIDAY"', '"24-Dec","Eve"'),
     )
-    uplifts = dict(rows(uplift.discount_uplift(spark, data_dir), "discount_id", "uplift"))
-    assert uplifts == pytest.approx({1: 0.2, 2: 0, 3: 0, 4: None}, abs=0.03)
+    found = uplift.discount_uplift(spark, data_dir).collect()
+    uplifts = {rule.discount_id: rule.uplift for rule in found}
+    assert uplifts == pytest.approx({1: 0.2, 2: 0, 3: 0, 4: None, 5: None, 6: None, 7: 0}, abs=0.03)
+    assert all(rule.extra_spending == 0 for rule in found if rule.discount_id >= 4)
+
+
+def test_uplift_goes_to_the_rule_that_wins_the_band_that_grew(spark, tmp_path):
+    for_all = (1, date(2021, 3, 1), date(2021, 6, 30), 5, 0)
+    for_large = (2, date(2021, 4, 1), date(2021, 4, 30), 20, 500)
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(900)]
+    orders = [(day, size) for day in days for size in (400, 1300 if for_large[1] <= day <= for_large[2] else 1000)]
+    data_dir = write_inputs(
+        tmp_path,
+        invoices=[invoice(n, day) for n, (day, _) in enumerate(orders)],
+        # The noise cancels out every five days, so no period is lucky.
+        invoice_lines=[line(n, n, 1, size + 10 * (n % 5 - 2)) for n, (_, size) in enumerate(orders)],
+        prices=[price(1, 1, days[0], 1)],
+        discounts=[for_all, for_large],
+    )
+    small, large = uplift.discount_uplift(spark, data_dir).sort("discount_id").collect()
+    assert small.uplift_low < 0 < small.uplift_high < 0.02 < large.uplift_low
+    assert (large.uplift, large.extra_spending) == pytest.approx((0.3, 30 * 300), rel=0.1)
