@@ -12,8 +12,15 @@ DOCUMENT_SCHEMA = "file_name string, exported_at timestamp_ntz, content string"
 
 # What XML allows before and after the root: white space, comments and processing instructions.
 _FILLER = r"(?:\s++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
-_PROLOG = rf"(?s)\A\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*>|>){_FILLER})?+"
-_ATTRIBUTES = r"""(?:\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+"""
+# Stretches in which neither tags nor references mean anything.
+_VERBATIM = r"(?><!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>)"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_SUBSET = rf"""\[(?:[^\]<"']++|{_VERBATIM}|{_QUOTED}|<)*+\]\s*+"""
+_PROLOG = rf"""(?s)\A\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE(?:[^\[>"']++|{_QUOTED})*+(?:{_SUBSET})?+>{_FILLER})?+"""
+_ATTRIBUTES = rf"(?:\s++[^\s=<>]++\s*+=\s*+{_QUOTED})*+"
+
+# Entities may swell a document to this many times its length, plus a megabyte. Beyond that it is an attack.
+MAX_EXPANSION = 20
 
 
 @dataclass(frozen=True)
@@ -38,19 +45,20 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     """One row per record, with `root`, `record_no` and the fields as trimmed text, null where missing.
 
     The result is screened. A document that is `malformed` or has an `unknown_root` gives none of its
-    records, but one row with that error and its text in `document`. Entities that a document declares
-    itself are never expanded, so using one makes it malformed.
+    records, but one row with that error and its text in `document`. The internal entities that a
+    document declares are expanded. External ones are never fetched, so using one makes it malformed.
     """
     roots = "concat({})".format(", ".join(f"coalesce(_read.tree.`{root}`, array())" for root in layout.roots))
     error = f"""
         CASE WHEN _read.tree.malformed IS NOT NULL OR _read.root = '' THEN 'malformed'
              WHEN _read.root NOT IN ({", ".join(map(repr, layout.roots))}) THEN 'unknown_root'
              WHEN (_read.closed AND array_size({roots}) = 1) IS NOT TRUE THEN 'malformed' END"""
+    expanded = with_column_once(documents, "_text", _with_entities_expanded(F.col("content")))
     records = (
-        with_column_once(documents, "_read", _read(F.col("content"), layout))
+        with_column_once(expanded, "_read", _read(F.col("_text"), layout))
         .withColumn("error_code", F.expr(error))
         .selectExpr(
-            "* EXCEPT (content, _read)",
+            "* EXCEPT (content, _text, _read)",
             "_read.root AS root",
             "if(error_code IS NULL, NULL, content) AS document",
             f"if(error_code IS NULL, get({roots}, 0).`{layout.record}`, array(NULL)) AS _records",
@@ -84,4 +92,40 @@ def _read(document: Column, layout: XmlLayout) -> Column:
 def _with_exact_case(document: Column, layout: XmlLayout) -> Column:
     """Spark would take `<city>` for `<CITY>`, unlike XML. Doubling its first letter makes it an unknown element."""
     name = rf"(?:{'|'.join((layout.record, *layout.fields))})[\s/>]"
-    return F.regexp_replace(document, rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+)(?!{name})(?=(?i){name})(.))", "<$1$2$3$3")
+    return F.regexp_replace(document, rf"(?s)(?=<)(?:({_VERBATIM})|(</?+)(?!{name})(?=(?i){name})(.))", "$1$2$3$3")
+
+
+def _with_entities_expanded(document: Column) -> Column:
+    """Spark's parser ignores the DTD, so references to its internal entities are replaced beforehand.
+
+    Each pass resolves one level of nesting. What a cycle or the size limit leaves unresolved makes the parser fail.
+    """
+    prolog = F.regexp_extract(document, _PROLOG, 0)
+    declaration = F.lit(rf"(?s){_VERBATIM}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}")
+    limit = F.length(document).cast("long") * MAX_EXPANSION + (1 << 20)
+
+    def replacement(quoted: Column) -> Column:
+        """Character references are resolved when an entity is declared, which matters for these two."""
+        text = F.regexp_replace(quoted.substr(F.lit(2), F.length(quoted) - 2), "&#(0*60|x0*3[cC]);", "<")
+        return F.regexp_replace(text, "&#(0*38|x0*26);", "&")
+
+    def expand(state: Column, _: Column) -> Column:
+        def resolved(piece: Column) -> Column:
+            declared = F.array_position(state["references"], piece).cast("int") - 1
+            return F.coalesce(F.get(state["texts"], declared), piece)
+
+        pieces = F.regexp_extract_all(state["body"], F.lit(rf"(?s){_VERBATIM}|&[^&;<]++;|.[^<&]*+"), 0)
+        size = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + F.length(resolved(piece)))
+        goes_on = state["open"] & F.arrays_overlap(pieces, state["references"]) & (size <= limit)
+        expanded = state.withField("body", F.concat_ws("", F.transform(pieces, resolved)))
+        return F.when(goes_on, expanded).otherwise(state.withField("open", F.lit(False)))
+
+    names = F.regexp_extract_all(prolog, declaration, 1)
+    start = F.struct(
+        F.transform(names, lambda name: F.concat(F.lit("&"), name, F.lit(";"))).alias("references"),
+        F.transform(F.regexp_extract_all(prolog, declaration, 2), replacement).alias("texts"),
+        F.substr(document, F.length(prolog) + 1).alias("body"),
+        F.lit(True).alias("open"),
+    )
+    whole = F.concat(prolog, F.aggregate(names, start, expand)["body"])
+    return F.when(document.contains("<!ENTITY"), whole).otherwise(document)

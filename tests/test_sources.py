@@ -53,6 +53,16 @@ DOCUMENTS = [
     "<r><x><c><A>nested</A></c></x><!-- <c/> --><c><Z>other</Z><B>null</B><A>007</A></c></r>",
     "<!DOCTYPE r><r><c><A>\n\t\xa0x\r\ny</A></c></r>",
     "<r><C><A>no record</A></C><c><a>no field</a><b/><B><![CDATA[<a>]]></B></c></r>",
+    "<r><!-- <![CDATA[ --><c><a>no field</a><B><![CDATA[x]]></B></c></r>",
+    '<!DOCTYPE r [<!ENTITY co "Acme">]><r><c><A>&co; &amp; &co;</A><B><![CDATA[&co;]]><!-- &co; --></B></c></r>',
+    """<!DOCTYPE r [<!-- <!ENTITY a "0"> --><!ENTITY a '$1 "&b;"'><!ENTITY b "&#38;#60;&#241;"><!ENTITY b "late">
+       <!ENTITY c "<c><A>&a;</A></c>">]><r>&c;&c;</r>""",
+    '<!DOCTYPE r [<!ENTITY a "&b;"><!ENTITY b "&a;">]><r><c><A>&a;</A></c></r>',
+    '<!DOCTYPE r [<!ENTITY a SYSTEM "elsewhere.txt">]><r><c><A>&a;</A></c></r>',
+    # A made-up attack: entities that would expand to ten billion characters.
+    '<!DOCTYPE r [<!ENTITY e0 "x">{}]><r><c><A>&e5;</A></c></r>'.format(
+        "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 100}">' for n in range(5))
+    ),
     "<R><c><A>1</A></c></R>",
     "<r/>",
     "<rs><c><A>1</A></c></rs>",
