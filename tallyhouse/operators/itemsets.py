@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.transforms import spread, union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
+
+# A task grows this many branches of one basket at a time, so a giant basket is shared out.
+BRANCHES_PER_ROW = 64
 
 
 def item_counts(items: DataFrame, min_count: int) -> DataFrame:
@@ -93,15 +96,18 @@ def frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
     rows = baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1 AS n_baskets")
     found = [singles.selectExpr("array(item) AS itemset", "n_baskets")]
     n_baskets = F.sum("n_baskets").alias("n_baskets")
+    scratch, stored = Scratch(items.sparkSession), None
     while True:
-        rows = materialize(rows.where("size(rest) > 1").groupBy("prefix", "rest").agg(n_baskets))
-        if rows.isEmpty():
+        merged = rows.where("size(rest) > 1").groupBy("prefix", "rest").agg(n_baskets)
+        stored = scratch.materialize(merged, replacing=stored)
+        if stored.isEmpty():
             return union_all(found)
+        shares = stored.withColumn("skip", F.expr(f"explode(sequence(0, size(rest) - 1, {BRANCHES_PER_ROW}))"))
         branches = (
-            spread(rows, "prefix", "rest")
-            .selectExpr("*", "posexplode(rest) AS (index, item)")
+            spread(shares, "prefix", "rest", "skip")
+            .selectExpr("*", f"posexplode(slice(rest, skip + 1, {BRANCHES_PER_ROW})) AS (index, item)")
             .withColumn("prefix", F.expr("array_append(prefix, item)"))
-            .withColumn("rest", F.expr("slice(rest, index + 2, size(rest))"))
+            .withColumn("rest", F.expr("slice(rest, skip + index + 2, size(rest))"))
         )
         counts = branches.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(n_baskets)
         frequent = materialize(counts.where(F.col("n_baskets") >= min_count))

@@ -1,13 +1,14 @@
 """Finding equal and nearly equal things without comparing them pair by pair."""
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, narrowed_to
 from tallyhouse.operators.transforms import spread, union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # Stands for one character or none. No text may contain it; XML cannot.
 _WILDCARD = "\0"
@@ -24,22 +25,64 @@ def links_by_key(df: DataFrame, id_column: str, keys: Sequence[str]) -> DataFram
     return with_lowest_id(df, id_column, keys).selectExpr(f"`{id_column}` AS a", "first_id AS b").where("a != b")
 
 
-def links_by_edits(df: DataFrame, id_column: str, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+def links_by_edits(
+    df: DataFrame, id_column: str, keys: Sequence[str], text: str, max_edits: int, max_candidates: int = 200
+) -> DataFrame:
     """Links `a`, `b` that connect all ids with equal keys and texts at most `max_edits` edits apart.
 
-    Two texts are that close exactly if both fit a pattern with `max_edits` wildcards, each standing
-    for one character or none. So every text lists the patterns that it fits, and is linked to the
-    lowest id that fits the same one. The work is linear in the rows, however many share their keys.
+    Cut a text into `max_edits` + 1 segments, and the edits leave one of them whole (Li et al., VLDB 2011). So
+    texts that share a segment are candidates, which their edit distance confirms. A segment that more than
+    `max_candidates` texts share would make too many pairs; those texts are linked by patterns instead.
     """
     variants = df.groupBy(*keys, text).agg(F.min(id_column).alias("a"))
-    with_rivals = spread(with_lowest_id(variants, "a", keys), "a")
-    patterns = with_rivals.selectExpr("a", "first_id AS block", f"`{text}` AS pattern", "0 AS at")
+    with Scratch(df.sparkSession) as scratch:
+        rivals = with_lowest_id(variants, "a", keys).selectExpr("a", "first_id AS block", f"`{text}` AS text")
+        segments = _segments(scratch.materialize(rivals), max_edits)
+        usage = segments.groupBy("segment").agg(F.count("*").alias("n"), F.bool_or("own").alias("owned"))
+        shared = scratch.materialize(lookup_join(segments, usage.where("n > 1 AND owned"), "segment"))
+        few = shared.where(F.col("n") <= max_candidates)
+        owners = few.where("own").selectExpr("segment", "block", "a AS b", "text AS other")
+        pairs = lookup_join(few, owners, ["segment", "block"]).where(F.levenshtein("text", "other", max_edits) >= 0)
+        crowded = shared.where(F.col("n") > max_candidates).select("a", "block", "text").distinct()
+        near = pairs.select("a", "b").union(_links_by_patterns(crowded, max_edits)).where("a != b").distinct()
+        return materialize(near).union(links_by_key(df, id_column, [*keys, text]))
+
+
+def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text's `own` segments, and the stretches where those of an equally long or shorter text could lie.
+
+    Some whole segment has no more edits before it than segments, and likewise after it, which limits its shift.
+    """
+    parts, shifts = max_edits + 1, range(-max_edits, max_edits + 1)
+    places = ", ".join(
+        f"named_struct('shorter', {shorter}, 'part', {part}, 'shift', {shift})"
+        for shorter, part, shift in product(range(parts), range(parts), shifts)
+        if abs(shift) <= part and abs(shorter - shift) <= max_edits - part
+    )
+    start, end = (f"int(size * {part} DIV {parts})" for part in ("part", "(part + 1)"))
+    return (
+        texts.selectExpr("*", f"inline(array({places}))")
+        .withColumn("size", F.expr("length(text) - shorter"))
+        .where(f"size >= 0 AND {start} + shift >= 0 AND {end} + shift <= length(text)")
+        .selectExpr(
+            *texts.columns,
+            f"xxhash64(block, size, part, substr(text, {start} + shift + 1, {end} - {start})) AS segment",
+            "shorter = 0 AND shift = 0 AS own",
+        )
+    )
+
+
+def _links_by_patterns(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Two texts are close exactly if both fit a pattern with `max_edits` wildcards for one character or none.
+
+    Each text is linked to the lowest id that fits one of its patterns. A text has hundreds of them, but the
+    work is linear in the texts, however alike they are.
+    """
+    patterns = spread(texts, "a").selectExpr("a", "block", "text AS pattern", "0 AS at")
     for _ in range(max_edits):
         patterns = _with_one_more_wildcard(patterns)
     # A pattern fits no more distinct texts than its wildcards have fillings, which bounds the window.
-    lowest = F.min("a").over(Window.partitionBy("pattern", "block"))
-    near = patterns.select("a", lowest.alias("b")).where("a != b").distinct()
-    return near.union(links_by_key(df, id_column, [*keys, text]))
+    return patterns.select("a", F.min("a").over(Window.partitionBy("pattern", "block")).alias("b"))
 
 
 def _with_one_more_wildcard(patterns: DataFrame) -> DataFrame:
@@ -66,19 +109,21 @@ def equal_groups(
     sums = rows.groupBy(id_column).agg(
         F.count("*").alias("n_rows"), F.sum(row_hash(*columns).cast("decimal(20,0)")).alias("hash_sum")
     )
-    candidates = materialize(with_lowest_id(sums, id_column, ["n_rows", "hash_sum"]))
-    counted = narrowed_to(rows, candidates, id_column).groupBy(id_column, *columns).count()
-    counted = materialize(counted.select(id_column, F.struct(*columns, "count").alias("content")))
-
-    confirmed = []
-    while True:
-        compared = lookup_join(counted, candidates.select(id_column, "first_id"), id_column)
-        unmatched = lookup_join(compared, counted.toDF("first_id", "content"), ["first_id", "content"], "left_anti")
-        differing = materialize(unmatched.select(id_column).distinct())
-        confirmed.append(candidates.join(differing, id_column, "left_anti"))
-        if differing.isEmpty():
-            break
-        left_over = candidates.join(differing, id_column).drop("first_id", "n_copies")
-        candidates = materialize(with_lowest_id(left_over, id_column, ["n_rows", "hash_sum"]))
-    members = union_all(confirmed).select(id_column, "n_rows", F.col("first_id").alias("set_id"))
+    with Scratch(rows.sparkSession) as scratch:
+        candidates = scratch.materialize(with_lowest_id(sums, id_column, ["n_rows", "hash_sum"]))
+        counted = narrowed_to(rows, candidates, id_column).groupBy(id_column, *columns).count()
+        counted = scratch.materialize(counted.select(id_column, F.struct(*columns, "count").alias("content")))
+
+        confirmed = []
+        while True:
+            compared = lookup_join(counted, candidates.select(id_column, "first_id"), id_column)
+            firsts = counted.toDF("first_id", "content")
+            unmatched = lookup_join(compared, firsts, firsts.columns, "left_anti")
+            differing = scratch.materialize(unmatched.select(id_column).distinct())
+            confirmed.append(candidates.join(differing, id_column, "left_anti"))
+            if differing.isEmpty():
+                break
+            left_over = candidates.join(differing, id_column).drop("first_id", "n_copies")
+            candidates = scratch.materialize(with_lowest_id(left_over, id_column, ["n_rows", "hash_sum"]))
+        members = materialize(union_all(confirmed).select(id_column, "n_rows", F.col("first_id").alias("set_id")))
     return with_lowest_id(members, id_column, ["set_id"]).drop("set_id")

@@ -40,3 +40,9 @@ def test_itemsets_of_every_size_equal_brute_force(spark):
     expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 4)
     assert max(len(subset) for subset, _ in expected) >= 4
     assert rows(frequent_itemsets(as_items(spark, baskets), 4)) == expected
+
+
+def test_a_basket_whose_branches_are_shared_out_counts_once_in_every_set(spark):
+    triples = [[n, n + 70, n + 140] for n in range(70)]
+    expected = sorted((list(subset), 2) for three in triples for n in (1, 2, 3) for subset in combinations(three, n))
+    assert rows(frequent_itemsets(as_items(spark, [range(210), *triples]), 2)) == expected

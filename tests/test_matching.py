@@ -20,12 +20,13 @@ def test_components_follow_a_long_chain_a_hub_and_cycles(spark):
     assert rows(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_links_by_edits_connect_what_comparing_all_pairs_would(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "max_candidates"), [(1, 200), (2, 200), (2, 3), (2, 0)])
+def test_links_by_edits_connect_what_comparing_all_pairs_would(spark, max_edits, max_candidates):
     draw = random.Random(max_edits)
     texts = [(n, n // 3, "".join(draw.choices("ab?🍋", k=draw.randint(1, 6)))) for n in range(600)]
     close = [(a, b) for (a, i, x), (b, j, y) in combinations(texts, 2) if i == j and edit_distance(x, y) <= max_edits]
-    links = links_by_edits(frame(spark, "id int, k int, name string", texts), "id", ["k"], "name", max_edits)
+    table = frame(spark, "id int, k int, name string", texts)
+    links = links_by_edits(table, "id", ["k"], "name", max_edits, max_candidates)
     assert components(rows(links)) == components(close)
 
 
