@@ -8,21 +8,44 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import GEOGRAPHY, PRODUCT, TABLES
-from tallyhouse.plans.loads import calendar, clients, employees, geography, products, refresh, sales, staging, stock
+from tallyhouse.model import EMPLOYEE, GEOGRAPHY, PRODUCT, TABLES
+from tallyhouse.plans.loads import (
+    calendar,
+    clients,
+    employees,
+    geography,
+    history,
+    products,
+    refresh,
+    retries,
+    sales,
+    staging,
+    stock,
+)
 from tallyhouse.plans.models import anomalies, baskets, demand, recommendations, uplift
 from tallyhouse.plans.models import clients as client_models
 from tallyhouse.plans.quality import checks, reconciliation
 from tallyhouse.plans.reports import discounts, estimates, prices, revenue
 from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
-from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
-from tallyhouse.plans.warehouse import build, exports, integrity, maintenance
+from tallyhouse.plans.settlement import (
+    audits,
+    incremental,
+    previews,
+    pricing,
+    restatement,
+    rule_changes,
+    settle,
+    steps,
+    views,
+)
+from tallyhouse.plans.stored import SALES_TABLES
+from tallyhouse.plans.warehouse import build, exports, integrity, maintenance, updates
 from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.tables import TableStore
+from tallyhouse.sources.tables import RANGE_WIDTH, TableStore
 from tallyhouse.streaming import invoices as invoice_streams
 from tallyhouse.streaming import matching
 from tallyhouse.streaming import products as product_streams
@@ -31,7 +54,7 @@ Arguments = argparse.Namespace
 
 # A report is any function of these modules that takes a session and a folder of inputs.
 _REPORT_MODULES = (
-    *(pricing, views, previews, audits, staging, checks, reconciliation),
+    *(pricing, views, previews, audits, staging, history, checks, reconciliation),
     *(revenue, product_reports, prices, discounts, stock_reports, estimates),
     *(baskets, client_models, demand, recommendations, anomalies, uplift),
 )
@@ -79,23 +102,40 @@ def _load(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
                 stock.refresh_stock(commit, inputs, commit.read(PRODUCT.name), args.strict)
             case "sales":
                 sales.refresh_sales(commit, inputs, sales.stored_dimensions(commit), args.strict)
-        replaced = steps.SALES_TABLES if args.table == "sales" else [args.table]
+        replaced = SALES_TABLES if args.table == "sales" else [args.table]
         integrity.require_no_orphans(commit, replaced)
     return refresh.load_summary(store.snapshot(), replaced)
 
 
 def _append(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
-    """Add new staff lists or stock files to their table, or merge client exports into current_client."""
+    """Add sales extracts, staff lists or stock files to their tables, or merge client exports."""
+    if args.table == "sales":
+        updates.run_sales_append(inputs, _warehouse(store, args))
+        return refresh.load_summary(store.snapshot(), [table.name for table in inputs.extracts()])
     with store.commit() as commit:
         if args.table == "employee":
             return employees.append_employees(commit, inputs)
         if args.table == "stock":
             return stock.append_stock(commit, inputs, commit.read(PRODUCT.name))
-        return clients.merge_clients(commit, inputs.read("customer_xml"), commit.read(GEOGRAPHY.name))
+        merge = clients.merge_clients if args.table == "client" else history.merge_history
+        return merge(commit, inputs.read("customer_xml"), commit.read(GEOGRAPHY.name))
+
+
+def _retry(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Load the quarantined sales rows whose parents have arrived since."""
+    before = store.snapshot()
+    with store.commit() as commit:
+        retries.retry_orphans(commit)
+    return retries.quarantine_changes(before, commit).groupBy("table_name", "outcome", "error_column").count()
+
+
+def _merge_clients(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Give each person one client id, and move their invoices to it."""
+    return updates.run_client_merge(_warehouse(store, args))
 
 
 def _settle(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
-    """Settle the sales extracts into the store."""
+    """Settle a warehouse's own tables, or the extracts into any other store. An increment adds the extracts first."""
     if args.mode == "stepwise":
         return steps.run_stepwise_settlement(inputs, store, args.stop_after)
     if args.mode == "increment":
@@ -113,6 +153,11 @@ def _restate(inputs: Inputs, store: TableStore, _: Arguments) -> DataFrame:
     return restatement.run_restatement(inputs, store)
 
 
+def _change_rules(inputs: Inputs, store: TableStore, _: Arguments) -> DataFrame:
+    """Merge late changes into the discount rules, and restate the invoices that they bear on."""
+    return rule_changes.run_rule_changes(inputs, store)
+
+
 def _clear(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Empty warehouse tables, unless that would leave orphans."""
     log = maintenance.run_clear(_warehouse(store, args), args.tables)
@@ -139,15 +184,24 @@ def _compact(_: Inputs, store: TableStore, args: Arguments) -> None:
 
 def _export(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Write the flat table of sold lines in monthly folders."""
-    return exports.run_export(inputs, store, args.month)
+    return exports.run_export(inputs, args.target, args.month)
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    login = {name: value for name in ("user", "password") if (value := os.environ.get(f"JDBC_{name.upper()}"))}
+    return Database(spark, args.url, login, args.batch_size, args.timeout, args.connections)
 
 
 def _to_database(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Append the settled invoices to a database table, logging in as $JDBC_USER with $JDBC_PASSWORD."""
-    login = {name: value for name in ("user", "password") if (value := os.environ.get(f"JDBC_{name.upper()}"))}
-    database = Database(inputs.spark, args.url, login, args.batch_size, args.timeout, args.connections)
+    totals = exports.run_database_append(inputs, _database(inputs.spark, args), args.table, args.resume)
     with store.commit() as commit:
-        return commit.replace("database_totals", exports.run_database_append(inputs, database, args.table))
+        return commit.replace("database_totals", totals)
+
+
+def _refresh_database(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Replace a database's employees or postal codes from their files, logging in as for to-database."""
+    return exports.run_database_refresh(inputs, store, _database(inputs.spark, args), TABLES[args.table])
 
 
 def _stream(inputs: Inputs, store: TableStore, args: Arguments) -> None:
@@ -179,30 +233,41 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--inputs", metavar="FOLDER", help="a folder that holds each input as NAME.parquet")
         options.add_argument("--input", action="append", default=[], metavar="NAME=LOCATION", help="one input's place")
         options.add_argument("--database", help="the store's name for SQL users; remembered once given")
-        options.add_argument("--buckets", type=int, help="for a new store: partitions of tables updated by id")
+        options.add_argument("--range-width", type=int, default=RANGE_WIDTH, help="for a new store: ids per partition")
         return options.add_argument
 
+    def database_command(name: str, run: Callable) -> Callable:
+        option = command(name, run)
+        option("url")
+        option("--batch-size", type=int, default=Database.batch_size)
+        option("--timeout", type=int, default=Database.timeout, help="seconds allowed for each command")
+        option("--connections", type=int, default=Database.connections)
+        return option
+
     command("build", _build)
     option = command("load", _load)
     option("table", choices=["calendar", "geography", "product", "employee", "client", "stock", "sales"])
     option("--strict", action="store_true", help="fail on any bad row instead of quarantining it")
     option("--swap-dates", action="store_true", help="swap day and month in the staff lists' dates")
-    command("append", _append)("table", choices=["employee", "stock", "client"])
+    command("append", _append)("table", choices=["sales", "employee", "stock", "client", "client_history"])
+    command("retry", _retry)
+    command("merge-clients", _merge_clients)
     option = command("settle", _settle)
     option("--mode", choices=["whole", "stepwise", "increment"], default="whole")
     option("--stop-after", type=int, default=len(steps.STEPS), metavar="STEP", help="in stepwise mode")
     command("close-books", _close_books)("day", metavar="YYYY-MM-DD")
     command("restate", _restate)
+    command("change-rules", _change_rules)
     command("clear", _clear)("tables", nargs="+", choices=list(TABLES))
     command("verify", _verify)
     command("compact", _compact)("tables", nargs="*")
-    command("export", _export)("--month", metavar="YYYY-MM", help="replace only this month")
-    option = command("to-database", _to_database)
-    option("url")
+    option = command("export", _export)
+    option("target", help="the folder that holds the monthly folders")
+    option("--month", metavar="YYYY-MM", help="replace only this month")
+    option = database_command("to-database", _to_database)
     option("table")
-    option("--batch-size", type=int, default=Database.batch_size)
-    option("--timeout", type=int, default=Database.timeout, help="seconds allowed for each command")
-    option("--connections", type=int, default=Database.connections)
+    option("--resume", action="store_true", help="complete a failed load, skipping the rows already there")
+    database_command("refresh-database", _refresh_database)("table", choices=[EMPLOYEE.name, GEOGRAPHY.name])
     option = command("stream", _stream)
     option("job", choices=list(STREAMS))
     option("--interval", help="keep polling at this interval, such as '1 minute'")
@@ -218,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, args.inputs, **dict(item.split("=", 1) for item in args.input))
-    store = TableStore(spark, args.store, args.buckets)
+    store = TableStore(spark, args.store, args.range_width)
     result = args.run(inputs, store, args)
     if args.database or database_of(store):
         # Opening the warehouse points its catalog tables at whatever the command wrote.

@@ -5,6 +5,7 @@ its threshold and shuffles both sides otherwise, splitting any partition that a
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,19 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lookup_join(table, batch.select(key).distinct(), key, "left_semi")
 
 
+def in_ranges_of(batch: DataFrame, key: str, width: int, max_ranges: int = 128) -> Column:
+    """A filter that passes all integer keys of a batch and that a Parquet scan can skip row groups by.
+
+    It has the batch's lowest and highest key in each range of `width`. If those are more than `max_ranges`,
+    the narrowest gaps between them are closed.
+    """
+    bounds = batch.dropna(subset=key).groupBy(F.expr(f"`{key}` DIV {width}")).agg(F.min(key), F.max(key))
+    spans = sorted(row[1:] for row in bounds.collect())
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: max_ranges - 1]
+    runs = pairwise(sorted({0, *widest, len(spans)}))
+    return F.expr(" OR ".join(f"`{key}` BETWEEN {spans[a][0]} AND {spans[b - 1][1]}" for a, b in runs) or "false")
+
+
 class TimeSlots(NamedTuple):
     """Cuts time into spans of `days` and deals them onto a ring of `count` slots.
 
@@ -46,13 +60,18 @@ class TimeSlots(NamedTuple):
     days: int
     count: int
 
-    def of_date(self, date: str) -> Column:
-        return F.expr(f"pmod({self._span(date)}, {self.count})")
+    def of_date(self, date: str) -> str:
+        """The SQL for a date's slot."""
+        return f"pmod({self._span(date)}, {self.count})"
+
+    def spans(self, start: str, end: str) -> str:
+        """The SQL for the spans of a period, at most one turn of the ring. A span's slot is its remainder."""
+        first = self._span(start)
+        return f"sequence({first}, least({self._span(end)}, {first} + {self.count - 1}))"
 
     def spread(self, periods: DataFrame, start: str, end: str, name: str) -> DataFrame:
         """One copy of each period per slot that it touches, with the slot as column `name`."""
-        first = self._span(start)
-        spans = F.expr(f"explode(sequence({first}, least({self._span(end)}, {first} + {self.count - 1})))")
+        spans = F.explode(F.expr(self.spans(start, end)))
         real = periods.where(f"`{start}` IS NOT NULL AND (`{end}` IS NULL OR `{end}` >= `{start}`)")
         return real.withColumn(name, spans).withColumn(name, F.expr(f"pmod({name}, {self.count})"))
 
@@ -88,7 +107,8 @@ def interval_join(
     matches = same_keys & active_on(F.col(at), F.col(start), F.col(end))
     if condition is not None:
         matches &= condition
-    return left.withColumn("_slot", slots.of_date(at)).join(right, matches, how).drop("_slot", *right_keys.values())
+    slotted = left.withColumn("_slot", F.expr(slots.of_date(at)))
+    return slotted.join(right, matches, how).drop("_slot", *right_keys.values())
 
 
 def with_next_date(history: DataFrame, by: Sequence[str], date: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.plans.loads.geography import geography_rows
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.stock import stock_rows
 from tallyhouse.plans.settlement.settle import settle
-from tallyhouse.plans.settlement.steps import stored_sales
+from tallyhouse.plans.stored import stored_sales
 from tallyhouse.plans.warehouse.catalog import database_of, shown_snapshot
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Snapshot, TableStore

@@ -1,20 +1,29 @@
 """The client table, from the retail and wholesale XML exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_feed_date
 from tallyhouse.functions.text import parse_id
 from tallyhouse.model import CLIENT
-from tallyhouse.operators.screening import Field, accepted, agreed_rows, rejected, screen_fields, screen_parent
+from tallyhouse.operators.screening import (
+    Field,
+    accepted,
+    agreed_rows,
+    rejected,
+    screen_fields,
+    screen_parent,
+    screen_repeats,
+)
 from tallyhouse.plans.loads.geography import geography_rows
-from tallyhouse.plans.loads.refresh import store_dimension
+from tallyhouse.plans.loads.refresh import store_screened
 from tallyhouse.sources.inputs import CLIENT_TYPE_BY_ROOT, CUSTOMER_XML, Inputs
 from tallyhouse.sources.tables import Commit, TableStore, rejects_of
 from tallyhouse.sources.xml import parse_documents
 
 STAGING = "client_staging"
-CURRENT = "current_client"
+SOURCES = "client_source"
+_SOURCE_COLUMNS = ["client_id", "first_seen", "last_seen", "file_name", "record_no"]
 
 # City and state are not loaded; they are reached through the postal code.
 CLIENT_FIELDS = (
@@ -45,31 +54,37 @@ def client_rows(inputs: Inputs) -> DataFrame:
 
 def refresh_clients(commit: Commit, inputs: Inputs, geography: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the client table and its quarantine. An id with differing records, as in both feeds, is rejected."""
-    screened = screen_clients(inputs.read("customer_xml"), geography)
-    return store_dimension(commit, CLIENT, screened, "CUSTOMER_ID", strict)
+    screened = commit.scratch.materialize(screen_clients(inputs.read("customer_xml"), geography))
+    commit.replace(SOURCES, _latest_records(_as_seen(accepted(screened))).select(_SOURCE_COLUMNS))
+    return store_screened(commit, CLIENT, screen_repeats(screened, CLIENT.key, CLIENT.columns, "CUSTOMER_ID"), strict)
+
+
+def take_exports(commit: Commit, name: str, documents: DataFrame, geography: DataFrame) -> DataFrame:
+    """The valid records of a batch. The rest go to the quarantine of the table `name`, once for each export."""
+    screened = commit.scratch.materialize(screen_clients(documents, geography))
+    quarantined = commit.read(rejects_of(name), like=screened).select("file_name", "exported_at").distinct()
+    commit.quarantine(name, rejected(screened).join(quarantined, quarantined.columns, "left_anti"))
+    return accepted(screened)
 
 
 def merge_clients(commit: Commit, documents: DataFrame, geography: DataFrame) -> DataFrame:
-    """Merge exports into the `current_client` table, where a client's latest valid record wins.
+    """Merge exports into the client table, where a client's latest valid record wins.
 
-    Each stored row remembers which record it came from, so batches may come in any order and again.
+    `client_source` says which record each row came from, so batches may come in any order and again.
+    Returns all clients, with the times of their first and last valid records.
     """
-    screened = commit.scratch.materialize(screen_clients(documents, geography))
-    quarantined = commit.read(rejects_of(CURRENT), like=screened).select("file_name", "exported_at").distinct()
-    commit.append(rejects_of(CURRENT), rejected(screened).join(quarantined, quarantined.columns, "left_anti"))
-
-    def winners(records: DataFrame) -> DataFrame:
-        merged = records.groupBy("client_id", "bucket").agg(
-            F.max(F.struct("last_seen", "file_name", "record_no", *CLIENT.columns[1:])).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        return merged.select("client_id", "latest.*", "first_seen", "bucket")
-
-    seen = accepted(screened).selectExpr(
-        *CLIENT.columns, "exported_at AS first_seen", "exported_at AS last_seen", "file_name", "record_no"
-    )
-    commit.merge(CURRENT, seen.withColumn("bucket", commit.bucket("client_id")), "bucket", winners)
-    return commit.read(CURRENT).select(*CLIENT.columns, "first_seen", "last_seen")
+    records = _as_seen(take_exports(commit, CLIENT.name, documents, geography))
+    touched = commit.touched_by(records, CLIENT.key)
+    clients = commit.read_partitions(CLIENT.name, touched, like=records.select(CLIENT.columns))
+    sources = commit.read_partitions(SOURCES, touched, like=records.select(_SOURCE_COLUMNS))
+    merged = commit.scratch.materialize(_latest_records(clients.join(sources, CLIENT.key, "left").unionByName(records)))
+    commit.replace_partitions(CLIENT.name, merged.select(CLIENT.columns), touched)
+    commit.replace_partitions(SOURCES, merged.select(_SOURCE_COLUMNS), touched)
+    return commit.read(CLIENT.name).join(commit.read(SOURCES), CLIENT.key, "left").drop("file_name", "record_no")
+
+
+def exported_before(moment: str) -> Column:
+    return F.col("exported_at") < F.lit(moment).cast("timestamp_ntz")
 
 
 def read_clients_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +106,20 @@ def upsert_clients(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01
     """The current clients after merging the exports made before `cutoff`, and then the rest."""
     inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
     documents, geography = inputs.read("customer_xml"), geography_rows(inputs)
-    early = F.col("exported_at") < F.lit(cutoff).cast("timestamp_ntz")
-    for in_batch in (early, ~early):
+    for in_batch in (exported_before(cutoff), ~exported_before(cutoff)):
         with store.commit() as commit:
             current = merge_clients(commit, documents.where(in_batch), geography)
     return current
+
+
+def _as_seen(records: DataFrame) -> DataFrame:
+    times = ("exported_at AS first_seen", "exported_at AS last_seen")
+    return records.selectExpr(*CLIENT.columns, *times, "file_name", "record_no")
+
+
+def _latest_records(records: DataFrame) -> DataFrame:
+    merged = records.groupBy(CLIENT.key).agg(
+        F.max(F.struct("last_seen", "file_name", "record_no", *CLIENT.columns[1:])).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+    )
+    return merged.select(CLIENT.key, "latest.*", "first_seen")

@@ -1,18 +1,28 @@
 """Prices, discounts, invoices and lines, loaded under the constraints of the model."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVOICE_LINE, PRICE, PRODUCT, Table
+from tallyhouse.operators.joins import in_ranges_of
 from tallyhouse.operators.ordering import next_key, with_identity
-from tallyhouse.operators.screening import Check, screen, screen_copies, screen_parent
+from tallyhouse.operators.screening import (
+    Check,
+    accepted,
+    rejected,
+    screen,
+    screen_copies,
+    screen_parent,
+    screen_unique,
+)
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.clients import client_rows
 from tallyhouse.plans.loads.employees import employee_rows
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.refresh import store_screened
+from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import EXTRACTS, Inputs, recorded_before, unique_lines
 from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
@@ -44,12 +54,55 @@ def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataF
     """
     parents = dict(dimensions)
 
-    def load_in_order(*tables: Table) -> None:
-        for table in tables:
-            rows = screen_copies(inputs.read(EXTRACTS[table]).select(table.columns), table.key)
-            parents[table.name] = store_screened(commit, table, screen_table(rows, table, parents), strict)
+    def load(table: Table) -> None:
+        rows = screen_copies(inputs.read(EXTRACTS[table]).select(table.columns), table.key)
+        parents[table.name] = store_screened(commit, table, screen_table(rows, table, parents), strict)
 
-    run_together(commit.spark, lambda: load_in_order(DISCOUNT, INVOICE, INVOICE_LINE), lambda: load_in_order(PRICE))
+    parents_first(commit.spark, load)
+
+
+def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Add extracts to the stored sales tables or their quarantines, parents first, and return the rows added.
+
+    A row that is stored or quarantined already is skipped, so a batch may come again. Another row with a
+    stored key is rejected.
+    """
+    added = {}
+
+    def append(table: Table) -> None:
+        if table not in extracts:
+            return
+        rows = screen_copies(extracts[table].select(table.columns), table.key)
+        nearby = in_ranges_of(extracts[table], table.key, commit.range_width)
+        # Settlement changes four columns of a stored invoice, so a copy is known by the others.
+        as_sent = F.struct(*(name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS))
+        for name in (table.name, rejects_of(table.name)):
+            seen = commit.read(name, like=rows).where(nearby).select(table.key, as_sent.alias("as_sent"))
+            rows = rows.withColumn("as_sent", as_sent).join(seen, seen.columns, "left_anti").drop("as_sent")
+        screened = screen_for_append(commit, table, commit.scratch.materialize(rows))
+        commit.quarantine(table.name, rejected(screened))
+        added[table] = commit.append(table.name, accepted(screened).select(table.columns))
+
+    parents_first(commit.spark, append)
+    return added
+
+
+def screen_for_append(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
+    """Screen rows against the stored table and parents, of which only the ranges of the rows' ids are read."""
+
+    def near(name: str, key: str) -> DataFrame:
+        return commit.read(name, like=rows).where(in_ranges_of(rows, key, commit.range_width))
+
+    parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
+    if table is INVOICE_LINE:
+        parents[INVOICE.name] = near(INVOICE.name, INVOICE.key)
+    screened = screen_unique(screen_table(rows, table, parents), table.key, near(table.name, table.key))
+    return commit.scratch.materialize(screened)
+
+
+def parents_first(spark: SparkSession, load: Callable[[Table], None]) -> None:
+    """Run `load` for rules, invoices and lines in that order, and meanwhile for prices."""
+    run_together(spark, lambda: [load(table) for table in (DISCOUNT, INVOICE, INVOICE_LINE)], lambda: load(PRICE))
 
 
 def sales_verdicts(snapshot: Snapshot) -> DataFrame:

@@ -52,7 +52,8 @@ def refresh_stock(commit: Commit, inputs: Inputs, products: DataFrame, strict: b
     """Replace the stock table, its quarantine and the record of the files taken."""
     lines = inputs.read("stock_file")
     commit.replace(FILES_TAKEN, lines.select("file_name").distinct())
-    return store_screened(commit, STOCK, _numbered(screen_stock(lines, products), start=1), strict)
+    screened = commit.scratch.materialize(screen_stock(lines, products))
+    return store_screened(commit, STOCK, _numbered(screened, start=1), strict)
 
 
 def append_stock(commit: Commit, inputs: Inputs, products: DataFrame, before: str | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def append_stock(commit: Commit, inputs: Inputs, products: DataFrame, before: st
 
     # Files are named by month, so the range of the new names lets the scan skip the history.
     lines = inputs.read("stock_file", files=F.col("file_name").between(first_file, last_file))
-    screened = screen_stock(narrowed_to(lines, new_files, "file_name"), products)
+    screened = commit.scratch.materialize(screen_stock(narrowed_to(lines, new_files, "file_name"), products))
     start = next_key(commit.read(STOCK.name), STOCK.key) if commit.has(STOCK.name) else 1
     added = commit.load(STOCK.name, _numbered(screened, start), STOCK.columns, append=True)
 

@@ -7,12 +7,14 @@ from tallyhouse.functions.money import GROSS, net_sum
 from tallyhouse.operators.joins import best_match
 from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.discounts import rules_in_force
+from tallyhouse.sources.scratch import materialize
 
 
 def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rule, the invoices that fell in its period, qualified, won it or only carried it in, and its cost."""
     books = open_books(spark, data_dir)
-    settled, discounts = books.settled(), books.table("discount")
+    settled = materialize(books.settled().select("invoice_date", "amount", "discount_id", "total_amount"))
+    discounts = books.table("discount")
     in_period = (
         rules_in_force(settled, discounts)
         .withColumn("eligible", F.expr("pct IS NOT NULL AND amount >= min_amount"))

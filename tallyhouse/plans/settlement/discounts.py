@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import NET, percent_off
 from tallyhouse.operators.joins import best_match, interval_join, lookup_join
 
+# The extra column in which an update flags the rows that it matched.
+MATCHED = "matched"
+
 
 def rules_in_force(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
     """Each invoice beside every rule whose period holds its date. The rule's id is `rule_id`."""
@@ -40,14 +43,24 @@ def with_total(invoices: DataFrame) -> DataFrame:
     return invoices.withColumn("total_amount", F.expr(f"cast(coalesce(discounted_amount, amount) AS {NET})"))
 
 
-def apply_best_discount(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Fill `discount_id`, `discounted_amount` and `total_amount` of invoices that have their gross amount.
+def with_best_rule(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Set `discount_id`: the highest percentage wins, then the lowest id. `MATCHED` says whether any rule did.
 
-    The highest percentage wins, then the lowest id. An invoice that qualifies for nothing keeps the
-    discount it came with; if that names no rule either, it keeps its incoming `discounted_amount`.
+    An invoice that qualifies for nothing keeps the discount it came with.
     """
     chosen = best_match(eligible_rules(invoices, discounts, "left"), "invoice_id", [F.desc("pct"), "rule_id"])
-    chosen = chosen.withColumn("discount_id", F.expr("coalesce(rule_id, discount_id)")).select(invoices.columns)
-    named = lookup_join(chosen, discounts.selectExpr("discount_id", "pct", "true AS is_rule"), "discount_id", "left")
-    after = F.when(F.col("is_rule"), percent_off(F.col("amount"), F.col("pct"))).otherwise(F.col("discounted_amount"))
-    return with_total(named.withColumn("discounted_amount", after)).select(invoices.columns)
+    chosen = chosen.withColumn("discount_id", F.expr("coalesce(rule_id, discount_id)"))
+    return chosen.selectExpr(*invoices.columns, f"rule_id IS NOT NULL AS {MATCHED}")
+
+
+def with_discounted_amount(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Set `discounted_amount` where `discount_id` names a rule, which `MATCHED` says. Others keep what they had."""
+    rules = discounts.selectExpr("discount_id", "pct", f"true AS {MATCHED}")
+    after = F.when(F.col(MATCHED), percent_off(F.col("amount"), F.col("pct"))).otherwise(F.col("discounted_amount"))
+    return lookup_join(invoices, rules, "discount_id", "left").withColumn("discounted_amount", after).drop("pct")
+
+
+def apply_best_discount(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Fill `discount_id`, `discounted_amount` and `total_amount` of invoices that have their gross amount."""
+    chosen = with_best_rule(invoices, discounts).drop(MATCHED)
+    return with_total(with_discounted_amount(chosen, discounts).drop(MATCHED))

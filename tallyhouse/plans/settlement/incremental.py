@@ -1,73 +1,108 @@
-"""Keeping settled tables current as rows arrive, at a cost that follows the batch and not the history.
+"""Keeping `invoice` and `invoice_line` settled as rows arrive, at a cost that follows the batch.
 
-The tables are partitioned by runs of invoice ids. A batch reads and rewrites only the partitions
-that it touches, and settles only its own invoices.
+The tables are partitioned by ranges of invoice ids. A batch reads only the ranges that it has rows in,
+rewrites only those that it has new rows in, and settles only its own invoices.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import Sales
-from tallyhouse.operators.joins import narrowed_to
-from tallyhouse.operators.mutations import upsert
+from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales, Table
+from tallyhouse.operators.joins import lookup_join, narrowed_to
+from tallyhouse.operators.mutations import delete_matching, upsert
+from tallyhouse.operators.transforms import union_all
+from tallyhouse.plans.loads.sales import append_sales
+from tallyhouse.plans.settlement.discounts import eligible_rules
+from tallyhouse.plans.settlement.pricing import with_header
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, settle
+from tallyhouse.plans.stored import is_warehouse, stored_sales
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import Inputs, recorded_before, unique_invoices, unique_lines
-from tallyhouse.sources.tables import Commit, TableStore
+from tallyhouse.sources.inputs import Inputs, recorded_before
+from tallyhouse.sources.tables import Commit, Partitions, TableStore
 
-SETTLED = "settled_invoice"
-RECEIVED_INVOICES = "received_invoice"
-RECEIVED_LINES = "received_line"
+INCOMING_INVOICES = "incoming_invoice"
+PURGED_LINES = "purged_line"
 
 
 def merge_batch(commit: Commit, batch: Sales) -> None:
-    """Settle afresh every invoice that has a new header or line in the batch.
+    """Settle afresh every invoice that has a new header or line in a batch of unchecked extracts.
 
-    All rows ever received are kept as they came. So a line can wait for its header, a purged invoice
-    can come back, no provisional discount carries over, and a row sent again changes nothing.
+    Headers are also kept as they came, and the lines of purged invoices are set aside. So a line can wait for
+    its header, a purged invoice can come back, no provisional discount carries over, and a row sent again
+    changes nothing. An invoice that a whole settlement stored starts from its stored values.
     """
+    nearby = commit.touched_by(batch.invoices.select(INVOICE.key).union(batch.lines.select(INVOICE.key)), INVOICE.key)
+
+    def received_lines(partitions: Partitions) -> DataFrame:
+        tables = (INVOICE_LINE.name, PURGED_LINES)
+        return union_all(commit.read_partitions(name, partitions, batch.lines) for name in tables)
 
-    def receive(name: str, rows: DataFrame, key: str) -> DataFrame:
-        bucketed = rows.withColumn("bucket", commit.bucket("invoice_id"))
-        return commit.append_new(name, bucketed, key, "bucket").select("invoice_id")
+    def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+        return commit.scratch.materialize(delete_matching(rows, seen, key))
 
     new_headers, new_lines = run_together(
         commit.spark,
-        lambda: receive(RECEIVED_INVOICES, batch.invoices, "invoice_id"),
-        lambda: receive(RECEIVED_LINES, batch.lines, "line_id"),
+        lambda: unseen(batch.invoices, commit.read_partitions(INCOMING_INVOICES, nearby, batch.invoices), INVOICE.key),
+        lambda: unseen(batch.lines, received_lines(nearby), INVOICE_LINE.key),
     )
-    touched = commit.scratch.materialize(new_headers.union(new_lines).distinct())
-    buckets = sorted(commit.written_partitions(RECEIVED_INVOICES) | commit.written_partitions(RECEIVED_LINES))
+    touched = new_headers.select(INVOICE.key).union(new_lines.select(INVOICE.key)).distinct()
+    partitions = commit.touched_by(touched, INVOICE.key)
+    incoming = commit.read_partitions(INCOMING_INVOICES, partitions, new_headers).unionByName(new_headers)
+    incoming = commit.replace_partitions(INCOMING_INVOICES, incoming, partitions)
+    invoices = upsert(commit.read_partitions(INVOICE.name, partitions, incoming), incoming, INVOICE.key)
+    lines = received_lines(partitions).unionByName(new_lines)
+    purged = _settle_again(commit, partitions, touched, batch._replace(invoices=invoices, lines=lines))
+    commit.replace_partitions(PURGED_LINES, narrowed_to(lines, purged, INVOICE.key), partitions)
+
 
-    invoices = narrowed_to(commit.read(RECEIVED_INVOICES, buckets), touched, "invoice_id")
-    lines = narrowed_to(commit.read(RECEIVED_LINES, buckets), touched, "invoice_id")
-    settled = settle(Sales(invoices, lines, narrowed_to(batch.prices, lines, "product_id"), batch.discounts))
-    stored = commit.read(SETTLED, buckets, like=settled)
-    commit.replace_partitions(SETTLED, upsert(stored, settled, "invoice_id", touched), "bucket", buckets)
+def merge_checked(commit: Commit, extracts: Mapping[Table, DataFrame]) -> None:
+    """Append extracts to a warehouse under its constraints, and settle the invoices that the new rows bear on.
+
+    The result is that of settling the whole warehouse again. Only new prices and rules make it search the
+    history, for the invoices that they reach back to.
+    """
+    added, sales = append_sales(commit, extracts), stored_sales(commit)
+    bearing = [sales.invoices.limit(0), *(added[table] for table in (INVOICE, INVOICE_LINE) if table in added)]
+    if PRICE in added and not added[PRICE].isEmpty():
+        earliest = added[PRICE].groupBy("product_id").agg(F.min("effective_date").alias("since"))
+        repriced = with_header(lookup_join(sales.lines, earliest, "product_id"), sales.invoices)
+        bearing.append(repriced.where("invoice_date >= since"))
+    if DISCOUNT in added and not added[DISCOUNT].isEmpty():
+        bearing.append(eligible_rules(sales.invoices, added[DISCOUNT]))
+    touched = commit.scratch.materialize(union_all(rows.select(INVOICE.key) for rows in bearing).distinct())
+    partitions = commit.touched_by(touched, INVOICE.key)
+    invoices, lines = (commit.read_partitions(table.name, partitions) for table in (INVOICE, INVOICE_LINE))
+    _settle_again(commit, partitions, touched, sales._replace(invoices=invoices, lines=lines))
 
 
 def run_increment(inputs: Inputs, store: TableStore) -> DataFrame:
-    """Merge the extracts, as one batch, into the store's `settled_invoice` table."""
-    return _merged(store, inputs.sales())
+    """Merge the extracts, as one batch, into the store's settled tables. A warehouse checks them first."""
+    with store.commit() as commit:
+        if is_warehouse(commit):
+            merge_checked(commit, inputs.extracts())
+        else:
+            merge_batch(commit, inputs.sales())
+    return store.read(INVOICE.name)
 
 
 def settle_increment(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
     """Settle the rows recorded before `cutoff`, merge the rest, and say what that changed for each invoice."""
-    inputs, store = Inputs(spark, data_dir), TableStore.temporary(spark)
-
-    def batch(recorded: Column) -> Sales:
-        headers, lines = inputs.read("invoices").where(recorded), inputs.read("invoice_lines").where(recorded)
-        return Sales(unique_invoices(headers), unique_lines(lines), inputs.read("prices"), inputs.read("discounts"))
-
-    before = _merged(store, batch(recorded_before(cutoff)))
-    after = _merged(store, batch(~recorded_before(cutoff)))
+    inputs, store, early = Inputs(spark, data_dir), TableStore.temporary(spark), recorded_before(cutoff)
+    before, after = (run_increment(inputs.where(rows, "invoices", "invoice_lines"), store) for rows in (early, ~early))
     values = F.struct(*SETTLED_COLUMNS)
     change = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == values, "unchanged").otherwise("updated")
     compared = after.join(before.select("invoice_id", values.alias("earlier")), "invoice_id", "left")
     return compared.select("invoice_id", *SETTLED_COLUMNS, change.alias("change"))
 
 
-def _merged(store: TableStore, batch: Sales) -> DataFrame:
-    with store.commit() as commit:
-        merge_batch(commit, batch)
-    return store.read(SETTLED).drop("bucket")
+def _settle_again(commit: Commit, partitions: Partitions, touched: DataFrame, sales: Sales) -> DataFrame:
+    """Store these partitions, whose rows `sales` has, with the `touched` invoices settled. Returns the purged ones."""
+    invoices, lines = (narrowed_to(rows, touched, INVOICE.key) for rows in (sales.invoices, sales.lines))
+    settled = settle(Sales(invoices, lines, narrowed_to(sales.prices, lines, "product_id"), sales.discounts))
+    stored = commit.read_partitions(INVOICE.name, partitions, like=settled)
+    kept = commit.replace_partitions(INVOICE.name, upsert(stored, settled, INVOICE.key, touched), partitions)
+    purged = delete_matching(sales.invoices, kept, INVOICE.key)
+    commit.replace_partitions(INVOICE_LINE.name, delete_matching(sales.lines, purged, INVOICE.key), partitions)
+    return purged

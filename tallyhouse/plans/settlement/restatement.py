@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS
 from tallyhouse.model import Sales
-from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.operators.joins import in_ranges_of, narrowed_to
 from tallyhouse.operators.mutations import update_from
 from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, gross_amounts, sold_lines
 from tallyhouse.sources.inputs import Inputs, recorded_before, unique_invoices
@@ -22,16 +22,19 @@ def close_books(inputs: Inputs, store: TableStore, close: str) -> None:
     known_prices = inputs.read("prices").where(recorded_before(close))
     amounts = _amount_of_each(inputs.sales()._replace(invoices=invoices, prices=known_prices))
     with store.commit() as commit:
-        commit.replace(CLOSED_AMOUNTS, amounts.withColumn("bucket", commit.bucket("invoice_id")), "bucket")
+        commit.replace(CLOSED_AMOUNTS, amounts, "invoice_id")
         commit.notes[_CLOSE] = close
 
 
 def run_restatement(inputs: Inputs, store: TableStore) -> DataFrame:
     """Update the closed amounts that prices entered since the close have changed, and log and return the changes."""
     with store.commit() as commit:
-        closed = commit.read(CLOSED_AMOUNTS)
-        affected = commit.scratch.materialize(_affected_invoices(inputs, closed, commit.notes[_CLOSE]))
-        restated = _amount_of_each(inputs.sales_of(affected)).selectExpr("invoice_id", "amount AS new_amount")
+        affected = _affected_invoices(inputs, commit.read(CLOSED_AMOUNTS), commit.notes[_CLOSE])
+        affected = commit.scratch.materialize(affected)
+        partitions = commit.touched_by(affected, "invoice_id")
+        closed = commit.read_partitions(CLOSED_AMOUNTS, partitions)
+        nearby = inputs.where(in_ranges_of(affected, "invoice_id", commit.range_width), "invoice_lines")
+        restated = _amount_of_each(nearby.sales_of(affected)).selectExpr("invoice_id", "amount AS new_amount")
         changed = closed.join(restated, "invoice_id").where("NOT amount <=> new_amount")
         log = changed.selectExpr(
             "invoice_id",
@@ -39,15 +42,12 @@ def run_restatement(inputs: Inputs, store: TableStore) -> DataFrame:
             "amount AS old_amount",
             "new_amount",
             f"cast(coalesce(new_amount, 0) - coalesce(amount, 0) AS {GROSS}) AS difference",
-            "bucket",
         )
-        changes = commit.append(RESTATEMENTS, log, "bucket")
-
-        buckets = sorted(commit.written_partitions(RESTATEMENTS))
+        changes = commit.append(RESTATEMENTS, log)
         new_amounts = changes.selectExpr("invoice_id", "new_amount AS amount")
-        updated = update_from(commit.read(CLOSED_AMOUNTS, buckets), new_amounts, "invoice_id", ["amount"])
-        commit.replace_partitions(CLOSED_AMOUNTS, updated, "bucket", buckets)
-    return changes.drop("bucket")
+        updated = update_from(closed, new_amounts, "invoice_id", ["amount"])
+        commit.replace_partitions(CLOSED_AMOUNTS, updated, partitions)
+    return changes
 
 
 def reprice_backdated(spark: SparkSession, data_dir: str, close: str = "2024-07-01") -> DataFrame:

@@ -8,6 +8,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
 from tallyhouse.plans.settlement.discounts import apply_best_discount
 from tallyhouse.plans.settlement.pricing import complete_prices, gross_amounts
+from tallyhouse.plans.stored import is_warehouse, stored_sales
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit, TableStore
 
@@ -64,29 +65,33 @@ def purged_invoices(invoices: DataFrame, lines: DataFrame, prices: DataFrame) ->
     return purge_outcomes(invoices.where("amount IS NULL"), lines, prices).where("outcome != 'kept'")
 
 
-def store_settlement(commit: Commit, sales: Sales) -> None:
-    """Write the settled invoices and the lines that remain.
+def settle_stored(commit: Commit) -> None:
+    """Settle the stored sales tables, leaving invoices and lines in ranges for the batches that follow.
 
     Both tables change in one commit, so no reader sees a line whose invoice is already gone.
     """
-    settled = commit.replace(INVOICE.name, settle(sales))
-    purged = sales.invoices.where("amount IS NULL").join(settled.select("invoice_id"), "invoice_id", "left_anti")
-    commit.replace(INVOICE_LINE.name, delete_matching(sales.lines, purged, "invoice_id"))
+    sales = stored_sales(commit)
+    settled = commit.replace(INVOICE.name, settle(sales), INVOICE.key)
+    purged = sales.invoices.where("amount IS NULL").join(settled.select(INVOICE.key), INVOICE.key, "left_anti")
+    commit.replace(INVOICE_LINE.name, delete_matching(sales.lines, purged, INVOICE.key), INVOICE.key)
 
 
-def run_settlement(inputs: Inputs, store: TableStore) -> DataFrame:
-    """Settle the sales extracts into the store's `invoice` and `invoice_line` tables."""
-    with store.commit() as commit:
-        store_settlement(commit, inputs.sales())
-    return store.read(INVOICE.name)
-
-
-def run_line_purge(inputs: Inputs, store: TableStore) -> DataFrame:
-    """Replace the store's `invoice_line` table by the lines whose invoices are not purged."""
+def store_remaining_lines(commit: Commit, inputs: Inputs) -> DataFrame:
+    """Replace `invoice_line` by the extract's lines whose invoices are not purged."""
     # Copies of a line cannot change whether its invoice is purged, so they need not be removed for that.
     purged = purged_invoices(inputs.invoices(), inputs.read("invoice_lines"), inputs.read("prices"))
+    return commit.replace(INVOICE_LINE.name, delete_matching(inputs.lines(), purged, INVOICE.key))
+
+
+def run_settlement(inputs: Inputs, store: TableStore) -> DataFrame:
+    """Settle a warehouse's own `invoice` and `invoice_line`, or in any other store fill them from the extracts."""
     with store.commit() as commit:
-        return commit.replace(INVOICE_LINE.name, delete_matching(inputs.lines(), purged, "invoice_id"))
+        if is_warehouse(commit):
+            settle_stored(commit)
+        else:
+            # Pricing the lines as written spares a second removal of their copies.
+            commit.replace(INVOICE.name, settle(inputs.sales()._replace(lines=store_remaining_lines(commit, inputs))))
+    return store.read(INVOICE.name)
 
 
 def settle_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +101,5 @@ def settle_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line table that settlement leaves. Unpriced lines of kept invoices stay, as do lines without a header."""
-    return run_line_purge(Inputs(spark, data_dir), TableStore.temporary(spark))
+    with TableStore.temporary(spark).commit() as commit:
+        return store_remaining_lines(commit, Inputs(spark, data_dir))

@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
 from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
-from tallyhouse.plans.settlement.discounts import amounts_after_discount, best_rules, with_total
+from tallyhouse.plans.settlement.discounts import MATCHED, with_best_rule, with_discounted_amount, with_total
 from tallyhouse.plans.settlement.pricing import gross_amounts
+from tallyhouse.plans.stored import SALES_TABLES, is_warehouse, stored_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.tables import Commit, Snapshot, TableStore
+from tallyhouse.sources.tables import Commit, TableStore
 
-SALES_TABLES = ("invoice", "invoice_line", "price", "discount")
 LOG_SCHEMA = "step int, step_name string, attempt int, rows_affected bigint, invoices_after bigint, lines_after bigint"
 _PROGRESS = "stepwise_settlement"
-_MATCHED = "matched"
 
 
 def update_amount(sales: Sales) -> DataFrame:
-    return update_from(sales.invoices, gross_amounts(sales), "invoice_id", ["amount"], flag=_MATCHED)
+    return update_from(sales.invoices, gross_amounts(sales), "invoice_id", ["amount"], flag=MATCHED)
 
 
 def delete_lines(sales: Sales) -> DataFrame:
@@ -38,17 +37,15 @@ def delete_invoices(sales: Sales) -> DataFrame:
 
 
 def update_discount(sales: Sales) -> DataFrame:
-    best = best_rules(sales.invoices, sales.discounts)
-    return update_from(sales.invoices, best, "invoice_id", ["discount_id"], tie_break=["discount_id"], flag=_MATCHED)
+    return with_best_rule(sales.invoices, sales.discounts)
 
 
 def update_discounted(sales: Sales) -> DataFrame:
-    after = amounts_after_discount(sales.invoices, sales.discounts)
-    return update_from(sales.invoices, after, "invoice_id", ["discounted_amount"], flag=_MATCHED)
+    return with_discounted_amount(sales.invoices, sales.discounts)
 
 
 def update_total(sales: Sales) -> DataFrame:
-    return with_total(sales.invoices).withColumn(_MATCHED, F.lit(True))
+    return with_total(sales.invoices).withColumn(MATCHED, F.lit(True))
 
 
 class Step(NamedTuple):
@@ -68,16 +65,12 @@ STEPS = (
 )
 
 
-def stored_sales(snapshot: Snapshot) -> Sales:
-    return Sales(*map(snapshot.read, SALES_TABLES))
-
-
 def begin_settlement(inputs: Inputs, store: TableStore) -> None:
-    """Store the four sales tables, so that every later attempt works on the same rows."""
+    """Store the extracts, so that every later attempt works on the same rows. A warehouse has its own."""
     with store.commit() as commit:
-        writes = [partial(_write, commit, name, rows) for name, rows in zip(SALES_TABLES, inputs.sales())]
-        counts = run_together(store.spark, *writes)
-        sizes = {name: count["rows"] for name, count in zip(SALES_TABLES, counts)}
+        if not is_warehouse(commit):
+            run_together(store.spark, *(partial(commit.replace, *table) for table in zip(SALES_TABLES, inputs.sales())))
+        sizes = {name: commit.read(name).count() for name in (INVOICE.name, INVOICE_LINE.name)}
         commit.notes[_PROGRESS] = {"sizes": sizes, "log": []}
 
 
@@ -95,7 +88,7 @@ def continue_settlement(store: TableStore, stop_after: int = len(STEPS)) -> Data
                     "step": number,
                     "step_name": step.apply.__name__,
                     "attempt": attempt,
-                    "rows_affected": counts.get(_MATCHED, deleted),
+                    "rows_affected": counts.get(MATCHED, deleted),
                     "invoices_after": sizes[INVOICE.name],
                     "lines_after": sizes[INVOICE_LINE.name],
                 }
@@ -121,8 +114,8 @@ def resume_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write(commit: Commit, name: str, rows: DataFrame) -> dict[str, int]:
     """Replace a table, counting its rows and the flagged ones while they are written."""
     counts = [F.expr("count(*) AS rows")]
-    if _MATCHED in rows.columns:
-        counts.append(F.count_if(_MATCHED).alias(_MATCHED))
+    if MATCHED in rows.columns:
+        counts.append(F.count_if(MATCHED).alias(MATCHED))
     observation = Observation()
-    commit.replace(name, rows.observe(observation, *counts).drop(_MATCHED))
+    commit.replace(name, rows.observe(observation, *counts).drop(MATCHED))
     return observation.get

@@ -9,8 +9,7 @@ from tallyhouse.plans.loads.geography import refresh_geography
 from tallyhouse.plans.loads.products import refresh_products
 from tallyhouse.plans.loads.sales import refresh_sales, stored_dimensions
 from tallyhouse.plans.loads.stock import refresh_stock
-from tallyhouse.plans.settlement.settle import store_settlement
-from tallyhouse.plans.settlement.steps import stored_sales
+from tallyhouse.plans.settlement.settle import settle_stored
 from tallyhouse.plans.warehouse.catalog import SHOWN_VERSION, Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
@@ -34,7 +33,7 @@ def _load_sales(commit: Commit, inputs: Inputs) -> None:
 
 
 def _settle(commit: Commit, _: Inputs) -> None:
-    store_settlement(commit, stored_sales(commit))
+    settle_stored(commit)
 
 
 _STAGES = (_load_feeds, _load_sales, _settle)

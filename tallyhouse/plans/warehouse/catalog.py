@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import NET_SUM, net_sum
 from tallyhouse.model import CHILDREN_FIRST, INVOICE, TABLES, Table
 from tallyhouse.operators.transforms import union_tagged
-from tallyhouse.plans.settlement.steps import stored_sales
-from tallyhouse.plans.settlement.views import register_views
+from tallyhouse.plans.stored import DATABASE
+from tallyhouse.plans.warehouse.views import create_views
 from tallyhouse.sources.tables import Snapshot, TableStore
 
 # While a job of several commits is under way, this note holds the version that SQL users go on seeing.
 SHOWN_VERSION = "shown_version"
-_DATABASE = "database"
 
 
 def database_of(store: TableStore) -> str | None:
     """The name under which the store was last opened as a warehouse, if it ever was."""
-    return store.snapshot().notes.get(_DATABASE)
+    return store.snapshot().notes.get(DATABASE)
 
 
 def shown_snapshot(store: TableStore) -> Snapshot:
@@ -28,7 +27,7 @@ def shown_snapshot(store: TableStore) -> Snapshot:
 
 
 class Warehouse:
-    """Opens a store as the database `name`, creating whichever of the ten tables do not exist yet."""
+    """Opens a store as the database `name`, creating whichever of its tables and views do not exist yet."""
 
     def __init__(self, store: TableStore, name: str):
         self.spark = spark = store.spark
@@ -36,7 +35,7 @@ class Warehouse:
         self.name = name
         if database_of(store) != name:
             with store.commit() as commit:
-                commit.notes[_DATABASE] = name
+                commit.notes[DATABASE] = name
                 for table in TABLES.values():
                     if not commit.has(table.name):
                         commit.clear(table.name, table.schema)
@@ -47,6 +46,7 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS `{name}`.{table.name} ({table.ddl}) USING parquet "
                 f"LOCATION {_quoted(self._no_rows)} TBLPROPERTIES ({_declared_constraints(table)})"
             )
+        create_views(spark, name)
         self.publish()
 
     @classmethod
@@ -58,14 +58,13 @@ class Warehouse:
         return self.spark.table(f"`{self.name}`.{name}")
 
     def publish(self) -> None:
-        """Point the database's tables and the settlement views at the store's latest complete state.
+        """Point the database's tables, and with them its views, at the store's latest complete state.
 
         The catalog switches one table at a time, children first, so lines go before their invoices.
         """
         snapshot = shown_snapshot(self.store)
         for name in CHILDREN_FIRST:
             self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {_quoted(self._location(snapshot, name))}")
-        register_views(stored_sales(snapshot))
 
     def control_totals(self) -> DataFrame:
         """Per table its rows and the sum of its keys, and for invoices the money, to compare two builds by."""

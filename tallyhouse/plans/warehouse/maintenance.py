@@ -89,9 +89,11 @@ def append_prices(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01"
 
 
 def _count_blocking_rows(snapshot: Snapshot, table: Table, listed: Collection[str]) -> DataFrame:
-    rows = snapshot.read(table.name).withColumn("blocks", F.lit(False))
-    for column, (parent, parent_column) in table.foreign_keys.items():
-        if parent in listed and table.name not in listed:
-            keys = snapshot.read(parent).selectExpr(f"{parent_column} AS {column}", "true AS found")
-            rows = lookup_join(rows, keys, column, "left").withColumn("blocks", F.expr("blocks OR found")).drop("found")
-    return rows.selectExpr("count(*) AS rows_before", "count_if(blocks) AS blocking_rows")
+    """Rows are counted by their references first, so a hot parent is looked up once and not once per row."""
+    staying = {} if table.name in listed else table.foreign_keys
+    references = {column: parent for column, parent in staying.items() if parent[0] in listed}
+    rows = snapshot.read(table.name).groupBy(*references).agg(F.count("*").alias("n"), F.lit(False).alias("blocks"))
+    for column, (parent, parent_column) in references.items():
+        keys = snapshot.read(parent).selectExpr(f"{parent_column} AS {column}", "true AS found")
+        rows = lookup_join(rows, keys, column, "left").withColumn("blocks", F.expr("blocks OR found")).drop("found")
+    return rows.selectExpr("coalesce(sum(n), 0) AS rows_before", "coalesce(sum(if(blocks, n, 0)), 0) AS blocking_rows")

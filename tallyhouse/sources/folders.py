@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the local disk, HDFS or an object store, reached through Hadoop's client."""
+    """A folder reached through Hadoop's client.
+
+    Renames are atomic on HDFS and POSIX file systems. On an object store that copies instead, a file still
+    appears whole, but a moved folder does not, and two writers of one name are not told of each other.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm

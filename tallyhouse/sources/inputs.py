@@ -1,9 +1,11 @@
-"""The ten raw inputs: their declared schemas and layouts, and where they lie."""
+"""The raw inputs: their declared schemas and layouts, and where they lie."""
+
+import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales
+from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales, Table
 from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.delimited import Layout, parse_lines, read_lines, stream_lines
 from tallyhouse.sources.xml import DOCUMENT_SCHEMA, XmlLayout, read_documents
@@ -37,6 +39,7 @@ SCHEMAS = {
     "invoice_lines": f"{INVOICE_LINE.ddl}, recorded_at timestamp_ntz",
     "prices": f"{PRICE.ddl}, recorded_at timestamp_ntz",
     "discounts": DISCOUNT.ddl,
+    "discount_changes": f"change_id bigint, {DISCOUNT.ddl}, recorded_at timestamp_ntz",
     "customer_xml": DOCUMENT_SCHEMA,
     **{name: layout.line_schema for name, layout in LAYOUTS.items()},
 }
@@ -65,7 +68,7 @@ def is_archive(location: str) -> bool:
 class Inputs:
     """Each input is `<folder>/<name>.parquet` unless a keyword gives it a location of its own.
 
-    The four sales extracts are always Parquet. A file feed may also be a file, folder or pattern of
+    The sales extracts are always Parquet. A file feed may also be a file, folder or pattern of
     the original text or XML files.
     """
 
@@ -75,6 +78,7 @@ class Inputs:
         self.spark = spark
         self._locations = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} if folder else {}
         self._locations.update({name: str(location) for name, location in locations.items()})
+        self._conditions: dict[str, Column] = {}
 
     def location(self, name: str) -> str:
         if name not in self._locations:
@@ -85,11 +89,24 @@ class Inputs:
         """The same inputs, except that these lie elsewhere."""
         return Inputs(self.spark, **{**self._locations, **locations})
 
+    def where(self, condition: Column, *names: str) -> "Inputs":
+        """The same inputs, with only those rows of the named Parquet ones that meet a condition."""
+        narrowed = copy.copy(self)
+        narrowed._conditions = self._conditions | dict.fromkeys(names, condition)
+        return narrowed
+
+    def split_at(self, moment: str) -> tuple["Inputs", "Inputs"]:
+        """The inputs with the invoices, lines and prices recorded before a moment, and with those recorded since."""
+        early, timed = recorded_before(moment), ("invoices", "invoice_lines", "prices")
+        return self.where(early, *timed), self.where(~early, *timed)
+
     def read(self, name: str, files: Column | None = None) -> DataFrame:
         """An input as it came, under its declared schema. Of a feed, `files` picks some by their `file_name`."""
         location = self.location(name)
-        if name in EXTRACTS.values() or is_archive(location):
+        if name not in (*LAYOUTS, "customer_xml") or is_archive(location):
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(location)
+            if name in self._conditions:
+                rows = rows.where(self._conditions[name])
         elif name in LAYOUTS:
             return read_lines(self.spark, location, LAYOUTS[name], files)
         else:
@@ -117,6 +134,10 @@ class Inputs:
         """The data lines of a delimited feed, split into text fields."""
         return parse_lines(self.read(name), LAYOUTS[name])
 
+    def extracts(self) -> dict[Table, DataFrame]:
+        """The sales extracts that have a location, as they came, by the table that they fill."""
+        return {table: self.read(name) for table, name in EXTRACTS.items() if name in self._locations}
+
     def invoices(self) -> DataFrame:
         return unique_invoices(self.read("invoices"))
 

@@ -11,25 +11,24 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# Runs of 2 ** 20 neighbouring ids share a bucket, so a batch of recent ids touches few buckets.
-BUCKET_RUN_BITS = 20
-MIN_BUCKETS = 8
+RANGE_WIDTH = 1 << 14
 # Up to this many partitions, every task writes its own file in each and no shuffle is needed.
 FEW_PARTITIONS = 2
+MAX_QUARANTINE_FOLDERS = 32
+_PART = "part"
 
 
 def rejects_of(name: str) -> str:
@@ -37,30 +36,27 @@ def rejects_of(name: str) -> str:
     return f"{name}_rejects"
 
 
-def partition_values(df: DataFrame, column: str) -> list[Any]:
-    """The partitions that `df` touches: one value per folder, however many rows there are."""
-    return [row[0] for row in df.select(column).distinct().collect()]
+class Partitions(NamedTuple):
+    """Some of the ranges of an id `column`, or of the months of a date, in any table that has it."""
 
+    column: str
+    names: frozenset[str]
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    def hold(self, folder: str) -> bool:
+        return folder.rpartition("/")[2] in self.names
 
 
 class TableStore:
     """The named tables under one root folder, and notes on the progress of the jobs that fill them.
 
-    `buckets` is the number of partitions of tables that are updated by id. It defaults to the
-    cluster's cores and is fixed by the first commit.
+    Tables that are updated by id have a partition for every `range_width` ids, which the first commit fixes.
+    A batch rewrites whole partitions, so choose about as many ids as a batch brings.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, range_width: int = RANGE_WIDTH):
         self.spark = spark
         self.root = Folder(spark, root)
-        buckets = buckets or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)
-        self._state = {"version": 0, "buckets": buckets, "notes": {}, "tables": {}}
-        commits = [name for name in self.root.children("_commits") if name.endswith(".json")]
-        if commits:
-            self._state = json.loads(self.root.read_text(f"_commits/{commits[-1]}"))
+        self._state = {"version": 0, "range_width": range_width, "notes": {}, "tables": {}}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -71,8 +67,12 @@ class TableStore:
         """The tables as of the latest commit, or of an earlier one. Later commits do not change what it reads."""
         if version:
             return Snapshot(self, json.loads(self.root.read_text(self._commit_file(version))))
-        while self.root.has(name := self._commit_file(self._state["version"] + 1)):
-            self._state = json.loads(self.root.read_text(name))
+        latest, step = self._state["version"], 1
+        while step:
+            found = self.root.has(self._commit_file(latest + step))
+            latest, step = (latest + step, step * 2) if found else (latest, step // 2)
+        if latest > self._state["version"]:
+            self._state = self.snapshot(latest).state
         return Snapshot(self, self._state)
 
     def read(self, name: str) -> DataFrame:
@@ -102,6 +102,7 @@ class Snapshot:
         self.spark = store.spark
         self.state = state
         self.version: int = state["version"]
+        self.range_width: int = state["range_width"]
         self.notes: dict[str, Any] = state["notes"]
         self._root = store.root
         self._tables: dict[str, dict[str, Any]] = state["tables"]
@@ -119,31 +120,20 @@ class Snapshot:
         writes = (f"{name}/{write}" for name in self._tables for write in self._root.children(name))
         return [self._root.path(write) for write in writes if write not in in_use]
 
-    def bucket(self, key: str) -> Column:
-        """The partition of a row by its integer id. Null ids share the first one."""
-        return F.expr(f"coalesce(pmod(shiftright({key}, {BUCKET_RUN_BITS}), {self.state['buckets']}), 0)")
+    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """Read a table. One not written yet reads as an empty `like`."""
+        if self.has(name):
+            return self._read(self._tables[name])
+        if like is None:
+            raise LookupError(f"the store {self._root.location} has no table {name} yet")
+        return like.limit(0)
 
-    def read(self, name: str, partitions: Iterable[Any] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """Read a table, or some of its partitions. A table not written yet reads as an empty `like`."""
-        if not self.has(name):
-            if like is None:
-                raise LookupError(f"the store {self._root.location} has no table {name} yet")
-            return like.limit(0)
-        table = self._tables[name]
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            table = {**table, "folders": [folder for folder in table["folders"] if _partition_of(folder) in wanted]}
-        return self._read(name, table)
-
-    def _read(self, name: str, table: dict[str, Any]) -> DataFrame:
+    def _read(self, table: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema)
-        if table["partition_by"]:
-            reader = reader.option("basePath", self._root.path(name))
-        return reader.parquet(*map(self._root.path, table["folders"])).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self._root.path, table["folders"]))
 
 
 class Commit(Snapshot):
@@ -157,27 +147,37 @@ class Commit(Snapshot):
         """Make `rows` the whole table. Like the other writes, returns the written rows read back."""
         return self._switch(name, self._write(name, rows, partition_by), kept=[])
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return self._switch(name, self._write(name, rows, partition_by), kept=self._folders(name))
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows in new folders, partitioned as the table is."""
+        return self._switch(name, self._write(name, rows, self._partition_by(name)), kept=self._folders(name))
+
+    def quarantine(self, name: str, rejects: DataFrame) -> None:
+        """Add to a table's quarantine, which is compacted now and then so that a stream cannot scatter it."""
+        self.append(rejects_of(name), rejects)
+        if len(self._folders(rejects_of(name))) > MAX_QUARANTINE_FOLDERS:
+            self.compact(rejects_of(name))
 
-    def append_new(self, name: str, rows: DataFrame, key: str, partition_by: str) -> DataFrame:
-        """Append the rows whose unique `key` is not stored yet, looking only in the partitions they touch."""
-        touched = partition_values(rows, partition_by)
-        new = rows.join(self.read(name, touched, like=rows).select(key), key, "left_anti")
-        return self._switch(name, self._write(name, new, partition_by, touched), kept=self._folders(name))
+    def touched_by(self, batch: DataFrame, column: str) -> Partitions:
+        parts = batch.select(self._partition(batch, column)).distinct().collect()
+        return Partitions(column, frozenset(f"{_PART}={part}" for (part,) in parts))
+
+    def read_partitions(self, name: str, partitions: Partitions, like: DataFrame | None = None) -> DataFrame:
+        if not self.has(name):
+            return self.read(name, like)
+        self._lay_out(name, partitions.column)
+        return self._read({**self._tables[name], "folders": list(filter(partitions.hold, self._folders(name)))})
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Sequence[Any]) -> DataFrame:
-        """Put `rows` in place of the partitions with these values; the other folders are not touched."""
-        replaced = {str(value) for value in values}
-        kept = [folder for folder in self._folders(name) if _partition_of(folder) not in replaced]
-        return self._switch(name, self._write(name, rows, partition_by, values), kept)
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Put `rows` in place of these partitions, each as one folder. The others are not touched."""
+        self._lay_out(name, partitions.column)
+        kept = [folder for folder in self._folders(name) if not partitions.hold(folder)]
+        return self._switch(name, self._write(name, rows, partitions.column, len(partitions.names)), kept)
 
     def merge(self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows together."""
         rows = self.scratch.materialize(rows)
-        touched = partition_values(rows, partition_by)
-        stored = self.read(name, touched, like=rows)
-        self.replace_partitions(name, combine(stored.unionByName(rows)), partition_by, touched)
+        touched = self.touched_by(rows, partition_by)
+        self.replace_partitions(name, combine(self.read_partitions(name, touched, rows).unionByName(rows)), touched)
 
     def load(self, name: str, screened: DataFrame, columns: Sequence[str], append: bool = False) -> DataFrame:
         """In one pass, write rows without an `error_code` to the table and the others to its quarantine."""
@@ -194,13 +194,9 @@ class Commit(Snapshot):
         switch(rejects_of(name), "verdict=rejected", screened.schema)
         return switch(name, "verdict=loaded", StructType([screened.schema[column] for column in columns]))
 
-    def written_partitions(self, name: str) -> set[str]:
-        """The partitions of a table that this commit has put rows in."""
-        return {_partition_of(folder) for folder in self._folders(name) if f"/write=v{self.version}-" in folder}
-
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
-        rows, partition_by = self.read(name), self._tables[name]["partition_by"]
+        rows, partition_by = self.read(name), self._partition_by(name)
         self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
     def clear(self, name: str, schema: StructType | None = None) -> None:
@@ -214,15 +210,28 @@ class Commit(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, values: Sequence[Any] | None = None
-    ) -> dict[str, Any]:
+    def _partition_by(self, name: str) -> str | None:
+        return self._tables[name]["partition_by"] if self.has(name) else None
+
+    def _partition(self, rows: DataFrame, column: str) -> Column:
+        """The month of a date or the range of an id. Nulls share partition 0."""
+        is_date = isinstance(rows.schema[column].dataType, DateType)
+        part = f"year({column}) * 100 + month({column})" if is_date else f"{column} DIV {self.range_width}"
+        return F.expr(f"coalesce({part}, 0) AS {_PART}")
+
+    def _lay_out(self, name: str, column: str) -> None:
+        """A table that was written whole is partitioned once, when a batch first needs a part of it."""
+        if self._folders(name) and self._partition_by(name) != column:
+            self.replace(name, self.read(name), column)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, at_most: int | None = None) -> dict:
         folder = self._new_folder(name)
         if partition_by:
-            if values is None or len(values) > FEW_PARTITIONS:
+            parted = rows.select("*", self._partition(rows, partition_by))
+            if at_most is None or at_most > FEW_PARTITIONS:
                 # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-                rows = rows.hint("rebalance", partition_by)
-            rows.write.partitionBy(partition_by).parquet(self._root.path(folder))
+                parted = parted.hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(self._root.path(folder))
             folders = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
         else:
             rows.write.parquet(self._root.path(folder))
@@ -233,7 +242,7 @@ class Commit(Snapshot):
         if kept and _layout(written) != _layout(self._tables[name]):
             raise ValueError(f"the new rows of {name} differ from the stored ones in columns or partitioning")
         self._tables[name] = {**written, "folders": kept + written["folders"]}
-        return self._read(name, written)
+        return self._read(written)
 
 
 def _layout(table: dict[str, Any]) -> tuple:

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import INVOICE, Sales
+from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.screening import accepted, rejected
 from tallyhouse.plans.loads.clients import client_rows
 from tallyhouse.plans.loads.employees import employee_rows
 from tallyhouse.plans.loads.sales import screen_table
-from tallyhouse.plans.settlement.incremental import SETTLED, merge_batch
+from tallyhouse.plans.settlement.incremental import merge_batch, merge_checked
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS
+from tallyhouse.plans.stored import is_warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs, unique_invoices, unique_lines
 from tallyhouse.sources.scratch import materialize
@@ -19,11 +21,14 @@ ACCEPTED = "accepted_invoice"
 
 
 def settlement_job(inputs: Inputs) -> StreamJob:
-    """Keeps `settled_invoice` current from streams of headers and lines. Prices and discounts are static."""
-    prices, discounts = inputs.read("prices"), inputs.read("discounts")
+    """Keeps `invoice` settled from streams of headers and lines, at static prices and rules or a warehouse's own."""
 
     def apply(commit: Commit, headers: DataFrame, lines: DataFrame) -> None:
-        merge_batch(commit, Sales(unique_invoices(headers), unique_lines(lines), prices, discounts))
+        if is_warehouse(commit):
+            merge_checked(commit, {INVOICE: headers, INVOICE_LINE: lines})
+        else:
+            prices = inputs.read("prices")
+            merge_batch(commit, Sales(unique_invoices(headers), unique_lines(lines), prices, inputs.read("discounts")))
 
     return StreamJob("settlement", ("invoices", "invoice_lines"), apply)
 
@@ -39,8 +44,11 @@ def intake_job(inputs: Inputs) -> StreamJob:
     def apply(commit: Commit, headers: DataFrame) -> None:
         new = first_arrivals(commit, "seen_invoice", unique_invoices(headers), "invoice_id")
         screened = screen_table(new, INVOICE, {"employee": employees, "client": clients})
-        typed = lookup_join(screened, clients, "client_id", "left")
-        commit.load(ACCEPTED, typed, [*INVOICE.columns, "client_type"], append=True)
+        typed = commit.scratch.materialize(lookup_join(screened, clients, "client_id", "left"))
+        touched = commit.touched_by(new, "invoice_id")
+        outputs = {ACCEPTED: accepted(typed).drop("error_code", "error_column"), rejects_of(ACCEPTED): rejected(typed)}
+        for name, rows in outputs.items():
+            commit.replace_partitions(name, commit.read_partitions(name, touched, like=rows).unionByName(rows), touched)
 
     return StreamJob("intake", ("invoices",), apply)
 
@@ -56,7 +64,7 @@ def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled invoices once all headers and lines have been replayed as two streams."""
     inputs = Inputs(spark, data_dir)
     store = settlement_job(inputs).replay(inputs, TableStore.temporary(spark))
-    return store.read(SETTLED).select("invoice_id", *SETTLED_COLUMNS)
+    return store.read(INVOICE.name).select("invoice_id", *SETTLED_COLUMNS)
 
 
 def stream_invoice_intake(spark: SparkSession, data_dir: str) -> DataFrame:

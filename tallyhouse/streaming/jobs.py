@@ -78,10 +78,14 @@ class StreamJob:
 def first_arrivals(commit: Commit, ledger: str, rows: DataFrame, key: str) -> DataFrame:
     """Of rows with a unique `key`, those that no earlier batch brought.
 
-    A copy may come months later, so no watermark could expire the rows seen. They are kept in the
-    table `ledger` instead of the executors' state, and a batch reads only the keys in its own runs of ids.
+    A copy may come months later, so no watermark could expire the keys seen. They are kept in the
+    table `ledger` instead of the executors' state, and a batch reads only those in its own ranges of ids.
     """
-    return commit.append_new(ledger, rows.withColumn("bucket", commit.bucket(key)), key, "bucket").drop("bucket")
+    touched = commit.touched_by(rows, key)
+    seen = commit.read_partitions(ledger, touched, like=rows.select(key))
+    new = commit.scratch.materialize(rows.join(seen, key, "left_anti"))
+    commit.replace_partitions(ledger, seen.union(new.select(key)), touched)
+    return new
 
 
 def _pack(rows: DataFrame, area: Folder, name: str, deliveries: int) -> None:

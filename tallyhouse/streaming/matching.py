@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.tables import Commit, TableStore, partition_values
+from tallyhouse.sources.tables import Commit, TableStore
 from tallyhouse.streaming.jobs import StreamJob
 
 MATCHES = "line_match"
@@ -21,15 +21,14 @@ MAX_LAG = "INTERVAL 24 HOURS"
 
 
 def _match_batch(commit: Commit, headers: DataFrame, lines: DataFrame) -> None:
-    bucket = commit.bucket("invoice_id").alias("bucket")
-    headers = headers.select("invoice_id", "recorded_at", bucket)
-    lines = lines.select("line_id", "invoice_id", "recorded_at", bucket)
-    buckets = partition_values(headers.select("bucket").union(lines.select("bucket")), "bucket")
-    commit.append_new(HEADERS, headers.distinct(), "invoice_id", "bucket")
+    headers = headers.select("invoice_id", "recorded_at")
+    lines = lines.select("line_id", "invoice_id", "recorded_at")
+    touched = commit.touched_by(headers.select("invoice_id").union(lines.select("invoice_id")), "invoice_id")
+    headers = commit.read_partitions(HEADERS, touched, like=headers).union(headers).distinct()
+    header_times = commit.replace_partitions(HEADERS, headers, touched).toDF("invoice_id", "header_at")
 
-    reported = commit.read(MATCHES, buckets, like=lines).select("line_id").where("line_id IS NOT NULL")
-    open_lines = lines.unionByName(commit.read(WAITING, buckets, like=lines)).dropDuplicates(["line_id"])
-    header_times = commit.read(HEADERS, buckets).selectExpr("invoice_id", "recorded_at AS header_at")
+    reported = commit.read_partitions(MATCHES, touched, like=lines).select("line_id").where("line_id IS NOT NULL")
+    open_lines = lines.unionByName(commit.read_partitions(WAITING, touched, like=lines)).dropDuplicates(["line_id"])
     paired = lookup_join(open_lines.join(reported, "line_id", "left_anti"), header_times, "invoice_id", "left")
     paired = commit.scratch.materialize(paired)
 
@@ -40,12 +39,12 @@ def _match_batch(commit: Commit, headers: DataFrame, lines: DataFrame) -> None:
         "line_id",
         f"if({matched}, 'matched', 'line_alone') AS status",
         f"if({matched}, (recorded_at - header_at) DIV INTERVAL 1 SECOND, NULL) AS lag_seconds",
-        "bucket",
     )
+    results = commit.read_partitions(MATCHES, touched, like=decided).union(decided)
     run_together(
         commit.spark,
-        lambda: commit.append(MATCHES, decided, "bucket"),
-        lambda: commit.replace_partitions(WAITING, paired.where(waits).drop("header_at"), "bucket", buckets),
+        lambda: commit.replace_partitions(MATCHES, results, touched),
+        lambda: commit.replace_partitions(WAITING, paired.where(waits).drop("header_at"), touched),
     )
 
 
@@ -67,12 +66,12 @@ def close_matching(store: TableStore, complete_through: str | None = None) -> Da
         accounted_for = commit.read(MATCHES).where("status != 'line_alone'").select("invoice_id").distinct()
         headers = commit.read(HEADERS).where(overdue).join(accounted_for, "invoice_id", "left_anti")
         lines_alone = waiting.where(overdue).selectExpr(
-            "invoice_id", "line_id", "'line_alone' AS status", "cast(NULL AS bigint) AS lag_seconds", "bucket"
+            "invoice_id", "line_id", "'line_alone' AS status", "cast(NULL AS bigint) AS lag_seconds"
         )
-        headers_alone = headers.selectExpr("invoice_id", "NULL", "'header_alone'", "NULL", "bucket")
-        commit.append(MATCHES, lines_alone.union(headers_alone), "bucket")
-        commit.replace(WAITING, waiting.where(~overdue), "bucket")
-    return store.read(MATCHES).drop("bucket")
+        headers_alone = headers.selectExpr("invoice_id", "NULL", "'header_alone'", "NULL")
+        commit.append(MATCHES, lines_alone.union(headers_alone))
+        commit.replace(WAITING, waiting.where(~overdue), "invoice_id")
+    return store.read(MATCHES)
 
 
 def stream_line_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import gross_sum
-from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.operators.joins import in_ranges_of, narrowed_to
 from tallyhouse.operators.mutations import upsert
 from tallyhouse.operators.screening import rejected
 from tallyhouse.plans.loads.products import product_rows
@@ -24,7 +24,7 @@ from tallyhouse.plans.settlement.pricing import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs, unique_invoices, unique_lines
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Commit, TableStore, partition_values, rejects_of
+from tallyhouse.sources.tables import Commit, TableStore
 from tallyhouse.streaming.jobs import StreamJob, first_arrivals
 
 DAILY_SALES = "daily_product_sales"
@@ -39,22 +39,24 @@ def daily_sales_job(inputs: Inputs) -> StreamJob:
     def add_up(totals: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("n_lines", "units", "n_unpriced"))
         money = gross_sum("gross_amount").alias("gross_amount")
-        return totals.groupBy("product_id", "invoice_date", "month").agg(*counts, money)
+        return totals.groupBy("product_id", "invoice_date").agg(*counts, money)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
         new = first_arrivals(commit, "seen_line", unique_lines(lines), "line_id")
-        headers = unique_invoices(narrowed_to(invoices, lines, "invoice_id"))
-        billed = billed_prices(narrowed_to(prices, lines, "product_id"))
+
+        def needed(table: DataFrame, key: str) -> DataFrame:
+            return narrowed_to(table.where(in_ranges_of(new, key, commit.range_width)), new, key)
+
+        headers, billed = unique_invoices(needed(invoices, "invoice_id")), billed_prices(needed(prices, "product_id"))
         totals = at_billed_prices(sold_lines(new, headers), billed, how="left").selectExpr(
             "product_id",
             "invoice_date",
-            "trunc(invoice_date, 'month') AS month",
             "1 AS n_lines",
             "quantity AS units",
             "int(gross_amount IS NULL) AS n_unpriced",
             "gross_amount",
         )
-        commit.merge(DAILY_SALES, add_up(totals), "month", add_up)
+        commit.merge(DAILY_SALES, add_up(totals), "invoice_date", add_up)
 
     return StreamJob("daily_sales", ("invoice_lines",), apply)
 
@@ -74,10 +76,9 @@ def latest_prices_job(_: Inputs) -> StreamJob:
         )
 
     def apply(commit: Commit, changed: DataFrame) -> None:
-        changed = changed.withColumn("bucket", commit.bucket("product_id"))
-        buckets = partition_values(changed, "bucket")
-        stored = commit.read(LATEST_PRICES, buckets, like=changed)
-        commit.replace_partitions(LATEST_PRICES, upsert(stored, changed, "product_id"), "bucket", buckets)
+        touched = commit.touched_by(changed, "product_id")
+        stored = commit.read_partitions(LATEST_PRICES, touched, like=changed)
+        commit.replace_partitions(LATEST_PRICES, upsert(stored, changed, "product_id"), touched)
 
     return StreamJob("latest_prices", ("prices",), apply, aggregate=newest)
 
@@ -87,7 +88,7 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
     products = materialize(product_rows(inputs).select("product_id"))
 
     def add_up(figures: DataFrame) -> DataFrame:
-        return figures.groupBy("product_id", "week_start", "month").agg(
+        return figures.groupBy("product_id", "week_start").agg(
             F.sum("n_records").alias("n_records"),
             F.sum("total_quantity").alias("total_quantity"),
             F.min("min_quantity").alias("min_quantity"),
@@ -101,7 +102,6 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
         figures = records.withColumn("week_start", week_start(F.col("stock_time"))).selectExpr(
             "product_id",
             "week_start",
-            "trunc(week_start, 'month') AS month",
             "1 AS n_records",
             "quantity AS total_quantity",
             "quantity AS min_quantity",
@@ -110,8 +110,8 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
         )
         run_together(
             commit.spark,
-            lambda: commit.merge(WEEKLY_STOCK, add_up(figures), "month", add_up),
-            lambda: commit.append(rejects_of(WEEKLY_STOCK), rejected(screened)),
+            lambda: commit.merge(WEEKLY_STOCK, add_up(figures), "week_start", add_up),
+            lambda: commit.quarantine(WEEKLY_STOCK, rejected(screened)),
         )
 
     return StreamJob("weekly_stock", ("stock_file",), apply)
@@ -120,16 +120,16 @@ def weekly_stock_job(inputs: Inputs) -> StreamJob:
 def stream_daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and gross sales per product and invoice date, once all lines have been replayed as a stream."""
     inputs = Inputs(spark, data_dir)
-    return daily_sales_job(inputs).replay(inputs, TableStore.temporary(spark)).read(DAILY_SALES).drop("month")
+    return daily_sales_job(inputs).replay(inputs, TableStore.temporary(spark)).read(DAILY_SALES)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest price, once all entries have been replayed. A back-dated entry never displaces it."""
     inputs = Inputs(spark, data_dir)
-    return latest_prices_job(inputs).replay(inputs, TableStore.temporary(spark)).read(LATEST_PRICES).drop("bucket")
+    return latest_prices_job(inputs).replay(inputs, TableStore.temporary(spark)).read(LATEST_PRICES)
 
 
 def stream_stock_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock figures per product and week of the time written in each record, once all files have landed."""
     inputs = Inputs(spark, data_dir)
-    return weekly_stock_job(inputs).replay(inputs, TableStore.temporary(spark)).read(WEEKLY_STOCK).drop("month")
+    return weekly_stock_job(inputs).replay(inputs, TableStore.temporary(spark)).read(WEEKLY_STOCK)

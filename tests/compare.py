@@ -1,13 +1,14 @@
 """Comparing a job's result with what plain SQL gives on DuckDB."""
 
-import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.inputs import SCHEMAS
@@ -48,9 +49,20 @@ def assert_matches_sql(df: DataFrame, data_dir: str, name: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once the frame has been collected, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of the frames written meanwhile, which a job's result, being read back, no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:

@@ -32,7 +32,7 @@ def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
 
 
 def write_inputs(folder: Path, base: str | None = None, **rows: list[tuple]) -> str:
-    """Write all ten inputs: the given rows, after those in the folder `base` if there is one."""
+    """Write all inputs: the given rows, after those in the folder `base` if there is one."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
         table = arrow_table(ddl, rows.get(name, []))

@@ -2,18 +2,39 @@
 
 import pytest
 
-from tallyhouse.plans.loads import calendar, clients, employees, geography, products, sales, staging, stock
+from tallyhouse.plans.loads import (
+    calendar,
+    clients,
+    employees,
+    geography,
+    history,
+    products,
+    retries,
+    sales,
+    staging,
+    stock,
+)
 from tallyhouse.plans.models import baskets, demand
 from tallyhouse.plans.quality import checks, reconciliation
 from tallyhouse.plans.reports import discounts, prices, revenue
 from tallyhouse.plans.reports import products as product_reports
 from tallyhouse.plans.reports import stock as stock_reports
-from tallyhouse.plans.settlement import audits, incremental, previews, pricing, restatement, settle, steps, views
-from tallyhouse.plans.warehouse import build, exports, maintenance
+from tallyhouse.plans.settlement import (
+    audits,
+    incremental,
+    previews,
+    pricing,
+    restatement,
+    rule_changes,
+    settle,
+    steps,
+    views,
+)
+from tallyhouse.plans.warehouse import build, exports, maintenance, updates
 from tallyhouse.streaming import invoices as invoice_streams
 from tallyhouse.streaming import matching
 from tallyhouse.streaming import products as product_streams
-from tests.compare import assert_matches_sql, plan_of, rows
+from tests.compare import assert_matches_sql, plan_of, rows, written_plans
 
 JOBS = [
     settle.settle_invoices,
@@ -29,6 +50,7 @@ JOBS = [
     steps.resume_settlement,
     incremental.settle_increment,
     restatement.reprice_backdated,
+    rule_changes.restate_discounts,
     previews.invoices_to_purge,
     previews.lines_to_purge,
     previews.invoices_after_pricing,
@@ -51,9 +73,12 @@ JOBS = [
     clients.read_clients_xml,
     clients.load_clients,
     clients.upsert_clients,
+    history.client_history,
+    history.place_sales_by_residence,
     calendar.build_calendar,
     calendar.load_calendar,
     sales.load_sales,
+    retries.retry_quarantine,
     sales.number_invoice_lines,
     staging.staged_employees,
     staging.staged_products,
@@ -70,6 +95,8 @@ JOBS = [
     maintenance.append_prices,
     exports.export_sales_lines,
     exports.append_to_database,
+    exports.refresh_database_dimensions,
+    updates.settle_warehouse,
     revenue.revenue_by_geography,
     revenue.revenue_by_period,
     revenue.revenue_by_day_kind,
@@ -102,9 +129,10 @@ JOBS = [
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_equals_its_sql(spark, odd_dir, job):
-    result = job(spark, odd_dir)
+    with written_plans() as plans:
+        result = job(spark, odd_dir)
     assert_matches_sql(result, odd_dir, job.__name__)
-    plan = plan_of(result)
+    plan = "".join([*plans, plan_of(result)])
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 

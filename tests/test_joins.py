@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import TimeSlots, asof_join, best_match, interval_join, lookup_join
+from tallyhouse.operators.joins import TimeSlots, asof_join, best_match, in_ranges_of, interval_join, lookup_join
 from tests.compare import plan_of, rows
 from tests.inputs import frame
 
@@ -79,3 +79,21 @@ def test_lookup_join_splits_a_hot_key_where_a_plain_join_does_not(spark, at_scal
 
     assert splits(lookup_join(facts, lookup, "k"))
     assert not splits(facts.join(lookup, "k"))
+
+
+def test_asof_join_splits_a_product_with_half_of_all_sales(spark, at_scale):
+    day = "DATE '2020-01-01'"
+    sales = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS k", f"{day} + 1 + int(id % 99) AS day", "xxhash64(id) AS n"
+    )
+    prices = spark.range(120_000).selectExpr("id DIV 2 AS k", f"{day} + int(id % 2) AS since", "id % 2 AS v")
+    summed = asof_join(sales, prices, ["k"], "day", "since", one_per_date=True).agg(F.sum("v"), F.max("n"))
+    assert summed.collect()[0][0] == 60_000 and "skew=true" in plan_of(summed)
+
+
+def test_the_ranges_of_a_batch_pass_its_keys_and_reach_the_scan(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/t")
+    table, batch = spark.read.parquet(f"{tmp_path}/t"), frame(spark, "id bigint", [(1,), (3,), (12,), (900,), (None,)])
+    near = table.where(in_ranges_of(batch, "id", width=10, max_ranges=2))
+    assert rows(near) == list(zip([*range(1, 13), 900])) and "GreaterThanOrEqual(id,1)" in plan_of(near)
+    assert table.where(in_ranges_of(batch.limit(0), "id", width=10)).isEmpty()

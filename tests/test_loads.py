@@ -5,9 +5,10 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.operators.screening import RejectedRowError
-from tallyhouse.plans.loads.clients import CURRENT, merge_clients, refresh_clients
+from tallyhouse.plans.loads.clients import merge_clients, refresh_clients
 from tallyhouse.plans.loads.employees import append_employees, refresh_employees
 from tallyhouse.plans.loads.geography import refresh_geography
+from tallyhouse.plans.loads.history import merge_history
 from tallyhouse.plans.loads.sales import refresh_sales, sales_verdicts
 from tallyhouse.plans.loads.stock import append_stock
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
@@ -127,4 +128,17 @@ def test_an_older_export_never_displaces_a_newer_one_however_often_it_comes(spar
         (1, "New", datetime(2020, 1, 1), datetime(2021, 1, 1)),
         (2, "Kept", datetime(2020, 1, 1), datetime(2020, 1, 1)),
     ]
-    assert rows(store.read(rejects_of(CURRENT)), "file_name") == [("new.xml",), ("old.xml",)]
+    assert rows(store.read(rejects_of("client")), "file_name") == [("new.xml",), ("old.xml",)]
+
+
+def test_a_late_export_takes_its_place_in_the_history(spark, store, geography):
+    names = {2020: "Ana", 2022: "Ana", 2021: "Anna"}
+    for year in (*names, 2021):
+        document = export(f"{year}.xml", customer(1, names[year]), at=f"{year}-01-01 00:00:00")
+        with store.commit() as commit:
+            history = merge_history(commit, frame(spark, SCHEMAS["customer_xml"], [document]), geography)
+    assert rows(history.selectExpr("version", "client_name", "year(valid_from)", "year(valid_to)")) == [
+        (1, "Ana", 2020, 2021),
+        (2, "Anna", 2021, 2022),
+        (3, "Ana", 2022, None),
+    ]

@@ -1,17 +1,22 @@
 """Settlement on an example small enough to work out by hand."""
 
 from datetime import date
+from unittest.mock import patch
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tallyhouse.model import Sales
-from tallyhouse.plans.settlement import incremental, restatement, steps
+from tallyhouse.plans.reports.discounts import discount_rule_cost
+from tallyhouse.plans.settlement import incremental, previews, restatement, rule_changes, steps
 from tallyhouse.plans.settlement.pricing import gross_amounts, invoice_amounts
-from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, run_settlement, settle
+from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, run_settlement, settle, settle_invoices
 from tallyhouse.plans.settlement.views import register_views
+from tallyhouse.plans.warehouse.exports import export_sales_lines
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import TableStore
-from tests.compare import plan_of, rows
+from tests.compare import plan_of, rows, written_plans
 from tests.failures import StoppedError, stop_at_commit
 from tests.inputs import invoice, line, price, write_inputs
 
@@ -58,9 +63,9 @@ REMAINING_LINES = [row[:4] for row in LINES if row[1] != 1]
 def example(spark, tmp_path):
     """Makes inputs with the example's prices and rules, and by default all its invoices, sent twice."""
 
-    def make(name: str = "all", headers=HEADERS * 2, lines=LINES * 2, prices=PRICES) -> Inputs:
+    def make(name: str = "all", headers=HEADERS * 2, lines=LINES * 2, prices=PRICES, **more) -> Inputs:
         tables = {"invoices": headers, "invoice_lines": lines, "prices": prices, "discounts": DISCOUNTS}
-        return Inputs(spark, write_inputs(tmp_path / name, **tables))
+        return Inputs(spark, write_inputs(tmp_path / name, **tables, **more))
 
     return make
 
@@ -106,11 +111,47 @@ def test_increments_add_up_and_leave_other_partitions_alone(example, store):
     far_away = invoice(5 * 2**20, None, amount=1)
     first, second = example("first", [far_away, *HEADERS[::2]], LINES[::2]), example("second", HEADERS[1::2], LINES[1:])
     incremental.run_increment(first, store)
-    untouched = store.snapshot().locations(incremental.SETTLED)[1]
+    untouched = store.snapshot().locations("invoice")[1]
 
     for _ in range(2):
         assert figures(incremental.run_increment(second, store)) == [*SETTLED, (far_away[0], 1, None, None, 1)]
-        assert untouched in store.snapshot().locations(incremental.SETTLED)
+        assert untouched in store.snapshot().locations("invoice")
+
+
+def test_a_late_line_changes_the_table_of_a_whole_settlement(example, store):
+    run_settlement(example(), store)
+    settled = incremental.run_increment(example("late", [], [line(999, 4, 1, 8)]), store)
+    assert figures(settled) == [(4, 100, 1, 90, 90) if row[0] == 4 else row for row in SETTLED]
+    assert rows(store.read("invoice_line")) == [*REMAINING_LINES, (999, 4, 1, 8)]
+
+
+def test_a_batch_reads_and_writes_as_much_with_ten_times_the_history(spark, example, tmp_path):
+    def rows_handled(history: int) -> int:
+        store = TableStore(spark, str(tmp_path / f"store{history}"), range_width=100)
+        headers, lines = zip(*((invoice(n, "2020-06-01"), line(n, n, 1, 1)) for n in range(history)))
+        incremental.run_increment(example(f"history{history}", headers, lines), store)
+        batch = example("batch", [invoice(10**6, "2020-06-01")], [line(10**6, 10**6, 1, 1), line(10**6 + 1, 150, 1, 1)])
+        # Whatever is written is also read back.
+        with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+            with store.commit() as commit:
+                incremental.merge_batch(commit, batch.sales())
+        folders = {path for call in read.call_args_list for path in call.args[1:] if store.root.location in path}
+        return sum(ds.dataset(folder.removeprefix("file:")).count_rows() for folder in folders)
+
+    assert 0 < rows_handled(300) == rows_handled(3000) < 700
+
+
+def test_a_withdrawn_rule_leaves_no_trace_and_an_older_change_cannot_bring_it_back(example, store):
+    def change(number: int, pct: int | None) -> Inputs:
+        new_state = (number, 7, "2020-06-01", None, pct, 0, f"2021-0{number}-01 00:00:00")
+        return example(f"change{number}", discount_changes=[new_state])
+
+    incremental.run_increment(example(), store)
+    granted = rule_changes.run_rule_changes(change(1, 50), store)
+    assert rows(granted, "invoice_id", "old_discount_id", "difference") == [(8, 2, -135), (10, 2, -36), (11, 3, -3)]
+    assert rule_changes.run_rule_changes(change(3, None), store).count() == 3
+    assert rule_changes.run_rule_changes(change(2, 60), store).isEmpty()
+    assert_settled(store)
 
 
 def test_a_back_dated_price_restates_only_its_invoices_and_only_once(example, store):
@@ -139,3 +180,12 @@ def test_pricing_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark,
     plan = plan_of(invoice_amounts(spark, small_dir))
     assert "recorded_at" not in plan and "client_id" not in plan
     assert "IsNotNull(quantity)" in plan and "IsNotNull(unit_price)" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [settle_invoices, previews.invoices_after_discounting, discount_rule_cost, export_sales_lines]
+)
+def test_a_job_prices_the_lines_once(spark, small_dir, job):
+    with written_plans() as plans:
+        result = job(spark, small_dir)
+    assert "".join([*plans, plan_of(result)]).count("lead(effective_date") == 1

@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans.settlement.incremental import SETTLED
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.tables import rejects_of
@@ -37,6 +36,9 @@ def feed(spark, store, tmp_path):
             for name, arrived in arrivals.items():
                 pq.write_table(arrow_table(SCHEMAS[name], arrived), folders[name] / f"{next(file_numbers)}.parquet")
             job.start(inputs.relocated(**folders), store).awaitTermination()
+            # However many batches have come, each partition is one folder.
+            for table in store.snapshot().state["tables"].values():
+                assert len({folder.partition("/part=")[2] for folder in table["folders"]}) == len(table["folders"])
 
         return deliver
 
@@ -46,11 +48,11 @@ def feed(spark, store, tmp_path):
 def test_a_late_return_takes_a_provisional_discount_away(feed, store):
     deliver = feed(invoices.settlement_job)
     deliver(invoice_lines=[line(1, 1, 1, 10)])
-    assert store.read(SETTLED).isEmpty()
+    assert store.read("invoice").isEmpty()
     deliver(invoices=[invoice(1, DAY)], invoice_lines=[line(1, 1, 1, 10)])
-    assert rows(store.read(SETTLED), "amount", "discount_id", "total_amount") == [(100, 1, 50)]
+    assert rows(store.read("invoice"), "amount", "discount_id", "total_amount") == [(100, 1, 50)]
     deliver(invoices=[invoice(1, DAY)], invoice_lines=[line(2, 1, 1, -1)])
-    assert rows(store.read(SETTLED), "amount", "discount_id", "total_amount") == [(90, None, 90)]
+    assert rows(store.read("invoice"), "amount", "discount_id", "total_amount") == [(90, None, 90)]
 
 
 def test_a_header_sent_again_is_taken_in_once(feed, store):

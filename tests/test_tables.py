@@ -31,17 +31,27 @@ def test_the_second_of_two_writers_fails(spark, store):
 
 
 def test_replacing_partitions_leaves_the_other_folders_alone(spark, store):
+    far = 2**60
     with store.commit() as commit:
-        commit.replace("t", frame(spark, "p string, n int", [("01", 1), ("a/b", 2), ("c", 3)]), "p")
+        commit.replace("t", frame(spark, "id bigint, n int", [(-far, 1), (None, 2), (far, 3)]), "id")
     before = store.snapshot()
     with store.commit() as commit:
-        commit.replace_partitions("t", frame(spark, "p string, n int", [("a/b", 20)]), "p", ["a/b", "c"])
+        touched = commit.touched_by(frame(spark, "id bigint", [(None,), (far,)]), "id")
+        assert rows(commit.read_partitions("t", touched), "n") == [(2,), (3,)]
+        commit.replace_partitions("t", frame(spark, "id bigint, n int", [(None, 20)]), touched)
 
-    assert rows(store.read("t")) == [("01", 1), ("a/b", 20)]
+    assert rows(store.read("t")) == [(None, 20), (-far, 1)]
     assert store.snapshot().locations("t")[0] == before.locations("t")[0]
     assert before.read("t").count() == 3
 
 
+def test_a_reopened_store_finds_the_latest_of_many_commits(spark, store):
+    for number in range(1, 20):
+        with store.commit() as commit:
+            commit.notes["number"] = number
+        assert TableStore(spark, store.root.location).snapshot().notes == {"number": number}
+
+
 def test_an_append_must_match_the_stored_columns(spark, store):
     with pytest.raises(ValueError, match="differ"), store.commit() as commit:
         commit.append("t", spark.range(1))
@@ -68,6 +78,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_closed(spark):
     assert not path.exists()
 
 
+def test_a_pass_of_a_loop_frees_the_one_before(spark):
+    with Scratch(spark) as scratch:
+        first = scratch.materialize(spark.range(3))
+        path = Path(first.inputFiles()[0].removeprefix("file://"))
+        second = scratch.materialize(first.where("id > 0"), replacing=first)
+        assert not path.exists() and second.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

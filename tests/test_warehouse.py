@@ -6,11 +6,14 @@ from tallyhouse.model import CALENDAR, DISCOUNT, PRICE, PRODUCT, TABLES
 from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.reports.revenue import revenue_by_geography
 from tallyhouse.plans.reports.stock import stock_against_sales
+from tallyhouse.plans.settlement.views import register_views
+from tallyhouse.plans.stored import stored_sales
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
-from tallyhouse.plans.warehouse.exports import SALES_LINES, run_export
+from tallyhouse.plans.warehouse.exports import run_export
 from tallyhouse.plans.warehouse.integrity import stored_violations
 from tallyhouse.plans.warehouse.maintenance import append_rows, run_clear
+from tallyhouse.plans.warehouse.views import view_definitions
 from tallyhouse.sources.inputs import EXTRACTS, Inputs
 from tallyhouse.sources.tables import TableStore
 from tests.compare import assert_matches_sql, plan_of, rows
@@ -27,7 +30,7 @@ def warehouse(spark):
 
 def test_a_new_warehouse_has_ten_empty_typed_tables_with_their_constraints(spark, warehouse):
     listed = spark.sql(f"SHOW TABLES IN {warehouse.name}").where("NOT isTemporary")
-    assert rows(listed, "tableName") == sorted(zip(TABLES))
+    assert rows(listed, "tableName") == sorted(zip([*TABLES, *view_definitions(warehouse.name)]))
     assert all(warehouse.table(name).schema == table.schema for name, table in TABLES.items())
     assert rows(warehouse.control_totals(), "n_rows", "key_sum") == [(0, 0)] * 10
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {warehouse.name}.client").collect())
@@ -46,7 +49,10 @@ def test_a_build_from_the_original_files_survives_a_stop_and_repeats(spark, odd_
 
     stored = {name: reopened.table(name) for name in TABLES}
     assert rows(stored_violations(reopened.store.snapshot())) == []
-    assert rows(spark.sql("SELECT * FROM invoice_totals")) == rows(stored["invoice"], "invoice_id", "total_amount")
+    assert rows(reopened.table("invoice_totals")) == rows(stored["invoice"], "invoice_id", "total_amount")
+    register_views(stored_sales(reopened.store.snapshot()))
+    for view in view_definitions("reopened"):
+        assert rows(spark.newSession().sql(f"SELECT * FROM reopened.{view}")) == rows(spark.table(view))
     assert_matches_sql(run_build(Inputs(spark, odd_dir), reopened), odd_dir, "build_warehouse")
 
     with pytest.raises(RejectedRowError, match="duplicate_key in calendar_date"):
@@ -109,14 +115,16 @@ def test_clearing_refuses_to_leave_orphans_and_keeps_the_schema(spark, warehouse
     assert warehouse.table("price").isEmpty()
 
 
-def test_exporting_one_month_replaces_that_month_only(spark, store, tmp_path):
-    def inputs(quantity):
+def test_exporting_one_month_replaces_that_month_only_for_any_reader(spark, tmp_path):
+    def inputs(quantity, n_lines=3):
         headers = [invoice(n, day, amount=1) for n, day in enumerate(["2020-01-31", "2020-02-01", None])]
-        lines = [line(n, n, 1, quantity) for n in range(3)]
+        lines = [line(n, n, 1, quantity) for n in range(n_lines)]
         return Inputs(spark, write_inputs(tmp_path / str(quantity), invoices=headers, invoice_lines=lines))
 
-    run_export(inputs(1), store)
-    exported = run_export(inputs(2), store, month="2020-02")
+    target = str(tmp_path / "export")
+    run_export(inputs(1), target)
+    run_export(inputs(2), target, month="2020-02")
+    exported = spark.read.parquet(target)
     assert rows(exported, "invoice_month", "quantity") == [("2020-01", 1), ("2020-02", 2), ("undated", 1)]
-    folders = sorted(location.rpartition("/")[2] for location in store.snapshot().locations(SALES_LINES))
-    assert folders == ["invoice_month=2020-01", "invoice_month=2020-02", "invoice_month=undated"]
+    run_export(inputs(3, n_lines=0), target, month="2020-01")
+    assert sorted(pq.read_table(target)["invoice_month"].to_pylist()) == ["2020-02", "undated"]
