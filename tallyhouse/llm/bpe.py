@@ -8,6 +8,7 @@
 """
 
 import os
+from collections.abc import Callable
 from functools import lru_cache, partial
 
 import numpy as np
@@ -25,7 +26,7 @@ from tallyhouse.sources.folders import Folder
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 HASH_WINDOW = 8
-ENCODING_SLICE_BYTES = 1 << 20
+ENCODING_SLICE_BYTES = 1 << 19
 # A shared chunk is at most this many times the mean size, which bounds the bytes that are broadcast.
 LONGEST_SHARED = 4
 
@@ -49,16 +50,22 @@ class ChunkedBpe:
         A null text has no tokens. Special tokens that stand in a text keep their ids. Document ids play no
         part, so null and repeated ones pass through.
         """
-        shared = self.shared_chunks(docs).toArrow()
-        encode = partial(
-            _encode, definition=self._definition, shared=self._broadcast(shared), chunk_bytes=self._chunk_bytes
-        )
-        return docs.select(id_of(), per_text(encode, "array<int>", text_of(), limit=ENCODING_SLICE_BYTES).alias("ids"))
+        ids = per_text(self.encoder(docs), "array<int>", text_of(), limit=ENCODING_SLICE_BYTES)
+        return docs.select(id_of(), ids.alias("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The text of a column of token ids; empty for null. An id outside the vocabulary is an error."""
+        return per_text(self.decoder(), "string", F.coalesce(ids, F.array()))
+
+    def encoder(self, docs: DataFrame) -> Callable[[pa.Array], pa.ListArray]:
+        """What `encode` runs on each slice, for work that goes on with the ids in the same Python worker."""
+        shared = self._broadcast(self.shared_chunks(docs).toArrow().combine_chunks())
+        return partial(_encode, definition=self._definition, shared=shared, chunk_bytes=self._chunk_bytes)
+
+    def decoder(self) -> Callable[[pa.ListArray], pa.Array]:
+        """What `decode` runs on each slice."""
         definition = self._definition
-        return per_text(lambda rows: _vocabulary(definition).decode(rows), "string", F.coalesce(ids, F.array()))
+        return lambda ids: _vocabulary(definition).decode(ids)
 
     def shared_chunks(self, docs: DataFrame) -> DataFrame:
         """The repeated chunks that save the most work, each `chunk` with its `ids`. Only hashes are counted."""

@@ -1,13 +1,15 @@
 """Each corpus operator applied to the whole tables in a folder, with digests in place of bulky results."""
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc
-from tallyhouse.llm.bpe import ChunkedBpe
+from tallyhouse.llm.bpe import ENCODING_SLICE_BYTES, ChunkedBpe
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard import jaccard_classes
 from tallyhouse.llm.language_id import LanguageIdentifier
@@ -15,7 +17,7 @@ from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.quality_rules import BASE_RULES, judge_quality
 from tallyhouse.llm.repeats import find_repeats
-from tallyhouse.llm.tasks import per_text
+from tallyhouse.llm.tasks import id_of, per_text, struct_of, text_of
 from tallyhouse.llm.toxicity import ToxicityClassifier
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -91,13 +93,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids as little-endian words and of the decoded text, and `ids`."""
     bpe = ChunkedBpe(docs.sparkSession)
-    return bpe.encode(docs).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        per_text(_ids_sha256, "string", F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
-        "ids",
+    digests = per_text(
+        partial(_round_trip, encode=bpe.encoder(docs), decode=bpe.decoder()),
+        "n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>",
+        text_of(),
+        limit=ENCODING_SLICE_BYTES,
     )
+    return docs.select(id_of(), digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +138,11 @@ def _classified(spark: SparkSession, data_dir: str, classifier: type, label: str
     return classifier.fit(docs, labels).score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _ids_sha256(rows: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
+def _round_trip(texts: pa.Array, encode: Callable, decode: Callable) -> pa.StructArray:
+    ids = encode(texts)
+    return struct_of(
+        n_tokens=ids.value_lengths().cast(pa.int64()),
+        ids_sha256=[hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],
+        decoded_sha256=[hashlib.sha256(text.as_buffer()).hexdigest() for text in decode(ids)],
+        ids=ids,
+    )

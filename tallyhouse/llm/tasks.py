@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -44,10 +45,13 @@ def per_text(
 ) -> Column:
     """A column that `function` computes from slices of the texts and of the `others`."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0], limit)]
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _task_memory():
+            for columns in batches if has_others else zip(batches):
+                for rows in slices(columns[0], limit):
+                    yield function(*(column[rows] for column in columns))
 
+    has_others = bool(others)
     _ship_library()
     # Unless it is marked so, Spark copies the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text, *others)
@@ -60,8 +64,12 @@ def struct_of(**fields) -> pa.StructArray:
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
+    def apply(batches):
+        with _task_memory():
+            yield from function(batches)
+
     _ship_library()
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -87,6 +95,15 @@ def map_groups(
     return map_batches(df.repartition(key).sortWithinPartitions(key), apply, schema)
 
 
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Reuse freed memory during a task, and give Arrow's back before the worker goes idle."""
+    # Freeing one large block makes glibc keep smaller ones, instead of faulting in new pages for every array.
+    np.empty(16 << 20, np.uint8)
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_library() -> None:
     _ship_to(SparkSession.active().sparkContext.applicationId)
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import DEFAULT_VOCABULARY, ChunkedBpe
-from tallyhouse.llm.queries import token_digests
+from tallyhouse.llm.queries import encode_and_decode, token_digests
 from tallyhouse.llm.vocabulary import Vocabulary
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
@@ -59,7 +59,8 @@ def test_a_passage_is_cut_alike_wherever_it_stands_and_encoded_once(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_tables_without_a_token(spark, rows):
-    assert [row.ids for row in ChunkedBpe(spark).encode(documents(spark, rows)).collect()] == [[]] * len(rows)
+    nothing = hashlib.sha256().hexdigest()
+    assert encode_and_decode(documents(spark, rows)).collect() == [(1, 0, nothing, nothing, [])] * len(rows)
 
 
 def test_another_kind_of_vocabulary_is_refused():
