@@ -24,6 +24,7 @@ from tallyhouse.sources.tables import Commit, Partitions, TableStore
 
 INCOMING_INVOICES = "incoming_invoice"
 PURGED_LINES = "purged_line"
+RULE_CHANGES = "discount_change"
 
 
 def merge_batch(commit: Commit, batch: Sales) -> None:
@@ -31,8 +32,11 @@ def merge_batch(commit: Commit, batch: Sales) -> None:
 
     Headers are also kept as they came, and the lines of purged invoices are set aside. So a line can wait for
     its header, a purged invoice can come back, no provisional discount carries over, and a row sent again
-    changes nothing. An invoice that a whole settlement stored starts from its stored values.
+    changes nothing. An invoice that a whole settlement stored starts from its stored values. Once rules have
+    been changed in the store, its own apply instead of the batch's.
     """
+    if commit.has(RULE_CHANGES):
+        batch = batch._replace(discounts=commit.read(DISCOUNT.name))
     nearby = commit.touched_by(batch.invoices.select(INVOICE.key).union(batch.lines.select(INVOICE.key)), INVOICE.key)
 
     def received_lines(partitions: Partitions) -> DataFrame:

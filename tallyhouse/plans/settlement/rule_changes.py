@@ -10,13 +10,12 @@ from tallyhouse.operators.mutations import update_from, upsert
 from tallyhouse.operators.screening import require_no_rejects
 from tallyhouse.plans.loads.sales import screen_table
 from tallyhouse.plans.settlement.discounts import apply_best_discount, eligible_rules
-from tallyhouse.plans.settlement.incremental import INCOMING_INVOICES, merge_batch
+from tallyhouse.plans.settlement.incremental import INCOMING_INVOICES, RULE_CHANGES, merge_batch
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, without_settled_values
 from tallyhouse.plans.stored import is_warehouse
 from tallyhouse.sources.inputs import Inputs, recorded_before
 from tallyhouse.sources.tables import Commit, Partitions, TableStore
 
-LATEST_CHANGES = "discount_change"
 RESTATEMENTS = "discount_restatement"
 _DISCOUNT_COLUMNS = ["discount_id", "discounted_amount"]
 
@@ -26,9 +25,9 @@ def merge_rule_changes(commit: Commit, rules: DataFrame, changes: DataFrame) ->
 
     The latest change of each rule is remembered, so changes may come in any order and again.
     """
-    known = commit.read(LATEST_CHANGES, like=changes).unionByName(changes).where("discount_id IS NOT NULL")
+    known = commit.read(RULE_CHANGES, like=changes).unionByName(changes).where("discount_id IS NOT NULL")
     latest = best_match(known, DISCOUNT.key, [F.desc("recorded_at"), F.desc("change_id")])
-    latest = commit.replace(LATEST_CHANGES, latest)
+    latest = commit.replace(RULE_CHANGES, latest)
     return commit.replace(DISCOUNT.name, upsert(rules, latest.select(DISCOUNT.columns), DISCOUNT.key))
 
 
@@ -57,8 +56,8 @@ def restate_discounts(spark: SparkSession, data_dir: str, cutoff: str = "2024-07
     """The invoices, settled under the rules known before `cutoff`, whose discount or total the later changes alter."""
     inputs, store, early = Inputs(spark, data_dir), TableStore.temporary(spark), recorded_before(cutoff)
     with store.commit() as commit:
-        rules = merge_rule_changes(commit, inputs.read("discounts"), inputs.read("discount_changes").where(early))
-        merge_batch(commit, inputs.sales()._replace(discounts=rules))
+        merge_rule_changes(commit, inputs.read("discounts"), inputs.read("discount_changes").where(early))
+        merge_batch(commit, inputs.sales())
     return run_rule_changes(inputs.where(~early, "discount_changes"), store)
 
 

@@ -11,15 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.plain_sql import plain_sql
-from tallyhouse.sources.inputs import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query over the inputs in a folder, each visible as a view of its name."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
