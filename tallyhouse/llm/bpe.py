@@ -38,7 +38,9 @@ class ChunkedBpe:
     `chunk_bytes`, and at most `shared_chunks` of them are broadcast; neither number changes a result.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, chunk_bytes: int = 256, shared_chunks: int = 32768):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, chunk_bytes: int = 256, shared_chunks: int = 32768
+    ):
         folder, name = os.path.split(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         self._broadcast = spark.sparkContext.broadcast
         self._definition = self._broadcast(Folder(spark, folder or ".").read_text(name))

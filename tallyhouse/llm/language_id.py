@@ -107,6 +107,7 @@ def _excerpts(docs: DataFrame, sample_rows: int) -> pa.Table:
     size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     rank = (F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * size).alias("rank")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    drawn = usable.where(rank < sample_rows).select("lang", rank, F.substring("text", start, EXCERPT_CHARACTERS).alias("text"))
+    excerpt = F.substring("text", start, EXCERPT_CHARACTERS).alias("text")
+    drawn = usable.where(rank < sample_rows).select("lang", rank, excerpt)
     sample = drawn.distinct().orderBy("rank", "lang").limit(sample_rows).toArrow()
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])

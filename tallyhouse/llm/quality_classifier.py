@@ -76,7 +76,8 @@ class QualityClassifier:
         the classes weighted as they occur among the labels. Without any label, every text scores a half.
         """
         words, sample = WordVectors.learn(docs), labelled_sample(docs, labels, sample_rows, sample_bytes)
-        texts, classes, weights = sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["weight"].to_numpy()
+        texts = sample["text"].combine_chunks()
+        classes, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
         inputs = np.concatenate([words.pool(texts[rows]) for rows in (slice(0), *slices(texts))])
 
         def train(rows: np.ndarray | slice) -> Network:
@@ -92,7 +93,8 @@ class QualityClassifier:
 
         Texts without words, null ones included, all get the score of the zero vector. Only the text counts.
         """
-        return docs.select(id_of(), per_text(self._probabilities, "double", text_of(), limit=SLICE_BYTES).alias("score"))
+        score = per_text(self._probabilities, "double", text_of(), limit=SLICE_BYTES)
+        return docs.select(id_of(), score.alias("score"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         return pa.array(sigmoid(self.network.logits(self.words.pool(texts)) / self.temperature))

@@ -57,7 +57,8 @@ class WordVectors:
                             np.add.at(sums, cells + place[neighbours], sign[neighbours])
             yield pa.record_batch({"cell": np.flatnonzero(sums), "sum": sums[sums != 0]})
 
-        total = map_batches(texts, add_up, "cell long, sum long").groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
+        by_task = map_batches(texts, add_up, "cell long, sum long")
+        total = by_task.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
         contexts, own = np.zeros((2, len(words), dimensions), np.float32)
         contexts.flat[total["cell"].to_numpy()] = total["sum"].to_numpy()
         np.add.at(own, (np.arange(len(words)), places), signs)

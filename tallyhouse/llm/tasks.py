@@ -44,6 +44,7 @@ def per_text(
     function: Callable[..., pa.Array], returns: str, text: Column, *others: Column, limit: int = SLICE_BYTES
 ) -> Column:
     """A column that `function` computes from slices of the texts and of the `others`."""
+    has_others = bool(others)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _task_memory():
@@ -51,7 +52,6 @@ def per_text(
                 for rows in slices(columns[0], limit):
                     yield function(*(column[rows] for column in columns))
 
-    has_others = bool(others)
     _ship_library()
     # Unless it is marked so, Spark copies the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text, *others)
@@ -113,7 +113,7 @@ def _ship_to(application_id: str) -> None:
     """Send this package to an application's executors, so that it need not be installed there."""
     spark, package, archive = SparkSession.active(), Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
-        return
+        return  # It was imported from an archive, which spark-submit has sent already.
     with zipfile.ZipFile(archive, "w") as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())

@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 import json
+import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,7 @@ INDEX_SUFFIX = ".index.jsonl"
 RANGE_BYTES = 1 << 20
 BATCH_BYTES = 1 << 22
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _INDEX_ENTRY = "offset long, length long, record_type string, record_id string, url string"
 _RECORDS = pa.schema({
@@ -66,9 +68,9 @@ def write_pages(
     rows without an id, are responses. An archive is closed once it holds `archive_bytes` before compression.
     """
     payload = text_of("html").cast("binary").alias("payload")
-    rows = pages.select(id_of("page_id"), F.col("url").cast("string"), payload).withColumn("digest", F.sha2("payload", 256))
+    rows = pages.select(id_of("page_id"), F.col("url").cast("string"), payload, F.sha2(payload, 256).alias("digest"))
     large = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= revisit_from_bytes))
-    copies = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.max("page_id").alias("last"))
+    copies = large.groupBy("digest").agg(F.expr("min(struct(page_id, url)) AS first"), F.expr("max(page_id) AS last"))
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = Folder(pages.sparkSession, target).make("")
     write = partial(_write_archives, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
@@ -89,7 +91,7 @@ def normalise(archives: DataFrame, target: str, level: int = 1) -> DataFrame:
 
     Returns `source`, the new `path`, `n_records` and `error`. Sources may be one gzip stream, several, or not
     compressed. Records are copied byte for byte, in bounded memory. A damaged archive keeps the whole records
-    before the damage, and `error` says what was wrong.
+    before the damage, which are all that its index lists, and `error` says what was wrong.
     """
     folder = Folder(archives.sparkSession, target).make("")
 
@@ -163,8 +165,7 @@ def _page_record(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": first["page_id"],
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    return warc_records.record_bytes(fields, http.encode() + (b"" if first else page["payload"]))
+    return warc_records.record_bytes(fields, _HTTP_HEAD % len(page["payload"]) + (b"" if first else page["payload"]))
 
 
 def _rewrite(stream: BinaryIO, members: BinaryIO, index: BinaryIO, level: int) -> tuple[int, str | None]:
@@ -235,7 +236,7 @@ def _spread(archives: DataFrame) -> DataFrame:
 
 
 def _new_archive(folder: str) -> str:
-    return f"{folder}{uuid.uuid4().hex}.warc.gz"
+    return posixpath.join(folder, f"{uuid.uuid4().hex}.warc.gz")
 
 
 def _inflated(raw: io.BufferedReader) -> BinaryIO:

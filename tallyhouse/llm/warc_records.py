@@ -28,7 +28,8 @@ class Head(NamedTuple):
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields without a value are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + RECORD_END
 
 

@@ -3,8 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +54,5 @@ def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=[*columns]).to_pylist()]
 
 
-def corpus_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()
-
-
 def in_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)

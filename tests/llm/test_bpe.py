@@ -16,7 +16,8 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 # Pieces whose meaning depends on their neighbours: contractions, marks, spaces and special tokens.
-TRICKY = [*"''''srevltdm!.  1aAÉ漢Σİ\n\xa0", "\N{COMBINING ACUTE ACCENT}", "'re", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"''''srevltdm!.  1aAÉ漢Σİ\n\xa0", "\N{COMBINING ACUTE ACCENT}", "'re", "'ll"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")

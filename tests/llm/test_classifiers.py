@@ -24,8 +24,8 @@ def test_the_rare_class_is_found_among_held_out_documents(spark, medium_dir, que
     truth, scores = dict(sample_rows(medium_dir, "labels", "doc_id", column)), query(spark, medium_dir).collect()
     assert len(scores) == 1000 and all(0 <= row.score <= 1 for row in scores)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
-    pairs = [(row.predicted == rare, truth[row.doc_id] == rare) for row in scores if row.held_out and row.doc_id in truth]
-    predicted, actual = np.array(pairs).T
+    pairs = [(row.predicted, truth[row.doc_id]) for row in scores if row.held_out and row.doc_id in truth]
+    predicted, actual = np.array(pairs).T == rare
     assert 2 * (predicted & actual).sum() / (predicted.sum() + actual.sum()) >= 0.8
 
 
@@ -75,7 +75,8 @@ def test_subwords_are_characters_of_one_word_whatever_stands_around_it():
 
 def test_words_in_the_same_company_get_similar_vectors(spark):
     rng = random.Random(14)
-    texts = [f"we drink {rng.choice(['tea', 'juice'])} daily and ride {rng.choice(['trams', 'buses'])} home" for _ in range(99)]
+    sentence = "we drink {} daily and ride {} home".format
+    texts = [sentence(rng.choice(["tea", "juice"]), rng.choice(["trams", "buses"])) for _ in range(99)]
     words = WordVectors.learn(documents(spark, enumerate(texts)), dimensions=256)
     tea, juice, trams, buses = words.pool(pa.array(["tea", "juice", "trams", "buses"]))
     assert min(tea @ juice, trams @ buses) > max(tea @ trams, juice @ buses) + 0.1

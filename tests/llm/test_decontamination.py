@@ -8,8 +8,8 @@ import pytest
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_overlap
 from tallyhouse.plain_sql import plain_sql
-from tests.compare import assert_same_table
-from tests.llm.corpora import corpus_sql, documents, in_order, odd_rows
+from tests.compare import assert_same_table, run_sql
+from tests.llm.corpora import documents, in_order, odd_rows
 
 
 def words_of(text):
@@ -42,16 +42,17 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     def text(length):
         return "".join(rng.choice(["a", "A", "ab", "é", "É", "7"]) + rng.choice(" ,\n_") for _ in range(length))
 
-    items = [*((n, text(rng.randrange(3, 14))) for n in range(30)), (2, text(5)), (None, text(3)), (40, None), (41, "?")]
-    items += [(42, "la la"), (100, items[9][1]), items[0]]
+    items = [*((n, text(rng.randrange(3, 14))) for n in range(30)), (2, text(5)), (None, text(3))]
+    items += [(40, None), (41, "?"), (42, "la la"), (100, items[9][1]), items[0]]
     rows = [*((n, text(n)) for n in range(120)), *odd_rows()]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), window=4, automaton_bytes=automaton_bytes)
+    tables = documents(spark, rows), benchmark(spark, items)
+    found = find_contamination(*tables, window=4, automaton_bytes=automaton_bytes)
     assert in_order(found.drop("spans").collect()) == in_order(brute_force(rows, items, 4))
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     # A quiz item made up for this test.
-    quiz = spark.createDataFrame([("q1", "Which café opens first?", "The Blue Heron")], "item_id: string, q: string, a: string")
+    quiz = spark.createDataFrame([("q1", "Which café opens first?", "The Blue Heron")], ["item_id", "q", "a"])
     text = "🙂 Quiz: WHICH  café,\nopens first -- or? the blue heron! The blue herons."
     docs = documents(spark, [(1, text), (2, "which café"), (3, "opens first the blue")])
     found = {row.doc_id: row for row in find_contamination(docs, quiz, ["q", "a"]).collect()}
@@ -69,4 +70,4 @@ def test_empty_tables(spark):
 def test_overlap_of_the_sample_equals_sql(spark, medium_dir):
     overlap = benchmark_overlap(spark, medium_dir).toArrow()
     assert any(overlap["contaminated"].to_pylist())
-    assert_same_table(overlap, corpus_sql(medium_dir, plain_sql("benchmark_overlap")))
+    assert_same_table(overlap, run_sql(medium_dir, plain_sql("benchmark_overlap")))

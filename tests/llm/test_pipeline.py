@@ -20,7 +20,8 @@ def texts():
 
 @pytest.fixture
 def data_dir(spark, tmp_path, texts):
-    spark.createDataFrame([(1, texts["question"])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, texts["question"])], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

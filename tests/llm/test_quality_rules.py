@@ -7,8 +7,8 @@ from collections import Counter
 from tallyhouse.llm.quality_rules import RULES, Rule, judge_quality, keep_quality
 from tallyhouse.llm.queries import quality_verdicts
 from tallyhouse.plain_sql import plain_sql
-from tests.compare import assert_same_table, plan_of
-from tests.llm.corpora import corpus_sql, documents, in_order, odd_rows, prose, sample_rows
+from tests.compare import assert_same_table, plan_of, run_sql
+from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
 
 def base_counts(text):
@@ -65,7 +65,7 @@ def test_empty_table(spark):
 
 def test_verdicts_on_the_sample_equal_sql_and_follow_the_labels(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).toArrow()
-    assert_same_table(verdicts, corpus_sql(medium_dir, plain_sql("quality_verdicts")))
+    assert_same_table(verdicts, run_sql(medium_dir, plain_sql("quality_verdicts")))
     labels = dict(sample_rows(medium_dir, "labels", "doc_id", "quality"))
     judged = [row for row in verdicts.to_pylist() if row["doc_id"] in labels and not row["base_failed"]]
     assert sum(row["kept"] == labels[row["doc_id"]] for row in judged) >= 0.99 * len(judged)

@@ -7,25 +7,24 @@ import random
 import zlib
 from pathlib import Path
 
-import pytest
-
 from tallyhouse.llm import warc
 from tallyhouse.llm.queries import archive_round_trip, archived_pages
 from tallyhouse.llm.warc_records import record_bytes
 from tallyhouse.plain_sql import plain_sql
-from tests.compare import assert_same_table
-from tests.llm.corpora import corpus_sql, documents, in_order, odd_rows
+from tests.compare import assert_same_table, run_sql
+from tests.llm.corpora import documents, in_order, odd_rows
 
 RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Folded: one\r\n\ttwo\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
     record_bytes({"WARC-Type": "resource", "WARC-Target-URI": "http://a.example/"}, b"\r\n\r\nWARC/1.1\r\n\x1f\x8b"),
-    record_bytes({"WARC-Type": "resource", "WARC-Target-URI": "http://b.example/"}, random.Random(12).randbytes(3 << 20)),
+    record_bytes({"WARC-Type": "resource"}, random.Random(12).randbytes(3 << 20)),
     record_bytes({"WARC-Type": "metadata"}, b"last"),
 ]
 
 
 def pages(spark, rows):
-    return documents(spark, rows, "url string").withColumnsRenamed({"doc_id": "page_id", "text": "html", "row": "first"})
+    names = {"doc_id": "page_id", "text": "html", "row": "first"}
+    return documents(spark, rows, "url string").withColumnsRenamed(names)
 
 
 def stored(path):
@@ -70,12 +69,14 @@ def test_a_damaged_archive_keeps_its_whole_records_and_says_why(spark, tmp_path)
         "c.warc": b"WARC/1.1\r\nWARC-Type: resource\r\n\r\n",
     }
     archives = normalised(spark, tmp_path, files)
-    assert [(row.n_records, bool(row.error)) for row in archives.sort("source").collect()] == [(2, True), (1, True), (0, True)]
+    outcomes = [(row.n_records, bool(row.error)) for row in archives.sort("source").collect()]
+    assert outcomes == [(2, True), (1, True), (0, True)]
     assert warc.read_records(warc.read_index(archives)).count() == 3
 
 
 def test_pages_come_back_whole_from_single_stream_archives(spark, tmp_path):
-    rows = [(n, f"{n}{text or ''}", f"http://x.example/{n} é\r\nWARC-Type: no") for n, (_, text) in enumerate(odd_rows())]
+    url = "http://x.example/{} é\r\nWARC-Type: no".format
+    rows = [(n, f"{n}{text or ''}", url(n)) for n, (_, text) in enumerate(odd_rows())]
     written = warc.write_pages(pages(spark, rows), str(tmp_path / "whole"), archive_bytes=2000)
     assert written.count() > 2 and all(len(list(members(stored(row.path)))) == 1 for row in written.collect())
     records = warc.read_records(warc.read_index(warc.normalise(written, str(tmp_path / "split"))))
@@ -88,8 +89,8 @@ def test_equal_payloads_of_a_hundred_bytes_revisit_the_lowest_page(spark):
     cases = [(5, large, 2), (2, large, None), (2, large, None), (9, large, 2), (None, large, None)]
     cases += [(3, small, None), (4, small, None), (6, None, None), (7, "", None)]
     expected = [
-        (page_id, len(data := (html or "").encode()), hashlib.sha256(data).hexdigest(), "revisit" if to else "response", to)
-        for page_id, html, to in cases
+        (page_id, len(data), hashlib.sha256(data).hexdigest(), "revisit" if to else "response", to)
+        for page_id, data, to in ((page_id, (html or "").encode(), to) for page_id, html, to in cases)
     ]
     table = pages(spark, [(page_id, html, None) for page_id, html, _ in cases])
     assert in_order(archive_round_trip(table).collect()) == in_order(expected)
@@ -100,4 +101,4 @@ def test_empty_table(spark):
 
 
 def test_records_of_the_sample_equal_sql(spark, medium_dir):
-    assert_same_table(archived_pages(spark, medium_dir).toArrow(), corpus_sql(medium_dir, plain_sql("archived_pages")))
+    assert_same_table(archived_pages(spark, medium_dir).toArrow(), run_sql(medium_dir, plain_sql("archived_pages")))
