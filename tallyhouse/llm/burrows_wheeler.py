@@ -55,20 +55,20 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     leading = first[interleave]
     opens = changes(leading) | (leading == END)
     common = np.where(opens, 0, depth).astype(np.int32)
-    slots, rows, unsettled = np.arange(len(last)), interleave.copy(), np.ones(len(last), bool)
+    slots, rows = np.arange(len(last)), interleave
     for known in range(1, depth):
         alone = opens & np.append(opens[1:], True)
         tied = np.flatnonzero(~alone)
         if not len(tied):
             break
-        unsettled[rows[np.flatnonzero(alone)]] = False
-        stepped = step_left[rows]
-        dealt = np.flatnonzero(unsettled[stepped])
-        dealt = dealt[np.argsort(last[rows[dealt]], kind="stable")]
-        parted = changes(np.cumsum(opens, dtype=np.int32)[dealt])
-        slots, rows, opens = slots[tied], stepped[dealt], opens[tied]
+        # A row that is alone in its block has found its place. It is dealt to `END`, whose pile is skipped.
+        first[rows.compress(alone)] = END
+        stepped = step_left.take(rows)
+        dealt = np.argsort(first.take(stepped), kind="stable")[-len(tied) :]
+        parted = changes(np.cumsum(opens, dtype=np.int32).take(dealt))
+        slots, rows, opens = slots.take(tied), stepped.take(dealt), opens.take(tied)
         interleave[slots] = rows
-        common[slots[np.flatnonzero(parted & ~opens)]] = known
+        common[slots.compress(parted > opens)] = known
         opens |= parted
     return Merged(interleave, common)
 

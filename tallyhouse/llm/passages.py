@@ -38,9 +38,9 @@ _SIGHTING = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("cut", "<i8")])
 
 
 def shared_passages(texts: DataFrame, window: int, max_variants: int, scratch: Scratch) -> DataFrame:
-    """For `doc_id`, `text_hash`, `text`: each `passage` that may hold a repeat, its `start` and its `anchor`.
+    """Each `passage` that may hold a repeat, with its text's `doc_id` and `text_hash`, its `start` and its `anchor`.
 
-    No anchor has more than `max_variants` different passages.
+    `texts` also has `text` and `n_bytes`. No anchor gets more than `max_variants` different passages.
     """
     anchor_bytes = max(window * 2 // 5, 1)
     cuts = scratch.materialize(_shared_cuts(texts, window, anchor_bytes))
@@ -56,7 +56,7 @@ def shared_passages(texts: DataFrame, window: int, max_variants: int, scratch: S
 
 def _shared_cuts(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per document, the `cuts` of passages whose anchor another document has too."""
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(total_bytes // BUCKET_TEXT_BYTES + 1, partitions)
 

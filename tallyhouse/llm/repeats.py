@@ -1,6 +1,6 @@
 """Removing substrings that an earlier document holds, found in merged Burrows-Wheeler transforms.
 
-1. The corpus is cut into passages, such that equal windows have equal anchors (`passages`).
+1. The distinct texts are cut into passages, such that equal windows have equal anchors (`passages`).
 2. Copies of a passage are reduced to one with their lowest document, and passages are shuffled by anchor.
 3. A task transforms its passages shard by shard and merges the transforms (`burrows_wheeler`). Rows whose
    common prefix spans a window form an interval, and the lowest document in it owns that window.
@@ -21,8 +21,8 @@ from tallyhouse.llm.tasks import id_of, map_groups, per_text, struct_of, text_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import Scratch, materialize
 
-SHARD_SYMBOLS = 30_000
-PASSAGES_PER_MERGE = 2048
+SHARD_SYMBOLS = 8192
+PASSAGES_PER_MERGE = 640
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 50, max_variants: int = 8192) -> DataFrame:
@@ -53,25 +53,42 @@ def _with_repeats(docs: DataFrame, window: int, max_variants: int, whole_charact
     """Each input `row` beside its `repeats`."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}")
-    key = [id_of(), F.hash(text_of()).alias("text_hash")]
-    texts = docs.select(*key, text_of().alias("text")).where("doc_id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
-        lost = materialize(_lost_spans(shared_passages(texts, window, max_variants, scratch), window, scratch))
-    rows = docs.select(*key, F.struct("*").alias("row")).join(lost, ["doc_id", "text_hash"], "left")
+        texts = scratch.materialize(_distinct_texts(docs, window))
+        lost = _lost_spans(shared_passages(texts, window, max_variants, scratch), window, scratch)
+        firsts = materialize(texts.join(lost, ["doc_id", "text_hash"], "left").select("digest", "doc_id", "lost"))
+    rows = docs.select(id_of().alias("own_id"), _digest(text_of()), F.struct("*").alias("row"))
+    text = text_of("row.text")
+    everything = F.array(F.octet_length(text).cast("long"))
     repeats = per_text(
         partial(_splice, whole_characters=whole_characters),
         "n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
-        text_of("row.text"),
-        F.coalesce("lost", F.array()),
+        text,
+        F.coalesce(F.when(F.expr("own_id > doc_id"), everything), "lost", F.array()),
     )
-    return rows.select("row", repeats.alias("repeats"))
+    return lookup_join(rows, firsts, "digest", "left").select("row", repeats.alias("repeats"))
+
+
+def _distinct_texts(docs: DataFrame, window: int) -> DataFrame:
+    """Each text that has a window, once, with its lowest id. Its later copies own none of their windows."""
+    return (
+        docs.select(id_of(), text_of().alias("text"))
+        .where(f"doc_id IS NOT NULL AND octet_length(text) >= {window}")
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("*", F.hash("text").alias("text_hash"), F.octet_length("text").alias("n_bytes"), _digest("text"))
+    )
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
 def _lost_spans(passages: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Per text, the spans that another document owns, each as its start and end in one number."""
     distinct = passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("doc_id"))
     owned = map_groups(
-        scratch.materialize(distinct).withColumns(_identity()),
+        distinct.withColumns(_identity()),
         "anchor",
         partial(_window_owners, window=window),
         "id_high long, id_low long, skip int, length int, owner long",
@@ -79,8 +96,10 @@ def _lost_spans(passages: DataFrame, window: int, scratch: Scratch) -> DataFrame
     )
     places = passages.withColumns(_identity()).drop("anchor", "passage")
     lost = lookup_join(places, scratch.materialize(owned), list(_identity())).where("owner < doc_id")
-    span = F.expr("shiftleft(bigint(start + skip), 32) + start + skip + length")
-    return lost.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("lost"))
+    text = ("doc_id", "text_hash")
+    spans = lost.selectExpr(*text, "shiftleft(bigint(start + skip), 32) + start + skip + length AS span")
+    # A text's spans are scattered over all tasks, so nothing is gained by gathering them before the shuffle.
+    return spans.repartition(*text).groupBy(*text).agg(F.collect_list("span").alias("lost"))
 
 
 def _identity() -> dict[str, Column]:

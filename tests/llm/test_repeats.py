@@ -91,7 +91,7 @@ def test_boilerplate_is_found_whole_when_its_anchors_are_split(spark):
 
 
 def test_no_anchor_gathers_more_passages_than_allowed(spark):
-    texts = documents(spark, with_boilerplate(300)).selectExpr("doc_id", "0 AS text_hash", "text")
+    texts = documents(spark, with_boilerplate(300)).selectExpr("doc_id", "0 AS text_hash", "text", "200 AS n_bytes")
     with Scratch(spark) as scratch:
         variants = shared_passages(texts, 50, 10, scratch).select("anchor", "passage").distinct()
         assert variants.groupBy("anchor").count().where("count > 10").isEmpty()
