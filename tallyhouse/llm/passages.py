@@ -13,17 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    Texts,
-    changes,
-    doubling_steps,
-    lists,
-    mix,
-    owners_of,
-    ranges,
-    rolling_hashes,
-    run_offsets,
-)
+from tallyhouse.llm.arrays import Texts, changes, doubling_steps, mix, owners_of, ranges, rolling_hashes, run_offsets
 from tallyhouse.llm.tasks import map_batches, map_groups, slices
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import Scratch
@@ -68,8 +58,8 @@ def _shared_cuts(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
                 yield _deal(*map(np.concatenate, zip(*found)), buckets)
 
     sightings = map_batches(texts.select("doc_id", "text"), sight, "bucket long, sightings binary")
-    shared = map_groups(sightings, "bucket", _keep_shared, "doc_id long, cuts array<long>")
-    return shared.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+    shared = map_groups(sightings, "bucket", _keep_shared, "doc_id long, cut long")
+    return shared.repartition("doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
 
 
 def _winnow(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,10 +103,7 @@ def _keep_shared(bucket: pa.RecordBatch) -> pa.RecordBatch:
     planes = [np.frombuffer(row.as_buffer(), np.uint8).reshape(_SIGHTING.itemsize, -1) for row in bucket["sightings"]]
     sightings = np.ascontiguousarray(np.hstack(planes).T).view(_SIGHTING).ravel()
     shared, _ = _in_several_documents(sightings["anchor"].copy(), sightings["doc_id"])
-    shared = shared[np.argsort(sightings["doc_id"][shared])]
-    doc_ids = sightings["doc_id"][shared]
-    runs = run_offsets(changes(doc_ids))
-    return pa.record_batch({"doc_id": doc_ids[runs[:-1]], "cuts": lists(runs, sightings["cut"][shared])})
+    return pa.record_batch({"doc_id": sightings["doc_id"][shared], "cut": sightings["cut"][shared]})
 
 
 def _in_several_documents(anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
