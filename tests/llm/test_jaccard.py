@@ -1,6 +1,7 @@
 """The banded join against a comparison of all pairs."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -16,8 +17,8 @@ def brute_force(rows, n=5, threshold=0.8):
 
     sets = [ngrams(*row) for row in rows]
     links = [
-        {j for j, other in enumerate(sets) if i != j and one & other and len(one & other) / len(one | other) >= threshold}
-        for i, one in enumerate(sets)
+        {j for j, b in enumerate(sets) if i != j and a & b and len(a & b) / len(a | b) >= threshold}
+        for i, a in enumerate(sets)
     ]
     for i, (doc_id, _) in enumerate(rows):
         reached = {i}
@@ -71,6 +72,13 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(left.select("doc_id").collect()) == in_order({(leader,) for _, leader, _ in brute_force(rows)})
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    text, size = prose(random.Random(6), 40), 20_000
+    docs = spark.range(size).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
+    with patch("tallyhouse.llm.jaccard._verify", lambda *_, **__: pytest.fail("a tile was verified")):
+        assert jaccard_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, size - 1, size)]
+
+
 def test_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
