@@ -40,7 +40,7 @@ def shared_passages(texts: DataFrame, window: int, max_variants: int, scratch: S
         "doc_id long, text_hash int, start int, anchor_at int, passage binary",
     )
     anchor = F.xxhash64(F.substring("passage", F.col("anchor_at") + 1, anchor_bytes))
-    passages = scratch.materialize(cut_out.withColumn("anchor", anchor).drop("anchor_at"))
+    passages = scratch.materialize(cut_out.withColumn("anchor", anchor).drop("anchor_at"), replacing=cuts)
     return _split_crowded(passages, window, max_variants, scratch)
 
 

@@ -55,8 +55,10 @@ def _with_repeats(docs: DataFrame, window: int, max_variants: int, whole_charact
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}")
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.materialize(_distinct_texts(docs, window))
-        lost = _lost_spans(shared_passages(texts, window, max_variants, scratch), window, scratch)
-        firsts = materialize(texts.join(lost, ["doc_id", "text_hash"], "left").select("digest", "doc_id", "lost"))
+        passages = shared_passages(texts, window, max_variants, scratch)
+        keys = scratch.materialize(texts.select("digest", "doc_id", "text_hash"), replacing=texts)
+        lost = _lost_spans(passages, window, scratch)
+        firsts = materialize(keys.join(lost, ["doc_id", "text_hash"], "left").select("digest", "doc_id", "lost"))
     rows = docs.select(id_of().alias("own_id"), _digest(text_of()), F.struct("*").alias("row"))
     text = text_of("row.text")
     everything = F.array(F.octet_length(text).cast("long"))
