@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import warc_records
 from tallyhouse.llm.tasks import id_of, map_batches, slices, text_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.transforms import spread
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -104,7 +105,7 @@ def normalise(archives: DataFrame, target: str, level: int = 1) -> DataFrame:
             yield pa.record_batch({"source": [source], "path": [path], "n_records": [count], "error": error})
 
     schema = "source string, path string, n_records long, error string"
-    return materialize(map_batches(_spread(archives), rewrite, schema))
+    return materialize(map_batches(_paths(archives), rewrite, schema))
 
 
 def read_index(archives: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def read_index(archives: DataFrame) -> DataFrame:
                 while lines := index.readlines(BATCH_BYTES):
                     yield pa.record_batch({"path": [path] * len(lines), "entry": pa.array(lines, pa.string())})
 
-    lines = map_batches(_spread(archives), read, "path string, entry string")
+    lines = map_batches(_paths(archives), read, "path string, entry string")
     return lines.select("path", F.from_json("entry", _INDEX_ENTRY).alias("entry")).select("path", "entry.*")
 
 
@@ -126,10 +127,10 @@ def read_records(index: DataFrame) -> DataFrame:
     Returns `record_type`, `url`, the WARC `fields` and the `http_fields` by lower-cased name, and the `payload`
     as it was stored. A response that does not match its SHA-256 payload digest fails the read.
     """
-    ranges = index.select("path", "offset", "length").repartition("path", F.floor(F.col("offset") / RANGE_BYTES))
+    entries = index.selectExpr("path", "offset", "length", f"offset DIV {RANGE_BYTES} AS range")
     maps = "fields map<string, string>, http_fields map<string, string>"
     schema = f"record_type string, url string, {maps}, payload binary"
-    return map_batches(ranges.sortWithinPartitions("path", "offset"), _fetch, schema)
+    return map_batches(spread(entries, "path", "range").sortWithinPartitions("path", "offset"), _fetch, schema)
 
 
 def _write_archives(batches, folder: str, date: str, archive_bytes: int, level: int) -> Iterator[pa.RecordBatch]:
@@ -229,10 +230,9 @@ def _parse(record: bytes) -> dict:
     }
 
 
-def _spread(archives: DataFrame) -> DataFrame:
+def _paths(archives: DataFrame) -> DataFrame:
     """Deal the files out evenly. By its own size, the list of their names would go to one task."""
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return archives.select("path").dropna().distinct().repartition(tasks)
+    return spread(archives.select("path").dropna().distinct())
 
 
 def _new_archive(folder: str) -> str:
