@@ -16,9 +16,9 @@ from tallyhouse.llm.tasks import map_batches, per_text, slices, struct_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import Scratch
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 # A task combines its counts until it holds this many keys, and then passes them on.
-KEYS_PER_TASK = 600_000
+KEYS_PER_TASK = 400_000
 # Longer keys are never broadcast, so that the number of keys bounds the bytes.
 LONGEST_BROADCAST_KEY = 32
 
@@ -64,13 +64,15 @@ def sum_units(texts: DataFrame, tables: dict[Units, DataFrame], broadcast_keys:
     other units are joined, which keeps the shuffle small and takes the hot keys out of it.
     """
     looked_up = {units.name: _look_up_frequent(units, table, broadcast_keys) for units, table in tables.items()}
-    rows = scratch.materialize(texts.withColumns(looked_up).drop("text").withColumn("row", F.monotonically_increasing_id()))
+    # The row numbers are written down with the rows, so no retry of a task can change them.
+    rows = scratch.materialize(texts.withColumns(looked_up | {"row": F.monotonically_increasing_id()}).drop("text"))
     summed = rows.withColumns({name: F.struct(f"{name}.count", f"{name}.known", f"{name}.total") for name in looked_up})
     for (name, _, _), table in tables.items():
         rare = lookup_join(rows.select("row", F.explode(f"{name}.rare").alias("key")), table, "key")
         more = scratch.materialize(rare.groupBy("row").agg(F.count("*").alias("known"), F.sum("value").alias("total")))
         sums = [F.expr(f"{name}.{field} + coalesce({field}, 0) AS {field}") for field in ("known", "total")]
-        summed = summed.join(more, "row", "left").withColumn(name, F.struct(f"{name}.count", *sums)).drop("known", "total")
+        completed = F.struct(f"{name}.count", *sums)
+        summed = summed.join(more, "row", "left").withColumn(name, completed).drop("known", "total")
     return summed.drop("row")
 
 
