@@ -72,6 +72,15 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(left.select("doc_id").collect()) == in_order({(leader,) for _, leader, _ in brute_force(rows)})
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    rng = random.Random(7)
+    a, b, c, d = (prose(rng, 200) for _ in range(4))
+    rows = [(1, a), (5, edited(rng, a, 1)), (5, b), (9, edited(rng, b, 3)), (2, c), (6, c), (6, d), (6, d)]
+    docs = documents(spark, rows)
+    assert in_order(jaccard_classes(docs).collect()) == in_order(brute_force(rows))
+    assert in_order(drop_near_duplicates(docs).select("doc_id", "text").collect()) == [(1, a), (2, c), (5, b), (6, d)]
+
+
 def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
     text, size = prose(random.Random(6), 40), 20_000
     docs = spark.range(size).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
