@@ -29,8 +29,11 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
-            # Many short jobs run faster without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Many short jobs run faster without the JVM's optimising compiler, and in memory that they reuse.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn192m -XX:MetaspaceSize=512m"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
         },
     )
