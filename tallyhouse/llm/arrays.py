@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -65,6 +66,20 @@ class Words(NamedTuple):
         return self.ends - self.starts
 
 
+class KeyIndex:
+    """A list of distinct numbers or byte strings, hashed once. Arrow's `index_in` hashes it again at every call."""
+
+    def __init__(self, keys: pa.Array):
+        self._index = pd.Index(keys.to_numpy(zero_copy_only=False))
+
+    def find(self, keys: pa.Array) -> np.ndarray:
+        """The place of each key in the list, or -1."""
+        if pa.types.is_integer(keys.type):
+            return self._index.get_indexer(keys.to_numpy())
+        coded = keys.dictionary_encode()
+        return self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+
+
 def word_hashes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each space-separated word, and the offsets of each text's words."""
     texts = Texts.of(array)

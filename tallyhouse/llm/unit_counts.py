@@ -1,17 +1,16 @@
 """Counting the units of a corpus, such as words or byte n-grams, and summing values of them per document."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists, sum_runs
+from tallyhouse.llm.arrays import KeyIndex, lists, sum_runs
 from tallyhouse.llm.tasks import map_batches, per_text, slices, struct_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import Scratch
@@ -91,15 +90,21 @@ def _look_up_frequent(units: Units, table: DataFrame, broadcast_keys: int) -> Co
     return per_text(look_up, returns, F.col("text"), limit=SLICE_BYTES)
 
 
+@lru_cache(maxsize=2)
+def _indexed(frequent: Broadcast) -> tuple[KeyIndex, np.ndarray]:
+    """The keys and their values, followed by a zero for all other keys."""
+    return KeyIndex(frequent.value["key"].combine_chunks()), np.append(frequent.value["value"].to_numpy(), 0.0)
+
+
 def _look_up(texts: pa.Array, split: Callable[[pa.Array], pa.ListArray], frequent: Broadcast) -> pa.StructArray:
-    keys = split(texts)
+    keys, (index, values) = split(texts), _indexed(frequent)
     offsets = keys.offsets.to_numpy().astype(np.int64)
-    found = pc.index_in(keys.values, frequent.value["key"]).fill_null(-1).to_numpy()
+    found = index.find(keys.values)
     rare = np.flatnonzero(found < 0)
     rare_offsets = np.searchsorted(rare, offsets)
     return struct_of(
         count=np.diff(offsets),
         known=np.diff(offsets - rare_offsets),
-        total=sum_runs(np.append(frequent.value["value"].to_numpy(), 0.0)[found], offsets),
+        total=sum_runs(values[found], offsets),
         rare=lists(rare_offsets, keys.values.take(rare)),
     )
