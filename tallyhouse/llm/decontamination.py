@@ -1,14 +1,13 @@
 """Finding benchmark questions and answers in a corpus with one Aho-Corasick automaton.
 
-Both sides are normalised alike: A-Z is lower-cased, words are runs of ASCII letters, digits and non-ASCII
-characters, and one space stands between them. The automaton holds every window of the benchmark, each
+Both sides are normalised alike: A-Z is lower-cased, and words are runs of ASCII letters, digits and non-ASCII
+characters. The automaton's symbols are the benchmark's words and its patterns are all their windows. Each
 text is scanned once where it lies, and matches are mapped back to characters of the original.
 """
 
 from collections.abc import Sequence
 from functools import lru_cache, partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Texts, Words, merge_spans, offsets_of
+from tallyhouse.llm.aho_corasick import OTHER, Automaton
+from tallyhouse.llm.arrays import KeyIndex, Texts, Words, merge_spans, offsets_of, owners_of, ranges
 from tallyhouse.llm.tasks import id_of, per_text, text_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
+
+AUTOMATON_BYTES = 1 << 23
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SPAN_FIELDS = ("start", "end", "first_word", "n_words")
@@ -34,7 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_words`, `n_hit`, the `item_ids` found and the `spans` that were hit.
 
@@ -43,7 +45,7 @@ def find_contamination(
     strings, sorted and listed once; an item without an id hits words but is not listed. Null texts have no
     words, and document ids play no part.
 
-    An automaton takes some 400 bytes of memory per byte of benchmark text. A benchmark of more than
+    An automaton takes some 30 bytes of memory per byte of benchmark text. A benchmark of more than
     `automaton_bytes` is dealt into parts of about that size, with one scan for each and the same result.
     """
     found = _with_findings(docs.select(id_of(), "text"), benchmark, fields, window, automaton_bytes)
@@ -56,7 +58,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` hits no word."""
     found = _with_findings(docs, benchmark, fields, window, automaton_bytes)
@@ -67,15 +69,20 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int
 ) -> DataFrame:
     """Each input `row` beside what was `found` in it."""
+    if window < 1:
+        raise ValueError("window must be at least one word")
     texts = F.explode(F.array(*map(text_of, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     parts = (items.agg(F.sum(size)).first()[0] or 0) // automaton_bytes + 1
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDING).alias("found"))
+    scratch, written = Scratch(docs.sparkSession), None
     for part in range(parts):
+        if part:
+            # Writing between scans keeps an executor from holding several automata at once.
+            rows = written = scratch.materialize(rows, replacing=written)
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        # Writing between scans keeps an executor from holding several automata at once.
-        rows = (materialize(rows) if part else rows).withColumn("found", _scan_for(chosen, window))
+        rows = rows.withColumn("found", _scan_for(chosen, window))
     return rows
 
 
@@ -84,47 +91,56 @@ def _scan_for(items: DataFrame, window: int) -> Column:
     return per_text(partial(_scan, items=shared, window=window), _FINDING, text_of("row.text"), F.col("found"))
 
 
-def _normalise(texts: Texts, words: Words) -> tuple[str, np.ndarray]:
-    """All words, one character per byte, between single spaces; and where those spaces stand."""
-    letters = texts.cut(words.starts, words.lengths)
-    return np.insert(letters.data, letters.offsets, ord(" ")).tobytes().decode("latin-1"), offsets_of(words.lengths + 1)
+def _normalise(array: pa.Array) -> tuple[Texts, Words, pa.Array]:
+    """The lower-cased texts, where their words stand, and those words."""
+    texts = Texts.of(pc.ascii_lower(array))
+    words = texts.words(_IN_WORD)
+    return texts, words, Texts(texts.data[_IN_WORD[texts.data]], offsets_of(words.lengths)).to_arrow()
+
+
+class _Windows:
+    """The windows of benchmark items: their `alphabet` of words, their `automaton`, and the items they come from."""
+
+    def __init__(self, items: pa.Table, window: int):
+        _, words, spelled = _normalise(items["text"].combine_chunks())
+        coded, counts = spelled.dictionary_encode(), np.diff(words.offsets)
+        per_item = np.maximum(counts - window + 1, counts > 0)
+        starts, owners = ranges(words.offsets[:-1], per_item), owners_of(offsets_of(per_item))
+        self.alphabet = KeyIndex(coded.dictionary)
+        self.automaton = Automaton(coded.indices.to_numpy(), starts, np.minimum(counts, window)[owners])
+        order = np.argsort(self.automaton.finals)
+        self._finals, self._owners, self._item_ids = self.automaton.finals[order], owners[order], items["item_id"]
+
+    def item_ids(self, finals: np.ndarray) -> set[str]:
+        """The ids of the items with a window that ends in one of these states."""
+        firsts, ends = (np.searchsorted(self._finals, np.unique(finals), side) for side in ("left", "right"))
+        return set(self._item_ids.take(np.unique(self._owners[ranges(firsts, ends - firsts)])).drop_null().to_pylist())
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: Broadcast, window: int) -> ahocorasick.Automaton:
-    """Maps each window, with a space on either side, to its number of words and its items."""
-    texts = Texts.of(pc.ascii_lower(items.value["text"].combine_chunks()))
-    words = texts.words(_IN_WORD)
-    normal, spaces = _normalise(texts, words)
-    automaton = ahocorasick.Automaton()
-    for item_id, first, end in zip(items.value["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
-        length = min(window, end - first)
-        for start in range(first, end - length + 1) if length else ():
-            pattern = normal[spaces[start] : spaces[start + length] + 1]
-            if pattern not in automaton:
-                automaton.add_word(pattern, (length, set()))
-            if item_id is not None:
-                automaton.get(pattern)[1].add(item_id)
-    automaton.make_automaton()
-    return automaton
+def _windows(items: Broadcast, window: int) -> _Windows:
+    return _Windows(items.value.combine_chunks(), window)
 
 
 def _scan(array: pa.Array, earlier: pa.StructArray, items: Broadcast, window: int) -> pa.StructArray:
     """Add this automaton's matches to the `earlier` findings."""
-    automaton, texts = _automaton(items, window), Texts.of(pc.ascii_lower(array))
-    words = texts.words(_IN_WORD)
-    normal, spaces = _normalise(texts, words)
-    findings = []
-    for row, before in enumerate(earlier.to_pylist()):
-        own_spaces = spaces[words.offsets[row] : words.offsets[row + 1] + 1]
-        finding = before or {"n_words": len(own_spaces) - 1, "item_ids": [], "spans": []}
-        if len(automaton) and (matches := list(automaton.iter(normal[own_spaces[0] : own_spaces[-1] + 1]))):
-            ends = np.searchsorted(own_spaces - own_spaces[0], [at for at, _ in matches])
-            runs = [(end - length, end) for end, (_, (length, _)) in zip(ends, matches)]
-            runs += [(span["first_word"], span["first_word"] + span["n_words"]) for span in finding["spans"]]
-            finding["spans"] = _original_spans(texts, words, row, *merge_spans(*np.array(runs).T))
-            finding["item_ids"] = sorted(set(finding["item_ids"]).union(*(ids for _, (_, ids) in matches)))
-        findings.append(finding)
+    windows, (texts, words, spelled) = _windows(items, window), _normalise(array)
+    # A foreign symbol after each text keeps a match from reaching into the next.
+    places, finals = windows.automaton.matches(np.insert(windows.alphabet.find(spelled), words.offsets[1:], OTHER))
+    counts, lengths = np.diff(words.offsets), windows.automaton.depths(finals)
+    first_places = offsets_of(counts + 1)
+    bounds = np.searchsorted(places, first_places)
+    findings = [
+        before or {"n_words": count, "item_ids": [], "spans": []}
+        for before, count in zip(earlier.to_pylist(), counts.tolist())
+    ]
+    for row in np.flatnonzero(np.diff(bounds)):
+        finding, own = findings[row], slice(bounds[row], bounds[row + 1])
+        ends = places[own] - first_places[row] + 1
+        known = [(span["first_word"], span["first_word"] + span["n_words"]) for span in finding["spans"]]
+        runs = np.vstack([np.column_stack([ends - lengths[own], ends]), *known])
+        finding["spans"] = _original_spans(texts, words, row, *merge_spans(*runs.T))
+        finding["item_ids"] = sorted(windows.item_ids(finals[own]).union(finding["item_ids"]))
     return pa.array(findings, pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": _SPANS}))
 
 

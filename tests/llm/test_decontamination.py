@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from tallyhouse.llm.aho_corasick import OTHER, Automaton
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_overlap
 from tallyhouse.plain_sql import plain_sql
@@ -35,6 +37,29 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_the_automaton_finds_nested_and_overlapping_patterns_across_lanes(seed):
+    rng, alphabet = np.random.default_rng(seed), 1 + seed % 4
+    source, starts, lengths = rng.integers(alphabet, size=80), rng.integers(70, size=25), rng.integers(1, 10, size=25)
+    text = np.concatenate([source, [OTHER], rng.integers(OTHER, alphabet, size=seed * 37), source])
+    automaton = Automaton(source, starts, lengths)
+    expected = {
+        (end - 1, final, length)
+        for start, length, final in zip(starts, lengths, automaton.finals)
+        for end in range(length, len(text) + 1)
+        if np.array_equal(text[end - length : end], source[start : start + length])
+    }
+    places, finals = automaton.matches(text)
+    assert sorted(zip(places, finals, automaton.depths(finals))) == sorted(expected)
+    assert (np.diff(places) >= 0).all()
+
+
+def test_a_window_does_not_reach_from_one_text_or_item_into_the_next(spark):
+    docs = documents(spark, [(1, "x a b"), (2, "c x"), (3, "b c d"), (4, "a b c")]).coalesce(1)
+    found = find_contamination(docs, benchmark(spark, [(1, "a b c"), (2, "d e f")]), window=3)
+    assert {row.doc_id: row.n_hit for row in found.collect()} == {1: 0, 2: 0, 3: 0, 4: 3}
+
+
 @pytest.mark.parametrize("automaton_bytes", [400, 1 << 20])
 def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     rng = random.Random(9)
