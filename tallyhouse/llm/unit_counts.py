@@ -1,7 +1,7 @@
 """Counting the units of a corpus, such as words or byte n-grams, and summing values of them per document."""
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -62,10 +62,11 @@ def sum_units(texts: DataFrame, tables: dict[Units, DataFrame], broadcast_keys:
     adds their values. Up to `broadcast_keys` of the most used keys are looked up where the text lies. Only the
     other units are joined, which keeps the shuffle small and takes the hot keys out of it.
     """
-    looked_up = {units.name: _look_up_frequent(units, table, broadcast_keys) for units, table in tables.items()}
+    looked_up = texts.withColumn("sums", _look_up_frequent(tables, broadcast_keys)).select("*", "sums.*")
     # The row numbers are written down with the rows, so no retry of a task can change them.
-    rows = scratch.materialize(texts.withColumns(looked_up | {"row": F.monotonically_increasing_id()}).drop("text"))
-    summed = rows.withColumns({name: F.struct(f"{name}.count", f"{name}.known", f"{name}.total") for name in looked_up})
+    rows = scratch.materialize(looked_up.withColumn("row", F.monotonically_increasing_id()).drop("text", "sums"))
+    names = [units.name for units in tables]
+    summed = rows.withColumns({name: F.struct(f"{name}.count", f"{name}.known", f"{name}.total") for name in names})
     for (name, _, _), table in tables.items():
         rare = lookup_join(rows.select("row", F.explode(f"{name}.rare").alias("key")), table, "key")
         more = scratch.materialize(rare.groupBy("row").agg(F.count("*").alias("known"), F.sum("value").alias("total")))
@@ -75,7 +76,19 @@ def sum_units(texts: DataFrame, tables: dict[Units, DataFrame], broadcast_keys:
     return summed.drop("row")
 
 
-def _look_up_frequent(units: Units, table: DataFrame, broadcast_keys: int) -> Column:
+def _look_up_frequent(tables: dict[Units, DataFrame], broadcast_keys: int) -> Column:
+    """All kinds of unit in one call, since each call costs a Python worker and a copy of the text."""
+    frequent = {units: _broadcast_frequent(table, broadcast_keys) for units, table in tables.items()}
+
+    def look_up(texts: pa.Array) -> pa.StructArray:
+        return struct_of(**{units.name: _look_up(texts, units.split, keys) for units, keys in frequent.items()})
+
+    sums = "count: long, known: long, total: double"
+    returns = ", ".join(f"{units.name} struct<{sums}, rare: array<{units.key_type}>>" for units in tables)
+    return per_text(look_up, returns, F.col("text"), limit=SLICE_BYTES)
+
+
+def _broadcast_frequent(table: DataFrame, broadcast_keys: int) -> Broadcast:
     short = table.where(F.octet_length(F.col("key").cast("string")) <= LONGEST_BROADCAST_KEY)
     # Eight levels to each doubling of the uses: a few hundred rows at any size.
     level = F.floor(F.log2(F.col("uses") + 1) * 8).alias("level")
@@ -85,9 +98,7 @@ def _look_up_frequent(units: Units, table: DataFrame, broadcast_keys: int) -> Co
             break
         lowest, room = at_level, room - keys
     frequent = short.where(level >= lowest).select("key", "value").toArrow().combine_chunks()
-    look_up = partial(_look_up, split=units.split, frequent=table.sparkSession.sparkContext.broadcast(frequent))
-    returns = f"count long, known long, total double, rare array<{units.key_type}>"
-    return per_text(look_up, returns, F.col("text"), limit=SLICE_BYTES)
+    return table.sparkSession.sparkContext.broadcast(frequent)
 
 
 @lru_cache(maxsize=2)
