@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tallyhouse.sources.folders import TemporaryFolder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_switch = threading.Lock()
+_scope: ContextVar["Scratch | None"] = ContextVar("scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -67,8 +69,19 @@ class Scratch:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once, into a table that lasts as long as the application."""
-    return Scratch(df.sparkSession).materialize(df)
+    """Compute `df` once, into a table that lasts as long as the enclosing `computed`, or else the application."""
+    return (_scope.get() or Scratch(df.sparkSession)).materialize(df)
+
+
+def computed(spark: SparkSession, job: Callable[[], DataFrame], into: Scratch | None = None) -> DataFrame:
+    """Materialize the result of `job`, and free every table that it had to `materialize` on the way."""
+    with Scratch(spark) as intermediates:
+        outer = _scope.set(intermediates)
+        try:
+            result = job()
+        finally:
+            _scope.reset(outer)
+        return into.materialize(result) if into else materialize(result)
 
 
 @contextmanager

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.sources.scratch import Scratch, shared_folder
+from tallyhouse.sources.scratch import Scratch, computed, materialize, shared_folder
 from tallyhouse.sources.tables import TableStore
 from tests.compare import rows
 from tests.inputs import frame
@@ -86,6 +86,18 @@ def test_a_pass_of_a_loop_frees_the_one_before(spark):
         assert not path.exists() and second.count() == 2
 
 
+def test_a_computed_result_outlives_its_intermediate_tables(spark):
+    paths = []
+
+    def job():
+        numbers = computed(spark, lambda: materialize(spark.range(3)))
+        paths.extend(Path(name.removeprefix("file://")) for name in numbers.inputFiles())
+        return numbers.where("id > 0")
+
+    assert rows(computed(spark, job)) == [(1,), (2,)]
+    assert paths and not any(path.exists() for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
