@@ -47,6 +47,12 @@ class Texts(NamedTuple):
         starts = np.flatnonzero(inside & ~joined[:-1])
         return Words(starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, self.offsets))
 
+    def coded_words(self, in_word: np.ndarray) -> tuple["Words", np.ndarray, pa.Array]:
+        """The `words`, an id for each, and the distinct words that the ids number."""
+        words = self.words(in_word)
+        coded = Texts(self.data[in_word[self.data]], offsets_of(words.lengths)).to_arrow().dictionary_encode()
+        return words, coded.indices.to_numpy(), coded.dictionary
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each text: its bytes, each times a random number for its place, summed."""
         lengths = self.lengths
@@ -109,6 +115,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of keys from 0 to 2**31, done as a plain sort, which is several times as fast."""
+    packed = keys.astype(np.int64) << 32
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 0xFFFFFFFF
+    return packed
+
+
 def run_offsets(opens: np.ndarray) -> np.ndarray:
     """The offsets of the runs that begin where `opens` is true."""
     return np.append(np.flatnonzero(opens), len(opens))
@@ -135,6 +150,17 @@ def lists(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed_runs(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Each run of rows as the bytes of its 32-bit numbers, which Spark moves without looking at them one by one."""
+    values = np.ascontiguousarray(values, "<i4")
+    return Texts(values.reshape(-1).view(np.uint8), offsets * values[:1].nbytes).to_arrow()
+
+
+def unpacked(runs: pa.Array) -> np.ndarray:
+    """The numbers of all `packed_runs`, one after the other."""
+    return Texts.of(runs).data.view("<i4")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> 30)) * _FIRST_MIX

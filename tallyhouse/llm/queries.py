@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc
 from tallyhouse.llm.bpe import ENCODING_SLICE_BYTES, ChunkedBpe
+from tallyhouse.llm.chat import expand_replies, read_back
+from tallyhouse.llm.collocations import find_collocations
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard import jaccard_classes
 from tallyhouse.llm.language_id import LanguageIdentifier
@@ -17,6 +19,7 @@ from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.quality_rules import BASE_RULES, judge_quality
 from tallyhouse.llm.repeats import find_repeats
+from tallyhouse.llm.search import search
 from tallyhouse.llm.tasks import id_of, per_text, struct_of, text_of
 from tallyhouse.llm.toxicity import ToxicityClassifier
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -126,6 +129,32 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with the counts `a` of the phrase, `l` and `r` of its parts, and `n`."""
+    counts = ("count AS a", "first_count AS l", "rest_count AS r", "lang_words AS n")
+    phrases = find_collocations(read_table(spark, data_dir, "documents"))
+    return phrases.selectExpr("lang", "rank", "phrase", *counts, "score", "left_extension", "right_extension")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by BM25."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Per conversation, sizes and digests of the turns and of the trainable text that its examples hold."""
+    listed = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
+    return read_back(expand_replies(turns, keep_unanswered=True)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("trained_text").cast("long").alias("loss_chars"),
+        F.sha2("trained_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split that any engine can repeat. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -40,6 +40,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows regrouped into `slices` of their `text`, however Spark has batched them."""
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        *full, rest = slices(held["text"], limit)
+        yield from (held[rows] for rows in full)
+        held = held[rest]
+    if held:
+        yield held
+
+
 def per_text(
     function: Callable[..., pa.Array], returns: str, text: Column, *others: Column, limit: int = SLICE_BYTES
 ) -> Column:
