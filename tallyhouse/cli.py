@@ -45,7 +45,7 @@ from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.tables import RANGE_WIDTH, TableStore
+from tallyhouse.sources.tables import RANGE_BYTES, TableStore
 from tallyhouse.streaming import invoices as invoice_streams
 from tallyhouse.streaming import matching
 from tallyhouse.streaming import products as product_streams
@@ -233,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--inputs", metavar="FOLDER", help="a folder that holds each input as NAME.parquet")
         options.add_argument("--input", action="append", default=[], metavar="NAME=LOCATION", help="one input's place")
         options.add_argument("--database", help="the store's name for SQL users; remembered once given")
-        options.add_argument("--range-width", type=int, default=RANGE_WIDTH, help="for a new store: ids per partition")
+        options.add_argument("--range-bytes", type=int, default=RANGE_BYTES, help="for a new store: size of a range")
         return options.add_argument
 
     def database_command(name: str, run: Callable) -> Callable:
@@ -283,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, args.inputs, **dict(item.split("=", 1) for item in args.input))
-    store = TableStore(spark, args.store, args.range_width)
+    store = TableStore(spark, args.store, args.range_bytes)
     result = args.run(inputs, store, args)
     if args.database or database_of(store):
         # Opening the warehouse points its catalog tables at whatever the command wrote.

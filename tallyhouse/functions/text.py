@@ -48,3 +48,8 @@ def zero_padded(code: Column, width: int = 5) -> Column:
 def id_list(ids: Column) -> Column:
     """Write an array of ids in ascending numeric order, joined by commas."""
     return F.array_join(F.sort_array(ids).cast("array<string>"), ",")
+
+
+def sql_literal(text: str) -> str:
+    """The text in quotes, for the clauses of SQL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

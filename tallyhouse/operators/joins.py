@@ -36,15 +36,19 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lookup_join(table, batch.select(key).distinct(), key, "left_semi")
 
 
-def in_ranges_of(batch: DataFrame, key: str, width: int, max_ranges: int = 128) -> Column:
+def in_ranges_of(batch: DataFrame, key: str, max_ranges: int = 32) -> Column:
     """A filter that passes all integer keys of a batch and that a Parquet scan can skip row groups by.
 
-    It has the batch's lowest and highest key in each range of `width`. If those are more than `max_ranges`,
-    the narrowest gaps between them are closed.
+    Keys are grouped by the logarithm of their distance from the median, which gives under 3,000 groups for dense
+    and sparse ids alike. The filter leaves out the widest gaps between the groups, up to `max_ranges`.
     """
-    bounds = batch.dropna(subset=key).groupBy(F.expr(f"`{key}` DIV {width}")).agg(F.min(key), F.max(key))
+    keys = batch.select(key).dropna()
+    distance = F.col(key).cast("double") - keys.agg(F.percentile_approx(key, 0.5, 100)).scalar()
+    group = F.signum(distance) * F.ceil(32 * F.log1p(F.abs(distance)))
+    bounds = keys.withColumn("_group", group).groupBy("_group").agg(F.min(key), F.max(key))
     spans = sorted(row[1:] for row in bounds.collect())
-    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: max_ranges - 1]
+    gaps = {at: gap for at in range(1, len(spans)) if (gap := spans[at][0] - spans[at - 1][1] - 1)}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: max_ranges - 1]
     runs = pairwise(sorted({0, *widest, len(spans)}))
     return F.expr(" OR ".join(f"`{key}` BETWEEN {spans[a][0]} AND {spans[b - 1][1]}" for a, b in runs) or "false")
 

@@ -73,7 +73,7 @@ def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Ta
         if table not in extracts:
             return
         rows = screen_copies(extracts[table].select(table.columns), table.key)
-        nearby = in_ranges_of(extracts[table], table.key, commit.range_width)
+        nearby = in_ranges_of(extracts[table], table.key)
         # Settlement changes four columns of a stored invoice, so a copy is known by the others.
         as_sent = F.struct(*(name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS))
         for name in (table.name, rejects_of(table.name)):
@@ -91,7 +91,7 @@ def screen_for_append(commit: Commit, table: Table, rows: DataFrame) -> DataFram
     """Screen rows against the stored table and parents, of which only the ranges of the rows' ids are read."""
 
     def near(name: str, key: str) -> DataFrame:
-        return commit.read(name, like=rows).where(in_ranges_of(rows, key, commit.range_width))
+        return commit.read(name, like=rows).where(in_ranges_of(rows, key))
 
     parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
     if table is INVOICE_LINE:

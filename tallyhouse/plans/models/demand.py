@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.books import open_books
-from tallyhouse.plans.settlement.pricing import billed_lines, sold_lines
+from tallyhouse.plans.settlement.pricing import all_sold_lines, billed_lines
 from tallyhouse.sources.scratch import materialize
 
 YEAR_WEEKS = 52
@@ -42,7 +42,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, first_monday: str = "202
     """
     sales, origin = open_books(spark, data_dir).sales(), F.lit(first_monday).cast("date")
     demand = materialize(
-        sold_lines(sales.lines.where("quantity > 0"), sales.invoices)
+        all_sold_lines(sales)
+        .where("quantity > 0")
         .groupBy("product_id", F.floor(F.datediff("invoice_date", origin) / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("n_lines"))
     )

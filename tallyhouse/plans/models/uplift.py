@@ -19,7 +19,7 @@ from tallyhouse.model import Sales
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.books import open_books
 from tallyhouse.plans.settlement.discounts import eligible_rules
-from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, complete_prices, sold_lines
+from tallyhouse.plans.settlement.pricing import all_sold_lines, at_billed_prices, billed_prices, complete_prices
 from tallyhouse.sources.scratch import materialize
 
 # Before seeing the data, one percent off is expected to move spending by about this many percent. That keeps
@@ -46,7 +46,7 @@ def spending_by_band(sales: Sales) -> DataFrame:
     history = lookup_join(billed_prices(prices), constant, "product_id", "left")
     bought = "if(quantity > 0 AND billed_price > 0, quantity, 0)"
     invoices = (
-        at_billed_prices(sold_lines(sales.lines, sales.invoices), history)
+        at_billed_prices(all_sold_lines(sales), history)
         .groupBy("invoice_id", "invoice_date")
         .agg(
             F.expr("sum(gross_amount) AS amount"),

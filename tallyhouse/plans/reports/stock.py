@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GROSS_SUM
 from tallyhouse.operators.joins import asof_join
 from tallyhouse.plans.books import Books, open_books
-from tallyhouse.plans.settlement.pricing import at_billed_prices, billed_prices, sold_lines
+from tallyhouse.plans.settlement.pricing import all_sold_lines, at_billed_prices, billed_prices
 
 # Of two records for one product and time, the greater quantity counts as the later.
 _LATEST_RECORD = "max(struct(stock_time, quantity))"
@@ -18,7 +18,7 @@ def _timed_stock(books: Books) -> DataFrame:
 
 def _sold_lines(books: Books) -> DataFrame:
     sales = books.sales()
-    return sold_lines(sales.lines, sales.invoices)
+    return all_sold_lines(sales)
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:

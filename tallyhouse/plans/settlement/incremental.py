@@ -20,7 +20,8 @@ from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, settle
 from tallyhouse.plans.stored import is_warehouse, stored_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs, recorded_before
-from tallyhouse.sources.tables import Commit, Partitions, TableStore
+from tallyhouse.sources.ranges import Partitions
+from tallyhouse.sources.tables import Commit, TableStore
 
 INCOMING_INVOICES = "incoming_invoice"
 PURGED_LINES = "purged_line"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GROSS
 from tallyhouse.model import Sales
 from tallyhouse.operators.joins import asof_join, lookup_join
+from tallyhouse.plans.stored import bucketed_snapshot, lines_with_headers
 from tallyhouse.sources.inputs import Inputs
 
 
@@ -32,6 +33,14 @@ def sold_lines(lines: DataFrame, invoices: DataFrame, *header_columns: str) -> D
     return with_header(complete_lines(lines), invoices, *header_columns)
 
 
+def all_sold_lines(sales: Sales, *header_columns: str) -> DataFrame:
+    """`sold_lines` of whole tables. Those of a settled warehouse are joined where they lie, bucket by bucket."""
+    if snapshot := bucketed_snapshot(sales):
+        joined = lines_with_headers(snapshot, "invoice_date", *header_columns)
+        return complete_lines(joined).where("invoice_date IS NOT NULL")
+    return sold_lines(sales.lines, sales.invoices, *header_columns)
+
+
 def billed_prices(prices: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per product and effective date, with `n_prices` and their sum `billed_price`, the charge per unit."""
     return (
@@ -54,7 +63,7 @@ def at_billed_prices(rows: DataFrame, billed: DataFrame, at: str = "invoice_date
 
 def billed_lines(sales: Sales, *header_columns: str) -> DataFrame:
     """One row per line that has a price, with its `gross_amount` over all same-day prices."""
-    return at_billed_prices(sold_lines(sales.lines, sales.invoices, *header_columns), billed_prices(sales.prices))
+    return at_billed_prices(all_sold_lines(sales, *header_columns), billed_prices(sales.prices))
 
 
 def sum_by_invoice(billed: DataFrame) -> DataFrame:

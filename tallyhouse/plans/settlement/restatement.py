@@ -33,7 +33,7 @@ def run_restatement(inputs: Inputs, store: TableStore) -> DataFrame:
         affected = commit.scratch.materialize(affected)
         partitions = commit.touched_by(affected, "invoice_id")
         closed = commit.read_partitions(CLOSED_AMOUNTS, partitions)
-        nearby = inputs.where(in_ranges_of(affected, "invoice_id", commit.range_width), "invoice_lines")
+        nearby = inputs.where(in_ranges_of(affected, "invoice_id"), "invoice_lines")
         restated = _amount_of_each(nearby.sales_of(affected)).selectExpr("invoice_id", "amount AS new_amount")
         changed = closed.join(restated, "invoice_id").where("NOT amount <=> new_amount")
         log = changed.selectExpr(

@@ -14,7 +14,8 @@ from tallyhouse.plans.settlement.incremental import INCOMING_INVOICES, RULE_CHAN
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, without_settled_values
 from tallyhouse.plans.stored import is_warehouse
 from tallyhouse.sources.inputs import Inputs, recorded_before
-from tallyhouse.sources.tables import Commit, Partitions, TableStore
+from tallyhouse.sources.ranges import Partitions
+from tallyhouse.sources.tables import Commit, TableStore
 
 RESTATEMENTS = "discount_restatement"
 _DISCOUNT_COLUMNS = ["discount_id", "discounted_amount"]

@@ -66,11 +66,12 @@ def purged_invoices(invoices: DataFrame, lines: DataFrame, prices: DataFrame) ->
 
 
 def settle_stored(commit: Commit) -> None:
-    """Settle the stored sales tables, leaving invoices and lines in ranges for the batches that follow.
+    """Settle the stored sales tables, leaving invoices and lines in ranges for batches and in buckets for joins.
 
     Both tables change in one commit, so no reader sees a line whose invoice is already gone.
     """
     sales = stored_sales(commit)
+    commit.bucket_together([INVOICE_LINE.name, INVOICE.name], INVOICE.key)
     settled = commit.replace(INVOICE.name, settle(sales), INVOICE.key)
     purged = sales.invoices.where("amount IS NULL").join(settled.select(INVOICE.key), INVOICE.key, "left_anti")
     commit.replace(INVOICE_LINE.name, delete_matching(sales.lines, purged, INVOICE.key), INVOICE.key)

@@ -1,11 +1,28 @@
 """What a table store holds, as the jobs that share it see it."""
 
-from tallyhouse.model import Sales
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
+from tallyhouse.operators.transforms import union_all
+from tallyhouse.sources.ranges import Span
 from tallyhouse.sources.tables import Snapshot
 
 SALES_TABLES = ("invoice", "invoice_line", "price", "discount")
 # The note with the name under which a store was last opened as a warehouse.
 DATABASE = "database"
+# A bucketed join has one task per bucket. Large tables get more tasks by being joined in up to this many sections.
+MAX_SECTIONS = 64
+RANGES_PER_SECTION = 4
+
+
+class StoredSales(Sales):
+    """The whole sales tables of a `snapshot`. A copy with other rows, made by `_replace`, has no snapshot."""
+
+    snapshot: Snapshot | None = None
 
 
 def is_warehouse(snapshot: Snapshot) -> bool:
@@ -14,4 +31,47 @@ def is_warehouse(snapshot: Snapshot) -> bool:
 
 
 def stored_sales(snapshot: Snapshot) -> Sales:
-    return Sales(*map(snapshot.read, SALES_TABLES))
+    sales = StoredSales(*map(snapshot.read, SALES_TABLES))
+    sales.snapshot = snapshot.frozen()
+    return sales
+
+
+def bucketed_snapshot(sales: Sales) -> Snapshot | None:
+    """The snapshot of these sales, if it stores every line in the same bucket as its header."""
+    snapshot = sales.snapshot if isinstance(sales, StoredSales) else None
+    buckets = snapshot and snapshot.buckets(INVOICE.name)
+    return snapshot if buckets and buckets == snapshot.buckets(INVOICE_LINE.name) else None
+
+
+def lines_with_headers(snapshot: Snapshot, *columns: str) -> DataFrame:
+    """The inner join of the lines of a `bucketed_snapshot` with these columns of their invoices, without a shuffle.
+
+    An invoice whose lines fill a range by themselves would swamp its bucket's task. Its lines are read in
+    plain splits instead, and its header is broadcast: at most one row for each range of the store.
+    """
+    key, headers, lines = INVOICE.key, set(snapshot.folders(INVOICE.name)), set(snapshot.folders(INVOICE_LINE.name))
+    hot = {folder: span.low for folder in lines if (span := Span.of(folder)).low == span.high}
+    joins = []
+    for section in _sections(headers | (lines - hot.keys())):
+        invoices = snapshot.read_folders(INVOICE.name, section & headers, in_buckets=True).select(key, *columns)
+        joins.append(snapshot.read_folders(INVOICE_LINE.name, section & lines, in_buckets=True).join(invoices, key))
+    if hot:
+        invoices = snapshot.read(INVOICE.name).where(F.col(key).isin(set(hot.values()))).select(key, *columns)
+        joins.append(snapshot.read_folders(INVOICE_LINE.name, hot).join(F.broadcast(invoices), key))
+    if len(joins) > 1:
+        # A union would fuse equally partitioned sections into one task per bucket. A computed key hides the likeness.
+        joins = [joined.withColumn(key, F.greatest(key, key)) for joined in joins]
+    return union_all(joins).select(*INVOICE_LINE.columns, *columns)
+
+
+def _sections(folders: set[str]) -> Sequence[set[str]]:
+    """The folders in at least one run of ids, cut only where no folder reaches across."""
+    clusters, reach = [], -math.inf
+    for folder in sorted(folders, key=Span.of):
+        span = Span.of(folder)
+        if span.low > reach:
+            clusters.append(set())
+        clusters[-1].add(folder)
+        reach = max(reach, span.high)
+    size = max(RANGES_PER_SECTION, math.ceil(len(clusters) / MAX_SECTIONS))
+    return [set().union(*clusters[start : start + size]) for start in range(0, max(len(clusters), 1), size)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import NET_SUM, net_sum
+from tallyhouse.functions.text import sql_literal
 from tallyhouse.model import CHILDREN_FIRST, INVOICE, TABLES, Table
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.stored import DATABASE
@@ -14,6 +15,7 @@ from tallyhouse.sources.tables import Snapshot, TableStore
 
 # While a job of several commits is under way, this note holds the version that SQL users go on seeing.
 SHOWN_VERSION = "shown_version"
+_NO_ROWS = "no_rows"
 
 
 def database_of(store: TableStore) -> str | None:
@@ -39,12 +41,12 @@ class Warehouse:
                 for table in TABLES.values():
                     if not commit.has(table.name):
                         commit.clear(table.name, table.schema)
-        self._no_rows = self.store.root.make("no_rows")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(self.store.root.location)}")
+        no_rows = self.store.root.make(_NO_ROWS)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_literal(self.store.root.location)}")
         for table in TABLES.values():
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{name}`.{table.name} ({table.ddl}) USING parquet "
-                f"LOCATION {_quoted(self._no_rows)} TBLPROPERTIES ({_declared_constraints(table)})"
+                f"LOCATION {sql_literal(no_rows)} TBLPROPERTIES ({_declared_constraints(table)})"
             )
         create_views(spark, name)
         self.publish()
@@ -64,7 +66,8 @@ class Warehouse:
         """
         snapshot = shown_snapshot(self.store)
         for name in CHILDREN_FIRST:
-            self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {_quoted(self._location(snapshot, name))}")
+            location = self.store.root.pattern(snapshot.folders(name) or [_NO_ROWS])
+            self.spark.sql(f"ALTER TABLE `{self.name}`.{name} SET LOCATION {sql_literal(location)}")
 
     def control_totals(self) -> DataFrame:
         """Per table its rows and the sum of its keys, and for invoices the money, to compare two builds by."""
@@ -77,17 +80,6 @@ class Warehouse:
 
         return union_tagged({name: totals(table) for name, table in TABLES.items()}, "table_name")
 
-    def _location(self, snapshot: Snapshot, name: str) -> str:
-        """A catalog table has one location, so the folders of several appends are given as a pattern."""
-        root, folders = self.store.root.path(""), snapshot.locations(name) or [self._no_rows]
-        if len(folders) == 1:
-            return folders[0]
-        return root + "{" + ",".join(folder.removeprefix(root) for folder in folders) + "}"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
 
 def _declared_constraints(table: Table) -> str:
     """Parquet tables cannot hold constraints, so the catalog shows them as properties and the loads enforce them."""

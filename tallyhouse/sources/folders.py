@@ -1,6 +1,7 @@
 """Small-file and listing operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,14 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def pattern(self, names: Sequence[str]) -> str:
+        """One location that stands for all these subfolders, since a catalog table has only one."""
+        return self.path(names[0] if len(names) == 1 else "{" + ",".join(names) + "}")
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 

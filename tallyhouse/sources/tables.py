@@ -10,21 +10,30 @@ one writer at a time and any number of readers.
 import copy
 import json
 import logging
+import math
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tallyhouse.sources.buckets import read_buckets, write_buckets
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.ranges import Partitions, Span, further_starts, growth, range_label
 from tallyhouse.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-RANGE_WIDTH = 1 << 14
+RANGE_BYTES = 256 << 20
+BUCKETS_PER_RANGE = 8
+# Files smaller than a range by this factor are not worth cutting, so their rows are not even counted.
+SMALL_ON_DISK = 32
 # Up to this many partitions, every task writes its own file in each and no shuffle is needed.
 FEW_PARTITIONS = 2
 MAX_QUARANTINE_FOLDERS = 32
@@ -36,27 +45,18 @@ def rejects_of(name: str) -> str:
     return f"{name}_rejects"
 
 
-class Partitions(NamedTuple):
-    """Some of the ranges of an id `column`, or of the months of a date, in any table that has it."""
-
-    column: str
-    names: frozenset[str]
-
-    def hold(self, folder: str) -> bool:
-        return folder.rpartition("/")[2] in self.names
-
-
 class TableStore:
     """The named tables under one root folder, and notes on the progress of the jobs that fill them.
 
-    Tables that are updated by id have a partition for every `range_width` ids, which the first commit fixes.
-    A batch rewrites whole partitions, so choose about as many ids as a batch brings.
+    Tables that are updated by id are cut into ranges of about `range_bytes` of uncompressed rows, a size that the
+    first commit fixes. All tables with the same id column share its ranges, and a batch rewrites those it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, range_width: int = RANGE_WIDTH):
+    def __init__(self, spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._state = {"version": 0, "range_width": range_width, "notes": {}, "tables": {}}
+        self._new_state = {"range_bytes": range_bytes, "range_starts": {}, "buckets": {}, "notes": {}, "tables": {}}
+        self._state = {**self._new_state, "version": 0}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -66,7 +66,11 @@ class TableStore:
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The tables as of the latest commit, or of an earlier one. Later commits do not change what it reads."""
         if version:
-            return Snapshot(self, json.loads(self.root.read_text(self._commit_file(version))))
+            state = self._new_state | json.loads(self.root.read_text(self._commit_file(version)))
+            if state.pop("range_width", None):
+                # Stores once had ranges of a fixed width. Their tables are cut anew when a batch needs it.
+                state["tables"] = {name: {**table, "partition_by": None} for name, table in state["tables"].items()}
+            return Snapshot(self, state)
         latest, step = self._state["version"], 1
         while step:
             found = self.root.has(self._commit_file(latest + step))
@@ -102,14 +106,26 @@ class Snapshot:
         self.spark = store.spark
         self.state = state
         self.version: int = state["version"]
-        self.range_width: int = state["range_width"]
+        self.range_bytes: int = state["range_bytes"]
         self.notes: dict[str, Any] = state["notes"]
+        self._store = store
         self._root = store.root
         self._tables: dict[str, dict[str, Any]] = state["tables"]
 
+    def frozen(self) -> "Snapshot":
+        """The tables as they are now, even if this is a commit that goes on writing."""
+        return Snapshot(self._store, {**self.state, "tables": dict(self._tables)})
+
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def folders(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if self.has(name) else []
+
+    def buckets(self, name: str) -> int | None:
+        """Into how many buckets each range of the table is divided, if it is."""
+        return self._tables[name].get("buckets")
+
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that hold a table, for readers that do not use this library."""
         return [self._root.path(folder) for folder in self._tables[name]["folders"]]
@@ -128,6 +144,14 @@ class Snapshot:
             raise LookupError(f"the store {self._root.location} has no table {name} yet")
         return like.limit(0)
 
+    def read_folders(self, name: str, folders: Iterable[str], in_buckets: bool = False) -> DataFrame:
+        """Read some folders of a table: in splits of the usual size, or with a task for each of its buckets."""
+        table = {**self._tables[name], "folders": sorted(folders)}
+        if not (in_buckets and table["folders"]):
+            return self._read(table)
+        location, schema = self._root.pattern(table["folders"]), StructType.fromJson(table["schema"])
+        return read_buckets(self.spark, location, schema, table["partition_by"], table["buckets"])
+
     def _read(self, table: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
@@ -142,6 +166,8 @@ class Commit(Snapshot):
     def __init__(self, store: TableStore, state: dict[str, Any], scratch: Scratch):
         super().__init__(store, state)
         self.scratch = scratch
+        self._starts: dict[str, list[int]] = state["range_starts"]
+        self._adding_starts = threading.Lock()
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Like the other writes, returns the written rows read back."""
@@ -149,29 +175,42 @@ class Commit(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows in new folders, partitioned as the table is."""
-        return self._switch(name, self._write(name, rows, self._partition_by(name)), kept=self._folders(name))
+        return self._switch(name, self._write(name, rows, self._partition_by(name)), kept=self.folders(name))
 
     def quarantine(self, name: str, rejects: DataFrame) -> None:
         """Add to a table's quarantine, which is compacted now and then so that a stream cannot scatter it."""
-        self.append(rejects_of(name), rejects)
-        if len(self._folders(rejects_of(name))) > MAX_QUARANTINE_FOLDERS:
-            self.compact(rejects_of(name))
+        held = rejects_of(name)
+        self.append(held, rejects)
+        if column := self._partition_by(held):
+            counts = Counter(map(Span.of, self.folders(held)))
+            if spans := sorted(span for span, count in counts.items() if count > MAX_QUARANTINE_FOLDERS):
+                scattered = Partitions(column, spans[:1])
+                self.replace_partitions(held, self.read_partitions(held, scattered), scattered)
+        elif len(self.folders(held)) > MAX_QUARANTINE_FOLDERS:
+            self.compact(held)
+
+    def bucket_together(self, names: Sequence[str], column: str) -> None:
+        """Size the ranges of `column` by these stored tables, and give them equal buckets. Replace them next."""
+        for name in names:
+            self._add_ranges(self._tables[name], column)
+        doublings = round(math.log2(growth(len(self._starts.get(column, [])))))
+        self.state["buckets"].update(dict.fromkeys(names, BUCKETS_PER_RANGE << doublings))
 
     def touched_by(self, batch: DataFrame, column: str) -> Partitions:
         parts = batch.select(self._partition(batch, column)).distinct().collect()
-        return Partitions(column, frozenset(f"{_PART}={part}" for (part,) in parts))
+        return Partitions(column, sorted(Span.of(part) for (part,) in parts))
 
     def read_partitions(self, name: str, partitions: Partitions, like: DataFrame | None = None) -> DataFrame:
         if not self.has(name):
             return self.read(name, like)
-        self._lay_out(name, partitions.column)
-        return self._read({**self._tables[name], "folders": list(filter(partitions.hold, self._folders(name)))})
+        self._lay_out(name, partitions)
+        return self.read_folders(name, filter(partitions.hold, self.folders(name)))
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        """Put `rows` in place of these partitions, each as one folder. The others are not touched."""
-        self._lay_out(name, partitions.column)
-        kept = [folder for folder in self._folders(name) if not partitions.hold(folder)]
-        return self._switch(name, self._write(name, rows, partitions.column, len(partitions.names)), kept)
+        """Put `rows` in place of these partitions, with one folder for each range. The others are not touched."""
+        self._lay_out(name, partitions)
+        kept = [folder for folder in self.folders(name) if not partitions.hold(folder)]
+        return self._switch(name, self._write(name, rows, partitions.column, len(partitions.spans)), kept)
 
     def merge(self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows together."""
@@ -189,7 +228,7 @@ class Commit(Snapshot):
         def switch(table: str, subfolder: str, schema: StructType) -> DataFrame:
             folders = [f"{folder}/{subfolder}"] if subfolder in written else []
             entry = {"schema": schema.jsonValue(), "partition_by": None, "folders": folders}
-            return self._switch(table, entry, self._folders(table) if append else [])
+            return self._switch(table, entry, self.folders(table) if append else [])
 
         switch(rejects_of(name), "verdict=rejected", screened.schema)
         return switch(name, "verdict=loaded", StructType([screened.schema[column] for column in columns]))
@@ -204,9 +243,6 @@ class Commit(Snapshot):
         declared = {"schema": schema.jsonValue(), "partition_by": None} if schema else self._tables[name]
         self._tables[name] = {**declared, "folders": []}
 
-    def _folders(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if self.has(name) else []
-
     def _new_folder(self, name: str) -> str:
         return f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
 
@@ -214,29 +250,63 @@ class Commit(Snapshot):
         return self._tables[name]["partition_by"] if self.has(name) else None
 
     def _partition(self, rows: DataFrame, column: str) -> Column:
-        """The month of a date or the range of an id. Nulls share partition 0."""
-        is_date = isinstance(rows.schema[column].dataType, DateType)
-        part = f"year({column}) * 100 + month({column})" if is_date else f"{column} DIV {self.range_width}"
-        return F.expr(f"coalesce({part}, 0) AS {_PART}")
-
-    def _lay_out(self, name: str, column: str) -> None:
-        """A table that was written whole is partitioned once, when a batch first needs a part of it."""
-        if self._folders(name) and self._partition_by(name) != column:
+        """The month of a date, 0 for null, or the range of an id."""
+        if isinstance(rows.schema[column].dataType, DateType):
+            return F.expr(f"string(coalesce(year({column}) * 100 + month({column}), 0)) AS {_PART}")
+        return range_label(column, self._starts.get(column, [])).alias(_PART)
+
+    def _add_ranges(self, table: dict[str, Any], column: str) -> Partitions:
+        """Cut the ranges that the table overfills. Returns the first id of each new range."""
+        sizes = accumulate(map(self._root.size, table["folders"]))
+        is_date = isinstance(StructType.fromJson(table["schema"])[column].dataType, DateType)
+        if is_date or not any(size * SMALL_ON_DISK > self.range_bytes for size in sizes):
+            return Partitions(column, [])
+        rows = self._read(table)
+        range_rows = max(self.range_bytes // rows._jdf.schema().defaultSize(), 1)
+        starts = further_starts(rows, column, self._starts.get(column, []), range_rows)
+        with self._adding_starts:
+            starts.difference_update(self._starts.get(column, []))
+            self._starts[column] = sorted([*self._starts.get(column, []), *starts])
+        return Partitions(column, [Span(start, start) for start in sorted(starts)])
+
+    def _lay_out(self, name: str, partitions: Partitions) -> None:
+        """A table that was written whole, or a folder whose range was cut since, is cut when a batch needs a part."""
+        column, folders = partitions.column, self.folders(name)
+        if folders and self._partition_by(name) != column:
+            self._add_ranges(self._tables[name], column)
             self.replace(name, self.read(name), column)
+        elif folders:
+            self._tables[name] = self._cut(name, self._tables[name], partitions)
+
+    def _cut(self, name: str, table: dict[str, Any], partitions: Partitions) -> dict[str, Any]:
+        """Write the folders that the partitions divide again, by the present ranges."""
+        wide = set(filter(partitions.divide, table["folders"]))
+        if not wide:
+            return table
+        narrow = self._write_files(name, self._read({**table, "folders": sorted(wide)}), partitions.column)
+        return {**table, "folders": [folder for folder in table["folders"] if folder not in wide] + narrow["folders"]}
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, at_most: int | None = None) -> dict:
+        """Sizes are known only once the rows are computed, so a range that they overfill is cut afterwards."""
+        written = self._write_files(name, rows, partition_by, at_most)
+        return self._cut(name, written, self._add_ranges(written, partition_by)) if partition_by else written
+
+    def _write_files(self, name: str, rows: DataFrame, partition_by: str | None, at_most: int | None = None) -> dict:
         folder = self._new_folder(name)
-        if partition_by:
-            parted = rows.select("*", self._partition(rows, partition_by))
+        table = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": [folder]}
+        if not partition_by:
+            rows.write.parquet(self._root.path(folder))
+            return table
+        parted = rows.select("*", self._partition(rows, partition_by))
+        if buckets := self.state["buckets"].get(name):
+            write_buckets(parted, self._root.path(folder), _PART, partition_by, buckets)
+        else:
             if at_most is None or at_most > FEW_PARTITIONS:
                 # Rebalancing gives a small partition one file and spreads a large one over many tasks.
                 parted = parted.hint("rebalance", _PART)
-            parted.write.partitionBy(_PART).parquet(self._root.path(folder))
-            folders = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
-        else:
-            rows.write.parquet(self._root.path(folder))
-            folders = [folder]
-        return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": folders}
+            parted.sortWithinPartitions(_PART, partition_by).write.partitionBy(_PART).parquet(self._root.path(folder))
+        parts = sorted((child for child in self._root.children(folder) if "=" in child), key=Span.of)
+        return {**table, "buckets": buckets, "folders": [f"{folder}/{part}" for part in parts]}
 
     def _switch(self, name: str, written: dict[str, Any], kept: list[str]) -> DataFrame:
         if kept and _layout(written) != _layout(self._tables[name]):
@@ -247,4 +317,4 @@ class Commit(Snapshot):
 
 def _layout(table: dict[str, Any]) -> tuple:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
-    return table["partition_by"], types
+    return table["partition_by"], table.get("buckets"), types

@@ -45,7 +45,7 @@ def daily_sales_job(inputs: Inputs) -> StreamJob:
         new = first_arrivals(commit, "seen_line", unique_lines(lines), "line_id")
 
         def needed(table: DataFrame, key: str) -> DataFrame:
-            return narrowed_to(table.where(in_ranges_of(new, key, commit.range_width)), new, key)
+            return narrowed_to(table.where(in_ranges_of(new, key)), new, key)
 
         headers, billed = unique_invoices(needed(invoices, "invoice_id")), billed_prices(needed(prices, "product_id"))
         totals = at_billed_prices(sold_lines(new, headers), billed, how="left").selectExpr(

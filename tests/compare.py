@@ -53,13 +53,18 @@ def plan_of(df: DataFrame) -> str:
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The plans of the frames written meanwhile, which a job's result, being read back, no longer shows."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def note_and_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
-        write(writer, path)
+    def noting(method: str):
+        write = getattr(DataFrameWriter, method)
 
-    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        def note_and_write(writer: DataFrameWriter, target: str, **options: str) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, target, **options)
+
+        return patch.object(DataFrameWriter, method, note_and_write)
+
+    with noting("parquet"), noting("saveAsTable"):
         yield plans
 
 

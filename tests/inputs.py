@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.inputs import LAYOUTS, SCHEMAS
 
 NOON = "2020-01-01 12:00:00"
+# The uncompressed size of an invoice's row.
+INVOICE_BYTES = 84
 
 
 def arrow_table(ddl: str, rows: list[tuple]) -> pa.Table:

@@ -94,6 +94,6 @@ def test_asof_join_splits_a_product_with_half_of_all_sales(spark, at_scale):
 def test_the_ranges_of_a_batch_pass_its_keys_and_reach_the_scan(spark, tmp_path):
     spark.range(1000).write.parquet(f"{tmp_path}/t")
     table, batch = spark.read.parquet(f"{tmp_path}/t"), frame(spark, "id bigint", [(1,), (3,), (12,), (900,), (None,)])
-    near = table.where(in_ranges_of(batch, "id", width=10, max_ranges=2))
+    near = table.where(in_ranges_of(batch, "id", max_ranges=2))
     assert rows(near) == list(zip([*range(1, 13), 900])) and "GreaterThanOrEqual(id,1)" in plan_of(near)
-    assert table.where(in_ranges_of(batch.limit(0), "id", width=10)).isEmpty()
+    assert table.where(in_ranges_of(batch.limit(0), "id")).isEmpty()

@@ -18,7 +18,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import TableStore
 from tests.compare import plan_of, rows, written_plans
 from tests.failures import StoppedError, stop_at_commit
-from tests.inputs import invoice, line, price, write_inputs
+from tests.inputs import INVOICE_BYTES, invoice, line, price, write_inputs
 
 PRICES = [
     price(1, 1, "2020-01-10", 10),
@@ -107,11 +107,12 @@ def test_the_view_of_best_discounts_keeps_ties(spark, example):
     assert rows(spark.sql("SELECT discount_id FROM best_discounts WHERE invoice_id = 7")) == [(3,), (4,)]
 
 
-def test_increments_add_up_and_leave_other_partitions_alone(example, store):
+def test_increments_add_up_and_leave_other_partitions_alone(spark, example, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), range_bytes=INVOICE_BYTES)
     far_away = invoice(5 * 2**20, None, amount=1)
     first, second = example("first", [far_away, *HEADERS[::2]], LINES[::2]), example("second", HEADERS[1::2], LINES[1:])
     incremental.run_increment(first, store)
-    untouched = store.snapshot().locations("invoice")[1]
+    untouched = store.snapshot().locations("invoice")[-1]
 
     for _ in range(2):
         assert figures(incremental.run_increment(second, store)) == [*SETTLED, (far_away[0], 1, None, None, 1)]
@@ -127,7 +128,7 @@ def test_a_late_line_changes_the_table_of_a_whole_settlement(example, store):
 
 def test_a_batch_reads_and_writes_as_much_with_ten_times_the_history(spark, example, tmp_path):
     def rows_handled(history: int) -> int:
-        store = TableStore(spark, str(tmp_path / f"store{history}"), range_width=100)
+        store = TableStore(spark, str(tmp_path / f"store{history}"), range_bytes=100 * INVOICE_BYTES)
         headers, lines = zip(*((invoice(n, "2020-06-01"), line(n, n, 1, 1)) for n in range(history)))
         incremental.run_increment(example(f"history{history}", headers, lines), store)
         batch = example("batch", [invoice(10**6, "2020-06-01")], [line(10**6, 10**6, 1, 1), line(10**6 + 1, 150, 1, 1)])

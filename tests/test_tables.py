@@ -30,7 +30,8 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert store.snapshot().notes == {"winner": "quick"}
 
 
-def test_replacing_partitions_leaves_the_other_folders_alone(spark, store):
+def test_replacing_partitions_leaves_the_other_folders_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), range_bytes=1)
     far = 2**60
     with store.commit() as commit:
         commit.replace("t", frame(spark, "id bigint, n int", [(-far, 1), (None, 2), (far, 3)]), "id")
@@ -41,7 +42,7 @@ def test_replacing_partitions_leaves_the_other_folders_alone(spark, store):
         commit.replace_partitions("t", frame(spark, "id bigint, n int", [(None, 20)]), touched)
 
     assert rows(store.read("t")) == [(None, 20), (-far, 1)]
-    assert store.snapshot().locations("t")[0] == before.locations("t")[0]
+    assert store.snapshot().locations("t")[0] == before.locations("t")[1]
     assert before.read("t").count() == 3
 
 
