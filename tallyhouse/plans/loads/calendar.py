@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import half_year, parse_day_month
 from tallyhouse.model import CALENDAR
+from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import Check, Field, accepted, rejected, require_no_rejects, screen, screen_fields
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit, TableStore, rejects_of
 
+HOLIDAYS = "holiday"
 HOLIDAY_FIELDS = (Field("DATE", "falls_on", parse_day_month), Field("HOLIDAY", "holiday_name", max_chars=50))
 
 
@@ -58,11 +60,36 @@ def calendar_rows(inputs: Inputs) -> DataFrame:
 
 
 def refresh_calendar(commit: Commit, inputs: Inputs, strict: bool = False) -> DataFrame:
-    """Replace the calendar by one that covers all invoices, and its quarantine by the unreadable holiday lines."""
-    rejects = commit.replace(rejects_of(CALENDAR.name), rejected(screen_holidays(inputs)))
+    """Replace the calendar by one that covers all invoices, and its quarantine by the unreadable holiday lines.
+
+    The holidays are stored too, for the years that `grow_calendar` adds later.
+    """
+    screened = screen_holidays(inputs)
+    rejects = commit.replace(rejects_of(CALENDAR.name), rejected(screened))
     if strict:
         require_no_rejects(rejects, CALENDAR.name)
-    return commit.replace(CALENDAR.name, calendar_rows(inputs))
+    holidays = commit.replace(HOLIDAYS, accepted(screened).select("falls_on", "holiday_name"))
+    days = days_covering(inputs.read("invoices"), "invoice_date")
+    return commit.replace(CALENDAR.name, with_holidays(days, holidays).select(CALENDAR.columns))
+
+
+def grow_calendar(commit: Commit, invoices: DataFrame) -> None:
+    """Add to the store's calendar, if it has one, the whole years that these invoices need and any in between.
+
+    Stored days never change. New ones are numbered in date order after the highest key, even if they come earlier.
+    """
+    if not commit.has(CALENDAR.name):
+        return
+    stored = commit.read(CALENDAR.name)
+    dates = invoices.select("invoice_date").union(stored.select("calendar_date"))
+    missing = days_covering(dates, "invoice_date").drop(CALENDAR.key).join(stored, "calendar_date", "left_anti")
+    if missing.isEmpty():
+        return
+    # A calendar that was not loaded from a holiday file has its own days to go by.
+    marked = stored.where("is_holiday").select(F.struct("month", "day").alias("falls_on"), "holiday_name")
+    holidays = commit.read(HOLIDAYS) if commit.has(HOLIDAYS) else marked
+    days = with_identity(missing, CALENDAR.key, ["calendar_date"], start=next_key(stored, CALENDAR.key))
+    commit.append(CALENDAR.name, with_holidays(days, holidays).select(CALENDAR.columns))
 
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

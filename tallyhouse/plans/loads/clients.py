@@ -15,6 +15,7 @@ from tallyhouse.operators.screening import (
     screen_parent,
     screen_repeats,
 )
+from tallyhouse.plans.loads.aliases import keep_merges_into, without_merged_ids
 from tallyhouse.plans.loads.geography import geography_rows
 from tallyhouse.plans.loads.refresh import store_screened
 from tallyhouse.sources.inputs import CLIENT_TYPE_BY_ROOT, CUSTOMER_XML, Inputs
@@ -53,8 +54,13 @@ def client_rows(inputs: Inputs) -> DataFrame:
 
 
 def refresh_clients(commit: Commit, inputs: Inputs, geography: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace the client table and its quarantine. An id with differing records, as in both feeds, is rejected."""
+    """Replace the client table and its quarantine. An id with differing records, as in both feeds, is rejected.
+
+    An id that was merged into another stays out, as long as that other one is loaded.
+    """
     screened = commit.scratch.materialize(screen_clients(inputs.read("customer_xml"), geography))
+    keep_merges_into(commit, agreed_rows(screened, CLIENT.key, CLIENT.columns))
+    screened = without_merged_ids(commit, screened)
     commit.replace(SOURCES, _latest_records(_as_seen(accepted(screened))).select(_SOURCE_COLUMNS))
     return store_screened(commit, CLIENT, screen_repeats(screened, CLIENT.key, CLIENT.columns, "CUSTOMER_ID"), strict)
 
@@ -70,10 +76,10 @@ def take_exports(commit: Commit, name: str, documents: DataFrame, geography: Dat
 def merge_clients(commit: Commit, documents: DataFrame, geography: DataFrame) -> DataFrame:
     """Merge exports into the client table, where a client's latest valid record wins.
 
-    `client_source` says which record each row came from, so batches may come in any order and again.
-    Returns all clients, with the times of their first and last valid records.
+    `client_source` says which record each row came from, so batches may come in any order and again. Records of
+    merged ids are passed over. Returns all clients, with the times of their first and last valid records.
     """
-    records = _as_seen(take_exports(commit, CLIENT.name, documents, geography))
+    records = _as_seen(without_merged_ids(commit, take_exports(commit, CLIENT.name, documents, geography)))
     touched = commit.touched_by(records, CLIENT.key)
     clients = commit.read_partitions(CLIENT.name, touched, like=records.select(CLIENT.columns))
     sources = commit.read_partitions(SOURCES, touched, like=records.select(_SOURCE_COLUMNS))

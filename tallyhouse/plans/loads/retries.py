@@ -1,36 +1,64 @@
-"""Loading quarantined sales rows once their parents have arrived."""
+"""Loading quarantined sales rows once their parents have arrived.
+
+A quarantine is cut into ranges of the key that each orphan waits for. A retry starts from the parents written since the
+last one, and judges and rewrites only what they can free, however many other rows are held.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.model import Table
+from tallyhouse.model import CLIENT, Table
+from tallyhouse.operators.joins import in_ranges_of, lookup_join
 from tallyhouse.operators.screening import accepted, rejected
-from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.operators.transforms import union_all, union_tagged
+from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, under_surviving_ids
 from tallyhouse.plans.loads.clients import exported_before, merge_clients
 from tallyhouse.plans.loads.employees import refresh_employees
 from tallyhouse.plans.loads.geography import refresh_geography
 from tallyhouse.plans.loads.products import refresh_products
-from tallyhouse.plans.loads.sales import append_sales, parents_first, refresh_sales, screen_for_append
+from tallyhouse.plans.loads.sales import (
+    AWAITED,
+    append_sales,
+    key_number,
+    parents_first,
+    refresh_sales,
+    sales_quarantine,
+    screen_for_append,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import EXTRACTS, Inputs
 from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
 
+_LAST_RETRY = "retried_in_version"
+_WAITS_FOR = ["error_column", AWAITED]
+
 
 def retry_orphans(commit: Commit) -> None:
-    """Judge the quarantined orphans again, parents first, so that a released invoice frees its lines.
+    """Judge the orphans of newly arrived parents again, parents first, so that a released invoice frees its lines.
 
-    Released rows move to their table unchanged and unsettled, and the others get their present reason. A
-    missing value or a disputed key cannot heal, so those rows stay as they are.
+    Released rows move to their table unchanged and unsettled, and the others wait for the next parent that they
+    lack. A missing value or a disputed key cannot heal, so those rows stay as they are.
     """
+    since = commit.notes.get(_LAST_RETRY, 0)
 
     def retry(table: Table) -> None:
-        if not commit.has(rejects_of(table.name)):
+        quarantine, arrivals = rejects_of(table.name), _new_parents(commit, table, since)
+        if not (arrivals and commit.folders(quarantine)):
+            return
+        arrived = union_all(arrivals)
+        nearby = sales_quarantine(commit, table).where(in_ranges_of(arrived, AWAITED))
+        woken = commit.scratch.materialize(lookup_join(nearby, arrived, _WAITS_FOR, "left_semi"))
+        if woken.isEmpty():
             return
-        held = commit.read(rejects_of(table.name))
-        screened = screen_for_append(commit, table, held.where("error_code = 'orphan'").select(table.columns))
+        screened = screen_for_append(commit, table, under_surviving_ids(commit, woken.select(table.columns)))
         commit.append(table.name, accepted(screened).select(table.columns))
-        commit.replace(rejects_of(table.name), held.where("error_code != 'orphan'").unionByName(rejected(screened)))
+        touched = commit.touched_by(woken.unionByName(rejected(screened)), AWAITED)
+        held, answered = commit.read_partitions(quarantine, touched), woken.select(_WAITS_FOR).distinct()
+        waiting = lookup_join(held, answered, _WAITS_FOR, "left_anti")
+        commit.replace_partitions(quarantine, waiting.unionByName(rejected(screened)), touched)
 
     parents_first(commit.spark, retry)
+    commit.notes[_LAST_RETRY] = commit.version
 
 
 def quarantine_changes(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -70,3 +98,15 @@ def retry_quarantine(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-
         append_sales(second, late.extracts())
         retry_orphans(second)
     return quarantine_changes(first, second)
+
+
+def _new_parents(snapshot: Snapshot, table: Table, since: int) -> list[DataFrame]:
+    """For each foreign key whose parent was written to since a version: the keys written. A merged id counts too."""
+    references = [(column, *parent) for column, parent in table.foreign_keys.items()]
+    references += [(column, MERGED_CLIENTS, key) for column, parent, key in references if parent == CLIENT.name]
+    arrivals = []
+    for column, parent, key in references:
+        if folders := snapshot.written_since(parent, since):
+            rows = snapshot.read_folders(parent, folders)
+            arrivals.append(rows.select(F.lit(column), key_number(rows, key)).toDF(*_WAITS_FOR))
+    return arrivals

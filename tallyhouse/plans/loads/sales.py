@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVOICE_LINE, PRICE, PRODUCT, Table
 from tallyhouse.operators.joins import in_ranges_of
@@ -18,16 +19,21 @@ from tallyhouse.operators.screening import (
     screen_unique,
 )
 from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.plans.loads.aliases import under_surviving_ids
+from tallyhouse.plans.loads.calendar import grow_calendar
 from tallyhouse.plans.loads.clients import client_rows
 from tallyhouse.plans.loads.employees import employee_rows
 from tallyhouse.plans.loads.products import product_rows
 from tallyhouse.plans.loads.refresh import store_screened
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS
+from tallyhouse.plans.stored import ARCHIVED_BEFORE
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import EXTRACTS, Inputs, recorded_before, unique_lines
 from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
 
 NUMBERED_LINES = "numbered_line"
+# The column of a sales quarantine with the key of the parent that an orphan waits for.
+AWAITED = "awaited_key"
 
 
 def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,6 +47,27 @@ def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     return screened
 
 
+def key_number(rows: DataFrame, column: str) -> Column:
+    """An id, or a day counted from 1970, so that one column can hold the key of any parent."""
+    is_date = isinstance(rows.schema[column].dataType, DateType)
+    return (F.unix_date(column) if is_date else F.col(column)).cast("bigint")
+
+
+def with_awaited_key(screened: DataFrame, table: Table) -> DataFrame:
+    """Add `AWAITED`, by which a retry finds the orphans of a new parent. It is null for all other rows."""
+    keys = (F.when(F.col("error_column") == column, key_number(screened, column)) for column in table.foreign_keys)
+    awaited = F.coalesce(*keys, F.lit(None).cast("bigint"))
+    return screened.withColumn(AWAITED, F.when(F.col("error_code") == "orphan", awaited))
+
+
+def sales_quarantine(commit: Commit, table: Table, like: DataFrame | None = None) -> DataFrame:
+    """A sales table's rejected rows. A quarantine from before `AWAITED` was kept is given it here, once."""
+    held = commit.read(rejects_of(table.name), like)
+    if commit.has(rejects_of(table.name)) and AWAITED not in held.columns:
+        return commit.replace(rejects_of(table.name), with_awaited_key(held, table))
+    return held
+
+
 def stored_dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The parents of the sales tables."""
     return {table.name: snapshot.read(table.name) for table in (CALENDAR, CLIENT, EMPLOYEE, PRODUCT)}
@@ -53,10 +80,13 @@ def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataF
     what was loaded before it, so a rejected invoice takes its lines along.
     """
     parents = dict(dimensions)
+    # Whatever was archived, these extracts bring their own prices.
+    commit.notes.pop(ARCHIVED_BEFORE, None)
 
     def load(table: Table) -> None:
-        rows = screen_copies(inputs.read(EXTRACTS[table]).select(table.columns), table.key)
-        parents[table.name] = store_screened(commit, table, screen_table(rows, table, parents), strict)
+        rows = screen_copies(under_surviving_ids(commit, inputs.read(EXTRACTS[table]).select(table.columns)), table.key)
+        screened = with_awaited_key(screen_table(rows, table, parents), table)
+        parents[table.name] = store_screened(commit, table, screened, strict)
 
     parents_first(commit.spark, load)
 
@@ -65,19 +95,23 @@ def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Ta
     """Add extracts to the stored sales tables or their quarantines, parents first, and return the rows added.
 
     A row that is stored or quarantined already is skipped, so a batch may come again. Another row with a
-    stored key is rejected.
+    stored key is rejected. The calendar first grows to cover the invoices, and sales of a merged client
+    go to its survivor.
     """
     added = {}
 
     def append(table: Table) -> None:
         if table not in extracts:
             return
-        rows = screen_copies(extracts[table].select(table.columns), table.key)
+        if table is INVOICE:
+            grow_calendar(commit, extracts[table])
+        rows = screen_copies(under_surviving_ids(commit, extracts[table].select(table.columns)), table.key)
         nearby = in_ranges_of(extracts[table], table.key)
         # Settlement changes four columns of a stored invoice, so a copy is known by the others.
         as_sent = F.struct(*(name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS))
-        for name in (table.name, rejects_of(table.name)):
-            seen = commit.read(name, like=rows).where(nearby).select(table.key, as_sent.alias("as_sent"))
+        held = under_surviving_ids(commit, sales_quarantine(commit, table, like=rows))
+        for earlier in (commit.read(table.name, like=rows), held):
+            seen = earlier.where(nearby).select(table.key, as_sent.alias("as_sent"))
             rows = rows.withColumn("as_sent", as_sent).join(seen, seen.columns, "left_anti").drop("as_sent")
         screened = screen_for_append(commit, table, commit.scratch.materialize(rows))
         commit.quarantine(table.name, rejected(screened))
@@ -96,8 +130,16 @@ def screen_for_append(commit: Commit, table: Table, rows: DataFrame) -> DataFram
     parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
     if table is INVOICE_LINE:
         parents[INVOICE.name] = near(INVOICE.name, INVOICE.key)
-    screened = screen_unique(screen_table(rows, table, parents), table.key, near(table.name, table.key))
-    return commit.scratch.materialize(screened)
+    screened = screen_table(screen_archived(commit, table, rows), table, parents)
+    screened = screen_unique(screened, table.key, near(table.name, table.key))
+    return commit.scratch.materialize(with_awaited_key(screened, table))
+
+
+def screen_archived(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """Mark as `archived` the invoices of days whose sales, prices and rules have left the store."""
+    if table is not INVOICE or ARCHIVED_BEFORE not in snapshot.notes:
+        return rows
+    return screen(rows, [Check(f"invoice_date < DATE '{snapshot.notes[ARCHIVED_BEFORE]}'", "archived", "invoice_date")])
 
 
 def parents_first(spark: SparkSession, load: Callable[[Table], None]) -> None:

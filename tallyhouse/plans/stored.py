@@ -14,6 +14,8 @@ from tallyhouse.sources.tables import Snapshot
 SALES_TABLES = ("invoice", "invoice_line", "price", "discount")
 # The note with the name under which a store was last opened as a warehouse.
 DATABASE = "database"
+# The note with the day before which sales have been moved to an archive.
+ARCHIVED_BEFORE = "archived_before"
 # A bucketed join has one task per bucket. Large tables get more tasks by being joined in up to this many sections.
 MAX_SECTIONS = 64
 RANGES_PER_SECTION = 4

@@ -4,31 +4,40 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import TABLES, Table
+from tallyhouse.model import CLIENT, TABLES, Table
 from tallyhouse.operators.constraints import orphans
-from tallyhouse.operators.screening import RejectedRowError, rejected, screen_unique
+from tallyhouse.operators.screening import RejectedRowError, rejected, screen_parent, screen_unique
 from tallyhouse.operators.transforms import union_tagged
-from tallyhouse.plans.loads.sales import screen_table
+from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, SURVIVOR, screen_merged_ids
+from tallyhouse.plans.loads.sales import screen_archived, screen_table
 from tallyhouse.sources.tables import Snapshot
 
 
 def screen_rows(snapshot: Snapshot, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Screen rows for every constraint of a table. Their keys must not occur among the `stored` rows either."""
     parents = {parent: snapshot.read(parent) for parent, _ in table.foreign_keys.values()}
-    screened = screen_table(rows, table, parents)
+    screened = screen_table(screen_archived(snapshot, table, rows), table, parents)
     for key in (table.key, *table.unique):
         screened = screen_unique(screened, key, stored)
-    return screened
+    return screen_merged_ids(snapshot, screened) if table is CLIENT else screened
 
 
 def stored_violations(snapshot: Snapshot) -> DataFrame:
-    """Every row of the ten tables that breaks a constraint, with its first error. A sound warehouse has none."""
+    """Every row of the ten tables that breaks a constraint, and every merged id without a survivor.
 
-    def violations(table: Table) -> DataFrame:
-        screened = screen_rows(snapshot, table, snapshot.read(table.name))
-        return rejected(screened).selectExpr(f"bigint({table.key}) AS row_id", "error_code", "error_column")
+    Each has its first error. A sound warehouse has none.
+    """
 
-    return union_tagged({name: violations(table) for name, table in TABLES.items()}, "table_name")
+    def violations(screened: DataFrame, key: str) -> DataFrame:
+        return rejected(screened).selectExpr(f"bigint({key}) AS row_id", "error_code", "error_column")
+
+    found = {}
+    for name, table in TABLES.items():
+        found[name] = violations(screen_rows(snapshot, table, snapshot.read(name)), table.key)
+    if snapshot.has(MERGED_CLIENTS):
+        merges = screen_parent(snapshot.read(MERGED_CLIENTS), SURVIVOR, snapshot.read(CLIENT.name), CLIENT.key)
+        found[MERGED_CLIENTS] = violations(screen_unique(merges, CLIENT.key), CLIENT.key)
+    return union_tagged(found, "table_name")
 
 
 def require_no_orphans(snapshot: Snapshot, replaced: Collection[str]) -> None:

@@ -5,11 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import CHILDREN_FIRST, PRICE, STOCK, TABLES, Table
+from tallyhouse.model import CHILDREN_FIRST, CLIENT, INVOICE, PRICE, STOCK, TABLES, Table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import accepted, require_no_rejects
 from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, under_surviving_ids
+from tallyhouse.plans.loads.calendar import grow_calendar
 from tallyhouse.plans.loads.products import refresh_products
 from tallyhouse.plans.loads.sales import screen_table
 from tallyhouse.plans.loads.stock import FILES_TAKEN
@@ -25,14 +27,18 @@ CLEAR_LOG = "clear_request"
 def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append typed rows to a table. One row that breaks any constraint raises, and nothing is added.
 
-    Rows that lack a generated key are numbered after the highest stored one.
+    Rows that lack a generated key are numbered after the highest stored one. Invoices get their days added to the
+    calendar, and go to the survivor of a merged client.
     """
     with warehouse.store.commit() as commit:
         stored = commit.read(table.name)
         if table.generated_key and table.key not in rows.columns:
             rows = with_identity(rows, table.key, start=next_key(stored, table.key))
+        rows = under_surviving_ids(commit, rows) if table is INVOICE else rows
         # The rows are checked as written, so their source is read once. They show only if the commit goes through.
         written = commit.append(table.name, rows.to(table.schema))
+        if table is INVOICE:
+            grow_calendar(commit, written)
         require_no_rejects(screen_rows(commit, table, written, stored), table.name)
     warehouse.publish()
 
@@ -52,8 +58,9 @@ def run_clear(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
         cleared = [name for name in CHILDREN_FIRST if allowed and name in names]
         for name in cleared:
             commit.clear(name)
-        if STOCK.name in cleared and commit.has(FILES_TAKEN):
-            commit.clear(FILES_TAKEN)
+        for table, memory in ((STOCK, FILES_TAKEN), (CLIENT, MERGED_CLIENTS)):
+            if table.name in cleared and commit.has(memory):
+                commit.clear(memory)
 
         commit.notes[CLEAR_LOG] = commit.notes.get(CLEAR_LOG, 0) + 1
         log = counts.select(

@@ -1,28 +1,38 @@
 """Changing a built warehouse without breaking a constraint: more sales, another settlement, merged clients."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import net_sum
-from tallyhouse.model import CLIENT, INVOICE, INVOICE_LINE
+from tallyhouse.model import CALENDAR, CLIENT, INVOICE, INVOICE_LINE
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.constraints import orphans
 from tallyhouse.operators.joins import lookup_join, narrowed_to
 from tallyhouse.operators.mutations import delete_matching
-from tallyhouse.plans.loads.calendar import refresh_calendar
+from tallyhouse.operators.screening import RejectedRowError
+from tallyhouse.operators.transforms import union_all
+from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, SURVIVOR, record_merges, redirected
 from tallyhouse.plans.loads.sales import append_sales
 from tallyhouse.plans.models.clients import same_person_groups
+from tallyhouse.plans.settlement.incremental import merge_checked
 from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS, settle_stored
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import Commit
 
-MERGED_CLIENTS = "merged_client"
 
+def run_sales_append(inputs: Inputs, warehouse: Warehouse, settle: bool = False) -> None:
+    """Add the extracts to the sales tables, and to the calendar the years that they need.
 
-def run_sales_append(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Add the extracts to the sales tables, unsettled. Rows that break a constraint are quarantined."""
+    Rows that break a constraint are quarantined. With `settle`, the invoices that the new rows bear on are
+    settled in the same commit.
+    """
     with warehouse.store.commit() as commit:
-        append_sales(commit, inputs.extracts())
+        (merge_checked if settle else append_sales)(commit, inputs.extracts())
     warehouse.publish()
 
 
@@ -33,18 +43,21 @@ def run_stored_settlement(warehouse: Warehouse) -> None:
     warehouse.publish()
 
 
-def run_client_merge(warehouse: Warehouse) -> DataFrame:
-    """Move the invoices of each person's ids to the lowest one, and delete the other clients.
+def run_client_merge(warehouse: Warehouse, pairs: DataFrame | None = None) -> DataFrame:
+    """Move the invoices of each person's ids to the lowest one, delete the other clients, and remember them as aliases.
 
+    A person's ids are those with matching details, or else those that chains of the given `pairs` `a`, `b` connect.
     Returns the `client_id` and `survivor_id` added to `merged_client`. The three tables change in one commit,
     so a merge that stops leaves no orphan and can be repeated.
     """
     with warehouse.store.commit() as commit:
-        groups = same_person_groups(commit.read(CLIENT.name)).selectExpr("client_id", "group_id AS survivor_id")
-        merged = commit.append(MERGED_CLIENTS, groups.where("client_id != survivor_id"))
+        if pairs is None:
+            groups = same_person_groups(commit.read(CLIENT.name)).withColumnRenamed("group_id", SURVIVOR)
+        else:
+            groups = connected_components(_stored_pairs(commit, pairs), commit.scratch).toDF(CLIENT.key, SURVIVOR)
+        merged = record_merges(commit, groups.where("client_id != survivor_id"))
         touched = commit.touched_by(narrowed_to(commit.read(INVOICE.name), merged, CLIENT.key), INVOICE.key)
-        invoices = lookup_join(commit.read_partitions(INVOICE.name, touched), merged, CLIENT.key, "left")
-        moved = invoices.withColumn(CLIENT.key, F.coalesce("survivor_id", CLIENT.key)).select(INVOICE.columns)
+        moved = redirected(commit.read_partitions(INVOICE.name, touched), merged)
         commit.replace_partitions(INVOICE.name, moved, touched)
         commit.replace(CLIENT.name, delete_matching(commit.read(CLIENT.name), merged, CLIENT.key))
     warehouse.publish()
@@ -60,8 +73,6 @@ def settle_warehouse(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-
     early, late = inputs.split_at(cutoff)
     run_build(early, warehouse)
     previous = warehouse.store.read(INVOICE.name).selectExpr("invoice_id", "total_amount AS previous_total")
-    with warehouse.store.commit() as commit:
-        refresh_calendar(commit, inputs)
     run_sales_append(late, warehouse)
     run_stored_settlement(warehouse)
 
@@ -94,3 +105,49 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept IS NOT NULL AS kept",
         *(f"coalesce({name}, 0) AS {name}" for name in figures),
     )
+
+
+def extend_calendar(spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2023) -> DataFrame:
+    """The calendar of a warehouse built from these years, after the later sales and then the earlier were appended.
+
+    Each day has the `batch` that added it, and the number and total of the invoices finally stored for it.
+    """
+    warehouse, calendars = Warehouse.temporary(spark), []
+    with Scratch(spark) as scratch:
+        inputs = Inputs(spark, data_dir)
+        for batch, extracts in enumerate(_batches_by_year(inputs, first_year, last_year, scratch), start=1):
+            if batch == 1:
+                run_build(inputs.relocated(**extracts), warehouse)
+            else:
+                run_sales_append(Inputs(spark, **extracts), warehouse, settle=True)
+            calendars.append(warehouse.store.read(CALENDAR.name).select(CALENDAR.key, F.lit(batch).alias("batch")))
+    added = union_all(calendars).groupBy(CALENDAR.key).agg(F.min("batch").alias("batch"))
+    by_day = warehouse.table(INVOICE.name).groupBy(F.col("invoice_date").alias("calendar_date"))
+    sales = by_day.agg(F.count("*").alias("n_invoices"), net_sum("total_amount").alias("net_amount"))
+    days = warehouse.table(CALENDAR.name).join(added, CALENDAR.key).join(sales, "calendar_date", "left")
+    return days.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_invoices", "net_amount")})
+
+
+def _batches_by_year(inputs: Inputs, first_year: int, last_year: int, scratch: Scratch) -> Iterator[dict[str, str]]:
+    """The locations of three extracts of invoices and lines: all but the next two, later years, and earlier years."""
+    year = F.year("invoice_date")
+    batch_of = F.when(year > last_year, 2).when(year < first_year, 3).otherwise(1)
+    invoices = inputs.read("invoices").withColumn("batch", batch_of)
+    batches = invoices.select(INVOICE.key, "batch").distinct()
+    lines = lookup_join(inputs.read("invoice_lines"), batches, INVOICE.key, "left")
+    extracts = {"invoices": invoices, "invoice_lines": scratch.materialize(lines.fillna(1, "batch"))}
+    for batch in (1, 2, 3):
+        locations = {name: scratch.new_path() for name in extracts}
+        for name, rows in extracts.items():
+            rows.where(F.col("batch") == batch).write.parquet(locations[name])
+        yield locations
+
+
+def _stored_pairs(commit: Commit, pairs: DataFrame) -> DataFrame:
+    """The pairs with each merged id replaced by its survivor. An id that the store has never had raises."""
+    for end in ("a", "b"):
+        if commit.has(MERGED_CLIENTS):
+            pairs = redirected(pairs, commit.read(MERGED_CLIENTS), end)
+        if unknown := orphans(pairs, end, commit.read(CLIENT.name), CLIENT.key).first():
+            raise RejectedRowError(f"there is no client {unknown.missing_key} to merge")
+    return pairs

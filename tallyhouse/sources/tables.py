@@ -11,6 +11,7 @@ import copy
 import json
 import logging
 import math
+import re
 import threading
 import uuid
 from collections import Counter
@@ -144,6 +145,10 @@ class Snapshot:
             raise LookupError(f"the store {self._root.location} has no table {name} yet")
         return like.limit(0)
 
+    def written_since(self, name: str, version: int) -> list[str]:
+        """The folders of a table that this commit or a later one wrote. Every row added since lies in them."""
+        return [folder for folder in self.folders(name) if int(re.search(r"/write=v(\d+)", folder)[1]) >= version]
+
     def read_folders(self, name: str, folders: Iterable[str], in_buckets: bool = False) -> DataFrame:
         """Read some folders of a table: in splits of the usual size, or with a task for each of its buckets."""
         table = {**self._tables[name], "folders": sorted(folders)}
