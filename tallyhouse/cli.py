@@ -40,7 +40,7 @@ from tallyhouse.plans.settlement import (
     views,
 )
 from tallyhouse.plans.stored import SALES_TABLES
-from tallyhouse.plans.warehouse import build, exports, integrity, maintenance, updates
+from tallyhouse.plans.warehouse import archive, build, exports, integrity, maintenance, periods, updates
 from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
@@ -101,6 +101,7 @@ def _load(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
             case "stock":
                 stock.refresh_stock(commit, inputs, commit.read(PRODUCT.name), args.strict)
             case "sales":
+                calendar.grow_calendar(commit, inputs.read("invoices"))
                 sales.refresh_sales(commit, inputs, sales.stored_dimensions(commit), args.strict)
         replaced = SALES_TABLES if args.table == "sales" else [args.table]
         integrity.require_no_orphans(commit, replaced)
@@ -130,8 +131,20 @@ def _retry(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
 
 
 def _merge_clients(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
-    """Give each person one client id, and move their invoices to it."""
-    return updates.run_client_merge(_warehouse(store, args))
+    """Give each person one client id, and move their invoices to it, now and in every later load."""
+    pairs = store.spark.createDataFrame(args.pair, "a bigint, b bigint") if args.pair else None
+    return updates.run_client_merge(_warehouse(store, args), pairs)
+
+
+def _archive(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Move the sales before a day to another store, with the prices and rules that no later sale needs."""
+    moved = archive.run_archive(_warehouse(store, args), args.cutoff, args.target)
+    return archive.row_places(store.snapshot(), moved.snapshot()).groupBy("table_name", "place").count()
+
+
+def _close_period(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Post the sales and corrections of every open month up to this one, and freeze those months."""
+    return periods.run_close(inputs, _warehouse(store, args), args.month).orderBy("posting_month", ascending=False)
 
 
 def _settle(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
@@ -251,7 +264,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--swap-dates", action="store_true", help="swap day and month in the staff lists' dates")
     command("append", _append)("table", choices=["sales", "employee", "stock", "client", "client_history"])
     command("retry", _retry)
-    command("merge-clients", _merge_clients)
+    option = command("merge-clients", _merge_clients)
+    option("--pair", type=int, nargs=2, action="append", metavar="ID", help="merge these, not those that match")
+    option = command("archive", _archive)
+    option("cutoff", metavar="YYYY-MM-DD")
+    option("target", help="the folder of the archive")
+    command("close-period", _close_period)("month", metavar="YYYY-MM")
     option = command("settle", _settle)
     option("--mode", choices=["whole", "stepwise", "increment"], default="whole")
     option("--stop-after", type=int, default=len(steps.STEPS), metavar="STEP", help="in stepwise mode")

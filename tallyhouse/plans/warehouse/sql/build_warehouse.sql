@@ -1,31 +1,7 @@
--- The control totals of the ten tables. Settlement sees only loaded rows: an invoice's loaded lines are
--- those of catalogued products, and the prices and rules that can apply to them are all loaded.
--- uses: load_sales, load_calendar, stock_records, priced_lines
-WITH loaded AS (SELECT table_name, row_id FROM load_sales WHERE outcome = 'loaded'),
-priced AS (
-    SELECT i.* REPLACE (coalesce(a.amount, i.amount) AS amount)
-    FROM unique_invoices i
-    LEFT JOIN (
-        SELECT invoice_id, CAST(sum(line_amount) AS DECIMAL(24, 2)) AS amount
-        FROM priced_lines SEMI JOIN load_products USING (product_id) GROUP BY invoice_id
-    ) a USING (invoice_id)
-    WHERE invoice_id IN (SELECT row_id FROM loaded WHERE table_name = 'invoice')
-         AND coalesce(a.amount, i.amount) IS NOT NULL
-),
-chosen AS (
-    SELECT i.* REPLACE (coalesce(d.discount_id, i.discount_id) AS discount_id)
-    FROM priced i
-    LEFT JOIN discounts d ON pct IS NOT NULL AND amount >= min_amount AND invoice_date >= start_date
-                         AND invoice_date <= coalesce(end_date, DATE 'infinity')
-    QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY pct DESC, d.discount_id) = 1
-),
-stored(table_name, id, money) AS (
-    SELECT 'invoice', invoice_id,
-           coalesce(if(d.discount_id IS NULL, discounted_amount, amount - amount * pct * 0.01), amount)
-    FROM chosen c LEFT JOIN discounts d ON d.discount_id = c.discount_id
-    UNION ALL SELECT 'invoice_line', line_id, NULL FROM unique_lines SEMI JOIN priced USING (invoice_id)
-              WHERE line_id IN (SELECT row_id FROM loaded WHERE table_name = 'invoice_line')
-    UNION ALL SELECT table_name, row_id, NULL FROM loaded WHERE table_name IN ('price', 'discount')
+-- The control totals of the ten tables.
+-- uses: stored_sales, load_calendar, stock_records
+WITH stored(table_name, id, money) AS (
+    SELECT table_name, row_id, total_amount FROM stored_sales
     UNION ALL SELECT 'calendar', date_id, NULL FROM load_calendar
     UNION ALL SELECT 'geography', postal_code, NULL FROM load_geography
     UNION ALL SELECT 'client', client_id, NULL FROM load_clients

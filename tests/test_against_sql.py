@@ -30,7 +30,7 @@ from tallyhouse.plans.settlement import (
     steps,
     views,
 )
-from tallyhouse.plans.warehouse import build, exports, maintenance, updates
+from tallyhouse.plans.warehouse import archive, build, exports, maintenance, periods, updates
 from tallyhouse.streaming import invoices as invoice_streams
 from tallyhouse.streaming import matching
 from tallyhouse.streaming import products as product_streams
@@ -97,6 +97,9 @@ JOBS = [
     exports.append_to_database,
     exports.refresh_database_dimensions,
     updates.settle_warehouse,
+    updates.extend_calendar,
+    archive.archive_sales,
+    periods.close_period,
     revenue.revenue_by_geography,
     revenue.revenue_by_period,
     revenue.revenue_by_day_kind,

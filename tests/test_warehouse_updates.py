@@ -1,18 +1,28 @@
 """Commands that change a built warehouse work on its own tables and leave them sound. The people are made up."""
 
+import shutil
+from datetime import date
 from itertools import count
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.model import CLIENT, INVOICE
+from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.reports.revenue import revenue_by_period
-from tallyhouse.plans.warehouse.updates import merge_duplicate_clients
+from tallyhouse.plans.warehouse.archive import row_places
+from tallyhouse.plans.warehouse.catalog import Warehouse
+from tallyhouse.plans.warehouse.integrity import stored_violations
+from tallyhouse.plans.warehouse.maintenance import append_rows
+from tallyhouse.plans.warehouse.updates import merge_duplicate_clients, settle_warehouse
+from tallyhouse.sources.tables import TableStore
 from tests.compare import rows
 from tests.failures import StoppedError, stop_at_commit
-from tests.inputs import customer, export, file_lines, invoice, line, price, staff_list, write_inputs
+from tests.inputs import customer, export, file_lines, frame, invoice, line, price, staff_list, write_inputs
 
 DAY = "2020-06-01"
 FIRST_INPUTS = {
+    "holiday_file": file_lines("h.csv", '"DATE","HOLIDAY"', '"1-Jan","New Year"', '"29-Feb","Leap Day"'),
     "region_file": file_lines("r.txt", b"North|N1|Alto|01000"),
     "product_file": file_lines("p.txt", "1|Cola|2 Liter", "2|Tonic|1 Liter"),
     "employee_file": staff_list("s.csv", "1;Eva;;4/3/2020;25/3/1990;Secondary;F"),
@@ -25,8 +35,16 @@ FIRST_INPUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def first_build(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("first_build")
+    inputs = write_inputs(folder / "inputs", **FIRST_INPUTS)
+    main(["build", "--database", folder.name, "--store", str(folder / "store"), "--inputs", inputs])
+    return folder / "store"
+
+
 @pytest.fixture
-def run(store, tmp_path):
+def run(first_build, store, tmp_path):
     """Runs a command with these input rows on a warehouse built from `FIRST_INPUTS`."""
     folders = count()
 
@@ -34,7 +52,8 @@ def run(store, tmp_path):
         folder = write_inputs(tmp_path / str(next(folders)), **inputs)
         main([*words, "--store", store.root.location, "--inputs", folder])
 
-    command("build", "--database", tmp_path.name, **FIRST_INPUTS)
+    shutil.copytree(first_build, tmp_path / "store")
+    Warehouse(store, tmp_path.name)
     return command
 
 
@@ -78,3 +97,103 @@ def test_a_new_client_frees_its_invoice_and_a_merge_moves_it(spark, run, store,
 def test_merging_clients_keeps_every_invoice_and_its_total(spark, tmp_path):
     merged = merge_duplicate_clients(spark, write_inputs(tmp_path, **FIRST_INPUTS))
     assert rows(merged) == [(1, 1, True, 1, 2, 10, 12), (2, 1, False, 1, 0, 2, 0)]
+
+
+def test_sales_of_new_years_bring_their_days_and_stored_days_keep_their_keys(spark, run, store, tmp_path):
+    first_days = rows(store.read("calendar"))
+    # Invoice 5 is rejected, but its year counts.
+    batch = {"invoices": [invoice(4, "2021-01-02"), invoice(5, "2024-05-05", client=None)]}
+    with pytest.raises(StoppedError), stop_at_commit(1):
+        run("append", "sales", **batch)
+    assert rows(store.read("calendar")) == first_days
+    for _ in range(2):
+        run("settle", "--mode", "increment", **batch, invoice_lines=[line(4, 4, 1, 10)])
+    append_rows(Warehouse(store, tmp_path.name), INVOICE, frame(spark, INVOICE.ddl, [invoice(6, "2019-07-01")[:-1]]))
+
+    calendar = spark.table(f"{tmp_path.name}.calendar")
+    days = rows(calendar, "date_id", "calendar_date")
+    assert rows(calendar)[:366] == first_days and [key for key, _ in days] == list(range(1, 2193))
+    assert (days[366][1], days[1826][1], days[1827][1]) == (date(2021, 1, 1), date(2024, 12, 31), date(2019, 1, 1))
+    holidays = rows(calendar.where("is_holiday AND year(calendar_date) = 2024"), "holiday_name", "is_business_day")
+    assert holidays == [("Leap Day", False), ("New Year", False)]
+    assert totals(store) == {1: 10, 2: 2, 4: 50, 6: None}
+    run("verify")
+
+
+def test_a_merged_id_lasts_through_new_sales_replays_and_a_rebuild(spark, run, store, tmp_path):
+    run("merge-clients")
+    newer = export("d.xml", customer(2, "Renamed"), at="2021-01-01 00:00:00")
+    run("append", "client", customer_xml=[*FIRST_INPUTS["customer_xml"], newer])
+    run("settle", "--mode", "increment", invoices=[*FIRST_INPUTS["invoices"], invoice(4, DAY, client=2, amount=7)])
+    assert rows(store.read("client"), "client_id", "client_name") == [(1, "Ana Ruiz")]
+    assert rows(store.read("invoice"), "invoice_id", "client_id") == [(1, 1), (2, 1), (4, 1)]
+    assert rows(store.read("invoice_rejects"), "invoice_id") == [(3,)]
+    revived = frame(spark, CLIENT.ddl, [(2, "Anna Ruiz", "1980-01-01", "retail", 1000)])
+    with pytest.raises(RejectedRowError, match="merged_id"):
+        append_rows(Warehouse(store, tmp_path.name), CLIENT, revived)
+
+    run("build", **FIRST_INPUTS)
+    assert rows(store.read("client"), "client_id") == [(1,)] and rows(store.read("invoice"), "client_id") == [(1,), (1,)]
+    run("build", **FIRST_INPUTS | {"customer_xml": [newer]})
+    assert rows(store.read("invoice"), "invoice_id", "client_id") == [(2, 2)] and store.read("merged_client").isEmpty()
+
+
+def test_merges_of_merges_point_at_the_last_survivor_and_free_what_waited_for_an_alias(spark, run, store):
+    run("append", "client", customer_xml=[export("d.xml", customer(3, "Bea Sol"), customer(4, "Cruz"))])
+    with pytest.raises(RejectedRowError, match="no client 9"):
+        run("merge-clients", "--pair", "3", "9")
+    run("merge-clients", "--pair", "3", "2", "--pair", "4", "3")
+    run("merge-clients", "--pair", "4", "1")
+    assert rows(store.read("merged_client")) == [(2, 1), (3, 1), (4, 1)]
+    run("retry")
+    assert rows(store.read("invoice"), "invoice_id", "client_id") == [(1, 1), (2, 1), (3, 1)]
+
+    with store.commit() as commit:
+        commit.append("merged_client", frame(spark, "client_id bigint, survivor_id bigint", [(5, 2)]))
+    assert rows(stored_violations(store.snapshot())) == [("merged_client", 5, "orphan", "survivor_id")]
+
+
+def test_archiving_survives_a_stop_and_leaves_what_later_sales_need(spark, run, store, tmp_path):
+    prices = [price(3, 1, "2020-09-01", 4), price(4, 1, "2020-09-01", 5), price(5, 1, "2021-01-01", 6)]
+    run(
+        *("settle", "--mode", "increment"),
+        prices=[*prices, price(6, 2, "2021-01-02", 3)],
+        discounts=[(2, DAY, "2020-12-31", 10, 999), (3, DAY, "2020-12-31", 25, 999), (4, DAY, "2021-01-01", 1, 999)],
+        invoices=[invoice(4, "2021-01-01", discount=3)],
+        invoice_lines=[line(4, 4, 1, 1), line(5, 4, 2, 2)],
+    )
+    archive = TableStore(spark, str(tmp_path / "archive"))
+    with pytest.raises(StoppedError), stop_at_commit(2):
+        run("archive", "2021-01-01", archive.root.location)
+    assert totals(store) == {1: 10, 2: 2, 4: 6}
+    run("archive", "2020-07-01", archive.root.location)
+
+    places = row_places(store.snapshot(), archive.snapshot())
+    moved = {"discount": [2], "invoice": [1, 2], "invoice_line": [1, 2], "price": [1, 3, 4]}
+    stayed = {"discount": [1, 3, 4], "invoice": [4], "invoice_line": [4, 5], "price": [2, 5, 6]}
+    sides = {"archive": moved, "warehouse": stayed}
+    expected = [(place, name, key) for place, tables in sides.items() for name, keys in tables.items() for key in keys]
+    assert rows(places, "place", "table_name", "row_id") == expected
+
+    run("append", "sales", invoices=FIRST_INPUTS["invoices"][:1])
+    run("settle")
+    assert (totals(store), totals(archive)) == ({4: 6}, {1: 10, 2: 2})
+    assert rows(store.read("invoice_rejects"), "invoice_id", "error_code") == [(1, "archived"), (3, "orphan")]
+    with pytest.raises(ValueError, match="cannot serve as an archive"):
+        run("archive", "2022-01-01", store.root.location)
+    run("verify")
+
+
+def test_late_rows_change_a_built_warehouse_as_worked_by_hand(spark, tmp_path):
+    late = "2024-07-01 00:00:00"
+    more = {
+        "invoices": [invoice(4, DAY), invoice(5, "2024-07-01", amount=200, at=late)],
+        "invoice_lines": [line(4, 1, 1, 9, late), line(5, 4, 1, 1, late)],
+        "prices": [price(3, 2, "2020-05-01", 4, late)],
+    }
+    inputs = write_inputs(tmp_path, **{name: first + more.get(name, []) for name, first in FIRST_INPUTS.items()})
+    assert rows(settle_warehouse(spark, inputs)) == [
+        (1, 100, 1, 50, 50, 10, 2, 1),
+        (2, 8, None, None, 8, 2, 1, 0),
+        (5, 200, 1, 100, 100, None, 0, 1),
+    ]
