@@ -284,7 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--month", metavar="YYYY-MM", help="replace only this month")
     option = database_command("to-database", _to_database)
     option("table")
-    option("--resume", action="store_true", help="complete a failed load, skipping the rows already there")
+    option("--resume", action="store_true", help="skip the rows that the table holds already")
     database_command("refresh-database", _refresh_database)("table", choices=[EMPLOYEE.name, GEOGRAPHY.name])
     option = command("stream", _stream)
     option("job", choices=list(STREAMS))
