@@ -15,6 +15,8 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+# With blocks of 128 MB, this many make over 100 TB.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def with_identity(
@@ -39,9 +41,20 @@ def next_key(stored: DataFrame, key: str) -> int:
 def number_blocks(df: DataFrame, name: str, block: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 by `block`, given that each block's rows lie together and in order in one task."""
     rows = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*within, block).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-    shift = _sum_before("_size", within, block) - F.col("_first") + 1
-    shifted = _attach(rows, blocks, [*within, block], shift.alias("_shift"), one_per_task=not within)
+    shifted = _attach(rows, _block_shifts(rows, block, within), [*within, block], F.col("_shift"), few=not within)
+    return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
+
+
+def number_scanned_blocks(scan: DataFrame, name: str, block: str, within: Sequence[str] = ()) -> DataFrame:
+    """`number_blocks` for a plain scan of files that stay as they are. It is read twice, and never copied.
+
+    Only a count for each block is written down. Spark would deal the files to tasks anew for every query, by the
+    settings and executors of the moment, so both reads go through the one set of tasks that is planned here.
+    """
+    serial, spark = scan.withColumn("_serial", F.monotonically_increasing_id())._jdf, scan.sparkSession
+    rows = DataFrame(spark._jsparkSession.createDataFrame(serial.rdd(), serial.schema()), spark)
+    shifts = materialize(_block_shifts(rows, block, within))
+    shifted = _attach(rows, shifts, [*within, block], F.col("_shift"), few=shifts.count() <= MAX_BROADCAST_BLOCKS)
     return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
 
 
@@ -55,7 +68,7 @@ def with_running_totals(
     offsets = F.struct(*(_sum_before(name, within, "_range").alias(name) for name in totals))
     so_far = Window.partitionBy(*within, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _attach(rows, ranges, [*within, "_range"], offsets.alias("_offsets"), one_per_task=not within)
+        _attach(rows, ranges, [*within, "_range"], offsets.alias("_offsets"), few=not within)
         .withColumns({name: F.sum(name).over(so_far) + F.col("_offsets")[name] for name in totals})
         .drop("_range", "_offsets")
     )
@@ -75,20 +88,24 @@ def top_per_group(df: DataFrame, name: str, count: int, order_by: Order, within:
     return df.withColumn(name, position).where(F.col(name) <= count)
 
 
+def _block_shifts(rows: DataFrame, block: str, within: Sequence[str]) -> DataFrame:
+    """For each block, the `_shift` from the `_serial` that its task gave a row to the row's number."""
+    blocks = rows.groupBy(*within, block).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    return blocks.select(*within, block, (_sum_before("_size", within, block) - F.col("_first") + 1).alias("_shift"))
+
+
 def _sum_before(subtotal: str, within: Sequence[str], block: str) -> Column:
     earlier = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
 
 
-def _attach(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], value: Column, one_per_task: bool = False
-) -> DataFrame:
+def _attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], value: Column, few: bool = False) -> DataFrame:
     """Give each row a value of its group. Keys compare as one struct, so null is a group like any other.
 
-    The values are broadcast only if their number is known to be that of the tasks.
+    The values are broadcast only if they are known to be `few`: one for each task, or counted.
     """
     group = F.struct(*keys).alias("_group")
     values = groups.select(group, value)
-    if one_per_task:
+    if few:
         values = F.broadcast(values)
     return lookup_join(rows.select("*", group), values, "_group", "left").drop("_group")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.text import decode_cp1252
-from tallyhouse.operators.ordering import number_blocks
+from tallyhouse.operators.ordering import number_scanned_blocks
 from tallyhouse.operators.transforms import fill_empty, with_column_once
 
 
@@ -35,17 +35,18 @@ class Layout:
 def read_lines(spark: SparkSession, location: str, layout: Layout, files: Column | None = None) -> DataFrame:
     """Read text files, with LF or CRLF line ends, as `layout.line_schema`. A file's name is its full path.
 
-    A large file is read in blocks by many tasks, and the blocks' line counts give the line numbers.
+    A large file is read in blocks by many tasks. A first pass counts each block's lines, which gives the line numbers
+    without a copy of the feed, so the files must not change while the result is in use.
     `files` is a condition on `file_name`; the files that fail it are not opened.
     """
     blocks = spark.read.text(location).selectExpr(
         "_metadata.file_path AS file_name",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS block",
-        f"cast(value AS {layout.content_type}) AS content",
+        "cast(value AS binary) AS content",
     )
-    if files is not None:
-        blocks = blocks.where(files)
-    return number_blocks(blocks, "line_no", "block", within=["file_name"]).select("file_name", "line_no", "content")
+    lines = number_scanned_blocks(blocks if files is None else blocks.where(files), "line_no", "block", ["file"])
+    return lines.select("file_name", "line_no", F.col("content").cast(layout.content_type))
 
 
 def stream_lines(reader: DataStreamReader, location: str, layout: Layout) -> DataFrame:
@@ -84,11 +85,6 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return fill_empty(records, layout.fields, layout.retain_nulls)
 
 
-def read_delimited(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """Read text files into the layout's fields; see `parse_lines`."""
-    return parse_lines(read_lines(spark, location, layout), layout)
-
-
 def _split_plain(line: Column, layout: Layout) -> Column:
     literal = "".join(character if character.isalnum() else "\\" + character for character in layout.delimiter)
     return F.split(line, literal)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales, Table
 from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.delimited import Layout, parse_lines, read_lines, stream_lines
-from tallyhouse.sources.xml import DOCUMENT_SCHEMA, XmlLayout, read_documents
+from tallyhouse.sources.xml import DOCUMENT_SCHEMA, XmlLayout
+from tallyhouse.sources.xml_files import read_documents
 
 # The delimited feeds: field names in file order, separators and encodings.
 LAYOUTS = {
@@ -110,7 +111,7 @@ class Inputs:
         elif name in LAYOUTS:
             return read_lines(self.spark, location, LAYOUTS[name], files)
         else:
-            rows = read_documents(self.spark, location)
+            rows = read_documents(self.spark, location, CUSTOMER_XML)
         return rows if files is None else rows.where(files)
 
     def file_names(self, name: str) -> DataFrame:

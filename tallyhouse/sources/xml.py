@@ -2,43 +2,43 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import trim_white_space
+from tallyhouse.operators.joins import best_match
+from tallyhouse.operators.mutations import delete_matching
+from tallyhouse.operators.ordering import with_identity
+from tallyhouse.operators.screening import rejected
 from tallyhouse.operators.transforms import with_column_once
+from tallyhouse.sources.scratch import computed, materialize
 
 DOCUMENT_SCHEMA = "file_name string, exported_at timestamp_ntz, content string"
+# The extra column that numbers the rows of a file which was read in pieces.
+PIECE = "piece_no"
 
 # What XML allows before and after the root: white space, comments and processing instructions.
 _FILLER = r"(?:\s++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
 # Stretches in which neither tags nor references mean anything.
-_VERBATIM = r"(?><!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>)"
+VERBATIM = r"(?><!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>)"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_SUBSET = rf"""\[(?:[^\]<"']++|{_VERBATIM}|{_QUOTED}|<)*+\]\s*+"""
-_PROLOG = rf"""(?s)\A\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE(?:[^\[>"']++|{_QUOTED})*+(?:{_SUBSET})?+>{_FILLER})?+"""
-_ATTRIBUTES = rf"(?:\s++[^\s=<>]++\s*+=\s*+{_QUOTED})*+"
-
-# Entities may swell a document to this many times its length, plus a megabyte. Beyond that it is an attack.
-MAX_EXPANSION = 20
+_SUBSET = rf"""\[(?:[^\]<"']++|{VERBATIM}|{_QUOTED}|<)*+\]\s*+"""
+PROLOG = rf"""(?s)\A\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE(?:[^\[>"']++|{_QUOTED})*+(?:{_SUBSET})?+>{_FILLER})?+"""
+ATTRIBUTES = rf"(?:\s++[^\s=<>]++\s*+=\s*+{_QUOTED})*+"
 
 
 @dataclass(frozen=True)
 class XmlLayout:
-    """Documents whose root is one of `roots`, with `record` children that hold the text elements `fields`."""
+    """Documents whose root is one of `roots`, with `record` children that hold the text elements `fields`.
+
+    Entities may swell a document to `max_expansion` times its length, plus a megabyte. Beyond that it is taken
+    for an attack and counts as malformed.
+    """
 
     roots: tuple[str, ...]
     record: str
     fields: tuple[str, ...]
-
-
-def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Read UTF-8 files as `DOCUMENT_SCHEMA`, taking the time a file was last changed as its export time."""
-    return spark.read.text(location, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS exported_at",
-        "value AS content",
-    )
+    max_expansion: int = 20
 
 
 def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
@@ -47,13 +47,28 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     The result is screened. A document that is `malformed` or has an `unknown_root` gives none of its
     records, but one row with that error and its text in `document`. The internal entities that a
     document declares are expanded. External ones are never fetched, so using one makes it malformed.
+    The numbered pieces of one `file_name` are one document; if it is rejected, the first faulty piece is shown.
     """
+    records = _records(documents, layout)
+    if PIECE not in documents.columns:
+        return records
+    return computed(documents.sparkSession, lambda: _by_file(materialize(records)))
+
+
+def _by_file(records: DataFrame) -> DataFrame:
+    """One verdict for all pieces of a file, and record numbers that run through it."""
+    faults = materialize(best_match(rejected(records), "file_name", ["error_code", PIECE]))
+    sound = with_identity(delete_matching(records, faults, "file_name"), "_place", [PIECE, "record_no"], ["file_name"])
+    return faults.unionByName(sound.withColumn("record_no", F.col("_place").cast("int")).drop("_place")).drop(PIECE)
+
+
+def _records(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     roots = "concat({})".format(", ".join(f"coalesce(_read.tree.`{root}`, array())" for root in layout.roots))
     error = f"""
         CASE WHEN _read.tree.malformed IS NOT NULL OR _read.root = '' THEN 'malformed'
              WHEN _read.root NOT IN ({", ".join(map(repr, layout.roots))}) THEN 'unknown_root'
              WHEN (_read.closed AND array_size({roots}) = 1) IS NOT TRUE THEN 'malformed' END"""
-    expanded = with_column_once(documents, "_text", _with_entities_expanded(F.col("content")))
+    expanded = with_column_once(documents, "_text", _with_entities_expanded(F.col("content"), layout.max_expansion))
     records = (
         with_column_once(expanded, "_read", _read(F.col("_text"), layout))
         .withColumn("error_code", F.expr(error))
@@ -81,28 +96,28 @@ def _read(document: Column, layout: XmlLayout) -> Column:
     known = "|".join(layout.roots)
 
     # Spark stops reading at the end of the root. An element around it makes it read on and see a second one.
-    opened = F.regexp_replace(_with_exact_case(document, layout), _PROLOG, "$0<document>")
+    opened = F.regexp_replace(_with_exact_case(document, layout), PROLOG, "$0<document>")
     return F.struct(
         F.from_xml(F.concat(opened, F.lit("</document>")), f"{schema}, malformed string", options).alias("tree"),
-        F.regexp_extract(document, rf"{_PROLOG}<([^\s/>]+)[\s/>]", 1).alias("root"),
-        document.rlike(rf"(?s)<(?:/(?:{known})\s*|(?:{known}){_ATTRIBUTES}\s*/)>{_FILLER}\z").alias("closed"),
+        F.regexp_extract(document, rf"{PROLOG}<([^\s/>]+)[\s/>]", 1).alias("root"),
+        document.rlike(rf"(?s)<(?:/(?:{known})\s*|(?:{known}){ATTRIBUTES}\s*/)>{_FILLER}\z").alias("closed"),
     )
 
 
 def _with_exact_case(document: Column, layout: XmlLayout) -> Column:
     """Spark would take `<city>` for `<CITY>`, unlike XML. Doubling its first letter makes it an unknown element."""
     name = rf"(?:{'|'.join((layout.record, *layout.fields))})[\s/>]"
-    return F.regexp_replace(document, rf"(?s)(?=<)(?:({_VERBATIM})|(</?+)(?!{name})(?=(?i){name})(.))", "$1$2$3$3")
+    return F.regexp_replace(document, rf"(?s)(?=<)(?:({VERBATIM})|(</?+)(?!{name})(?=(?i){name})(.))", "$1$2$3$3")
 
 
-def _with_entities_expanded(document: Column) -> Column:
+def _with_entities_expanded(document: Column, max_expansion: int) -> Column:
     """Spark's parser ignores the DTD, so references to its internal entities are replaced beforehand.
 
     Each pass resolves one level of nesting. What a cycle or the size limit leaves unresolved makes the parser fail.
     """
-    prolog = F.regexp_extract(document, _PROLOG, 0)
-    declaration = F.lit(rf"(?s){_VERBATIM}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}")
-    limit = F.length(document).cast("long") * MAX_EXPANSION + (1 << 20)
+    prolog = F.regexp_extract(document, PROLOG, 0)
+    declaration = F.lit(rf"(?s){VERBATIM}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}")
+    limit = F.length(document).cast("long") * max_expansion + (1 << 20)
 
     def replacement(quoted: Column) -> Column:
         """Character references are resolved when an entity is declared, which matters for these two."""
@@ -114,7 +129,7 @@ def _with_entities_expanded(document: Column) -> Column:
             declared = F.array_position(state["references"], piece).cast("int") - 1
             return F.coalesce(F.get(state["texts"], declared), piece)
 
-        pieces = F.regexp_extract_all(state["body"], F.lit(rf"(?s){_VERBATIM}|&[^&;<]++;|.[^<&]*+"), 0)
+        pieces = F.regexp_extract_all(state["body"], F.lit(rf"(?s){VERBATIM}|&[^&;<]++;|.[^<&]*+"), 0)
         size = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + F.length(resolved(piece)))
         goes_on = state["open"] & F.arrays_overlap(pieces, state["references"]) & (size <= limit)
         expanded = state.withField("body", F.concat_ws("", F.transform(pieces, resolved)))

@@ -1,16 +1,35 @@
 """Reading text and XML files. All names and broken lines here are made up for the tests."""
 
+from contextlib import contextmanager
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.screening import accepted, rejected
-from tallyhouse.sources.delimited import Layout, read_delimited, read_lines
+from tallyhouse.plans.loads.clients import client_records
+from tallyhouse.sources import xml_files
+from tallyhouse.sources.delimited import Layout, parse_lines, read_lines
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.xml import XmlLayout, parse_documents
-from tests.compare import rows
-from tests.inputs import frame
+from tallyhouse.sources.xml_files import read_documents
+from tests.compare import plan_of, rows
+from tests.inputs import customer, export, frame
+
+TINY_XML = XmlLayout(roots=("r", "s"), record="c", fields=("A", "B"))
+
+
+def read_delimited(spark, location, layout):
+    return parse_lines(read_lines(spark, location, layout), layout)
+
+
+@contextmanager
+def blocks_of(spark, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_a_file_in_code_page_1252_with_a_header_and_crlf(spark, tmp_path):
@@ -37,12 +56,15 @@ def test_quoted_fields(spark, tmp_path):
 def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path):
     for name, length in (("long.txt", 20_000), ("short.txt", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, length + 1)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    try:
+    with blocks_of(spark, "10k"), written_plans() as writes:
         lines = read_lines(spark, str(tmp_path), Layout(("n",), ";"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows(lines.selectExpr("count(*)", "count_if(string(line_no) = content)")) == [(20_003, 20_003)]
+    some = lines.where("content LIKE '%999'").union(lines.where("content = '3'")).coalesce(1)
+    assert rows(some, "line_no") == list(zip([3, 3, *range(999, 20_000, 1000)]))
+
+    # Nothing but one count for each block was written, and the lines are not shuffled.
+    assert len(writes) == 1 and spark.read.parquet(*lines.inputFiles()).count() == 12
+    assert "hashpartitioning" not in plan_of(lines)
 
 
 DOCUMENTS = [
@@ -79,11 +101,19 @@ DOCUMENTS = [
     "<r><c><A>&nbsp;</A></c></r>",
     ' <?xml version="1.0"?><r><c/></r>',
     "text <r><c/></r>",
+    # End tags of records in places where a file must not be cut.
+    f"<r><c><A>1</A></c><!-- {'<c><A>0</A></c>' * 100} --><c><A>2</A></c ><c><B><![CDATA[</c>]]></B></c></r>",
+    "<!-- </c> --><r><c></c><?pi </c> ?><x><c></c><c></c></x><c><A>1</A></c></r><!-- </c> -->",
+    "<r><c></c></r></c>",
+    "<r><c></c></r><r><c></c></r>",
+    "<r><c></c></c><c></c></r>",
+    "<r><c></c><!-- <c></c><c></c></r>",
+    "<r><c></c><c><A>1</c><c></c></r>",
     "",
 ]
 
 
-def test_xml_records_equal_those_of_a_strict_parser(spark):
+def strictly_parsed():
     expected, unreadable = [], []
     for number, document in enumerate(DOCUMENTS):
         try:
@@ -97,13 +127,42 @@ def test_xml_records_equal_those_of_a_strict_parser(spark):
         for position, record in enumerate(root.findall("c"), start=1):
             values = [text and text.strip(" \t\r\n") for text in map(record.findtext, "AB")]
             expected.append((number, root.tag, position, *values))
+    return expected, unreadable
 
-    documents = frame(spark, "n int, content string", list(enumerate(DOCUMENTS)))
-    records = parse_documents(documents, XmlLayout(roots=("r", "s"), record="c", fields=("A", "B")))
+
+def test_xml_records_equal_those_of_a_strict_parser(spark):
+    expected, unreadable = strictly_parsed()
+    records = parse_documents(frame(spark, "n int, content string", list(enumerate(DOCUMENTS))), TINY_XML)
     assert rows(accepted(records), "n", "root", "record_no", "A", "B") == expected
     assert rows(rejected(records), "n", "error_code", "document") == unreadable
 
 
+def test_files_that_are_cut_into_pieces_give_the_same_records_and_verdicts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xml_files, "WHOLE_FILE_SHARE", 0)
+    for number, document in enumerate(DOCUMENTS):
+        (tmp_path / str(number)).write_bytes(document.encode())
+    expected, unreadable = strictly_parsed()
+    records = parse_documents(read_documents(spark, str(tmp_path), TINY_XML), TINY_XML)
+    records = records.withColumn("n", F.substring_index("file_name", "/", -1).cast("int"))
+    assert rows(accepted(records), "n", "root", "record_no", "A", "B") == expected
+    assert rows(rejected(records), "n", "error_code") == [(number, error) for number, error, text in unreadable if text]
+
+
+def test_a_large_export_is_read_by_many_tasks_and_a_cut_off_one_gives_no_record(spark, tmp_path):
+    whole = export("", *(customer(number, f"Niño {number}") for number in range(1, 3001)))[2]
+    files = {"whole.xml": "\ufeff" + whole, "cut.xml": whole[:-9], "small.xml": export("", customer(1, "Niño 1"))[2]}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with blocks_of(spark, "32k"):
+        documents = Inputs(spark, customer_xml=tmp_path).read("customer_xml")
+        assert documents.select(F.spark_partition_id()).distinct().count() >= 10
+    assert documents.where("length(content) > 300").isEmpty()
+    records = client_records(documents).withColumn("file_name", F.substring_index("file_name", "/", -1))
+    expected = [("small.xml", 1, "Niño 1"), *(("whole.xml", number, f"Niño {number}") for number in range(1, 3001))]
+    assert rows(accepted(records), "file_name", "record_no", "FULL_NAME") == expected
+    assert rows(rejected(records), "file_name", "error_code") == [("cut.xml", "malformed")]
+
+
 def test_files_are_picked_by_the_names_they_are_listed_under(spark, tmp_path):
     for month in ("01", "02"):
         (tmp_path / f"stock {month}.txt").write_text(month)
