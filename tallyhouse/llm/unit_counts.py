@@ -78,7 +78,7 @@ def sum_units(texts: DataFrame, tables: dict[Units, DataFrame], broadcast_keys:
 
 def _look_up_frequent(tables: dict[Units, DataFrame], broadcast_keys: int) -> Column:
     """All kinds of unit in one call, since each call costs a Python worker and a copy of the text."""
-    frequent = {units: _broadcast_frequent(table, broadcast_keys) for units, table in tables.items()}
+    frequent = {units: broadcast_frequent(table, broadcast_keys) for units, table in tables.items()}
 
     def look_up(texts: pa.Array) -> pa.StructArray:
         return struct_of(**{units.name: _look_up(texts, units.split, keys) for units, keys in frequent.items()})
@@ -88,7 +88,8 @@ def _look_up_frequent(tables: dict[Units, DataFrame], broadcast_keys: int) -> Co
     return per_text(look_up, returns, F.col("text"), limit=SLICE_BYTES)
 
 
-def _broadcast_frequent(table: DataFrame, broadcast_keys: int) -> Broadcast:
+def broadcast_frequent(table: DataFrame, broadcast_keys: int) -> Broadcast:
+    """The `key` and `value` of at most `broadcast_keys` rows of the table, those with the most `uses`."""
     short = table.where(F.octet_length(F.col("key").cast("string")) <= LONGEST_BROADCAST_KEY)
     # Eight levels to each doubling of the uses: a few hundred rows at any size.
     level = F.floor(F.log2(F.col("uses") + 1) * 8).alias("level")
@@ -102,13 +103,13 @@ def _broadcast_frequent(table: DataFrame, broadcast_keys: int) -> Broadcast:
 
 
 @lru_cache(maxsize=2)
-def _indexed(frequent: Broadcast) -> tuple[KeyIndex, np.ndarray]:
+def indexed(frequent: Broadcast) -> tuple[KeyIndex, np.ndarray]:
     """The keys and their values, followed by a zero for all other keys."""
     return KeyIndex(frequent.value["key"].combine_chunks()), np.append(frequent.value["value"].to_numpy(), 0.0)
 
 
 def _look_up(texts: pa.Array, split: Callable[[pa.Array], pa.ListArray], frequent: Broadcast) -> pa.StructArray:
-    keys, (index, values) = split(texts), _indexed(frequent)
+    keys, (index, values) = split(texts), indexed(frequent)
     offsets = keys.offsets.to_numpy().astype(np.int64)
     found = index.find(keys.values)
     rare = np.flatnonzero(found < 0)

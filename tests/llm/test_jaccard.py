@@ -7,14 +7,16 @@ import pytest
 
 from tallyhouse.llm.jaccard import Banding, drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.queries import near_duplicate_classes
+from tallyhouse.llm.tasks import map_groups
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
 
-def brute_force(rows, n=5, threshold=0.8):
-    def ngrams(doc_id, text):
-        words = (text or "").encode().lower().split() if doc_id is not None else []
-        return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
+def ngrams(doc_id, text, n=5):
+    words = (text or "").encode().lower().split() if doc_id is not None else []
+    return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
 
+
+def brute_force(rows, threshold=0.8):
     sets = [ngrams(*row) for row in rows]
     links = [
         {j for j, b in enumerate(sets) if i != j and a & b and len(a & b) / len(a | b) >= threshold}
@@ -27,6 +29,14 @@ def brute_force(rows, n=5, threshold=0.8):
         yield doc_id, min(rows[j][0] for j in reached), len(links[i])
 
 
+def counted(docs, **options):
+    return in_order(jaccard_classes(docs, count_links=True, **options).select("doc_id", "class_id", "n_links").collect())
+
+
+def classes_of(rows):
+    return in_order(row[:2] for row in rows)
+
+
 def edited(rng, text, edits):
     words = text.split()
     for at in rng.sample(range(len(words)), edits):
@@ -54,13 +64,24 @@ def test_banding_reaches_the_recall_with_no_band_to_spare(threshold, recall):
 @pytest.mark.parametrize("block_ngrams", [2000, 1 << 17])
 def test_links_and_classes_do_not_depend_on_the_blocks(spark, block_ngrams):
     rows = families(random.Random(4))
-    found = jaccard_classes(documents(spark, rows), block_ngrams=block_ngrams)
-    assert in_order(found.collect()) == in_order(brute_force(rows))
+    assert counted(documents(spark, rows), block_ngrams=block_ngrams) == in_order(brute_force(rows))
+
+
+def test_the_listed_pairs_are_true_links_and_connect_every_class(spark):
+    rows = families(random.Random(8))
+    found = jaccard_classes(documents(spark, rows), block_ngrams=1000).collect()
+    assert classes_of(found) == classes_of(brute_force(rows))
+    sets, lowest = [ngrams(*row) for row in rows], list(range(len(rows)))
+    pairs = [(row.doc_id, other) for row in found for other in (row.representative_id, *row.linked_ids)]
+    assert all(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8 for a, b in pairs)
+    for a, b in pairs * len(rows):
+        lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert classes_of(enumerate(lowest)) == classes_of(found)
 
 
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b\nc d  e f g h i"), (3, "a b c d e f g"), (4, "x"), *odd_rows()]
-    found = in_order(jaccard_classes(documents(spark, rows)).collect())
+    found = counted(documents(spark, rows))
     assert found == in_order(brute_force(rows)) and {(2, 1, 1), (3, 3, 0)} <= set(found)
 
 
@@ -77,15 +98,30 @@ def test_different_texts_with_one_id_are_judged_apart(spark):
     a, b, c, d = (prose(rng, 200) for _ in range(4))
     rows = [(1, a), (5, edited(rng, a, 1)), (5, b), (9, edited(rng, b, 3)), (2, c), (6, c), (6, d), (6, d)]
     docs = documents(spark, rows)
-    assert in_order(jaccard_classes(docs).collect()) == in_order(brute_force(rows))
+    assert counted(docs) == in_order(brute_force(rows))
     assert in_order(drop_near_duplicates(docs).select("doc_id", "text").collect()) == [(1, a), (2, c), (5, b), (6, d)]
 
 
-def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
-    text, size = prose(random.Random(6), 40), 20_000
-    docs = spark.range(size).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
-    with patch("tallyhouse.llm.jaccard._verify", lambda *_, **__: pytest.fail("a tile was verified")):
-        assert jaccard_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, size - 1, size)]
+# How a member of a crowd is made from the text that they share, and how many classes 8,000 of them form.
+CROWDS = {
+    "close copies": (lambda rng, text: f"{text} {rng.random()}", 1),
+    "copies that seldom link directly": (lambda rng, text: edited(rng, text, 3), 1),
+    "boilerplate": (lambda rng, text: f"{text} {prose(rng, 60)}", 8000),
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowded_bucket_is_not_compared_pair_by_pair(spark, crowd):
+    rng, (vary, n_classes), verified = random.Random(6), CROWDS[crowd], []
+    text = prose(rng, 200)
+
+    def count_and_map(tiles, *arguments):
+        verified.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    with patch("tallyhouse.llm.jaccard.map_groups", count_and_map):
+        found = jaccard_classes(documents(spark, ((number, vary(rng, text)) for number in range(8000))))
+    assert found.select("class_id").distinct().count() == n_classes and sum(verified) < 3.2 * 8000
 
 
 def test_empty_table(spark):
@@ -94,4 +130,4 @@ def test_empty_table(spark):
 
 def test_classes_of_the_sample(spark, small_dir):
     expected = brute_force(sample_rows(small_dir, "documents", "doc_id", "text"))
-    assert in_order(near_duplicate_classes(spark, small_dir).collect()) == in_order(expected)
+    assert classes_of(near_duplicate_classes(spark, small_dir).collect()) == classes_of(expected)
