@@ -2,12 +2,12 @@
 
 1. Each task cuts its texts into shards of bounded size and builds a bidirectional FM-index over each.
 2. Interval extension lists the shard's distinct n-grams with their counts, so a hot phrase leaves a shard once.
-3. The counts are dealt into buckets by a hash of the phrase and summed by the phrase itself. There are more
-   buckets for more text, so none outgrows a task. A shard's share of a bucket travels as one row.
+3. The counts are dealt into buckets by a hash of the phrase and summed by the phrase itself. A shard's share of
+   a bucket travels as one row. While the buckets would outgrow a task, each is dealt again into as many.
 4. Joins among the frequent phrases give each its parts, its score and its left and right extensions.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -31,9 +31,12 @@ IN_WORD = arrays.NOT_SPACE & ~ENDS_PIECE
 # The score of a phrase whose parts never occur without each other.
 FULL_SCORE = 1_000_000
 SHARD_BYTES = 4 << 20
-BUCKETS_PER_SHARD = 2
+FAN_OUT = 1024
+# A bucket is summed in memory if it stands for no more text than this many shards.
+SHARDS_PER_BUCKET = 2
 
-_PACKETS = "lang string, bucket long, phrases binary, counts binary"
+# A packet's `text` has a line for each phrase.
+_PACKETS = "lang string, bucket long, text binary, counts binary"
 
 
 def find_collocations(
@@ -67,25 +70,30 @@ def find_collocations(
     return computed(docs.sparkSession, ranked)
 
 
-def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 1, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def count_phrases(
+    docs: DataFrame, max_words: int = 3, min_count: int = 1, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """`lang`, `phrase`, `n_words` and `count` of all phrases of up to `max_words` words that occur `min_count` times.
 
     Reads `lang` and `text` only, so other columns cannot clash. A-Z is lower-cased, spaces and tabs part words, and
     no phrase crosses punctuation, a line end or a text. Overlapping occurrences and repeated rows all count. The
     empty phrase has the count of all words. A null language is `und`; null and empty texts, like an empty table, give
-    nothing. `shard_bytes` bounds a task's memory and changes no result; a longer text is a shard of its own.
+    nothing. `shard_bytes` bounds a task's memory; a longer text is a shard of its own. With `fan_out` it sets the
+    number of shuffles, by default one up to 8 GB of text and two up to 8 TB. Neither changes a result.
     """
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit("und"))
     texts = docs.select(lang.alias("lang"), text_of().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = 1 + BUCKETS_PER_SHARD * n_bytes // shard_bytes
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in shards(batches, shard_bytes):
-            yield from _Shard(rows).packets(max_words, n_buckets)
-
-    packets = map_batches(texts, count, _PACKETS).repartition("lang", "bucket").sortWithinPartitions("lang", "bucket")
-    sums = map_batches(packets, partial(_sum_buckets, min_count=min_count), "lang string, phrase string, count long")
+            yield from _Shard(rows).packets(max_words, fan_out)
+
+    packets = map_batches(texts, count, _PACKETS)
+    bucket_bytes = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / fan_out
+    while bucket_bytes > SHARDS_PER_BUCKET * shard_bytes:
+        packets = _map_buckets(packets, partial(_deal_again, shard_bytes=shard_bytes, fan_out=fan_out), _PACKETS)
+        bucket_bytes /= fan_out
+    sums = _map_buckets(packets, partial(_frequent, min_count=min_count), "lang string, phrase string, count long")
     return sums.selectExpr("lang", "phrase", "if(phrase = '', 0, size(split(phrase, ' '))) AS n_words", "count")
 
 
@@ -134,53 +142,75 @@ class _Shard:
         ended = (pc.binary_join_element_wise(spellings, end, b"") for end in (b" ", b"\n"))
         self._spellings = pa.concat_arrays([words.cast(pa.large_binary()) for words in ended])
 
-    def packets(self, max_words: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-        """Per language and bucket, `phrases` with a line each and their `counts`."""
+    def packets(self, max_words: int, fan_out: int) -> Iterator[pa.RecordBatch]:
         n_langs = len(self._langs)
         totals = arrays.packed_runs(np.arange(n_langs + 1), self._lang_words)
-        yield pa.record_batch(dict(lang=self._langs, bucket=[0] * n_langs, phrases=[b"\n"] * n_langs, counts=totals))
+        yield pa.record_batch(dict(lang=self._langs, bucket=[0] * n_langs, text=[b"\n"] * n_langs, counts=totals))
         for ngrams in BidirectionalIndex(self._text, max_words).ngrams():
-            yield self._dealt(ngrams, n_buckets)
+            yield self._dealt(ngrams, fan_out)
 
-    def _dealt(self, ngrams: Ngrams, n_buckets: int) -> pa.RecordBatch:
+    def _dealt(self, ngrams: Ngrams, fan_out: int) -> pa.RecordBatch:
         words, hashes = ngrams.words - 1, np.uint64(0)
         for column in words.T:
             hashes = arrays.mix(hashes + self._hashes[column])
-        langs, buckets = self._lang_of_id[words[:, 0]], (hashes % n_buckets).view(np.int64)
+        langs, buckets = self._lang_of_id[words[:, 0]], (hashes % fan_out).view(np.int64)
         order = arrays.stable_order(buckets)
         order = order[arrays.stable_order(langs[order])]
         words, langs, buckets = words[order], langs[order], buckets[order]
         bounds = arrays.run_offsets(arrays.changes(langs) | arrays.changes(buckets))
         words[:, -1] += len(self._hashes)
         spelt = Texts.of(self._spellings.take(words.reshape(-1)))
-        return pa.record_batch(
-            {
-                "lang": self._langs.take(langs[bounds[:-1]]),
-                "bucket": buckets[bounds[:-1]],
-                "phrases": Texts(spelt.data, spelt.offsets[bounds * words.shape[1]]).to_arrow(),
-                "counts": arrays.packed_runs(bounds, ngrams.counts[order]),
-            }
-        )
-
-
-def _sum_buckets(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Add up sorted packets as they come, holding no more than the distinct phrases of one bucket."""
-    for (lang, _), runs in groupby(_bucket_runs(batches), lambda run: (run["lang"][0], run["bucket"][0])):
-        lines, sums = pa.array([], pa.binary()), np.zeros(0, np.int64)
-        for run in runs:
-            data = Texts.of(run["phrases"]).data
-            more = Texts(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)).to_arrow()
-            coded = pa.concat_arrays([lines, more]).dictionary_encode()
-            counts = np.concatenate([sums, arrays.unpacked(run["counts"])])
-            lines, sums = coded.dictionary, np.zeros(len(coded.dictionary), np.int64)
-            np.add.at(sums, coded.indices.to_numpy(), counts)
-        frequent = np.flatnonzero(sums >= min_count)
-        phrases = pc.ascii_rtrim(lines.take(frequent).cast(pa.string()), "\n")
-        yield pa.record_batch({"lang": pa.repeat(lang, len(frequent)), "phrase": phrases, "count": sums[frequent]})
-
-
-def _bucket_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        langs, buckets = batch["lang"].dictionary_encode().indices.to_numpy(), batch["bucket"].to_numpy()
-        for start, end in pairwise(arrays.run_offsets(arrays.changes(langs) | arrays.changes(buckets))):
-            yield batch[start:end]
+        lines = Texts(spelt.data, spelt.offsets[:: words.shape[1]])
+        return _packets(self._langs.take(langs[bounds[:-1]]), buckets, lines, ngrams.counts[order], bounds)
+
+
+def _packets(lang: pa.Array, bucket: np.ndarray, lines: Texts, counts: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+    """A packet for each of the `runs` of lines. Only `lang` has one value for each run already."""
+    text, counts = Texts(lines.data, lines.offsets[runs]).to_arrow(), arrays.packed_runs(runs, counts)
+    return pa.record_batch({"lang": lang, "bucket": bucket[runs[:-1]], "text": text, "counts": counts})
+
+
+def _lines(packets: pa.RecordBatch) -> Texts:
+    data = Texts.of(packets["text"]).data
+    return Texts(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1))
+
+
+def _map_buckets(packets: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Shuffle, and call `function` with each language, bucket and stream of its packets."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, buckets = batch["lang"].dictionary_encode().indices.to_numpy(), batch["bucket"].to_numpy()
+            for start, end in pairwise(arrays.run_offsets(arrays.changes(langs) | arrays.changes(buckets))):
+                yield batch[start:end]
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, stream in groupby(runs(batches), lambda run: (run["lang"][0], run["bucket"][0].as_py())):
+            yield from function(*key, stream)
+
+    return map_batches(packets.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket"), apply, schema)
+
+
+def _deal_again(
+    lang: pa.Scalar, bucket: int, stream: Iterable[pa.RecordBatch], shard_bytes: int, fan_out: int
+) -> Iterator[pa.RecordBatch]:
+    for packets in shards(stream, shard_bytes):
+        lines = _lines(packets)
+        parts = (arrays.mix(lines.hashes() + np.uint64(bucket)) % fan_out).view(np.int64)
+        order = arrays.stable_order(parts)
+        buckets, lines = (bucket + 1) * fan_out + parts[order], Texts.of(lines.to_arrow().take(order))
+        runs = arrays.run_offsets(arrays.changes(buckets))
+        yield _packets(pa.repeat(lang, len(runs) - 1), buckets, lines, arrays.unpacked(packets["counts"])[order], runs)
+
+
+def _frequent(lang: pa.Scalar, _: int, stream: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up packets as they come, holding no more than the bucket's distinct phrases."""
+    lines, sums = pa.array([], pa.binary()), np.zeros(0, np.int64)
+    for packets in stream:
+        coded = pa.concat_arrays([lines, _lines(packets).to_arrow()]).dictionary_encode()
+        counts = np.concatenate([sums, arrays.unpacked(packets["counts"])])
+        lines, sums = coded.dictionary, np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(sums, coded.indices.to_numpy(), counts)
+    frequent = np.flatnonzero(sums >= min_count)
+    phrases = pc.ascii_rtrim(lines.take(frequent).cast(pa.string()), "\n")
+    yield pa.record_batch({"lang": pa.repeat(lang, len(frequent)), "phrase": phrases, "count": sums[frequent]})

@@ -72,11 +72,12 @@ def test_extension_in_any_order_keeps_both_intervals_right(sides):
         assert sorted(zip(map(tuple, ngrams.words), *ngrams[1:])) == [row for row in expected if BOUNDARY not in row[0]]
 
 
-def test_counts_of_many_shards_and_batches_equal_plain_counting(spark):
+@pytest.mark.parametrize("fan_out", [64, 4], ids=["dealt once", "dealt three times"])
+def test_counts_of_many_shards_and_batches_equal_plain_counting(spark, fan_out):
     rows = corpus()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        counted = count_phrases(documents(spark, rows, "lang string"), shard_bytes=5000).collect()
+        counted = count_phrases(documents(spark, rows, "lang string"), shard_bytes=5000, fan_out=fan_out).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     expected = ((lang, " ".join(words), len(words), count) for (lang, words), count in plain_counts(rows, 3).items())
