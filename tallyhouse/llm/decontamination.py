@@ -2,25 +2,25 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and words are runs of ASCII letters, digits and non-ASCII
 characters. The automaton's symbols are the benchmark's words and its patterns are all their windows. Each
-text is scanned once where it lies, and matches are mapped back to characters of the original.
+text is scanned once where it lies, and matches are mapped back to characters of the original. The automaton is built
+once, in flat arrays that the workers of a machine map into memory together.
 """
 
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.aho_corasick import OTHER, Automaton
 from tallyhouse.llm.arrays import KeyIndex, Texts, Words, merge_spans, offsets_of, owners_of, ranges
+from tallyhouse.llm.mapped import Mapped
 from tallyhouse.llm.tasks import id_of, per_text, text_of
-from tallyhouse.sources.scratch import Scratch
 
-AUTOMATON_BYTES = 1 << 23
+MAX_BENCHMARK_BYTES = 1 << 28
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SPAN_FIELDS = ("start", "end", "first_word", "n_words")
@@ -36,19 +36,19 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_words`, `n_hit`, the `item_ids` found and the `spans` that were hit.
 
     A window is `window` consecutive words of one of an item's `fields`, or all of them if it has fewer. A span
     is a maximal run of hit words, with half-open character offsets in the original text. Item ids are
     strings, sorted and listed once; an item without an id hits words but is not listed. Null texts have no
-    words, and document ids play no part.
+    words, and an empty table hits nothing. Document ids play no part, and other columns are not read.
 
-    An automaton takes some 30 bytes of memory per byte of benchmark text. A benchmark of more than
-    `automaton_bytes` is dealt into parts of about that size, with one scan for each and the same result.
+    Building takes some 40 bytes of memory per byte of benchmark text, in the process that calls this. A benchmark
+    of more than `max_benchmark_bytes` therefore raises before it is read; raise the bound together with that memory.
     """
-    found = _with_findings(docs.select(id_of(), "text"), benchmark, fields, window, automaton_bytes)
+    found = _with_findings(docs.select(id_of(), "text"), benchmark, fields, window, max_benchmark_bytes)
     n_hit = F.aggregate("found.spans.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
     return found.select("row.doc_id", "found.n_words", n_hit.alias("n_hit"), "found.item_ids", "found.spans")
 
@@ -58,15 +58,15 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_contamination` hits no word."""
-    found = _with_findings(docs, benchmark, fields, window, automaton_bytes)
+    """The rows of `docs`, unchanged, in which `find_contamination` hits no word. Extra columns may have any name."""
+    found = _with_findings(docs, benchmark, fields, window, max_benchmark_bytes)
     return found.where(F.size("found.spans") == 0).select("row.*")
 
 
 def _with_findings(
-    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int
+    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, max_benchmark_bytes: int
 ) -> DataFrame:
     """Each input `row` beside what was `found` in it."""
     if window < 1:
@@ -74,21 +74,11 @@ def _with_findings(
     texts = F.explode(F.array(*map(text_of, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    parts = (items.agg(F.sum(size)).first()[0] or 0) // automaton_bytes + 1
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDING).alias("found"))
-    scratch, written = Scratch(docs.sparkSession), None
-    for part in range(parts):
-        if part:
-            # Writing between scans keeps an executor from holding several automata at once.
-            rows = written = scratch.materialize(rows, replacing=written)
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = rows.withColumn("found", _scan_for(chosen, window))
-    return rows
-
-
-def _scan_for(items: DataFrame, window: int) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
-    return per_text(partial(_scan, items=shared, window=window), _FINDING, text_of("row.text"), F.col("found"))
+    if (n_bytes := items.agg(F.sum(size)).first()[0] or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {n_bytes} bytes, more than max_benchmark_bytes")
+    windows = Mapped.send(docs.sparkSession, _Windows(items.toArrow().combine_chunks(), window))
+    found = per_text(partial(_scan, shared=windows), _FINDING, text_of())
+    return docs.select(F.struct("*").alias("row"), found.alias("found"))
 
 
 def _normalise(array: pa.Array) -> tuple[Texts, Words, pa.Array]:
@@ -106,41 +96,34 @@ class _Windows:
         coded, counts = spelled.dictionary_encode(), np.diff(words.offsets)
         per_item = np.maximum(counts - window + 1, counts > 0)
         starts, owners = ranges(words.offsets[:-1], per_item), owners_of(offsets_of(per_item))
-        self.alphabet = KeyIndex(coded.dictionary)
+        self._words = coded.dictionary
         self.automaton = Automaton(coded.indices.to_numpy(), starts, np.minimum(counts, window)[owners])
         order = np.argsort(self.automaton.finals)
         self._finals, self._owners, self._item_ids = self.automaton.finals[order], owners[order], items["item_id"]
 
+    @cached_property
+    def alphabet(self) -> KeyIndex:
+        return KeyIndex(self._words)
+
     def item_ids(self, finals: np.ndarray) -> set[str]:
         """The ids of the items with a window that ends in one of these states."""
         firsts, ends = (np.searchsorted(self._finals, np.unique(finals), side) for side in ("left", "right"))
         return set(self._item_ids.take(np.unique(self._owners[ranges(firsts, ends - firsts)])).drop_null().to_pylist())
 
 
-@lru_cache(maxsize=1)
-def _windows(items: Broadcast, window: int) -> _Windows:
-    return _Windows(items.value.combine_chunks(), window)
-
-
-def _scan(array: pa.Array, earlier: pa.StructArray, items: Broadcast, window: int) -> pa.StructArray:
-    """Add this automaton's matches to the `earlier` findings."""
-    windows, (texts, words, spelled) = _windows(items, window), _normalise(array)
+def _scan(array: pa.Array, shared: Mapped) -> pa.StructArray:
+    windows, (texts, words, spelled) = shared.value, _normalise(array)
     # A foreign symbol after each text keeps a match from reaching into the next.
     places, finals = windows.automaton.matches(np.insert(windows.alphabet.find(spelled), words.offsets[1:], OTHER))
     counts, lengths = np.diff(words.offsets), windows.automaton.depths(finals)
     first_places = offsets_of(counts + 1)
     bounds = np.searchsorted(places, first_places)
-    findings = [
-        before or {"n_words": count, "item_ids": [], "spans": []}
-        for before, count in zip(earlier.to_pylist(), counts.tolist())
-    ]
+    findings = [{"n_words": count, "item_ids": [], "spans": []} for count in counts.tolist()]
     for row in np.flatnonzero(np.diff(bounds)):
         finding, own = findings[row], slice(bounds[row], bounds[row + 1])
         ends = places[own] - first_places[row] + 1
-        known = [(span["first_word"], span["first_word"] + span["n_words"]) for span in finding["spans"]]
-        runs = np.vstack([np.column_stack([ends - lengths[own], ends]), *known])
-        finding["spans"] = _original_spans(texts, words, row, *merge_spans(*runs.T))
-        finding["item_ids"] = sorted(windows.item_ids(finals[own]).union(finding["item_ids"]))
+        finding["spans"] = _original_spans(texts, words, row, *merge_spans(ends - lengths[own], ends))
+        finding["item_ids"] = sorted(windows.item_ids(finals[own]))
     return pa.array(findings, pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": _SPANS}))
 
 

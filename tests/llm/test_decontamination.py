@@ -5,12 +5,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.aho_corasick import OTHER, Automaton
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_overlap
 from tallyhouse.plain_sql import plain_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql, written_plans
 from tests.llm.corpora import documents, in_order, odd_rows
 
 
@@ -60,8 +61,7 @@ def test_a_window_does_not_reach_from_one_text_or_item_into_the_next(spark):
     assert {row.doc_id: row.n_hit for row in found.collect()} == {1: 0, 2: 0, 3: 0, 4: 3}
 
 
-@pytest.mark.parametrize("automaton_bytes", [400, 1 << 20])
-def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
+def test_hits_equal_brute_force(spark):
     rng = random.Random(9)
 
     def text(length):
@@ -71,10 +71,23 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     items += [(40, None), (41, "?"), (42, "la la"), (100, items[9][1]), items[0]]
     rows = [*((n, text(n)) for n in range(120)), *odd_rows()]
     tables = documents(spark, rows), benchmark(spark, items)
-    found = find_contamination(*tables, window=4, automaton_bytes=automaton_bytes)
+    found = find_contamination(*tables, window=4)
     assert in_order(found.drop("spans").collect()) == in_order(brute_force(rows, items, 4))
 
 
+def test_a_benchmark_of_ten_megabytes_takes_one_scan_and_no_copy_of_the_corpus(spark):
+    items = spark.range(3000).selectExpr("id AS item_id", "transform(sequence(1, 400), n -> hex(hash(id, n))) AS words")
+    items = items.withColumn("text", F.array_join("words", " "))
+    docs = items.selectExpr("item_id AS doc_id", "array_join(slice(words, 7, int(item_id % 20)), ' ') AS text")
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, items, max_benchmark_bytes=10**7)
+    with written_plans() as writes:
+        found = find_contamination(docs, items).select("doc_id", "n_hit", "item_ids")
+    assert not writes and plan_of(found).count("EvalPython") == 1
+    expected = ((n, n % 20, [str(n)]) if n % 20 >= 10 else (n, 0, []) for n in range(3000))
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     # A quiz item made up for this test.
     quiz = spark.createDataFrame([("q1", "Which café opens first?", "The Blue Heron")], ["item_id", "q", "a"])
