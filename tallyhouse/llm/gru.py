@@ -1,17 +1,20 @@
-"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
+"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a text.
 
-Windows lie side by side as the columns of a (time, window) array. Both directions run at once, along a
-leading axis, with the second reading time backwards. The gates are, in order: update, reset and candidate.
+Texts, or in training windows of them, lie side by side as the columns of a (time, window) array. Both directions run at
+once, along a leading axis, the second reading backwards. The gates are, in order: update, reset and candidate.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.arrays import Texts
 from tallyhouse.llm.learning import sigmoid, softmax
 
 # UTF-8 never has this byte, so it fills the end of a short window.
 PADDING = 0xFF
+# The states of about this many positions are held at a time.
+POSITIONS_AT_ONCE = 1 << 14
 
 
 class BiGru(NamedTuple):
@@ -28,14 +31,31 @@ class BiGru(NamedTuple):
         outputs = rng.normal(0, 0.5 / hidden**0.5, (2, classes, hidden))
         return cls(*(values.astype(dtype) for values in (inputs, recurrent, outputs, np.zeros((classes, 1)))))
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The class probabilities at every position, as (time, class, window); zero at padding."""
-        return self._read_out(self._states(windows), windows)
+    def probabilities(self, texts: Texts) -> np.ndarray:
+        """The class probabilities at every byte, as (class, byte). Each direction carries its state through a text.
+
+        The texts advance together, longest first, and drop out as they end.
+        """
+        order, data = np.argsort(-texts.lengths), np.append(texts.data, np.uint8(PADDING))
+        firsts, lasts, lengths = texts.offsets[order], texts.offsets[order + 1] - 1, texts.lengths[order]
+        logits, done = np.repeat(self.bias, len(data), axis=1), 0
+        state = np.zeros((2, len(order), self.inputs.shape[2]), self.inputs.dtype)
+        while running := np.count_nonzero(lengths > done):
+            steps = np.arange(done, min(done + 1 + POSITIONS_AT_ONCE // running, lengths[running // 2]))[:, None]
+            places = np.stack([firsts[:running] + steps, lasts[:running] - steps], axis=1)
+            places = np.where((steps < lengths[:running])[:, None], places, len(data) - 1)
+            states = self._states(data[places] + np.array([[0], [256]]), state[:, :running])
+            for sums, added in zip(logits, np.moveaxis(self.outputs @ states.swapaxes(2, 3), 2, 0)):
+                np.add.at(sums, places.ravel(), added.ravel())
+            state, done = states[-1], done + len(steps)
+        for part in np.array_split(logits, 1 + len(data) // POSITIONS_AT_ONCE, axis=1):
+            part[:] = softmax(part, axis=0)
+        return logits[:, :-1]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, "BiGru"]:
         """The mean cross-entropy against a label per position, and its gradient by backpropagation through time."""
-        trace = []
-        states = self._states(windows, trace)
+        trace, start = [], np.zeros((2, windows.shape[1], self.inputs.shape[2]), self.inputs.dtype)
+        states = self._states(_input_rows(windows), start, trace)
         probabilities = self._read_out(states, windows)
         truth = (labels[:, None] == np.arange(len(self.bias))[:, None]) & (windows != PADDING)[:, None]
         errors = (probabilities - truth) / int(truth.sum())
@@ -59,11 +79,10 @@ class BiGru(NamedTuple):
         gradient = BiGru(inputs, recurrent, (both_ways @ states).sum(axis=0), errors.sum(axis=(0, 2))[:, None])
         return float(-np.log(probabilities[truth] + 1e-30).mean()), gradient
 
-    def _states(self, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The state after each step, as (step, direction, window, hidden). `trace` collects the gates."""
-        states = np.empty((len(windows), 2, windows.shape[1], self.inputs.shape[2]), self.inputs.dtype)
-        state = np.zeros_like(states[0])
-        for step, rows in enumerate(_input_rows(windows)):
+    def _states(self, input_rows: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """The state after each step from `state`, as (step, direction, window, hidden). `trace` collects the gates."""
+        states = np.empty((len(input_rows), *state.shape), state.dtype)
+        for step, rows in enumerate(input_rows):
             seen, recalled = self.inputs.take(rows, axis=1), state @ self.recurrent
             update, reset = sigmoid(seen[:2] + recalled[:2])
             candidate = np.tanh(seen[2] + reset * recalled[2])

@@ -1,9 +1,9 @@
 """Language identification: a recurrent network labels every byte, and a document's bytes are averaged.
 
-A text is read in consecutive windows, so that thousands of them run side by side and a very long text takes
-no more memory than many short ones.
+The network runs over each text from end to end in both directions. Texts of similar length run side by side.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,17 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Texts, lists, offsets_of, ranges, sum_runs
+from tallyhouse.llm.arrays import Texts, lists, ranges, sum_runs
 from tallyhouse.llm.gru import PADDING, BiGru
 from tallyhouse.llm.learning import Adam
-from tallyhouse.llm.tasks import id_of, per_text, text_of
+from tallyhouse.llm.tasks import id_of, per_text, slices, text_of
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 WINDOW_BYTES = 64
-EXCERPT_CHARACTERS = 256
 WINDOWS_PER_STEP = 48
-WINDOWS_PER_RUN = 512
+# A task sorts this much text by length, and runs it in groups that are bounded in texts and in probabilities held.
+SORTED_BYTES = 1 << 26
+TEXTS_PER_RUN = 512
+PROBABILITIES_PER_RUN = 1 << 25
 _LETTER = r"\p{L}"
 
 
@@ -33,13 +34,20 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, sample_rows: int = 8000, hidden: int = 16, steps: int = 200, seed: int = 0
+        cls,
+        docs: DataFrame,
+        sample_rows: int = 8000,
+        hidden: int = 16,
+        steps: int = 200,
+        seed: int = 0,
+        max_languages: int = 1000,
     ) -> "LanguageIdentifier":
-        """Train on `text` and `lang`: an excerpt from each of at most `sample_rows` rows, spread over the languages.
+        """Train on `text` and `lang` of at most `sample_rows` rows, spread over the languages.
 
-        Rows without a language or a letter are not used. With none left, every text is undetermined.
+        Each training window comes from anywhere in a whole text. Rows without a language or a letter are not used; with
+        none left, every text is undetermined. More than `max_languages` values are taken for a wrong column and raise.
         """
-        sample, rng = _excerpts(docs, sample_rows), np.random.default_rng(seed)
+        sample, rng = _windows(docs, sample_rows, steps * WINDOWS_PER_STEP, max_languages), np.random.default_rng(seed)
         if not len(sample):
             return cls((UNDETERMINED,), BiGru.random(hidden, 1, rng))
         languages, firsts, sizes = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
@@ -48,7 +56,7 @@ class LanguageIdentifier:
         for _ in range(steps):
             labels = rng.integers(len(languages), size=WINDOWS_PER_STEP)
             rows = firsts[labels] + rng.integers(sizes[labels])
-            places = texts.offsets[rows] + rng.integers(texts.lengths[rows]) + time
+            places = texts.offsets[rows] + time
             windows = np.where(places < texts.offsets[rows + 1], texts.data.take(places, mode="clip"), PADDING)
             optimiser.step(network.gradients(windows, np.broadcast_to(labels, windows.shape))[1])
         return cls(tuple(languages), network)
@@ -56,9 +64,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, the likeliest language `lang_pred`, and its mean probability `score`.
 
-        A text that is null or has no letter is `und` with score 0. Only the text enters a prediction.
+        A text that is null or has no letter is `und` with score 0. Of equally likely languages, the first by
+        name wins. Only the text enters a prediction, so other columns cannot clash. An empty table gives no rows.
         """
-        pooled = per_text(self._pooled, "array<double>", text_of()).alias("pooled")
+        pooled = per_text(self._pooled, "array<double>", text_of(), limit=SORTED_BYTES).alias("pooled")
         rows = docs.select(id_of(), text_of().rlike(_LETTER).alias("has_letter"), pooled)
         best = F.get(F.lit(list(self.languages)), F.array_position("pooled", F.array_max("pooled")).cast("int") - 1)
         return rows.select(
@@ -69,45 +78,49 @@ class LanguageIdentifier:
 
     def label_bytes(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, and for each byte of the text its `labels`, an index into `languages`."""
-        return docs.select(id_of(), per_text(self._labels, "array<smallint>", text_of()).alias("labels"))
+        labels = per_text(self._labels, "array<smallint>", text_of(), limit=SORTED_BYTES)
+        return docs.select(id_of(), labels.alias("labels"))
 
     def _pooled(self, array: pa.Array) -> pa.ListArray:
-        texts = Texts.of(array)
-        by_window = np.concatenate([run.sum(axis=0).T for run in self._runs(texts)], dtype=np.float64)
-        means = sum_runs(by_window, _window_offsets(texts)) / np.maximum(texts.lengths, 1)[:, None]
+        means = np.zeros((len(array), len(self.languages)))
+        for rows, texts in self._runs(array):
+            sums = [sum_runs(language, texts.offsets) for language in self.network.probabilities(texts)]
+            means[rows] = np.transpose(sums) / np.maximum(texts.lengths, 1)[:, None]
         return lists(np.arange(len(array) + 1) * len(self.languages), means.ravel().clip(0, 1))
 
     def _labels(self, array: pa.Array) -> pa.ListArray:
-        texts = Texts.of(array)
-        labels = np.concatenate([run.argmax(axis=1).T.astype(np.int16) for run in self._runs(texts)]).ravel()
-        return lists(texts.offsets, labels[ranges(_window_offsets(texts)[:-1] * WINDOW_BYTES, texts.lengths)])
-
-    def _runs(self, texts: Texts) -> Iterator[np.ndarray]:
-        """The probabilities at every position, for some windows at a time."""
-        filling = np.diff(_window_offsets(texts)) * WINDOW_BYTES - texts.lengths
-        windows = np.insert(texts.data, np.repeat(texts.offsets[1:], filling), PADDING).reshape(-1, WINDOW_BYTES)
-        for start in range(0, len(windows), WINDOWS_PER_RUN):
-            yield self.network.probabilities(windows[start : start + WINDOWS_PER_RUN].T)
-
-
-def _window_offsets(texts: Texts) -> np.ndarray:
-    return offsets_of(np.maximum(-(-texts.lengths // WINDOW_BYTES), 1))
-
-
-def _excerpts(docs: DataFrame, sample_rows: int) -> pa.Table:
-    """Distinct excerpts by language, from places and rows that a hash of the text picks."""
+        offsets = Texts.of(array).offsets
+        labels = np.zeros(offsets[-1], np.int16)
+        for rows, texts in self._runs(array):
+            labels[ranges(offsets[rows], texts.lengths)] = self.network.probabilities(texts).argmax(axis=0)
+        return lists(offsets, labels)
+
+    def _runs(self, array: pa.Array) -> Iterator[tuple[np.ndarray, Texts]]:
+        """Groups of texts of similar length, with their rows in the array."""
+        order = np.argsort(-Texts.of(array).lengths)
+        for rows in np.split(order, range(TEXTS_PER_RUN, len(order), TEXTS_PER_RUN)):
+            texts = array.take(rows)
+            for some in slices(texts, PROBABILITIES_PER_RUN // len(self.languages)):
+                yield rows[some], Texts.of(texts[some])
+
+
+def _windows(docs: DataFrame, sample_rows: int, wanted: int, max_languages: int) -> pa.Table:
+    """About the `wanted` number of windows or more, sorted by language, from rows and places that hashes pick."""
     usable = docs.select(F.col("lang").cast("string"), text_of().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     if not sizes:
         return pa.table({})
     # Roughly a text's rank within its language, so that the lowest ranks hold every language equally.
     size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     rank = (F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * size).alias("rank")
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start, EXCERPT_CHARACTERS).alias("text")
-    drawn = usable.where(rank < sample_rows).select("lang", rank, excerpt)
-    sample = drawn.distinct().orderBy("rank", "lang").limit(sample_rows).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    count = F.ceil(wanted / len(sizes) / F.least(size, F.lit(math.ceil(sample_rows / len(sizes))))).alias("count")
+    drawn = usable.where(rank < sample_rows).select("lang", rank, count, F.col("text").cast("binary"))
+    # Windows may hang over the ends of a text, so that its first and last bytes are drawn as often as the others.
+    last = f"pmod(hash(rank, n), length(text) + {WINDOW_BYTES - 1}) + 1"
+    window = f"substring(text, greatest({last} - {WINDOW_BYTES - 1}, 1), least({last}, {WINDOW_BYTES}))"
+    cut = drawn.selectExpr("lang", "rank", f"transform(sequence(1, count), n -> {window}) AS windows").distinct()
+    sample = cut.orderBy("rank", "lang").limit(sample_rows).selectExpr("lang", "rank", "explode(windows) AS text")
+    return sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])

@@ -46,6 +46,50 @@ def test_every_byte_of_a_mixed_text_is_labelled(spark, identifier):
     assert (len(labelled[1]), len(labelled[3])) == (0, 2) and np.mean(np.equal(labelled[2], truth)) > 0.9
 
 
+def plain_probabilities(network, data):
+    """The textbook equations, one byte and one direction at a time."""
+    logits = np.tile(network.bias.T.astype(float), (len(data), 1))
+    for direction, places in enumerate((range(len(data)), reversed(range(len(data))))):
+        state = np.zeros(network.inputs.shape[2])
+        for place in places:
+            seen, recalled = network.inputs[:, 256 * direction + data[place]], state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            logits[place] += network.outputs[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_a_plain_pass_over_each_whole_text(spark, identifier):
+    rng = random.Random(21)
+    texts = [prose(rng, size, SYLLABLES["up"] + SYLLABLES["down"]) for size in (1200, 300, 40, 17, *[1, 2, 3] * 200)]
+    found = identifier.identify(documents(spark, enumerate(texts)).coalesce(1)).collect()
+    for row, text in zip(found, texts, strict=True):
+        pooled = plain_probabilities(identifier.network, text.encode()).mean(axis=0)
+        assert row[1:] == (identifier.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, identifier):
+    network = identifier.network._replace(outputs=0 * identifier.network.outputs, bias=0 * identifier.network.bias)
+    undecided = LanguageIdentifier(identifier.languages, network)
+    assert undecided.identify(documents(spark, [(1, "abc")])).collect() == [(1, "down", 0.5)]
+
+
+def test_training_sees_the_whole_of_a_long_text(spark):
+    parts = {"one": ["ab ", "cd ", "ef "], "two": ["gh ", "ij ", "kl "]}
+    rows = [(0, "".join(part * 2000 for part in own), lang) for lang, own in parts.items()]
+    model = LanguageIdentifier.fit(documents(spark, rows, "lang string"), steps=30)
+    found = model.identify(documents(spark, enumerate(part * 9 for own in parts.values() for part in own)))
+    assert [row.lang_pred for row in found.where("score > 0.9").collect()] == ["one"] * 3 + ["two"] * 3
+
+
+def test_held_out_languages_change_no_prediction(spark, small_dir, tmp_path):
+    hidden = "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang"
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "text", hidden).write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (in_order(language_predictions(spark, folder).collect()) for folder in (small_dir, tmp_path))
+    assert before == after
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     rows = odd_rows()
     found = identifier.identify(documents(spark, rows)).collect()
