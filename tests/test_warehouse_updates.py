@@ -133,7 +133,8 @@ def test_a_merged_id_lasts_through_new_sales_replays_and_a_rebuild(spark, run, s
         append_rows(Warehouse(store, tmp_path.name), CLIENT, revived)
 
     run("build", **FIRST_INPUTS)
-    assert rows(store.read("client"), "client_id") == [(1,)] and rows(store.read("invoice"), "client_id") == [(1,), (1,)]
+    assert rows(store.read("client"), "client_id") == [(1,)]
+    assert rows(store.read("invoice"), "client_id") == [(1,), (1,)]
     run("build", **FIRST_INPUTS | {"customer_xml": [newer]})
     assert rows(store.read("invoice"), "invoice_id", "client_id") == [(2, 2)] and store.read("merged_client").isEmpty()
 
