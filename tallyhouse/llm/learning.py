@@ -18,6 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     `labels` has `doc_id` and `label`. The result has `text`, `label` and `weight`, the number of labelled
     documents that the row stands for. Ids with null, other or contradicting labels are not used, and an id
     with several texts gives one. The choice and the order follow a hash of the id, not the partitioning.
+    If the texts drawn do not all fit, the longest are left out, so that a giant never crowds out the others.
     """
     agreed = labels.where(F.col("label").isin(0, 1)).groupBy(id_of()).agg(F.avg("label").alias("label"))
     usable = agreed.where(F.col("label").isin(0, 1)).join(docs.select(id_of()).distinct(), "doc_id", "left_semi")
@@ -28,7 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         drawn = [usable.where(F.col("label") == label).orderBy("draw").limit(max_rows // 2) for label in (0, 1)]
         texts = docs.select(id_of(), text_of().alias("text")).where(F.octet_length("text") <= max_bytes // 2)
         chosen = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
-        so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
+        size = F.octet_length("text")
+        so_far = F.sum(size).over(Window.partitionBy("label").orderBy(size, "draw"))
         single = chosen.groupBy("label", "draw").agg(F.min("text").alias("text")).withColumn("so_far", so_far)
         sample = single.where(F.col("so_far") <= max_bytes // 2).toArrow().sort_by("draw").combine_chunks()
     classes = sample["label"].to_numpy()

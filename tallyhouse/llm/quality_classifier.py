@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.learning import Adam, labelled_sample, sigmoid
-from tallyhouse.llm.random_indexing import SLICE_BYTES, WordVectors
+from tallyhouse.llm.random_indexing import OWN_CONTEXTS, SLICE_BYTES, WordVectors
 from tallyhouse.llm.tasks import id_of, per_text, slices, text_of
 
 CALIBRATION_FOLDS = 4
@@ -66,6 +66,7 @@ class QualityClassifier:
         labels: DataFrame,
         sample_rows: int = 6000,
         sample_bytes: int = 24 << 20,
+        own_contexts: int = OWN_CONTEXTS,
         units: int = 32,
         steps: int = 400,
         seed: int = 0,
@@ -75,7 +76,7 @@ class QualityClassifier:
         `labels` has `doc_id` and `label`, 1 for good. The temperature is fitted to cross-validated logits, with
         the classes weighted as they occur among the labels. Without any label, every text scores a half.
         """
-        words, sample = WordVectors.learn(docs), labelled_sample(docs, labels, sample_rows, sample_bytes)
+        words, sample = WordVectors.learn(docs, own_contexts), labelled_sample(docs, labels, sample_rows, sample_bytes)
         texts = sample["text"].combine_chunks()
         classes, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
         inputs = np.concatenate([words.pool(texts[rows]) for rows in (slice(0), *slices(texts))])
@@ -91,7 +92,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id` and the probability `score` that its whole text is good.
 
-        Texts without words, null ones included, all get the score of the zero vector. Only the text counts.
+        Texts without words, null ones included, all get the score of the zero vector. Only the text counts, so
+        repeated rows score alike and other columns cannot clash. An empty table gives no rows.
         """
         score = per_text(self._probabilities, "double", text_of(), limit=SLICE_BYTES)
         return docs.select(id_of(), score.alias("score"))

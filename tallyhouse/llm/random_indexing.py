@@ -20,6 +20,7 @@ from tallyhouse.llm.unit_counts import Units, count_units
 DISTANCES = (-1, 1)
 ENTRIES_PER_HALF = 2
 SLICE_BYTES = 1 << 20
+OWN_CONTEXTS = 20_000
 
 # A word's shape is the kind of its first and of its last byte: small letter, capital, digit or stop, symbol.
 SHAPES = 16
@@ -31,49 +32,65 @@ _KINDS = np.array([
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A unit vector for each of the `words`, given by their keys. The first `SHAPES` stand for all rarer words."""
+    """A word's unit vector lies halfway between its own index vector, which comes from its hash, and its context.
+
+    `contexts` has a unit vector for each of the `words`, given by their keys. The first `SHAPES` are those of all
+    rarer words of a shape together. So every word has a vector of its own, even one that was never seen.
+    """
 
     words: np.ndarray
-    vectors: np.ndarray
+    contexts: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, vocabulary_size: int = 20_000, dimensions: int = 64) -> "WordVectors":
-        """From every word of every text. The `vocabulary_size` most frequent words get a vector of their own."""
+    def learn(cls, docs: DataFrame, own_contexts: int = OWN_CONTEXTS, dimensions: int = 64) -> "WordVectors":
+        """From every word of every text. The `own_contexts` most frequent words share their context with no other."""
         texts = docs.select(text_of().alias("text"), F.lit(True).alias("training"))
         counts = count_units(texts, Units("words", word_keys, "long")).where("uses > 1")
-        frequent = counts.orderBy(F.desc("uses"), "key").limit(vocabulary_size).toArrow()["key"].to_numpy()
+        frequent = counts.orderBy(F.desc("uses"), "key").limit(own_contexts).toArrow()["key"].to_numpy()
         words = np.append(np.arange(SHAPES), frequent)
-        places, signs = _index_vectors(words, dimensions)
 
         def add_up(batches):
             sums = np.zeros(len(words) * dimensions, np.int64)
             for batch in batches:
                 for some in slices(batch["text"], SLICE_BYTES):
-                    rows, offsets = _rows_of(batch["text"][some], words)
+                    keys, codes, offsets = _coded_words(batch["text"][some])
+                    rows, (places, signs) = _context_rows(keys, words), _index_vectors(keys, dimensions)
                     before = np.flatnonzero(np.diff(owners_of(offsets)) == 0)
                     for distance, centres in zip(DISTANCES, (before + 1, before)):
-                        cells, neighbours = rows[centres] * dimensions, rows[centres + distance]
+                        cells, neighbours = rows[codes[centres]] * dimensions, codes[centres + distance]
                         for place, sign in zip((places + distance) % dimensions, signs):
                             np.add.at(sums, cells + place[neighbours], sign[neighbours])
             yield pa.record_batch({"cell": np.flatnonzero(sums), "sum": sums[sums != 0]})
 
         by_task = map_batches(texts, add_up, "cell long, sum long")
         total = by_task.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
-        contexts, own = np.zeros((2, len(words), dimensions), np.float32)
+        contexts = np.zeros((len(words), dimensions), np.float32)
         contexts.flat[total["cell"].to_numpy()] = total["sum"].to_numpy()
-        np.add.at(own, (np.arange(len(words)), places), signs)
-        return cls(words, _unit(_unit(contexts) + _unit(own)))
+        return cls(words, _unit(contexts))
+
+    def vectors(self, keys: np.ndarray) -> np.ndarray:
+        """A row for each of these `word_keys`."""
+        own, (places, signs) = np.zeros((len(keys), self.dimensions), np.float32), _index_vectors(keys, self.dimensions)
+        for place, sign in zip(places, signs):
+            own[np.arange(len(keys)), place] += sign
+        return _unit(self.contexts[_context_rows(keys, self.words)] + _unit(own))
+
+    @property
+    def dimensions(self) -> int:
+        return self.contexts.shape[1]
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row per text: the mean of its words' vectors and their standard deviation. Zero without words."""
-        rows, offsets = _rows_of(texts, self.words)
-        pooled = np.zeros((len(texts), 2, self.vectors.shape[1]), np.float32)
+        keys, codes, offsets = _coded_words(texts)
+        table, pooled = self.vectors(keys), np.zeros((len(texts), 2, self.dimensions), np.float32)
         for text in np.flatnonzero(np.diff(offsets)):
-            distinct, counts = np.unique(rows[offsets[text] : offsets[text + 1]], return_counts=True)
-            vectors, shares = self.vectors[distinct], (counts / counts.sum()).astype(np.float32)
+            distinct, counts = np.unique(codes[offsets[text] : offsets[text + 1]], return_counts=True)
+            # Summing in the order of the keys makes the rounding independent of the other texts.
+            order = np.argsort(keys[distinct])
+            vectors, shares = table[distinct[order]], (counts[order] / counts.sum()).astype(np.float32)
             mean = shares @ vectors
             pooled[text] = mean, np.sqrt(shares @ (vectors - mean) ** 2)
-        return pooled.reshape(len(texts), 2 * self.vectors.shape[1])
+        return pooled.reshape(len(texts), 2 * self.dimensions)
 
 
 def word_keys(array: pa.Array) -> pa.ListArray:
@@ -85,10 +102,15 @@ def word_keys(array: pa.Array) -> pa.ListArray:
     return lists(words.offsets, hashes & -SHAPES | shapes)
 
 
-def _rows_of(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, each word's place among them, and the offsets of each text's words."""
     keys = word_keys(texts)
-    rows = pc.coalesce(pc.index_in(keys.values, pa.array(words)), pc.bit_wise_and(keys.values, SHAPES - 1))
-    return rows.to_numpy(), keys.offsets.to_numpy()
+    coded = keys.values.dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), keys.offsets.to_numpy()
+
+
+def _context_rows(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return pc.coalesce(pc.index_in(keys, pa.array(words)), keys & (SHAPES - 1)).to_numpy()
 
 
 def _index_vectors(words: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,4 +121,4 @@ def _index_vectors(words: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.n
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], 1e-9)

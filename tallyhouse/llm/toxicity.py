@@ -76,7 +76,8 @@ class ToxicityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id` and the probability `score` that its whole text is toxic.
 
-        A null text is empty, and a text without n-grams is scored by the bias alone. Only the text counts.
+        A null text is empty, and a text without n-grams is scored by the bias alone. Only the text counts, so
+        repeated rows score alike and other columns cannot clash. An empty table gives no rows.
         """
         # The softmax is linear, so each embedding can be reduced to what it adds to the toxic logit beforehand.
         logits = np.zeros(1 << TABLE_BITS, np.float32)

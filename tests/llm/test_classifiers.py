@@ -2,15 +2,18 @@
 
 import random
 import zlib
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.learning import labelled_sample, sigmoid
-from tallyhouse.llm.quality_classifier import QualityClassifier, best_temperature
+from tallyhouse.llm import random_indexing, toxicity
+from tallyhouse.llm.learning import labelled_sample, sigmoid, softmax
+from tallyhouse.llm.quality_classifier import Network, QualityClassifier, best_temperature
 from tallyhouse.llm.queries import quality_scores, read_table, toxicity_scores
-from tallyhouse.llm.random_indexing import WordVectors
+from tallyhouse.llm.random_indexing import SHAPES, WordVectors, word_keys
 from tallyhouse.llm.toxicity import ToxicityClassifier, subwords
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
@@ -94,3 +97,74 @@ def test_the_sample_keeps_its_bounds_and_its_weights_restore_the_classes(spark):
     given = labels(spark, [*((n, int(n % 10 == 0)) for n in range(300)), (300, 0), (300, 1), (301, 7), (999, 1)])
     sample = labelled_sample(docs, given, max_rows=40, max_bytes=1000).to_pandas().groupby("label").weight
     assert (sample.size().tolist(), sample.sum().tolist()) == ([5, 20], [270, 30])
+
+
+def test_giant_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    docs = documents(spark, [(n, "x" * (49_000 if n % 5 == 0 else 100)) for n in range(200)])
+    sample = labelled_sample(docs, labels(spark, [(n, n % 2) for n in range(200)]), max_rows=200, max_bytes=100_000)
+    assert np.bincount(sample["label"]).tolist() == [80, 80]
+
+
+def assert_gradient(loss, parameters, gradients, rng):
+    for values, gradient in zip(parameters, gradients, strict=True):
+        step = rng.normal(0, 1e-6, values.shape)
+        values += step
+        above = loss()
+        values -= 2 * step
+        below = loss()
+        values += step
+        assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
+
+
+def test_gradients_of_both_classifiers_equal_finite_differences():
+    rng, classes = np.random.default_rng(22), np.array([0, 1, 1, 0, 1])
+    network = Network(*(rng.normal(size=shape) for shape in ((4, 3), 3, 3, 1)))
+    inputs = rng.normal(size=(5, 4))
+
+    def network_loss():
+        return np.logaddexp(0, (1 - 2 * classes) * network.logits(inputs)).mean()
+
+    assert_gradient(network_loss, network, network.gradients(inputs, classes), rng)
+    vectors, weights, bias = parameters = [rng.normal(size=shape) for shape in ((9, 3), (3, 2), 2)]
+    bags = [(rng.choice(9, 4, replace=False), rng.dirichlet(np.ones(4))) for _ in classes]
+
+    def bag_loss():
+        chances = softmax(np.array([shares @ vectors[rows] for rows, shares in bags]) @ weights + bias)
+        return -np.log(chances[range(5), classes]).mean()
+
+    assert_gradient(bag_loss, parameters, toxicity._gradients(bags, classes, *parameters), rng)
+
+
+def test_toxicity_equals_the_softmax_of_a_plain_mean_embedding(spark):
+    rng, size = np.random.default_rng(23), 1 << toxicity.TABLE_BITS
+    model = ToxicityClassifier(np.arange(size), *(rng.normal(size=shape) for shape in ((size, 3), (3, 2), 2)))
+    texts = [text or "" for _, text in odd_rows()]
+    for row, text in zip(model.score(documents(spark, enumerate(texts))).collect(), texts, strict=True):
+        ngrams = np.concatenate([rows for rows, _ in subwords(pa.array([text]))])
+        mean = model.embeddings[ngrams].sum(axis=0) / max(len(ngrams), 1)
+        assert row.score == pytest.approx(softmax(mean @ model.weights + model.bias)[1], abs=1e-5)
+
+
+def test_word_vectors_and_pooling_equal_plain_sums_and_tell_rare_words_apart(spark):
+    texts = [prose(random.Random(n), 30) for n in range(20)]
+    learnt = WordVectors.learn(documents(spark, enumerate(texts)), own_contexts=5)
+    keyed = word_keys(pa.array(texts)).to_pylist()
+
+    def index_vector(key):
+        places, signs = random_indexing._index_vectors(np.array([key]), learnt.dimensions)
+        return np.bincount(places[:, 0], signs[:, 0], learnt.dimensions)
+
+    def sharing(key):
+        return key if key in learnt.words else key % SHAPES
+
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1)
+
+    contexts = defaultdict(float)
+    for before, after in (pair for keys in keyed for pair in pairwise(keys)):
+        contexts[sharing(after)] += np.roll(index_vector(before), -1)
+        contexts[sharing(before)] += np.roll(index_vector(after), 1)
+    for keys, pooled in zip(keyed, learnt.pool(pa.array(texts))):
+        vectors = np.array([unit(unit(contexts[sharing(key)]) + unit(index_vector(key))) for key in keys])
+        assert pooled == pytest.approx(np.append(vectors.mean(axis=0), vectors.std(axis=0)), abs=1e-5)
+    assert len(np.unique(learnt.pool(pa.array(["never", "seen", "before"])), axis=0)) == 3
