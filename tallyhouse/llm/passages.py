@@ -20,6 +20,9 @@ from tallyhouse.sources.scratch import Scratch
 
 # Text whose anchors one task compares at a time, before the shuffle and after it.
 BUCKET_TEXT_BYTES = 8 << 20
+# Where one anchor recurs at every step, as in a long line of dashes, a passage ends after about this many windows.
+PERIODIC_WINDOWS = 512
+PASSAGES_PER_BATCH = 1 << 14
 
 # A cut locates a passage in one number: its start, its anchor's place in it and its number of windows.
 _FIELD_BITS = 16
@@ -74,7 +77,13 @@ def _winnow(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> tuple[np.n
     runs = run_offsets(changes(chosen))
     starts, anchors = windows[runs[:-1]], chosen[runs[:-1]]
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
-    cuts = ((starts - texts.offsets[rows]) << _FIELD_BITS | anchors - starts) << _FIELD_BITS | np.diff(runs)
+    recurring = run_offsets(changes(hashes[anchors]) | changes(rows))
+    since_first = starts - np.repeat(starts[recurring[:-1]], np.diff(recurring))
+    opens = (since_first == 0) | changes(since_first // PERIODIC_WINDOWS)
+    # A cut has no room for more windows than these.
+    opens |= window + PERIODIC_WINDOWS > MAX_WINDOW
+    starts, anchors, rows, sizes = starts[opens], anchors[opens], rows[opens], np.diff(runs[run_offsets(opens)])
+    cuts = ((starts - texts.offsets[rows]) << _FIELD_BITS | anchors - starts) << _FIELD_BITS | sizes
     return mix(hashes[anchors]), batch["doc_id"].to_numpy()[rows], cuts
 
 
@@ -122,15 +131,15 @@ def _cut_out(batches, window: int):
             owners = owners_of(part["cuts"].offsets.to_numpy())
             starts, lengths = cuts >> 2 * _FIELD_BITS, (cuts & MAX_WINDOW) + window - 1
             # Texts that share an id also get each other's cuts, which are harmless where they fit.
-            wanted = (changes(cuts) | changes(owners)) & (starts + lengths <= texts.lengths[owners])
-            owners, starts = owners[wanted], starts[wanted]
-            yield pa.record_batch({
-                "doc_id": part["doc_id"].take(owners),
-                "text_hash": part["text_hash"].take(owners),
-                "start": starts.astype(np.int32),
-                "anchor_at": (cuts[wanted] >> _FIELD_BITS & MAX_WINDOW).astype(np.int32),
-                "passage": texts.cut(texts.offsets[owners] + starts, lengths[wanted]).to_arrow(),
-            })
+            wanted = np.flatnonzero((changes(cuts) | changes(owners)) & (starts + lengths <= texts.lengths[owners]))
+            for some in np.array_split(wanted, 1 + len(wanted) // PASSAGES_PER_BATCH):
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"].take(owners[some]),
+                    "text_hash": part["text_hash"].take(owners[some]),
+                    "start": starts[some].astype(np.int32),
+                    "anchor_at": (cuts[some] >> _FIELD_BITS & MAX_WINDOW).astype(np.int32),
+                    "passage": texts.cut(texts.offsets[owners[some]] + starts[some], lengths[some]).to_arrow(),
+                })
 
 
 def _split_crowded(passages: DataFrame, window: int, max_variants: int, scratch: Scratch) -> DataFrame:

@@ -32,6 +32,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, max_variants: int = 8192)
     ranges, and the `kept` bytes. Matches never cross documents and are judged on the input. A null text is
     empty. Rows with equal ids take nothing from each other, and a row without an id neither loses nor
     causes a loss. `max_variants` bounds the passages that a task must index together, and changes no result.
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are not read.
     """
     found = _with_repeats(docs.select(id_of(), "text"), min_bytes, max_variants)
     return found.select("row.doc_id", "repeats.n_bytes", "repeats.spans", "repeats.kept")
@@ -41,6 +42,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, max_variants: int = 819
     """`docs` with the spans of `find_repeats` cut from `text`, less the rows that lose all of it.
 
     A character that a span covers in part goes whole, so the text stays valid. Null and empty texts stay.
+    Extra columns are carried along, whatever their names.
     """
     found = _with_repeats(docs, min_bytes, max_variants, whole_characters=True)
     untouched = F.size("repeats.spans") == 0

@@ -97,6 +97,17 @@ def test_no_anchor_gathers_more_passages_than_allowed(spark):
         assert variants.groupBy("anchor").count().where("count > 10").isEmpty()
 
 
+def test_megabytes_of_one_byte_make_few_passages_and_are_removed_exactly(spark):
+    later = "|".join(["-" * 2_000_000, "ab" * 30, "-" * 3_000_000, "-" * 49])
+    rows = [(1, f"<{'-' * 5_000_000}>{'ab' * 2000}"), (2, later)]
+    found = find_repeats(documents(spark, rows)).selectExpr("doc_id", "spans", "length(kept)").collect()
+    spans = [(0, 2_000_000), (2_000_001, 2_000_061), (2_000_062, 5_000_062)]
+    assert sorted(found) == [(1, [], 5_004_002), (2, spans, 52)]
+    texts = documents(spark, rows).selectExpr("doc_id", "0 AS text_hash", "text", "length(text) AS n_bytes")
+    with Scratch(spark) as scratch:
+        assert shared_passages(texts, 50, 8192, scratch).count() < 25_000
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     shared = prose(random.Random(3), 12)
     docs = documents(spark, [(1, f"é{shared}é"), (2, f"<©{shared}è>"), (3, shared), (4, None), (5, "")])
