@@ -1,9 +1,12 @@
 """From raw documents to token ids: quality rules, near duplicates, repeated passages, benchmark leaks, BPE.
 
 Each stage takes the documents that the one before has kept. All but the last return the columns they were
-given, extra ones included. The operators' docstrings say what becomes of nulls and repeated rows.
+given, extra ones included, whatever their names. Texts of any length are taken whole, and an empty table stays empty.
+The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.quality_rules import keep_quality
 from tallyhouse.llm.queries import encode_and_decode, read_table
 from tallyhouse.llm.repeats import remove_repeats
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, computed
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents` in `sf_dir`. Each writes Parquet to the shared folder for the next to read."""
+    """Apply the stages to `documents` in `sf_dir`.
+
+    Each writes Parquet to the shared folder for the next to read. Its input and its own working tables are then freed.
+    """
     scratch, docs = Scratch(spark), read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch.materialize(stage(spark, docs, sf_dir), replacing=docs)
+        given, docs = docs, computed(spark, partial(stage, spark, docs, sf_dir), into=scratch)
+        scratch.release(given)
     return docs
