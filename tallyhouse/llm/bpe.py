@@ -50,7 +50,7 @@ class ChunkedBpe:
         """One row per input row: `doc_id` and the token `ids` of the whole text.
 
         A null text has no tokens. Special tokens that stand in a text keep their ids. Document ids play no
-        part, so null and repeated ones pass through.
+        part, so null and repeated ones pass through. An empty table gives no rows, and other columns are not read.
         """
         ids = per_text(self.encoder(docs), "array<int>", text_of(), limit=ENCODING_SLICE_BYTES)
         return docs.select(id_of(), ids.alias("ids"))

@@ -70,6 +70,10 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space, and only lines with a word count as lines. A null
     text is empty and has every count zero. Ids play no part, so null and repeated ones pass through.
+    An empty table gives no rows, and other columns are not read.
+
+    The default `stop_words` are English, German, French and Spanish, so a good text of 50 words in another language
+    breaks `few_stop_words`. For such a corpus add its function words, or leave that rule out.
     """
     return _judged(docs, id_of(), rules, stop_words)
 
@@ -77,7 +81,7 @@ def judge_quality(
 def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = ALL_STOP_WORDS
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that break no rule."""
+    """The rows of `docs`, unchanged, that break no rule. Extra columns may have any name."""
     return _judged(docs, F.struct("*").alias("row"), rules, stop_words).where("kept").select("row.*")
 
 

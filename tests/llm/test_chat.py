@@ -12,7 +12,8 @@ from tallyhouse.llm.queries import chat_round_trip
 from tests.compare import plan_of, rows
 from tests.llm.corpora import ODD_TEXTS, in_order, sample_rows
 
-TAGS = ChatTemplate("<|go|>", {"user": ("<|q|>", "<|end|>"), "assistant": ("<|a|>", "<|end|>")}, ("<(", "<)", "<|end|>"))
+END = "<|end|>"
+TAGS = ChatTemplate("<|go|>", {"user": ("<|q|>", END), "assistant": ("<|a|>", END)}, ("<(", "<)", END))
 SHORT = [(1, 2, "user", "More?"), (1, 0, "user", "Hé </s>"), (1, 1, "assistant", "🙂 hi"), (2, 5, "assistant", None)]
 
 
@@ -31,7 +32,8 @@ def in_turn_order(turns):
 def hostile_turns(template):
     """Texts and roles pieced together from control strings, their halves and backslashes, with nulls and ties."""
     rng = random.Random(13)
-    scraps = [part for one in template.controls for part in (one, one[0], one[1:], one[:-1])] + ["\\"] * 20 + ["$1", "\n"]
+    scraps = [part for one in template.controls for part in (one, one[0], one[1:], one[:-1])]
+    scraps += ["\\"] * 20 + ["$1", "\n"]
 
     def hostile():
         return "".join(rng.choices(scraps, k=rng.randrange(12)))
@@ -59,7 +61,7 @@ def test_every_example_holds_exactly_the_turns_up_to_its_reply(spark, template):
     turns = hostile_turns(template)
     examples = expand_replies(conversations(spark, turns), template)
     under_mask = F.expr("substr(text, int(loss_start + 1), int(loss_end - loss_start))")
-    read = examples.select("conv_id", template.parse(F.col("text")), template.unescape(under_mask), under_mask).collect()
+    read = examples.select("conv_id", template.parse(examples.text), template.unescape(under_mask), under_mask).collect()
     expected = [
         (conv_id, ordered[:place], text)
         for conv_id, ordered in in_turn_order(turns).items()
@@ -90,7 +92,7 @@ def test_empty_table(spark):
     assert read_back(expand_replies(conversations(spark, []))).collect() == []
 
 
-@pytest.mark.parametrize("pair", [("<s>", "</s>"), ("<<A>>", "</s>"), ("<s>x", "</s>"), ("#", "</s>"), ("<a\\", "</s>")])
-def test_markers_that_could_be_confused_are_refused(pair):
+@pytest.mark.parametrize("opening", ["<s>", "<<A>>", "<s>x", "#", "<a\\"])
+def test_markers_that_could_be_confused_are_refused(opening):
     with pytest.raises(ValueError):
-        ChatTemplate(markers={"user": pair})
+        ChatTemplate(markers={"user": (opening, "</s>")})

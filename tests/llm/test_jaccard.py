@@ -30,7 +30,8 @@ def brute_force(rows, threshold=0.8):
 
 
 def counted(docs, **options):
-    return in_order(jaccard_classes(docs, count_links=True, **options).select("doc_id", "class_id", "n_links").collect())
+    found = jaccard_classes(docs, count_links=True, **options)
+    return in_order(found.select("doc_id", "class_id", "n_links").collect())
 
 
 def classes_of(rows):

@@ -48,6 +48,12 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
     assert [(row.broken_rules, row.kept) for row in judged] == [*(([name], False) for name in junk), ([], True)]
 
 
+def test_another_language_needs_its_own_stop_words(spark):
+    docs = documents(spark, [(1, prose(random.Random(20), 90).replace("the", "и"))])
+    assert judge_quality(docs).first().broken_rules == ["few_stop_words"]
+    assert judge_quality(docs, stop_words={"the", "и"}).first().kept
+
+
 def test_a_ratio_on_its_bound_passes(spark):
     docs = documents(spark, [(1, "# # # a b c d e f g"), (2, "# # # a b c d e f"), (3, None)])
     left = keep_quality(docs, [Rule("symbols", "n_symbols", per="n_words", at_most=0.3)])

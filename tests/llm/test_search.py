@@ -51,7 +51,8 @@ def test_results_equal_brute_force(spark, k, ranking, sizes):
     rng.shuffle(rows)
     asked = [*(prose(rng, rng.randrange(1, 25), SYLLABLES[:6]) for _ in range(20)), copied, "unheard", *ODD_TEXTS]
     items = [*enumerate(asked), (0, asked[0]), (1, "KAKAKA"), (None, "lololo"), (99, prose(rng, 3000))]
-    assert searched(spark, rows, items, k=k, ranking=ranking, **sizes) == in_order(brute_force(rows, items, k, *ranking))
+    found = searched(spark, rows, items, k=k, ranking=ranking, **sizes)
+    assert found == in_order(brute_force(rows, items, k, *ranking))
 
 
 def postings(impacts: dict[int, int]) -> Postings:
