@@ -79,16 +79,32 @@ class BiGru(NamedTuple):
         gradient = BiGru(inputs, recurrent, (both_ways @ states).sum(axis=0), errors.sum(axis=(0, 2))[:, None])
         return float(-np.log(probabilities[truth] + 1e-30).mean()), gradient
 
+    @np.errstate(over="ignore")
     def _states(self, input_rows: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The state after each step from `state`, as (step, direction, window, hidden). `trace` collects the gates."""
         states = np.empty((len(input_rows), *state.shape), state.dtype)
-        for step, rows in enumerate(input_rows):
-            seen, recalled = self.inputs.take(rows, axis=1), state @ self.recurrent
-            update, reset = sigmoid(seen[:2] + recalled[:2])
-            candidate = np.tanh(seen[2] + reset * recalled[2])
+        # `exp` is much faster than `tanh`. So a gate divides by 1 + exp(-x), and the candidate is
+        # 2 / (1 + exp(-2x)) - 1. The factors are folded into the weights, and each step works in place.
+        one, two, factors = (np.array(value, state.dtype) for value in (1, 2, [[[-1]], [[-1]], [[-2]]]))
+        inputs, recurrent = self.inputs * factors, self.recurrent * factors[:, None]
+        sums, recalled = np.empty((2, 3, *state.shape), state.dtype)
+        gates, (update, reset, candidate), for_gates, for_candidate = sums[:2], sums, recalled[:2], recalled[2]
+        for rows, following in zip(input_rows, states):
+            inputs.take(rows, 1, sums, "clip")
+            np.matmul(state, recurrent, recalled)
+            gates += for_gates
+            np.exp(gates, gates)
+            gates += one
+            candidate += np.divide(for_candidate, reset, following)
+            np.exp(candidate, candidate)
+            candidate += one
+            np.divide(two, candidate, candidate)
+            candidate -= one
             if trace is not None:
-                trace.append((state, update, reset, recalled[2], candidate))
-            state = np.add(candidate, update * (state - candidate), out=states[step])
+                trace.append((state, 1 / update, 1 / reset, for_candidate / -2, candidate.copy()))
+            state = np.subtract(state, candidate, following)
+            state /= update
+            state += candidate
         return states
 
     def _read_out(self, states: np.ndarray, windows: np.ndarray) -> np.ndarray:
