@@ -8,7 +8,7 @@ from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.loads.clients import merge_clients, refresh_clients
 from tallyhouse.plans.loads.employees import append_employees, refresh_employees
 from tallyhouse.plans.loads.geography import refresh_geography
-from tallyhouse.plans.loads.history import merge_history
+from tallyhouse.plans.loads.history import merge_history, place_sales_by_residence
 from tallyhouse.plans.loads.sales import refresh_sales, sales_verdicts
 from tallyhouse.plans.loads.stock import append_stock
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
@@ -142,3 +142,23 @@ def test_a_late_export_takes_its_place_in_the_history(spark, store, geography):
         (2, "Anna", 2021, 2022),
         (3, "Ana", 2022, None),
     ]
+
+
+def test_sales_are_placed_where_the_buyer_lived_as_worked_by_hand(spark, tmp_path):
+    # The client is made up for the test.
+    exports = [export("a.xml", customer(1)), export("b.xml", customer(1, code=2000), at="2020-03-01 23:00:00")]
+    days = ["2019-12-31", "2020-02-29", "2020-03-01", None]
+    inputs = write_inputs(
+        tmp_path,
+        region_file=file_lines("r.txt", b"North|N1|Alto|01000", b"South|S1|Bajo|02000"),
+        customer_xml=exports,
+        invoices=[*(invoice(n, day, amount=5) for n, day in enumerate(days)), invoice(4, days[1], client=9, amount=5)],
+    )
+    placed = place_sales_by_residence(spark, inputs)
+    assert rows(placed, "invoice_id", "placement", "version", "city", "moved_since") == [
+        (0, "before_first", 1, "Alto", True),
+        (1, "in_force", 1, "Alto", True),
+        (2, "in_force", 2, "Bajo", False),
+        (3, "unknown", None, None, None),
+        (4, "unknown", None, None, None),
+    ]
