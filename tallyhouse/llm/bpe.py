@@ -1,8 +1,8 @@
 """BPE encoding that reuses the work on chunks which documents share, and decoding.
 
 1. A rolling hash cuts normalised text into chunks, so a passage is cut alike wherever it stands.
-2. Chunks are counted over the whole corpus. The most reused are encoded once and sent to all executors.
-   The others are encoded where they lie, once per slice of text, which costs less than shuffling them.
+2. Digests of the chunks are counted over the whole corpus, and every repeated chunk is encoded once. The ids of the
+   most used are sent to all executors, which takes the hot keys out of the join that brings each text the others.
 3. Cuts ignore words, so tokens near a join may be wrong. The words around each join are encoded again,
    more widely each time, until the outermost ones come out as they were.
 """
@@ -19,32 +19,46 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Texts, changes, lists, merge_spans, offsets_of, ranges, rolling_hashes
+from tallyhouse.llm.arrays import (
+    Texts,
+    changes,
+    lists,
+    merge_spans,
+    offsets_of,
+    packed_runs,
+    ranges,
+    rolling_hashes,
+    unpacked,
+)
 from tallyhouse.llm.tasks import id_of, map_batches, per_text, slices, text_of
+from tallyhouse.llm.unit_counts import broadcast_frequent
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import Scratch, materialize
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 HASH_WINDOW = 8
+DIGEST_BYTES = 16
 ENCODING_SLICE_BYTES = 1 << 19
-# A shared chunk is at most this many times the mean size, which bounds the bytes that are broadcast.
-LONGEST_SHARED = 4
+# Chunks of over this many times the mean size are never broadcast, so that their number bounds the bytes.
+LONGEST_BROADCAST = 8
 
 
 class ChunkedBpe:
     """Encodes and decodes exactly as `tokenizers` does with the vocabulary file at `path`, adding no tokens.
 
-    Without a path, the file is `DEFAULT_VOCABULARY` in the folder `$TOKENIZER_DIR`. Chunks average
-    `chunk_bytes`, and at most `shared_chunks` of them are broadcast; neither number changes a result.
+    Without a path, the file is `DEFAULT_VOCABULARY` in the folder `$TOKENIZER_DIR`. Chunks average `chunk_bytes`.
+    At most `broadcast_chunks` of the repeated ones are broadcast and the rest joined; neither number changes a result.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, chunk_bytes: int = 256, shared_chunks: int = 32768
+        self, spark: SparkSession, path: str | None = None, chunk_bytes: int = 256, broadcast_chunks: int = 8192
     ):
         folder, name = os.path.split(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-        self._broadcast = spark.sparkContext.broadcast
-        self._definition = self._broadcast(Folder(spark, folder or ".").read_text(name))
-        self._chunk_bytes, self._shared_chunks = chunk_bytes, shared_chunks
+        self._spark = spark
+        self._definition = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_text(name))
+        self._chunk_bytes, self._broadcast_chunks = chunk_bytes, broadcast_chunks
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id` and the token `ids` of the whole text.
@@ -52,64 +66,81 @@ class ChunkedBpe:
         A null text has no tokens. Special tokens that stand in a text keep their ids. Document ids play no
         part, so null and repeated ones pass through. An empty table gives no rows, and other columns are not read.
         """
-        ids = per_text(self.encoder(docs), "array<int>", text_of(), limit=ENCODING_SLICE_BYTES)
-        return docs.select(id_of(), ids.alias("ids"))
+        return self.map_ids(docs, lambda ids: ids, "array<int>").withColumnRenamed("result", "ids")
+
+    def map_ids(self, docs: DataFrame, function: Callable[[pa.ListArray], pa.Array], returns: str) -> DataFrame:
+        """As `encode`, but with the `result` that `function` makes of the ids in the same Python worker."""
+        texts = _keyed_texts(docs)
+        with Scratch(self._spark) as scratch:
+            places = scratch.materialize(self._places(texts))
+            shared = scratch.materialize(self._encode_repeated(texts, places, scratch).drop("chunk"))
+            short = shared.where(F.col("size") <= LONGEST_BROADCAST * self._chunk_bytes)
+            hot = broadcast_frequent(short.selectExpr("digest AS key", "ids AS value", "uses"), self._broadcast_chunks)
+            sent = self._spark.createDataFrame(hot.value.select(["key"])).toDF("digest")
+            found = lookup_join(places, shared.join(F.broadcast(sent), "digest", "left_anti").drop("size"), "digest")
+            entries = F.collect_set(F.concat("digest", "ids")).alias("entries")
+            known = materialize(found.repartition("text_key").groupBy("text_key").agg(entries))
+        encode = partial(_encode, definition=self._definition, hot=hot, chunk_bytes=self._chunk_bytes)
+        inputs = F.col("text"), F.coalesce("entries", F.array())
+        result = per_text(lambda *columns: function(encode(*columns)), returns, *inputs, limit=ENCODING_SLICE_BYTES)
+        return lookup_join(texts, known, "text_key", "left").select("doc_id", result.alias("result"))
 
     def decode(self, ids: Column) -> Column:
         """The text of a column of token ids; empty for null. An id outside the vocabulary is an error."""
         return per_text(self.decoder(), "string", F.coalesce(ids, F.array()))
 
-    def encoder(self, docs: DataFrame) -> Callable[[pa.Array], pa.ListArray]:
-        """What `encode` runs on each slice, for work that goes on with the ids in the same Python worker."""
-        shared = self._broadcast(self.shared_chunks(docs).toArrow().combine_chunks())
-        return partial(_encode, definition=self._definition, shared=shared, chunk_bytes=self._chunk_bytes)
-
     def decoder(self) -> Callable[[pa.ListArray], pa.Array]:
         """What `decode` runs on each slice."""
         definition = self._definition
         return lambda ids: _vocabulary(definition).decode(ids)
 
     def shared_chunks(self, docs: DataFrame) -> DataFrame:
-        """The repeated chunks that save the most work, each `chunk` with its `ids`. Only hashes are counted."""
-        definition, chunk_bytes = self._definition, self._chunk_bytes
-        texts = docs.select(text_of().alias("text"))
+        """Every repeated `chunk` once, with its `digest`, `size`, `uses`, and `ids` as packed 32-bit numbers."""
+        texts = _keyed_texts(docs)
+        with Scratch(self._spark) as scratch:
+            return materialize(self._encode_repeated(texts, self._places(texts), scratch))
+
+    def _places(self, texts: DataFrame) -> DataFrame:
+        """The `text_key` and `digest` of every chunk."""
+        definition, chunk_bytes, names = self._definition, self._chunk_bytes, ["text_key", "digest"]
 
-        def chunks_of(batches):
+        def digests(batches):
             for batch in batches:
                 for rows in slices(batch["text"]):
-                    segments, _, _ = _segments(batch["text"][rows], _vocabulary(definition))
-                    chunks = Texts(segments.data, _cuts(segments, chunk_bytes)).to_arrow()
-                    chunks = chunks.filter(pc.less_equal(pc.binary_length(chunks), LONGEST_SHARED * chunk_bytes))
-                    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks.to_pylist()), np.uint64)
-                    yield chunks, hashes.view(np.int64)
+                    chunks, owners = _chunks(batch["text"][rows], _vocabulary(definition), chunk_bytes)
+                    yield pa.record_batch([batch["text_key"][rows].take(owners), _digests(chunks)], names)
 
-        def measure(batches):
-            for chunks, hashes in chunks_of(batches):
-                yield pa.record_batch({"hash": hashes, "size": pc.binary_length(chunks)})
+        return map_batches(texts.select("text_key", "text"), digests, "text_key long, digest binary")
 
-        saved = (F.sum("size") - F.max("size")).alias("saved")
-        savings = map_batches(texts, measure, "hash long, size int").groupBy("hash").agg(saved).where("saved > 0")
-        best = savings.orderBy(F.desc("saved"), "hash").limit(self._shared_chunks)
-        wanted = self._broadcast(frozenset(best.toArrow()["hash"].to_pylist()))
+    def _encode_repeated(self, texts: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+        """One text is asked for each repeated chunk, and no other is cut again."""
+        definition, chunk_bytes = self._definition, self._chunk_bytes
+        counts = places.groupBy("digest").agg(F.count("*").alias("uses"), F.min("text_key").alias("text_key"))
+        wanted = counts.where("uses > 1").groupBy("text_key").agg(F.collect_list(F.struct("digest", "uses")))
+        asked = lookup_join(texts.drop("doc_id"), scratch.materialize(wanted.toDF("text_key", "wanted")), "text_key")
 
         def pick(batches):
-            for chunks, hashes in chunks_of(batches):
-                chosen = np.fromiter(map(wanted.value.__contains__, hashes.tolist()), bool)
-                yield pa.record_batch({"chunk": chunks.filter(chosen).cast(pa.string())})
+            for batch in batches:
+                for rows in slices(batch["text"]):
+                    chunks, _ = _chunks(batch["text"][rows], _vocabulary(definition), chunk_bytes)
+                    digests, uses = batch["wanted"][rows].flatten().flatten()
+                    found = chunks.take(pc.index_in(digests, _digests(chunks))).cast(pa.string())
+                    yield pa.record_batch({"digest": digests, "uses": uses, "chunk": found}).drop_null()
 
-        ids = per_text(lambda chunks: _vocabulary(definition).encode(chunks.to_pylist()), "array<int>", F.col("chunk"))
-        return map_batches(texts, pick, "chunk string").distinct().withColumn("ids", ids)
+        ids = per_text(lambda chunks: _packed_ids(chunks, _vocabulary(definition)), "binary", F.col("chunk"))
+        # Repeated rows have one key, so all of them answer.
+        chunks = map_batches(asked, pick, "digest binary, uses long, chunk string").distinct()
+        return chunks.withColumns({"size": F.octet_length("chunk"), "ids": ids})
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(definition: Broadcast) -> Vocabulary:
-    return Vocabulary(definition.value)
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    """The id in `text_key` spreads a text's copies. If two keys clash, some chunks are merely encoded again."""
+    return docs.select(id_of(), text_of().alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
 
 
 @lru_cache(maxsize=1)
-def _known_chunks(shared: Broadcast) -> tuple[dict[str, int], pa.ListArray]:
-    rows = {chunk: row for row, chunk in enumerate(shared.value["chunk"].to_pylist())}
-    return rows, shared.value["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+def _vocabulary(definition: Broadcast) -> Vocabulary:
+    return Vocabulary(definition.value)
 
 
 def _segments(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Texts, np.ndarray, list[int]]:
@@ -127,24 +158,44 @@ def _cuts(segments: Texts, chunk_bytes: int) -> np.ndarray:
     return np.union1d(cuts[segments.data[cuts] & 0xC0 != 0x80], segments.offsets)
 
 
-def _encode(texts: pa.Array, definition: Broadcast, shared: Broadcast, chunk_bytes: int) -> pa.ListArray:
-    vocabulary = _vocabulary(definition)
+def _chunks(texts: pa.Array, vocabulary: Vocabulary, chunk_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, and the row that each comes from."""
+    segments, text_offsets, _ = _segments(texts, vocabulary)
+    cuts = _cuts(segments, chunk_bytes)
+    owners = np.searchsorted(segments.offsets[text_offsets], cuts[:-1], "right") - 1
+    return Texts(segments.data, cuts).to_arrow(), owners
+
+
+def _digests(chunks: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, chunks.to_pylist()), pa.binary())
+
+
+def _packed_ids(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = vocabulary.encode(chunks.cast(pa.string()).to_pylist())
+    return packed_runs(ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy())
+
+
+def _encode(
+    texts: pa.Array, entries: pa.ListArray, definition: Broadcast, hot: Broadcast, chunk_bytes: int
+) -> pa.ListArray:
+    """`entries` has the repeated chunks of each text that are not `hot`, each as its digest followed by its ids."""
+    vocabulary, joined = _vocabulary(definition), entries.flatten()
     segments, text_offsets, specials = _segments(texts, vocabulary)
     cuts = _cuts(segments, chunk_bytes)
-    draft = _chunk_ids(Texts(segments.data, cuts), vocabulary, *_known_chunks(shared))
+    digests = pa.concat_arrays([*hot.value["key"].chunks, pc.binary_slice(joined, 0, DIGEST_BYTES)])
+    known_ids = pa.concat_arrays([*hot.value["value"].chunks, pc.binary_replace_slice(joined, 0, DIGEST_BYTES, b"")])
+    draft = _chunk_ids(Texts(segments.data, cuts).to_arrow(), vocabulary, digests, known_ids)
     ids, offsets = _repair(segments, cuts, draft, vocabulary)
     ids = np.insert(ids, np.delete(offsets, text_offsets), specials)
     return lists(offsets[text_offsets] + text_offsets - np.arange(len(text_offsets)), ids)
 
 
-def _chunk_ids(chunks: Texts, vocabulary: Vocabulary, known_rows: dict[str, int], known_ids: pa.Array) -> np.ndarray:
-    """The ids of all chunks in a row, encoding only the distinct ones that are not known yet."""
-    coded = chunks.to_arrow().cast(pa.string()).dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    rows = np.array([known_rows.get(chunk, -1) for chunk in distinct], np.int64)
-    reused, fresh = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-    ids = pa.concat_arrays([known_ids.take(rows[reused]), vocabulary.encode([distinct[row] for row in fresh])])
-    return ids.take(np.argsort(np.append(reused, fresh))[coded.indices.to_numpy()]).flatten().to_numpy()
+def _chunk_ids(chunks: pa.Array, vocabulary: Vocabulary, known_digests: pa.Array, known_ids: pa.Array) -> np.ndarray:
+    """The ids of all chunks in a row, encoding only those that are not known."""
+    rows = np.array(pc.index_in(_digests(chunks), known_digests).fill_null(-1))
+    fresh = np.flatnonzero(rows < 0)
+    rows[fresh] = len(known_ids) + np.arange(len(fresh))
+    return unpacked(pa.concat_arrays([known_ids, _packed_ids(chunks.take(fresh), vocabulary)]).take(rows))
 
 
 def _repair(

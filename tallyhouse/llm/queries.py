@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc
-from tallyhouse.llm.bpe import ENCODING_SLICE_BYTES, ChunkedBpe
+from tallyhouse.llm.bpe import ChunkedBpe
 from tallyhouse.llm.chat import expand_replies, read_back
 from tallyhouse.llm.collocations import find_collocations
 from tallyhouse.llm.decontamination import find_contamination
@@ -20,7 +20,7 @@ from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.quality_rules import BASE_RULES, judge_quality
 from tallyhouse.llm.repeats import find_repeats
 from tallyhouse.llm.search import search
-from tallyhouse.llm.tasks import id_of, per_text, struct_of, text_of
+from tallyhouse.llm.tasks import struct_of
 from tallyhouse.llm.toxicity import ToxicityClassifier
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a similarity of 0.8 between five-word shingles."""
+    """Each document's class, representative and verified links, at a similarity of 0.8 between five-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
@@ -96,13 +96,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids as little-endian words and of the decoded text, and `ids`."""
     bpe = ChunkedBpe(docs.sparkSession)
-    digests = per_text(
-        partial(_round_trip, encode=bpe.encoder(docs), decode=bpe.decoder()),
-        "n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>",
-        text_of(),
-        limit=ENCODING_SLICE_BYTES,
-    )
-    return docs.select(id_of(), digests.alias("digests")).select("doc_id", "digests.*")
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
+    return bpe.map_ids(docs, partial(_round_trip, decode=bpe.decoder()), fields).select("doc_id", "result.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +162,7 @@ def _classified(spark: SparkSession, data_dir: str, classifier: type, label: str
     return classifier.fit(docs, labels).score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _round_trip(texts: pa.Array, encode: Callable, decode: Callable) -> pa.StructArray:
-    ids = encode(texts)
+def _round_trip(ids: pa.ListArray, decode: Callable) -> pa.StructArray:
     return struct_of(
         n_tokens=ids.value_lengths().cast(pa.int64()),
         ids_sha256=[hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],

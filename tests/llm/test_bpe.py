@@ -4,11 +4,15 @@ import hashlib
 import os
 import random
 import struct
+from collections import Counter
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import bpe as chunking
 from tallyhouse.llm.bpe import DEFAULT_VOCABULARY, ChunkedBpe
 from tallyhouse.llm.queries import encode_and_decode, token_digests
 from tallyhouse.llm.vocabulary import Vocabulary
@@ -37,7 +41,7 @@ def test_ids_and_decoding_do_not_depend_on_the_cuts(spark, library, chunk_bytes)
     texts = ["".join(rng.choices(TRICKY, k=rng.randrange(200))) for _ in range(1500)]
     texts += ["<|startoftext|><|endoftext|>", "".join(rng.choices("abcdefgh", k=5000)), *texts[:50]]
     rows = [*enumerate(texts), *odd_rows()]
-    bpe = ChunkedBpe(spark, chunk_bytes=chunk_bytes, shared_chunks=200)
+    bpe = ChunkedBpe(spark, chunk_bytes=chunk_bytes, broadcast_chunks=200)
     encoded = bpe.encode(documents(spark, rows))
     assert in_order(encoded.withColumn("text", bpe.decode(encoded.ids)).collect()) == in_order(expected(library, rows))
 
@@ -58,6 +62,32 @@ def test_a_passage_is_cut_alike_wherever_it_stands_and_encoded_once(spark):
     assert sum(len(chunk) for chunk in chunks if chunk in passage) > 0.75 * len(passage)
 
 
+@pytest.mark.parametrize("broadcast_chunks", [0, 30])
+def test_no_repeated_chunk_is_encoded_again_however_few_are_broadcast(
+    spark, library, at_scale, monkeypatch, broadcast_chunks
+):
+    rng = random.Random(7)
+    passages, notice = [prose(rng, 80) for _ in range(40)], prose(rng, 60)
+    rows = [(n, f"{prose(rng, 20)} {passages[n % 40]} <|endoftext|> {notice}") for n in range(100)]
+    rows += [rows[0], (None, rows[1][1]), (100, None)]
+    vocabulary = Vocabulary((FOLDER / DEFAULT_VOCABULARY).read_text(encoding="utf-8"))
+    chunks, _ = chunking._chunks(pa.array([text or "" for _, text in rows]), vocabulary, 32)
+    uses, encoded_in_place = Counter(chunks.cast(pa.string()).to_pylist()), spark.sparkContext.accumulator(0)
+
+    def counting(*columns, **settings):
+        with mock.patch.object(chunking, "_packed_ids", wraps=chunking._packed_ids) as encode:
+            ids = chunking._encode(*columns, **settings)
+        encoded_in_place.add(sum(len(call.args[0]) for call in encode.call_args_list))
+        return ids
+
+    monkeypatch.setattr(chunking, "_encode", counting)
+    bpe, docs = ChunkedBpe(spark, chunk_bytes=32, broadcast_chunks=broadcast_chunks), documents(spark, rows)
+    assert in_order(bpe.encode(docs).collect()) == in_order(row[:2] for row in expected(library, rows))
+    repeated = [(chunk, count) for chunk, count in uses.items() if count > 1]
+    assert in_order(bpe.shared_chunks(docs).select("chunk", "uses").collect()) == in_order(repeated)
+    assert len(repeated) > 500 and encoded_in_place.value == len(uses) - len(repeated)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_tables_without_a_token(spark, rows):
     nothing = hashlib.sha256().hexdigest()
