@@ -19,17 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    Texts,
-    changes,
-    lists,
-    merge_spans,
-    offsets_of,
-    packed_runs,
-    ranges,
-    rolling_hashes,
-    unpacked,
-)
+from tallyhouse.llm.arrays import Texts, changes, lists, merge_spans, offsets_of, ranges, rolling_hashes
 from tallyhouse.llm.tasks import id_of, map_batches, per_text, slices, text_of
 from tallyhouse.llm.unit_counts import broadcast_frequent
 from tallyhouse.llm.vocabulary import Vocabulary
@@ -95,7 +85,7 @@ class ChunkedBpe:
         return lambda ids: _vocabulary(definition).decode(ids)
 
     def shared_chunks(self, docs: DataFrame) -> DataFrame:
-        """Every repeated `chunk` once, with its `digest`, `size`, `uses`, and `ids` as packed 32-bit numbers."""
+        """Every repeated `chunk` once, with its `digest`, `size`, `uses`, and `ids` as packed bytes."""
         texts = _keyed_texts(docs)
         with Scratch(self._spark) as scratch:
             return materialize(self._encode_repeated(texts, self._places(texts), scratch))
@@ -171,8 +161,10 @@ def _digests(chunks: pa.Array) -> pa.Array:
 
 
 def _packed_ids(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Each chunk's ids in the narrowest numbers that the vocabulary allows, since they are shuffled."""
     ids = vocabulary.encode(chunks.cast(pa.string()).to_pylist())
-    return packed_runs(ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy())
+    narrow = ids.values.to_numpy().astype(vocabulary.id_type)
+    return Texts(narrow.view(np.uint8), ids.offsets.to_numpy().astype(np.int64) * narrow.itemsize).to_arrow()
 
 
 def _encode(
@@ -195,7 +187,8 @@ def _chunk_ids(chunks: pa.Array, vocabulary: Vocabulary, known_digests: pa.Array
     rows = np.array(pc.index_in(_digests(chunks), known_digests).fill_null(-1))
     fresh = np.flatnonzero(rows < 0)
     rows[fresh] = len(known_ids) + np.arange(len(fresh))
-    return unpacked(pa.concat_arrays([known_ids, _packed_ids(chunks.take(fresh), vocabulary)]).take(rows))
+    packed = pa.concat_arrays([known_ids, _packed_ids(chunks.take(fresh), vocabulary)]).take(rows)
+    return Texts.of(packed).data.view(vocabulary.id_type)
 
 
 def _repair(

@@ -47,6 +47,7 @@ class Vocabulary:
         ids = model["vocab"] | self.special
         tokens = sorted(ids, key=ids.get)
         self._tokens = pa.array(tokens)
+        self.id_type = np.min_scalar_type(len(tokens) - 1).newbyteorder("<")
         self.ends_word = np.array([token.endswith(suffix) for token in tokens])
         self.token_bytes = np.array([len(token.removesuffix(suffix)) for token in tokens])
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
