@@ -33,6 +33,7 @@ DIGEST_BYTES = 16
 ENCODING_SLICE_BYTES = 1 << 19
 # Chunks of over this many times the mean size are never broadcast, so that their number bounds the bytes.
 LONGEST_BROADCAST = 8
+SIEVE_WORDS = 1 << 18
 
 
 class ChunkedBpe:
@@ -73,7 +74,9 @@ class ChunkedBpe:
         encode = partial(_encode, definition=self._definition, hot=hot, chunk_bytes=self._chunk_bytes)
         inputs = F.col("text"), F.coalesce("entries", F.array())
         result = per_text(lambda *columns: function(encode(*columns)), returns, *inputs, limit=ENCODING_SLICE_BYTES)
-        return lookup_join(texts, known, "text_key", "left").select("doc_id", result.alias("result"))
+        wanting, others = _sieve(texts, known)
+        supplied = lookup_join(wanting, known, "text_key", "left").unionByName(others, allowMissingColumns=True)
+        return supplied.select("doc_id", result.alias("result"))
 
     def decode(self, ids: Column) -> Column:
         """The text of a column of token ids; empty for null. An id outside the vocabulary is an error."""
@@ -107,7 +110,8 @@ class ChunkedBpe:
         definition, chunk_bytes = self._definition, self._chunk_bytes
         counts = places.groupBy("digest").agg(F.count("*").alias("uses"), F.min("text_key").alias("text_key"))
         wanted = counts.where("uses > 1").groupBy("text_key").agg(F.collect_list(F.struct("digest", "uses")))
-        asked = lookup_join(texts.drop("doc_id"), scratch.materialize(wanted.toDF("text_key", "wanted")), "text_key")
+        wanted = scratch.materialize(wanted.toDF("text_key", "wanted"))
+        asked = lookup_join(_sieve(texts.drop("doc_id"), wanted)[0], wanted, "text_key")
 
         def pick(batches):
             for batch in batches:
@@ -128,6 +132,18 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(id_of(), text_of().alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
 
 
+def _sieve(texts: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts whose `text_key` may be in the table, and those that surely need no join with it.
+
+    The keys set bits in a broadcast of at most `SIEVE_WORDS` rows. The fuller that is, the more texts are joined.
+    """
+    word, bit = F.expr(f"pmod(shiftright(text_key, 6), {SIEVE_WORDS})"), F.expr("shiftleft(1L, int(text_key & 63))")
+    bits = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    probed = texts.withColumn("word", word).join(F.broadcast(bits), "word", "left")
+    marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(marked).select(texts.columns), probed.where(~marked).select(texts.columns)
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(definition: Broadcast) -> Vocabulary:
     return Vocabulary(definition.value)
