@@ -142,6 +142,12 @@ def _archive(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     return archive.row_places(store.snapshot(), moved.snapshot()).groupBy("table_name", "place").count()
 
 
+def _restore(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Bring the archived sales since a day back, with the prices and rules that they need."""
+    rest = archive.run_restore(_warehouse(store, args), args.since, args.source)
+    return archive.row_places(store.snapshot(), rest.snapshot()).groupBy("table_name", "place").count()
+
+
 def _close_period(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Post the sales and corrections of every open month up to this one, and freeze those months."""
     return periods.run_close(inputs, _warehouse(store, args), args.month).orderBy("posting_month", ascending=False)
@@ -269,6 +275,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("archive", _archive)
     option("cutoff", metavar="YYYY-MM-DD")
     option("target", help="the folder of the archive")
+    option = command("restore", _restore)
+    option("since", metavar="YYYY-MM-DD")
+    option("source", help="the folder of the archive")
     command("close-period", _close_period)("month", metavar="YYYY-MM")
     option = command("settle", _settle)
     option("--mode", choices=["whole", "stepwise", "increment"], default="whole")

@@ -1,4 +1,4 @@
-"""Moving old sales out of a warehouse, with the prices and rules that no later sale needs."""
+"""Moving old sales out of a warehouse, with the prices and rules that no later sale needs, and bringing them back."""
 
 from datetime import date
 from functools import partial
@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Table
 from tallyhouse.operators.joins import lookup_join, narrowed_to
-from tallyhouse.operators.mutations import delete_matching, upsert
+from tallyhouse.operators.mutations import delete_matching, delete_where, upsert
+from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.plans.loads.aliases import under_surviving_ids
+from tallyhouse.plans.loads.retries import retry_orphans
+from tallyhouse.plans.loads.sales import append_sales, sales_quarantine
+from tallyhouse.plans.settlement.settle import SETTLED_COLUMNS
 from tallyhouse.plans.stored import ARCHIVED_BEFORE
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse, database_of
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Commit, Snapshot, TableStore
+from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
 
 # The tables that move, children first, and the column by whose ranges each is rewritten.
 _RANGED_BY = {INVOICE_LINE: INVOICE.key, INVOICE: INVOICE.key, DISCOUNT: DISCOUNT.key, PRICE: PRICE.key}
+# The note with an archive's first day. It is empty unless earlier sales had gone to another archive.
+_ARCHIVED_SINCE = "archived_since"
 
 
 def superseded_prices(prices: DataFrame, cutoff: date) -> DataFrame:
@@ -52,6 +59,8 @@ def run_archive(warehouse: Warehouse, cutoff: str, location: str) -> TableStore:
         leaving = _leaving(commit, date.fromisoformat(cutoff))
         with archive.commit() as arrival:
             run_together(commit.spark, *(partial(_store, arrival, *moved) for moved in leaving.items()))
+            if ARCHIVED_BEFORE not in arrival.notes:
+                arrival.notes[_ARCHIVED_SINCE] = commit.notes.get(ARCHIVED_BEFORE, "")
             arrival.notes[ARCHIVED_BEFORE] = cutoff
         run_together(commit.spark, *(partial(_delete, commit, *moved) for moved in leaving.items()))
         commit.notes[ARCHIVED_BEFORE] = max(cutoff, commit.notes.get(ARCHIVED_BEFORE, ""))
@@ -59,6 +68,35 @@ def run_archive(warehouse: Warehouse, cutoff: str, location: str) -> TableStore:
     return archive
 
 
+def run_restore(warehouse: Warehouse, since: str, location: str) -> TableStore:
+    """Bring back the invoices dated `since` or later from the archive at `location`, and return that archive.
+
+    Their lines, prices and rules come with them, as if `since` had been the cutoff. They keep their settled values and
+    go to their clients' present ids. Invoices that were quarantined as `archived` for those days are judged again,
+    and orphans are retried; what that loads is left for the next settlement.
+
+    If a row no longer fits the warehouse, because its key was reused or its parent is gone, nothing changes and
+    `RejectedRowError` names it. The warehouse commits first and skips rows that it has, so a stopped move can be rerun.
+    """
+    archive = TableStore(warehouse.spark, location)
+    notes = archive.snapshot().notes
+    if database_of(archive) or ARCHIVED_BEFORE not in notes:
+        raise ValueError(f"{location} holds no archived sales")
+    if warehouse.store.snapshot().notes.get(ARCHIVED_BEFORE, "") > notes[ARCHIVED_BEFORE]:
+        raise ValueError(f"restore the sales since {notes[ARCHIVED_BEFORE]} first: their archive has prices for these")
+    since = min(max(date.fromisoformat(since).isoformat(), notes.get(_ARCHIVED_SINCE, "")), notes[ARCHIVED_BEFORE])
+    with archive.commit() as departure:
+        with warehouse.store.commit() as commit:
+            returning = _returning(departure, commit, date.fromisoformat(since))
+            _readmit(commit, returning, since)
+        warehouse.publish()
+        run_together(commit.spark, *(partial(_delete, departure, *moved) for moved in returning.items()))
+        departure.notes[ARCHIVED_BEFORE] = since
+        if since == notes.get(_ARCHIVED_SINCE):
+            del departure.notes[ARCHIVED_BEFORE]
+    return archive
+
+
 def row_places(warehouse: Snapshot, archive: Snapshot) -> DataFrame:
     """Every sales row of both stores with its `place`, and for an invoice its total."""
 
@@ -77,6 +115,19 @@ def archive_sales(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01"
     return row_places(warehouse.store.snapshot(), archive.snapshot())
 
 
+def restore_archive(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01", since: str = "2022-07-01"
+) -> DataFrame:
+    """Where each sales row lies, and whether it was `restored`, after an archive and a return of the sales `since`."""
+    warehouse, location = Warehouse.temporary(spark), Scratch(spark).new_path()
+    run_build(Inputs(spark, data_dir), warehouse)
+    full = run_archive(warehouse, cutoff, location).snapshot()
+    before = row_places(warehouse.store.snapshot(), full).selectExpr("table_name", "row_id", "place AS earlier")
+    rest = run_restore(warehouse, since, location).snapshot()
+    places = row_places(warehouse.store.snapshot(), rest).join(before, ["table_name", "row_id"], "left")
+    return places.withColumn("restored", F.expr("place != earlier")).drop("earlier")
+
+
 def _leaving(commit: Commit, cutoff: date) -> dict[Table, DataFrame]:
     invoices, is_old = commit.read(INVOICE.name), F.col("invoice_date") < cutoff
     nearby = commit.read_partitions(INVOICE_LINE.name, commit.touched_by(invoices.where(is_old), INVOICE.key))
@@ -89,6 +140,43 @@ def _leaving(commit: Commit, cutoff: date) -> dict[Table, DataFrame]:
     return {table: commit.scratch.materialize(found) for table, found in rows.items()}
 
 
+def _returning(archive: Commit, warehouse: Snapshot, since: date) -> dict[Table, DataFrame]:
+    """The archived rows that would not have left at the cutoff `since`."""
+    invoices = archive.read(INVOICE.name).where(F.col("invoice_date") >= since)
+    nearby = archive.read_partitions(INVOICE_LINE.name, archive.touched_by(invoices, INVOICE.key))
+    rules, prices = archive.read(DISCOUNT.name), archive.read(PRICE.name)
+    history = prices.unionByName(warehouse.read(PRICE.name))
+    rows = {
+        INVOICE_LINE: narrowed_to(nearby, invoices, INVOICE.key),
+        INVOICE: invoices,
+        DISCOUNT: delete_matching(rules, expired_rules(rules, invoices, since), DISCOUNT.key),
+        PRICE: delete_matching(prices, superseded_prices(history, since), PRICE.key),
+    }
+    return {table: archive.scratch.materialize(found) for table, found in rows.items()}
+
+
+def _readmit(commit: Commit, returning: dict[Table, DataFrame], since: str) -> None:
+    if ARCHIVED_BEFORE in commit.notes:
+        commit.notes[ARCHIVED_BEFORE] = min(since, commit.notes[ARCHIVED_BEFORE])
+    # An append skips the copies of quarantined rows, so these leave the quarantine before their originals return.
+    held = sales_quarantine(commit, INVOICE)
+    reopened = F.expr(f"error_code = 'archived' AND invoice_date >= DATE '{since}'")
+    if any_reopened := not held.where(reopened).isEmpty():
+        commit.replace(rejects_of(INVOICE.name), delete_where(held, reopened))
+    append_sales(commit, returning)
+    if any_reopened:
+        append_sales(commit, {INVOICE: held.where(reopened)})
+    retry_orphans(commit)
+    run_together(commit.spark, *(partial(_require_stored, commit, *moved) for moved in returning.items()))
+
+
+def _require_stored(commit: Commit, table: Table, rows: DataFrame) -> None:
+    as_sent = [name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS]
+    stored = narrowed_to(commit.read(table.name), rows, table.key).select(as_sent)
+    if refused := under_surviving_ids(commit, rows).select(as_sent).subtract(stored).first():
+        raise RejectedRowError(f"{table.name} {refused[table.key]} cannot return: its key is taken or a parent is gone")
+
+
 def _store(commit: Commit, table: Table, rows: DataFrame) -> None:
     touched = commit.touched_by(rows, _RANGED_BY[table])
     stored = commit.read_partitions(table.name, touched, like=rows)

@@ -99,6 +99,7 @@ JOBS = [
     updates.settle_warehouse,
     updates.extend_calendar,
     archive.archive_sales,
+    archive.restore_archive,
     periods.close_period,
     revenue.revenue_by_geography,
     revenue.revenue_by_period,

@@ -10,6 +10,7 @@ from tallyhouse.cli import main
 from tallyhouse.model import CLIENT, INVOICE
 from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.plans.reports.revenue import revenue_by_period
+from tallyhouse.plans.stored import ARCHIVED_BEFORE
 from tallyhouse.plans.warehouse.archive import row_places
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.plans.warehouse.integrity import stored_violations
@@ -185,6 +186,46 @@ def test_archiving_survives_a_stop_and_leaves_what_later_sales_need(spark, run,
     run("verify")
 
 
+def test_restored_sales_go_to_merged_clients_and_free_what_came_meanwhile(spark, run, store, tmp_path):
+    archive = TableStore(spark, str(tmp_path / "archive"))
+    run("append", "sales", prices=[price(3, 1, "2020-09-01", 4)])
+    run("archive", "2021-01-01", archive.root.location)
+    run("merge-clients", "--pair", "1", "2")
+    # Invoice 1 is sent again, and invoice 4 comes late.
+    late = {"invoices": [invoice(1, DAY), invoice(4, DAY)], "invoice_lines": [line(1, 1, 1, 1), line(4, 4, 1, 20)]}
+    run("append", "sales", **late)
+    with pytest.raises(StoppedError), stop_at_commit(2):
+        run("restore", DAY, archive.root.location)
+    assert totals(archive) == {1: 10, 2: 2}
+    run("restore", DAY, archive.root.location)
+
+    assert rows(row_places(store.snapshot(), archive.snapshot()).where("place = 'archive'")) == []
+    restored = rows(store.read("invoice"), "invoice_id", "client_id", "total_amount")
+    assert restored == [(1, 1, 10), (2, 1, 2), (4, 1, None)]
+    assert rows(store.read("invoice_rejects"), "invoice_id") == [(3,)]
+    run("settle")
+    assert totals(store) == {1: 10, 2: 2, 4: 100}
+    run("verify")
+
+
+def test_a_restore_out_of_order_or_onto_a_reused_key_changes_nothing(spark, run, store, tmp_path):
+    older, newer = str(tmp_path / "older"), str(tmp_path / "newer")
+    with pytest.raises(ValueError, match="no archived sales"):
+        run("restore", DAY, older)
+    run("archive", "2020-07-01", older)
+    run("archive", "2020-08-01", newer)
+    with pytest.raises(ValueError, match="since 2020-07-01 first"):
+        run("restore", DAY, older)
+    run("restore", DAY, newer)
+    assert store.snapshot().notes[ARCHIVED_BEFORE] == "2020-07-01"
+
+    run("append", "sales", invoices=[invoice(2, "2020-12-01", amount=5)])
+    version = store.snapshot().version
+    with pytest.raises(RejectedRowError, match="invoice 2 cannot return"):
+        run("restore", DAY, older)
+    assert store.snapshot().version == version and totals(TableStore(spark, older)) == {1: 10, 2: 2}
+
+
 def test_late_rows_change_a_built_warehouse_as_worked_by_hand(spark, tmp_path):
     late = "2024-07-01 00:00:00"
     more = {
