@@ -3,7 +3,8 @@
 1. Each task cuts its texts into shards of bounded size and builds a bidirectional FM-index over each.
 2. Interval extension lists the shard's distinct n-grams with their counts, so a hot phrase leaves a shard once.
 3. The counts are dealt into buckets by a hash of the phrase and summed by the phrase itself. A shard's share of
-   a bucket travels as one row. While the buckets would outgrow a task, each is dealt again into as many.
+   a bucket travels as one row. While the buckets would outgrow a task's memory, each is dealt again into as many:
+   by a sort within its task, or by another shuffle if it would outgrow the task's disk too.
 4. Joins among the frequent phrases give each its parts, its score and its left and right extensions.
 """
 
@@ -34,6 +35,8 @@ SHARD_BYTES = 4 << 20
 FAN_OUT = 1024
 # A bucket is summed in memory if it stands for no more text than this many shards.
 SHARDS_PER_BUCKET = 2
+# The parts of a bucket stay in its task if it stands for no more text than this many shards.
+SHARDS_PER_TASK = 256
 
 # A packet's `text` has a line for each phrase.
 _PACKETS = "lang string, bucket long, text binary, counts binary"
@@ -79,7 +82,7 @@ def count_phrases(
     no phrase crosses punctuation, a line end or a text. Overlapping occurrences and repeated rows all count. The
     empty phrase has the count of all words. A null language is `und`; null and empty texts, like an empty table, give
     nothing. `shard_bytes` bounds a task's memory; a longer text is a shard of its own. With `fan_out` it sets the
-    number of shuffles, by default one up to 8 GB of text and two up to 8 TB. Neither changes a result.
+    number of shuffles, by default one up to 1 TB of text and two up to 1 PB. Neither changes a result.
     """
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit("und"))
     texts = docs.select(lang.alias("lang"), text_of().alias("text"))
@@ -88,10 +91,12 @@ def count_phrases(
         for rows in shards(batches, shard_bytes):
             yield from _Shard(rows).packets(max_words, fan_out)
 
-    packets = map_batches(texts, count, _PACKETS)
+    packets = map_batches(texts, count, _PACKETS).repartition("lang", "bucket")
     bucket_bytes = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / fan_out
     while bucket_bytes > SHARDS_PER_BUCKET * shard_bytes:
         packets = _map_buckets(packets, partial(_deal_again, shard_bytes=shard_bytes, fan_out=fan_out), _PACKETS)
+        if bucket_bytes > SHARDS_PER_TASK * shard_bytes:
+            packets = packets.repartition("lang", "bucket")
         bucket_bytes /= fan_out
     sums = _map_buckets(packets, partial(_frequent, min_count=min_count), "lang string, phrase string, count long")
     return sums.selectExpr("lang", "phrase", "if(phrase = '', 0, size(split(phrase, ' '))) AS n_words", "count")
@@ -176,7 +181,7 @@ def _lines(packets: pa.RecordBatch) -> Texts:
 
 
 def _map_buckets(packets: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Shuffle, and call `function` with each language, bucket and stream of its packets."""
+    """Call `function` with each language, bucket and stream of its packets, which lie in one partition."""
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +193,7 @@ def _map_buckets(packets: DataFrame, function: Callable[..., Iterator[pa.RecordB
         for key, stream in groupby(runs(batches), lambda run: (run["lang"][0], run["bucket"][0].as_py())):
             yield from function(*key, stream)
 
-    return map_batches(packets.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket"), apply, schema)
+    return map_batches(packets.sortWithinPartitions("lang", "bucket"), apply, schema)
 
 
 def _deal_again(

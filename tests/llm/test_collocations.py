@@ -8,6 +8,7 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
+from tallyhouse.llm import collocations
 from tallyhouse.llm.collocations import count_phrases, find_collocations
 from tallyhouse.llm.fm_index import BOUNDARY, BidirectionalIndex
 from tallyhouse.llm.queries import top_collocations
@@ -84,6 +85,18 @@ def test_counts_of_many_shards_and_batches_equal_plain_counting(spark, fan_out):
     assert in_order(counted) == in_order(expected)
 
 
+@pytest.mark.parametrize("shards_per_task, shuffles", [(256, 1), (8, 2), (2, 3)])
+def test_buckets_are_shuffled_again_only_if_they_outgrow_a_task(spark, monkeypatch, shards_per_task, shuffles):
+    monkeypatch.setattr(collocations, "SHARDS_PER_TASK", shards_per_task)
+    rows = corpus()
+    # Four buckets of 16 shards each, dealt again into buckets of 4 shards and then of one.
+    shard_bytes = sum(len((text or "").encode()) for _, text, _ in rows) // 64
+    counted = count_phrases(documents(spark, rows, "lang string"), shard_bytes=shard_bytes, fan_out=4)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(lang") == shuffles
+    expected = ((lang, " ".join(words), len(words), count) for (lang, words), count in plain_counts(rows, 3).items())
+    assert in_order(counted.collect()) == in_order(expected)
+
+
 @pytest.mark.parametrize("top, max_words, min_count, shard_bytes", [(25, 3, 10, 1000), (None, 5, 3, 1 << 22)])
 def test_phrases_equal_brute_force(spark, top, max_words, min_count, shard_bytes):
     rows, settings = corpus(), {"top": top, "max_words": max_words, "min_count": min_count}
