@@ -96,6 +96,24 @@ def test_equal_payloads_of_a_hundred_bytes_revisit_the_lowest_page(spark):
     assert in_order(archive_round_trip(table).collect()) == in_order(expected)
 
 
+def plain_records(rows):
+    responses = {}
+    for page_id, html in sorted(rows):
+        data = (html or "").encode()
+        first = responses.setdefault(data, page_id) if len(data) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        yield page_id, len(data), hashlib.sha256(data).hexdigest(), *kind
+
+
+def test_a_crawl_with_many_copies_equals_a_plain_pass(spark):
+    rng = random.Random(2)
+    bodies = [None, "", *(letter * size for letter in "aé🙂" for size in (24, 25, 49, 50, 99, 100, 3000))]
+    hot = "<p>not found</p>\r\n\r\n" * 20
+    rows = [(page_id, hot if rng.random() < 1 / 3 else rng.choice(bodies)) for page_id in rng.sample(range(2**40), 600)]
+    table = pages(spark, [(*row, None) for row in rows])
+    assert in_order(archive_round_trip(table).collect()) == in_order(plain_records(rows))
+
+
 def test_empty_table(spark):
     assert archive_round_trip(pages(spark, [])).collect() == []
 
