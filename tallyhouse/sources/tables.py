@@ -14,7 +14,7 @@ import math
 import re
 import threading
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
@@ -37,7 +37,8 @@ BUCKETS_PER_RANGE = 8
 SMALL_ON_DISK = 32
 # Up to this many partitions, every task writes its own file in each and no shuffle is needed.
 FEW_PARTITIONS = 2
-MAX_QUARANTINE_FOLDERS = 32
+# Once appends have left this many folders of like size in a range, they are merged into one.
+MERGED_AT_ONCE = 16
 _PART = "part"
 
 
@@ -179,20 +180,11 @@ class Commit(Snapshot):
         return self._switch(name, self._write(name, rows, partition_by), kept=[])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows in new folders, partitioned as the table is."""
-        return self._switch(name, self._write(name, rows, self._partition_by(name)), kept=self.folders(name))
+        """Add rows in new folders, partitioned as the table is. Small folders are merged as they pile up."""
+        return self._add(name, self._write(name, rows, self._partition_by(name)))
 
     def quarantine(self, name: str, rejects: DataFrame) -> None:
-        """Add to a table's quarantine, which is compacted now and then so that a stream cannot scatter it."""
-        held = rejects_of(name)
-        self.append(held, rejects)
-        if column := self._partition_by(held):
-            counts = Counter(map(Span.of, self.folders(held)))
-            if spans := sorted(span for span, count in counts.items() if count > MAX_QUARANTINE_FOLDERS):
-                scattered = Partitions(column, spans[:1])
-                self.replace_partitions(held, self.read_partitions(held, scattered), scattered)
-        elif len(self.folders(held)) > MAX_QUARANTINE_FOLDERS:
-            self.compact(held)
+        self.append(rejects_of(name), rejects)
 
     def bucket_together(self, names: Sequence[str], column: str) -> None:
         """Size the ranges of `column` by these stored tables, and give them equal buckets. Replace them next."""
@@ -233,15 +225,17 @@ class Commit(Snapshot):
         def switch(table: str, subfolder: str, schema: StructType) -> DataFrame:
             folders = [f"{folder}/{subfolder}"] if subfolder in written else []
             entry = {"schema": schema.jsonValue(), "partition_by": None, "folders": folders}
-            return self._switch(table, entry, self.folders(table) if append else [])
+            return self._add(table, entry) if append else self._switch(table, entry, kept=[])
 
         switch(rejects_of(name), "verdict=rejected", screened.schema)
         return switch(name, "verdict=loaded", StructType([screened.schema[column] for column in columns]))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        rows, partition_by = self.read(name), self._partition_by(name)
-        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+    def compact(self, name: str, only: set[str] | None = None) -> None:
+        """Rewrite a table, or `only` these of its folders, with one folder for each range."""
+        folders, partition_by = only or set(self.folders(name)), self._partition_by(name)
+        rows = self.read_folders(name, folders) if only else self.read(name)
+        merged = self._write(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+        self._switch(name, merged, kept=[folder for folder in self.folders(name) if folder not in folders])
 
     def clear(self, name: str, schema: StructType | None = None) -> None:
         """Empty a table and keep its schema, or declare an empty table with this one."""
@@ -313,6 +307,31 @@ class Commit(Snapshot):
         parts = sorted((child for child in self._root.children(folder) if "=" in child), key=Span.of)
         return {**table, "buckets": buckets, "folders": [f"{folder}/{part}" for part in parts]}
 
+    def _add(self, name: str, written: dict[str, Any]) -> DataFrame:
+        """Keep the table's folders beside the written ones, and merge where that makes too many of one size."""
+        added, column = self._switch(name, written, self.folders(name)), written["partition_by"]
+        by_range = defaultdict(set)
+        for folder in self.folders(name):
+            by_range[Span.of(folder) if column else None].add(folder)
+        grown = (folders for folders in by_range.values() if not folders.isdisjoint(written["folders"]))
+        if small := {folder for folders in grown for folder in self._piled_up(folders)}:
+            self.compact(name, small)
+        return added
+
+    def _piled_up(self, folders: set[str]) -> list[str]:
+        """Those of a range's folders that are due to be merged. One that is as large as a range never is.
+
+        Only like sizes are merged, so both the number of folders and the times that a row is written again grow
+        with the logarithm of the number of appends.
+        """
+        if len(folders) < MERGED_AT_ONCE:
+            return []
+        tiers = defaultdict(list)
+        for folder in folders:
+            if (size := self._root.size(folder)) < self.range_bytes:
+                tiers[int(math.log(size + 1, MERGED_AT_ONCE))].append(folder)
+        return [folder for tier in tiers.values() if len(tier) >= MERGED_AT_ONCE for folder in tier]
+
     def _switch(self, name: str, written: dict[str, Any], kept: list[str]) -> DataFrame:
         if kept and _layout(written) != _layout(self._tables[name]):
             raise ValueError(f"the new rows of {name} differ from the stored ones in columns or partitioning")

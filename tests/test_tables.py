@@ -3,6 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.sources import tables
+from tallyhouse.sources.ranges import Span
 from tallyhouse.sources.scratch import Scratch, computed, materialize, shared_folder
 from tallyhouse.sources.tables import TableStore
 from tests.compare import rows
@@ -72,6 +74,59 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(spark, store):
     assert spark.read.parquet(*scattered).count() == 4
 
 
+@pytest.fixture
+def merging_by_fours(monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 4)
+
+
+def test_many_appends_leave_few_folders_and_never_rewrite_the_large_one(spark, store, merging_by_fours):
+    with store.commit() as commit:
+        commit.replace("t", spark.range(-50_000, 0))
+    (large,) = store.snapshot().folders("t")
+    for number in range(14):
+        with store.commit() as commit:
+            assert rows(commit.append("t", spark.range(number, number + 1))) == [(number,)]
+        assert large in commit.folders("t") and len(commit.folders("t")) <= 7
+
+    assert rows(store.read("t").where("id >= 0")) == rows(spark.range(14))
+    assert store.snapshot(4).read("t").count() == 50_003
+
+
+def test_folders_as_large_as_a_range_are_not_merged(spark, tmp_path, merging_by_fours):
+    with TableStore(spark, str(tmp_path), range_bytes=1000).commit() as commit:
+        for _ in range(5):
+            commit.append("t", spark.range(1000))
+    assert len(commit.folders("t")) == 5
+
+
+def test_merging_keeps_to_the_range_that_grew_and_keeps_its_buckets(spark, tmp_path, merging_by_fours):
+    store = TableStore(spark, str(tmp_path), range_bytes=16_000)
+    with store.commit() as commit:
+        stored = commit.replace("t", spark.range(6000))
+        commit.bucket_together(["t"], "id")
+        commit.replace("t", stored, "id")
+    others = {folder for folder in commit.folders("t") if Span.of(folder).low > 7}
+    with store.commit() as commit:
+        for _ in range(4):
+            commit.append("t", spark.range(7, 8))
+
+    (merged,) = commit.written_since("t", commit.version)
+    assert others and others < set(commit.folders("t"))
+    assert rows(commit.read_folders("t", [merged], in_buckets=True).where("id = 7")) == [(7,)] * 4
+    assert store.read("t").count() == 6004
+
+
+def test_screened_appends_are_merged_in_the_table_and_its_quarantine(spark, store, merging_by_fours):
+    with store.commit() as commit:
+        for number in range(1, 5):
+            screened = frame(spark, "id bigint, error_code string", [(number, None), (-number, "missing")])
+            assert rows(commit.load("t", screened, ["id"], append=True)) == [(number,)]
+
+    assert len(commit.folders("t")) == len(commit.folders("t_rejects")) == 1
+    assert rows(store.read("t")) == rows(spark.range(1, 5))
+    assert rows(store.read("t_rejects"), "id") == rows(spark.range(-4, 0))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_closed(spark):
     with Scratch(spark) as scratch:
         path = Path(scratch.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
