@@ -7,6 +7,8 @@
    ones together cannot lift a new document to the kth partial score, no accumulator is created, and those
    that can still get there are completed exactly.
 4. The shards' best documents are merged.
+
+No list holds a weight, so an index of all terms can be stored, searched many times and extended with new documents.
 """
 
 import string
@@ -35,6 +37,8 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 IN_TERM = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # A task searches shards one after another until they have this many lists, each starting from the scores so far.
 LISTS_AT_ONCE = 50_000
+SHARD_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # The empty term stands for any term. Its list has the documents' lengths, and its row alone has their ids.
 _LISTS = "shard long, term string, n_docs long, n_uses long, postings binary, doc_ids array<long>"
@@ -71,8 +75,8 @@ def search(
     queries: DataFrame,
     k: int = 10,
     ranking: Bm25 = Bm25(),
-    shard_bytes: int = 8 << 20,
-    block_bytes: int = 4 << 20,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The `k` best documents with a score above 0 for each query: `item_id`, `rank` from 1, `doc_id` and `score`.
 
@@ -84,12 +88,34 @@ def search(
     with one id, null included, are one query with all their terms. `shard_bytes` bounds the text that is inverted at
     once and `block_bytes` the queries that are broadcast at once. A longer text is taken whole; no result changes.
     """
+    return search_index(posting_lists(docs, shard_bytes), queries, k, ranking, block_bytes)
+
+
+def write_index(docs: DataFrame, location: str, extend: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Store the posting lists of all terms as Parquet, and return the whole index for `search_index`.
+
+    The location must be new, unless the documents are to `extend` the index that lies there. They then get shards of
+    their own and no stored list is written again; one that was indexed before counts as a repeated row. An index
+    takes one writer at a time. `docs` is read as in `search`, and an empty table adds nothing.
+    """
+    spark, lists = docs.sparkSession, posting_lists(docs, shard_bytes)
+    if extend:
+        last = spark.read.schema(_LISTS).parquet(location).agg(F.max("shard")).first()[0] or 0
+        lists = lists.withColumn("shard", F.col("shard") + (last + 1))
+    lists.write.parquet(location, mode="append" if extend else "error")
+    return spark.read.schema(_LISTS).parquet(location)
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 10, ranking: Bm25 = Bm25(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """What `search` gives for all the documents of an `index`, without reading their texts."""
     if k < 1:
         raise ValueError("k must be at least 1")
 
     def ranked() -> DataFrame:
         terms = _query_terms(queries)
-        lists = materialize(_lists_of(posting_lists(docs, shard_bytes), terms))
+        lists = materialize(_lists_of(index, terms))
         n_docs, n_terms = lists.where("term = ''").agg(F.sum("n_docs"), F.sum("n_uses")).first()
         weighted = materialize(_in_blocks(_weighted(terms, lists, n_docs or 0), block_bytes))
         damping = partial(ranking.damping, n_docs=n_docs, n_terms=n_terms)
@@ -98,7 +124,7 @@ def search(
         best = top_per_group(found, "rank", k, [F.desc("score"), "doc_id"], ["query"])
         return best.join(weighted, "query").select("item_id", "rank", "doc_id", "score")
 
-    return computed(docs.sparkSession, ranked)
+    return computed(index.sparkSession, ranked)
 
 
 def posting_lists(docs: DataFrame, shard_bytes: int) -> DataFrame:

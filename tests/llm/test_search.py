@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.queries import benchmark_search
-from tallyhouse.llm.search import Bm25, Postings, accumulate, search
+from tallyhouse.llm.search import Bm25, Postings, accumulate, search, search_index, write_index
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, in_order, odd_rows, prose
 
@@ -55,6 +55,22 @@ def test_results_equal_brute_force(spark, k, ranking, sizes):
     assert found == in_order(brute_force(rows, items, k, *ranking))
 
 
+def test_an_index_that_was_extended_ranks_like_one_search_of_everything(spark, tmp_path):
+    rng, location = random.Random(5), str(tmp_path / "index")
+    rows = [*((number, prose(rng, rng.randrange(1, 60), SYLLABLES[:5])) for number in range(100, 190)), *odd_rows()]
+    items = list(enumerate(prose(rng, 8, SYLLABLES[:5]) for _ in range(10)))
+    index = write_index(documents(spark, []), location)
+    for batch in (rows[:30], rows[30:60], rows[60:]):
+        earlier = set(index.inputFiles())
+        index = write_index(documents(spark, batch), location, extend=True, shard_bytes=2000)
+        assert earlier < set(index.inputFiles())
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_index(documents(spark, rows), location)
+
+    found = search_index(index, documents(spark, items).withColumnRenamed("doc_id", "item_id"), k=5)
+    assert in_order(found.collect()) == in_order(brute_force(rows, items, 5))
+
+
 def postings(impacts: dict[int, int]) -> Postings:
     return Postings(np.array(list(impacts)), np.array(list(impacts.values())), max(impacts.values()))
 
