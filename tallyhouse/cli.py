@@ -122,6 +122,12 @@ def _append(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
         return merge(commit, inputs.read("customer_xml"), commit.read(GEOGRAPHY.name))
 
 
+def _change_holidays(inputs: Inputs, store: TableStore, args: Arguments) -> DataFrame:
+    """Mark the stored calendar by a new holiday file, keeping its days and their keys."""
+    with store.commit() as commit:
+        return calendar.refresh_holidays(commit, inputs, args.since, args.strict).orderBy("calendar_date")
+
+
 def _retry(_: Inputs, store: TableStore, args: Arguments) -> DataFrame:
     """Load the quarantined sales rows whose parents have arrived since."""
     before = store.snapshot()
@@ -269,6 +275,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on any bad row instead of quarantining it")
     option("--swap-dates", action="store_true", help="swap day and month in the staff lists' dates")
     command("append", _append)("table", choices=["sales", "employee", "stock", "client", "client_history"])
+    option = command("change-holidays", _change_holidays)
+    option("--since", metavar="YYYY-MM-DD", help="leave earlier days as they are")
+    option("--strict", action="store_true", help="fail on any bad line instead of quarantining it")
     command("retry", _retry)
     option = command("merge-clients", _merge_clients)
     option("--pair", type=int, nargs=2, action="append", metavar="ID", help="merge these, not those that match")

@@ -1,5 +1,7 @@
 """The table of days, with holidays and business days."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,15 +66,26 @@ def refresh_calendar(commit: Commit, inputs: Inputs, strict: bool = False) -> Da
 
     The holidays are stored too, for the years that `grow_calendar` adds later.
     """
-    screened = screen_holidays(inputs)
-    rejects = commit.replace(rejects_of(CALENDAR.name), rejected(screened))
-    if strict:
-        require_no_rejects(rejects, CALENDAR.name)
-    holidays = commit.replace(HOLIDAYS, accepted(screened).select("falls_on", "holiday_name"))
+    holidays = _store_holidays(commit, inputs, strict)
     days = days_covering(inputs.read("invoices"), "invoice_date")
     return commit.replace(CALENDAR.name, with_holidays(days, holidays).select(CALENDAR.columns))
 
 
+def refresh_holidays(commit: Commit, inputs: Inputs, since: str | None = None, strict: bool = False) -> DataFrame:
+    """Mark the stored calendar by a new holiday file, and return the days that change, with their `previous_name`.
+
+    Every day keeps its key, and no invoice is read. Stored days before `since` keep their marks too, so that a new
+    holiday does not rewrite the business days of past years. Years that are added later get the new holidays.
+    """
+    stored = commit.read(CALENDAR.name)
+    holidays = _store_holidays(commit, inputs, strict)
+    is_open = F.col("calendar_date") >= datetime.date.fromisoformat(since) if since else F.lit(True)
+    marked = with_holidays(stored.where(is_open).withColumnRenamed("holiday_name", "previous_name"), holidays)
+    commit.replace(CALENDAR.name, stored.where(~is_open).unionByName(marked.select(CALENDAR.columns)))
+    changed = marked.where("holiday_name IS DISTINCT FROM previous_name")
+    return changed.select(CALENDAR.key, "calendar_date", "previous_name", "holiday_name", "is_business_day")
+
+
 def grow_calendar(commit: Commit, invoices: DataFrame) -> None:
     """Add to the store's calendar, if it has one, the whole years that these invoices need and any in between.
 
@@ -101,3 +114,11 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar table after a full refresh."""
     with TableStore.temporary(spark).commit() as commit:
         return refresh_calendar(commit, Inputs(spark, data_dir))
+
+
+def _store_holidays(commit: Commit, inputs: Inputs, strict: bool) -> DataFrame:
+    screened = screen_holidays(inputs)
+    rejects = commit.replace(rejects_of(CALENDAR.name), rejected(screened))
+    if strict:
+        require_no_rejects(rejects, CALENDAR.name)
+    return commit.replace(HOLIDAYS, accepted(screened).select("falls_on", "holiday_name"))
