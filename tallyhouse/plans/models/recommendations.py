@@ -14,6 +14,9 @@ CLUSTERING_PASSES = 5
 # A taste's buying rates are blended with everyone's, as if it had this many more average clients.
 PRIOR_CLIENTS = 20
 _RANKS_PER_ROW = 1024
+# Tastes and centres compress so well that their files say little about the memory that a broadcast would take.
+MAX_BROADCAST_BYTES = 64 << 20
+_TASTE_BYTES, _CENTRE_BYTES = 48, 56 + 8 * TASTES
 
 
 def client_tastes(purchases: DataFrame, seed: int) -> DataFrame:
@@ -37,17 +40,18 @@ def taste_centres(purchases: DataFrame, tastes: DataFrame, n_clients: int) -> Da
     """Each product's `rarity`, and its coordinate in the `centre` of every taste."""
     rarity = F.log((n_clients + 1) / F.count("*"))
     centre = F.array(*(F.count_if(F.col("taste") == taste) * rarity for taste in range(TASTES)))
-    by_product = lookup_join(purchases, tastes, "client_id").groupBy("product_id")
+    by_product = lookup_join(purchases, _as_lookup(tastes, n_clients * _TASTE_BYTES), "client_id").groupBy("product_id")
     return by_product.agg(rarity.alias("rarity"), centre.alias("centre"))
 
 
 def nearest_tastes(purchases: DataFrame, centres: DataFrame) -> DataFrame:
     """Each client's `n_bought`, and the `taste` whose centre is at the smallest angle to their purchases."""
-    lengths = centres.selectExpr(*(f"sqrt(sum(pow(centre[{taste}], 2)))" for taste in range(TASTES))).first()
+    norms = (f"sqrt(sum(pow(centre[{taste}], 2)))" for taste in range(TASTES))
+    n_products, *lengths = centres.selectExpr("count(*)", *norms).first()
     # Whole numbers add up alike in any order, so the same purchases always give the same tastes.
     sums = (f"sum(bigint(rarity * centre[{taste}] * {1e9 / (length or 1)}D))" for taste, length in enumerate(lengths))
     return (
-        lookup_join(purchases, centres, "product_id")
+        lookup_join(purchases, _as_lookup(centres, n_products * _CENTRE_BYTES), "product_id")
         .groupBy("client_id")
         .agg(F.expr("count(*) AS n_bought"), F.expr(f"array({', '.join(sums)}) AS nearness"))
         .selectExpr("client_id", "n_bought", "array_position(nearness, array_max(nearness)) - 1 AS taste")
@@ -58,7 +62,7 @@ def product_scores(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     """For every taste and every product that anyone bought, the smoothed share of the taste's clients who did."""
     sizes = dict(tastes.groupBy("taste").count().collect()) or {0: 1}
     buyers = (
-        lookup_join(purchases, tastes, "client_id")
+        lookup_join(purchases, _as_lookup(tastes, sum(sizes.values()) * _TASTE_BYTES), "client_id")
         .groupBy("product_id")
         .agg(
             F.expr(f"count(*) / {sum(sizes.values())} AS overall"),
@@ -82,7 +86,9 @@ def best_unbought(purchases: DataFrame, tastes: DataFrame, scores: DataFrame, co
     ranks = tastes.withColumn("first", F.expr(f"explode(sequence(1, {last}, {_RANKS_PER_ROW}))")).selectExpr(
         "client_id", "taste", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, {last}))) AS rank"
     )
-    unbought = lookup_join(ranks, ranking, ["taste", "rank"]).join(purchases, ["client_id", "product_id"], "left_anti")
+    # Spark takes the ranks for as small as the tastes they come from, and would broadcast a row for every purchase.
+    candidates = lookup_join(ranks, ranking.hint("shuffle_hash"), ["taste", "rank"])
+    unbought = candidates.join(purchases.hint("merge"), ["client_id", "product_id"], "left_anti")
     best = top_per_group(unbought, "position", count, ["rank"], ["client_id"])
     return best.select("client_id", "position", "product_id", "score")
 
@@ -97,3 +103,8 @@ def product_recommendations(
     purchases = materialize(lines.select("client_id", "product_id").distinct())
     tastes = client_tastes(purchases, seed)
     return best_unbought(purchases, tastes, product_scores(purchases, tastes), count)
+
+
+def _as_lookup(table: DataFrame, size: int) -> DataFrame:
+    """The table, kept from being broadcast if its `size` in bytes is too much for that."""
+    return table if size <= MAX_BROADCAST_BYTES else table.hint("merge")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, islice
@@ -14,8 +15,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.models import anomalies, clients, demand, recommendations, uplift
+from tallyhouse.sources.scratch import materialize
 from tests.brute_force import components, edit_distance
-from tests.compare import rows, sql_rows
+from tests.compare import plan_of, rows, sql_rows
 from tests.inputs import file_lines, frame, invoice, line, price, write_inputs
 
 
@@ -197,6 +199,16 @@ def test_a_client_who_bought_nearly_everything_is_offered_the_rest(spark, tmp_pa
     assert rows(offers, "client_id", "position", "product_id") == [(1, 1, 1100), (1, 2, 1101)]
 
 
+def test_the_candidates_of_all_clients_are_never_broadcast(spark):
+    bought = materialize(spark.range(600).selectExpr("id % 20 AS client_id", "id DIV 20 AS product_id"))
+    tastes = materialize(spark.range(20).selectExpr("id AS client_id", "30L AS n_bought", "0L AS taste"))
+    scores = spark.range(50).selectExpr("id AS product_id", "0L AS taste", "-double(id) AS score")
+    offers = recommendations.best_unbought(bought, tastes, scores, 1)
+    joins = re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(offers))
+    assert not {"_key_taste", "client_id"}.intersection(joins)
+    assert rows(offers, "client_id", "product_id") == [(client, 30) for client in range(20)]
+
+
 def test_an_invoice_is_unusual_for_its_client_though_usual_for_another(spark, tmp_path):
     draw = random.Random(4)
     orders = [(1, draw.randint(4, 6)) for _ in range(200)] + [(2, draw.randint(400, 600)) for _ in range(200)]
