@@ -9,6 +9,7 @@
 
 So a crowd of near copies, or of texts that only share boilerplate, costs linear work. A comparison is skipped only if
 it cannot succeed or cannot change a class. A task reports at most one link per text, so pairs are never written out.
+When links are counted, every text is a class of its own in step 4, so only comparisons that cannot succeed are skipped.
 """
 
 import hashlib

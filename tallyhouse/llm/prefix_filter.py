@@ -53,10 +53,26 @@ def needed_visits(sets: DataFrame, threshold: float, scratch: Scratch, both_ways
     seekers = lookup_join(entries, overall.where("first_class < last_class"), "ngram").where(possible)
     seekers = seekers.where(F.lit(both_ways) | F.expr("class != largest.class")).select(entries.columns)
     hosts = entries.groupBy("ngram", F.col("block").alias("host")).agg(*bounds, *classes)
-    visits = lookup_join(seekers, hosts, "ngram").where(f"{possible} AND host != block")
+    met = _met_by_spread(seekers, hosts) if both_ways else lookup_join(seekers, hosts, "ngram")
+    visits = met.where(f"{possible} AND host != block")
     return scratch.materialize(visits.selectExpr("key", "size", "host AS block").distinct(), replacing=entries)
 
 
+def _met_by_spread(seekers: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each seeker beside the hosts of its n-grams, where n-grams that lie in the same blocks count as one.
+
+    Near copies share most of their prefixes, and would meet each block once per n-gram. A group of n-grams has the
+    widest bounds of its members, so no visit is lost.
+    """
+    blocks = hosts.groupBy("ngram").agg(F.bit_xor("host").alias("spread"), F.count("*").alias("n_blocks"))
+    spreads = blocks.where("n_blocks > 1").drop("n_blocks")
+    seeking = lookup_join(seekers, spreads, "ngram").groupBy("spread", "key", "size", "block", "class")
+    hosting = lookup_join(hosts, spreads, "ngram").groupBy("spread", "host")
+    lowest = (F.min(name).alias(name) for name in ("smallest", "first_class"))
+    highest = (F.max(name).alias(name) for name in ("farthest", "last_class"))
+    return lookup_join(seeking.agg(F.max("reach").alias("reach")), hosting.agg(*lowest, *highest), "spread")
+
+
 def _prefixes(batches: Iterable[pa.RecordBatch], counts: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
     index, uses = indexed(counts)
     for batch in batches:

@@ -125,6 +125,14 @@ def test_a_crowded_bucket_is_not_compared_pair_by_pair(spark, crowd):
     assert found.select("class_id").distinct().count() == n_classes and sum(verified) < 3.2 * 8000
 
 
+def test_the_query_counts_every_link_of_a_group_that_fills_several_blocks(spark, tmp_path):
+    text = prose(random.Random(9), 40)
+    rows = [(number, f"{text} {number}") for number in range(700)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "class_id", "n_links")
+    assert in_order(found.collect()) == in_order((number, 0, 699) for number in range(700))
+
+
 def test_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
