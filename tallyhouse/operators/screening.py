@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.keysets import KeySet, split_repeats
 from tallyhouse.operators.transforms import with_column_once
+from tallyhouse.sources.scratch import Scratch
 
 
 class RejectedRowError(ValueError):
@@ -73,12 +75,16 @@ def screen_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def screen_parent(
-    df: DataFrame, column: str, parent: DataFrame, parent_column: str, label: str | None = None
+    df: DataFrame, column: str, parent: DataFrame | KeySet, parent_column: str, label: str | None = None
 ) -> DataFrame:
-    """Mark as `orphan` the rows whose non-null `column` is not among the parent's unique keys."""
-    keys = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("_has_parent"))
-    orphan = Check(f"`{column}` IS NOT NULL AND _has_parent IS NULL", "orphan", label or column)
-    return screen(lookup_join(df, keys, column, "left"), [orphan]).drop("_has_parent")
+    """Mark as `orphan` the rows whose non-null `column` is not among the parent's unique keys, or its `KeySet`."""
+    if isinstance(parent, KeySet):
+        marked = parent.mark(df, "_has_parent")
+    else:
+        keys = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("_has_parent"))
+        marked = lookup_join(df, keys, column, "left")
+    orphan = Check(f"`{column}` IS NOT NULL AND _has_parent IS NOT TRUE", "orphan", label or column)
+    return screen(marked, [orphan]).drop("_has_parent")
 
 
 def screen_unique(df: DataFrame, key: str, stored: DataFrame | None = None, label: str | None = None) -> DataFrame:
@@ -89,15 +95,25 @@ def screen_unique(df: DataFrame, key: str, stored: DataFrame | None = None, labe
     return _screen_keys(df, keys.groupBy(key).count().where("count > 1"), key, label)
 
 
-def screen_copies(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, in one shuffle. If a key's rows are not all copies, one of them is kept as `duplicate_key`."""
+def screen_unique_ids(df: DataFrame, key: str, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """`screen_unique` for the integer key of a large table. Only the ids that may repeat are shuffled."""
+    keys = accepted(df).select(key).union(stored.select(key))
+    repeated = KeySet.maybe_repeated(keys, key, scratch).keep(keys).groupBy(key).count().where("count > 1")
+    marked = KeySet.of(repeated, key, scratch).mark(df, "_refused")
+    return screen(marked, [Check("_refused", "duplicate_key", key)]).drop("_refused")
+
+
+def screen_copies(df: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """One row per integer key. If a key's rows are not all copies, one of them is kept as `duplicate_key`."""
+    single, rest = split_repeats(df, key, scratch)
     others = [f"`{name}`" for name in df.columns if name != key]
     # The hash skips nulls, so it is told where they are.
     digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in others)})"
-    merged = df.groupBy(key).agg(
+    merged = rest.groupBy(key).agg(
         *(F.expr(f"first({name}) AS {name}") for name in others), F.expr(f"min({digest}) != max({digest}) AS _differ")
     )
-    return screen(merged, [Check("_differ", "duplicate_key", key)]).drop("_differ")
+    both = merged.unionByName(single, allowMissingColumns=True)
+    return screen(both, [Check("_differ", "duplicate_key", key)]).drop("_differ")
 
 
 def agreed_rows(screened: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

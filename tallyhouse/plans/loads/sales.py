@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType
 
 from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVOICE_LINE, PRICE, PRODUCT, Table
 from tallyhouse.operators.joins import in_ranges_of
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import (
     Check,
@@ -16,9 +17,9 @@ from tallyhouse.operators.screening import (
     screen,
     screen_copies,
     screen_parent,
-    screen_unique,
+    screen_unique_ids,
 )
-from tallyhouse.operators.transforms import union_tagged
+from tallyhouse.operators.transforms import union_all, union_tagged
 from tallyhouse.plans.loads.aliases import under_surviving_ids
 from tallyhouse.plans.loads.calendar import grow_calendar
 from tallyhouse.plans.loads.clients import client_rows
@@ -36,7 +37,7 @@ NUMBERED_LINES = "numbered_line"
 AWAITED = "awaited_key"
 
 
-def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame | KeySet]) -> DataFrame:
     """Screen typed rows for required values, then lengths, then the foreign keys into the given `parents`."""
     checks = [Check(f"{name} IS NULL", "missing", name) for name in table.required]
     checks += [Check(f"length({name}) > {limit}", "too_long", name) for name, limit in table.max_chars.items()]
@@ -84,9 +85,9 @@ def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataF
     commit.notes.pop(ARCHIVED_BEFORE, None)
 
     def load(table: Table) -> None:
-        rows = screen_copies(under_surviving_ids(commit, inputs.read(EXTRACTS[table]).select(table.columns)), table.key)
-        screened = with_awaited_key(screen_table(rows, table, parents), table)
-        parents[table.name] = store_screened(commit, table, screened, strict)
+        rows = _one_per_key(commit, table, inputs.read(EXTRACTS[table]))
+        stored = store_screened(commit, table, with_awaited_key(screen_table(rows, table, parents), table), strict)
+        parents[table.name] = KeySet.of(stored, table.key, commit.scratch) if table is INVOICE else stored
 
     parents_first(commit.spark, load)
 
@@ -105,14 +106,16 @@ def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Ta
             return
         if table is INVOICE:
             grow_calendar(commit, extracts[table])
-        rows = screen_copies(under_surviving_ids(commit, extracts[table].select(table.columns)), table.key)
+        rows = _one_per_key(commit, table, extracts[table])
         nearby = in_ranges_of(extracts[table], table.key)
         # Settlement changes four columns of a stored invoice, so a copy is known by the others.
         as_sent = F.struct(*(name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS))
         held = under_surviving_ids(commit, sales_quarantine(commit, table, like=rows))
-        for earlier in (commit.read(table.name, like=rows), held):
-            seen = earlier.where(nearby).select(table.key, as_sent.alias("as_sent"))
-            rows = rows.withColumn("as_sent", as_sent).join(seen, seen.columns, "left_anti").drop("as_sent")
+        earlier = (commit.read(table.name, like=rows), held)
+        seen = union_all(part.where(nearby).select(table.key, as_sent.alias("as_sent")) for part in earlier)
+        known = KeySet.in_both(extracts[table], seen, table.key, commit.scratch)
+        changed = known.keep(rows).withColumn("as_sent", as_sent).join(known.keep(seen), seen.columns, "left_anti")
+        rows = known.drop(rows).unionByName(changed.drop("as_sent"))
         screened = screen_for_append(commit, table, commit.scratch.materialize(rows))
         commit.quarantine(table.name, rejected(screened))
         added[table] = commit.append(table.name, accepted(screened).select(table.columns))
@@ -129,9 +132,9 @@ def screen_for_append(commit: Commit, table: Table, rows: DataFrame) -> DataFram
 
     parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
     if table is INVOICE_LINE:
-        parents[INVOICE.name] = near(INVOICE.name, INVOICE.key)
+        parents[INVOICE.name] = KeySet.of(near(INVOICE.name, INVOICE.key), INVOICE.key, commit.scratch)
     screened = screen_table(screen_archived(commit, table, rows), table, parents)
-    screened = screen_unique(screened, table.key, near(table.name, table.key))
+    screened = screen_unique_ids(screened, table.key, near(table.name, table.key), commit.scratch)
     return commit.scratch.materialize(with_awaited_key(screened, table))
 
 
@@ -181,3 +184,7 @@ def number_invoice_lines(spark: SparkSession, data_dir: str, cutoff: str = "2024
         with store.commit() as commit:
             append_numbered_lines(commit, unique_lines(extract.where(in_batch)).withColumn("batch", F.lit(batch)))
     return store.read(NUMBERED_LINES).select("line_id", "invoice_id", "batch", "line_key")
+
+
+def _one_per_key(commit: Commit, table: Table, extract: DataFrame) -> DataFrame:
+    return screen_copies(under_surviving_ids(commit, extract.select(table.columns)), table.key, commit.scratch)

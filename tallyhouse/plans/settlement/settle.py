@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
 from tallyhouse.plans.settlement.discounts import apply_best_discount
 from tallyhouse.plans.settlement.pricing import complete_prices, gross_amounts
@@ -73,8 +74,8 @@ def settle_stored(commit: Commit) -> None:
     sales = stored_sales(commit)
     commit.bucket_together([INVOICE_LINE.name, INVOICE.name], INVOICE.key)
     settled = commit.replace(INVOICE.name, settle(sales), INVOICE.key)
-    purged = sales.invoices.where("amount IS NULL").join(settled.select(INVOICE.key), INVOICE.key, "left_anti")
-    commit.replace(INVOICE_LINE.name, delete_matching(sales.lines, purged, INVOICE.key), INVOICE.key)
+    purged = KeySet.only_in(sales.invoices.where("amount IS NULL"), settled, INVOICE.key, commit.scratch)
+    commit.replace(INVOICE_LINE.name, purged.drop(sales.lines), INVOICE.key)
 
 
 def store_remaining_lines(commit: Commit, inputs: Inputs) -> DataFrame:

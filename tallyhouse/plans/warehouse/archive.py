@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Table
-from tallyhouse.operators.joins import lookup_join, narrowed_to
-from tallyhouse.operators.mutations import delete_matching, delete_where, upsert
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.keysets import KeySet
+from tallyhouse.operators.mutations import delete_matching, delete_where
 from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.aliases import under_surviving_ids
@@ -99,12 +100,8 @@ def run_restore(warehouse: Warehouse, since: str, location: str) -> TableStore:
 
 def row_places(warehouse: Snapshot, archive: Snapshot) -> DataFrame:
     """Every sales row of both stores with its `place`, and for an invoice its total."""
-
-    def places(table: Table) -> DataFrame:
-        rows = union_tagged({"warehouse": warehouse.read(table.name), "archive": archive.read(table.name)}, "place")
-        return rows.select(F.col(table.key).alias("row_id"), "place", *(["total_amount"] if table is INVOICE else []))
-
-    return union_tagged({table.name: places(table) for table in _RANGED_BY}, "table_name", fill_missing=True)
+    places = {table.name: _places(table, warehouse, archive) for table in _RANGED_BY}
+    return union_tagged(places, "table_name", fill_missing=True)
 
 
 def archive_sales(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
@@ -119,25 +116,40 @@ def restore_archive(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01", since: str = "2022-07-01"
 ) -> DataFrame:
     """Where each sales row lies, and whether it was `restored`, after an archive and a return of the sales `since`."""
-    warehouse, location = Warehouse.temporary(spark), Scratch(spark).new_path()
+    warehouse, scratch = Warehouse.temporary(spark), Scratch(spark)
+    location = scratch.new_path()
     run_build(Inputs(spark, data_dir), warehouse)
     full = run_archive(warehouse, cutoff, location).snapshot()
-    before = row_places(warehouse.store.snapshot(), full).selectExpr("table_name", "row_id", "place AS earlier")
-    rest = run_restore(warehouse, since, location).snapshot()
-    places = row_places(warehouse.store.snapshot(), rest).join(before, ["table_name", "row_id"], "left")
-    return places.withColumn("restored", F.expr("place != earlier")).drop("earlier")
+    before = {"was_archived": full, "was_stored": warehouse.store.snapshot()}
+    rest, after = run_restore(warehouse, since, location).snapshot(), warehouse.store.snapshot()
+
+    def traced(table: Table) -> tuple[str, DataFrame]:
+        rows = _places(table, after, rest)
+        for name, earlier in before.items():
+            ids = earlier.read(table.name).selectExpr(f"{table.key} AS row_id")
+            rows = KeySet.of(ids, "row_id", scratch).mark(rows, name)
+        return table.name, rows
+
+    places = dict(run_together(spark, *(partial(traced, table) for table in _RANGED_BY)))
+    restored = F.expr("place != CASE WHEN was_archived THEN 'archive' WHEN was_stored THEN 'warehouse' END")
+    return union_tagged(places, "table_name", fill_missing=True).withColumn("restored", restored).drop(*before)
+
+
+def _places(table: Table, warehouse: Snapshot, archive: Snapshot) -> DataFrame:
+    rows = union_tagged({"warehouse": warehouse.read(table.name), "archive": archive.read(table.name)}, "place")
+    return rows.select(F.col(table.key).alias("row_id"), "place", *(["total_amount"] if table is INVOICE else []))
 
 
 def _leaving(commit: Commit, cutoff: date) -> dict[Table, DataFrame]:
     invoices, is_old = commit.read(INVOICE.name), F.col("invoice_date") < cutoff
     nearby = commit.read_partitions(INVOICE_LINE.name, commit.touched_by(invoices.where(is_old), INVOICE.key))
-    rows = {
-        INVOICE_LINE: narrowed_to(nearby, invoices.where(is_old), INVOICE.key),
+    scratch = commit.scratch
+    return {
+        INVOICE_LINE: KeySet.of(invoices.where(is_old), INVOICE.key, scratch).keep(nearby),
         INVOICE: invoices.where(is_old),
-        DISCOUNT: expired_rules(commit.read(DISCOUNT.name), invoices.where(~is_old), cutoff),
-        PRICE: superseded_prices(commit.read(PRICE.name), cutoff),
+        DISCOUNT: scratch.materialize(expired_rules(commit.read(DISCOUNT.name), invoices.where(~is_old), cutoff)),
+        PRICE: scratch.materialize(superseded_prices(commit.read(PRICE.name), cutoff)),
     }
-    return {table: commit.scratch.materialize(found) for table, found in rows.items()}
 
 
 def _returning(archive: Commit, warehouse: Snapshot, since: date) -> dict[Table, DataFrame]:
@@ -145,14 +157,13 @@ def _returning(archive: Commit, warehouse: Snapshot, since: date) -> dict[Table,
     invoices = archive.read(INVOICE.name).where(F.col("invoice_date") >= since)
     nearby = archive.read_partitions(INVOICE_LINE.name, archive.touched_by(invoices, INVOICE.key))
     rules, prices = archive.read(DISCOUNT.name), archive.read(PRICE.name)
-    history = prices.unionByName(warehouse.read(PRICE.name))
-    rows = {
-        INVOICE_LINE: narrowed_to(nearby, invoices, INVOICE.key),
+    history, scratch = prices.unionByName(warehouse.read(PRICE.name)), archive.scratch
+    return {
+        INVOICE_LINE: KeySet.of(invoices, INVOICE.key, scratch).keep(nearby),
         INVOICE: invoices,
-        DISCOUNT: delete_matching(rules, expired_rules(rules, invoices, since), DISCOUNT.key),
-        PRICE: delete_matching(prices, superseded_prices(history, since), PRICE.key),
+        DISCOUNT: scratch.materialize(delete_matching(rules, expired_rules(rules, invoices, since), DISCOUNT.key)),
+        PRICE: KeySet.of(superseded_prices(history, since), PRICE.key, scratch).drop(prices),
     }
-    return {table: archive.scratch.materialize(found) for table, found in rows.items()}
 
 
 def _readmit(commit: Commit, returning: dict[Table, DataFrame], since: str) -> None:
@@ -163,27 +174,33 @@ def _readmit(commit: Commit, returning: dict[Table, DataFrame], since: str) -> N
     reopened = F.expr(f"error_code = 'archived' AND invoice_date >= DATE '{since}'")
     if any_reopened := not held.where(reopened).isEmpty():
         commit.replace(rejects_of(INVOICE.name), delete_where(held, reopened))
-    append_sales(commit, returning)
+    added = append_sales(commit, returning)
     if any_reopened:
         append_sales(commit, {INVOICE: held.where(reopened)})
     retry_orphans(commit)
-    run_together(commit.spark, *(partial(_require_stored, commit, *moved) for moved in returning.items()))
+    checks = (partial(_require_stored, commit, table, rows, added[table]) for table, rows in returning.items())
+    run_together(commit.spark, *checks)
 
 
-def _require_stored(commit: Commit, table: Table, rows: DataFrame) -> None:
+def _require_stored(commit: Commit, table: Table, rows: DataFrame, added: DataFrame) -> None:
+    """Raise unless the rows that were not `added` just now were in the warehouse already."""
     as_sent = [name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS]
-    stored = narrowed_to(commit.read(table.name), rows, table.key).select(as_sent)
-    if refused := under_surviving_ids(commit, rows).select(as_sent).subtract(stored).first():
+    skipped = KeySet.only_in(rows, added, table.key, commit.scratch)
+    stored = skipped.keep(commit.read(table.name)).select(as_sent)
+    if refused := under_surviving_ids(commit, skipped.keep(rows)).select(as_sent).subtract(stored).first():
         raise RejectedRowError(f"{table.name} {refused[table.key]} cannot return: its key is taken or a parent is gone")
 
 
 def _store(commit: Commit, table: Table, rows: DataFrame) -> None:
     touched = commit.touched_by(rows, _RANGED_BY[table])
     stored = commit.read_partitions(table.name, touched, like=rows)
-    commit.replace_partitions(table.name, upsert(stored, rows, table.key), touched)
+    others = KeySet.in_both(stored, rows, table.key, commit.scratch).drop(stored)
+    commit.replace_partitions(table.name, others.unionByName(rows), touched, scanned=True)
 
 
 def _delete(commit: Commit, table: Table, rows: DataFrame) -> None:
     touched = commit.touched_by(rows, _RANGED_BY[table])
-    remaining = delete_matching(commit.read_partitions(table.name, touched), rows, table.key)
-    commit.replace_partitions(table.name, remaining, touched)
+    # Lines move with their invoice, all or none, so its id stands for theirs.
+    moved = KeySet.of(rows, _RANGED_BY[table], commit.scratch)
+    remaining = moved.drop(commit.read_partitions(table.name, touched))
+    commit.replace_partitions(table.name, remaining, touched, scanned=True)

@@ -8,17 +8,25 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import sql_literal
 
 
-def write_buckets(rows: DataFrame, location: str, partition_by: str, key: str, buckets: int) -> None:
-    """Write each partition as sorted files by a hash of `key`. A bucket with a hot key is written by many tasks."""
-    dealt = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", partition_by, "_bucket")
-    writer = dealt.drop("_bucket").write.partitionBy(partition_by).bucketBy(buckets, key).sortBy(key)
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def write_buckets(rows: DataFrame, location: str, partition_by: str, key: str, buckets: int, deal: bool = True) -> None:
+    """Write each partition as sorted files by a hash of `key`. A bucket with a hot key is written by many tasks.
+
+    Without `deal` there is no shuffle, and every task writes a file for each bucket that it has rows of.
+    """
+    if deal:
+        rows = rows.withColumn("_bucket", bucket_of(key, buckets)).hint("rebalance", partition_by, "_bucket")
+    writer = rows.drop("_bucket").write.partitionBy(partition_by).bucketBy(buckets, key).sortBy(key)
     with _external_table(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=location)
 
