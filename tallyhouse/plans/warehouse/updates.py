@@ -9,7 +9,7 @@ from tallyhouse.functions.money import net_sum
 from tallyhouse.model import CALENDAR, CLIENT, INVOICE, INVOICE_LINE
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import orphans
-from tallyhouse.operators.joins import lookup_join, narrowed_to
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.mutations import delete_matching
 from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.operators.transforms import union_all
@@ -56,7 +56,8 @@ def run_client_merge(warehouse: Warehouse, pairs: DataFrame | None = None) -> Da
         else:
             groups = connected_components(_stored_pairs(commit, pairs), commit.scratch).toDF(CLIENT.key, SURVIVOR)
         merged = record_merges(commit, groups.where("client_id != survivor_id"))
-        touched = commit.touched_by(narrowed_to(commit.read(INVOICE.name), merged, CLIENT.key), INVOICE.key)
+        moving = KeySet.of(merged, CLIENT.key, commit.scratch).keep(commit.read(INVOICE.name))
+        touched = commit.touched_by(moving, INVOICE.key)
         moved = redirected(commit.read_partitions(INVOICE.name, touched), merged)
         commit.replace_partitions(INVOICE.name, moved, touched)
         commit.replace(CLIENT.name, delete_matching(commit.read(CLIENT.name), merged, CLIENT.key))
@@ -132,14 +133,17 @@ def _batches_by_year(inputs: Inputs, first_year: int, last_year: int, scratch: S
     """The locations of three extracts of invoices and lines: all but the next two, later years, and earlier years."""
     year = F.year("invoice_date")
     batch_of = F.when(year > last_year, 2).when(year < first_year, 3).otherwise(1)
-    invoices = inputs.read("invoices").withColumn("batch", batch_of)
-    batches = invoices.select(INVOICE.key, "batch").distinct()
-    lines = lookup_join(inputs.read("invoice_lines"), batches, INVOICE.key, "left")
-    extracts = {"invoices": invoices, "invoice_lines": scratch.materialize(lines.fillna(1, "batch"))}
+    invoices, lines = inputs.read("invoices"), inputs.read("invoice_lines")
     for batch in (1, 2, 3):
+        headers = invoices.where(batch_of == batch)
+        if batch == 1:
+            own_lines = KeySet.only_in(invoices, headers, INVOICE.key, scratch).drop(lines)
+        else:
+            own_lines = KeySet.of(headers, INVOICE.key, scratch).keep(lines)
+        extracts = {"invoices": headers, "invoice_lines": own_lines}
         locations = {name: scratch.new_path() for name in extracts}
         for name, rows in extracts.items():
-            rows.where(F.col("batch") == batch).write.parquet(locations[name])
+            rows.write.parquet(locations[name])
         yield locations
 
 
