@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales, Table
 from tallyhouse.operators.joins import lookup_join, narrowed_to
-from tallyhouse.operators.mutations import delete_matching, upsert
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.transforms import union_all
 from tallyhouse.plans.loads.sales import append_sales
 from tallyhouse.plans.settlement.discounts import eligible_rules
@@ -45,21 +45,22 @@ def merge_batch(commit: Commit, batch: Sales) -> None:
         return union_all(commit.read_partitions(name, partitions, batch.lines) for name in tables)
 
     def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-        return commit.scratch.materialize(delete_matching(rows, seen, key))
+        return commit.scratch.materialize(KeySet.in_both(rows, seen, key, commit.scratch).drop(rows))
 
     new_headers, new_lines = run_together(
         commit.spark,
         lambda: unseen(batch.invoices, commit.read_partitions(INCOMING_INVOICES, nearby, batch.invoices), INVOICE.key),
         lambda: unseen(batch.lines, received_lines(nearby), INVOICE_LINE.key),
     )
-    touched = new_headers.select(INVOICE.key).union(new_lines.select(INVOICE.key)).distinct()
+    touched = new_headers.select(INVOICE.key).union(new_lines.select(INVOICE.key))
     partitions = commit.touched_by(touched, INVOICE.key)
     incoming = commit.read_partitions(INCOMING_INVOICES, partitions, new_headers).unionByName(new_headers)
-    incoming = commit.replace_partitions(INCOMING_INVOICES, incoming, partitions)
-    invoices = upsert(commit.read_partitions(INVOICE.name, partitions, incoming), incoming, INVOICE.key)
+    incoming = commit.replace_partitions(INCOMING_INVOICES, incoming, partitions, scanned=True)
+    stored = commit.read_partitions(INVOICE.name, partitions, incoming)
+    invoices = KeySet.of(incoming, INVOICE.key, commit.scratch).drop(stored).unionByName(incoming)
     lines = received_lines(partitions).unionByName(new_lines)
     purged = _settle_again(commit, partitions, touched, batch._replace(invoices=invoices, lines=lines))
-    commit.replace_partitions(PURGED_LINES, narrowed_to(lines, purged, INVOICE.key), partitions)
+    commit.replace_partitions(PURGED_LINES, purged.keep(lines), partitions)
 
 
 def merge_checked(commit: Commit, extracts: Mapping[Table, DataFrame]) -> None:
@@ -88,7 +89,7 @@ def run_increment(inputs: Inputs, store: TableStore) -> DataFrame:
         if is_warehouse(commit):
             merge_checked(commit, inputs.extracts())
         else:
-            merge_batch(commit, inputs.sales())
+            merge_batch(commit, inputs.sales(commit.scratch))
     return store.read(INVOICE.name)
 
 
@@ -102,12 +103,13 @@ def settle_increment(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-
     return compared.select("invoice_id", *SETTLED_COLUMNS, change.alias("change"))
 
 
-def _settle_again(commit: Commit, partitions: Partitions, touched: DataFrame, sales: Sales) -> DataFrame:
+def _settle_again(commit: Commit, partitions: Partitions, touched: DataFrame, sales: Sales) -> KeySet:
     """Store these partitions, whose rows `sales` has, with the `touched` invoices settled. Returns the purged ones."""
-    invoices, lines = (narrowed_to(rows, touched, INVOICE.key) for rows in (sales.invoices, sales.lines))
+    ids = KeySet.of(touched, INVOICE.key, commit.scratch)
+    invoices, lines = ids.keep(sales.invoices), ids.keep(sales.lines)
     settled = settle(Sales(invoices, lines, narrowed_to(sales.prices, lines, "product_id"), sales.discounts))
     stored = commit.read_partitions(INVOICE.name, partitions, like=settled)
-    kept = commit.replace_partitions(INVOICE.name, upsert(stored, settled, INVOICE.key, touched), partitions)
-    purged = delete_matching(sales.invoices, kept, INVOICE.key)
-    commit.replace_partitions(INVOICE_LINE.name, delete_matching(sales.lines, purged, INVOICE.key), partitions)
+    kept = commit.replace_partitions(INVOICE.name, ids.drop(stored).unionByName(settled), partitions)
+    purged = KeySet.only_in(sales.invoices, kept, INVOICE.key, commit.scratch)
+    commit.replace_partitions(INVOICE_LINE.name, purged.drop(sales.lines), partitions, scanned=True)
     return purged

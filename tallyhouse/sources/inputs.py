@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import DISCOUNT, INVOICE, INVOICE_LINE, PRICE, Sales, Table
 from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.operators.keysets import drop_copies
 from tallyhouse.sources.delimited import Layout, parse_lines, read_lines, stream_lines
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.xml import DOCUMENT_SCHEMA, XmlLayout
 from tallyhouse.sources.xml_files import read_documents
 
@@ -46,14 +48,14 @@ SCHEMAS = {
 }
 
 
-def unique_invoices(extract: DataFrame) -> DataFrame:
-    """Headers without the copies that the source sent again, left partitioned by id for the joins that follow."""
-    return extract.select(INVOICE.columns).dropDuplicates([INVOICE.key])
+def unique_invoices(extract: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Headers without the copies that the source sent again: partitioned by id, or with a `scratch` as they lie."""
+    return drop_copies(extract.select(INVOICE.columns), INVOICE.key, scratch)
 
 
-def unique_lines(extract: DataFrame) -> DataFrame:
+def unique_lines(extract: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Lines without the copies that the source sent again. Comparing whole rows lets filters reach the scan."""
-    return extract.select(INVOICE_LINE.columns).distinct()
+    return drop_copies(extract.select(INVOICE_LINE.columns), INVOICE_LINE.key, scratch, whole_rows=True)
 
 
 def recorded_before(moment: str) -> Column:
@@ -139,14 +141,15 @@ class Inputs:
         """The sales extracts that have a location, as they came, by the table that they fill."""
         return {table: self.read(name) for table, name in EXTRACTS.items() if name in self._locations}
 
-    def invoices(self) -> DataFrame:
-        return unique_invoices(self.read("invoices"))
+    def invoices(self, scratch: Scratch | None = None) -> DataFrame:
+        return unique_invoices(self.read("invoices"), scratch)
 
-    def lines(self) -> DataFrame:
-        return unique_lines(self.read("invoice_lines"))
+    def lines(self, scratch: Scratch | None = None) -> DataFrame:
+        return unique_lines(self.read("invoice_lines"), scratch)
 
-    def sales(self) -> Sales:
-        return Sales(self.invoices(), self.lines(), self.read("prices"), self.read("discounts"))
+    def sales(self, scratch: Scratch | None = None) -> Sales:
+        """The extracts without copies. With a `scratch`, repeated ids are found now and only their rows shuffled."""
+        return Sales(self.invoices(scratch), self.lines(scratch), self.read("prices"), self.read("discounts"))
 
     def sales_of(self, invoices: DataFrame) -> Sales:
         """`sales` for some of the invoices. Their lines are picked out before the costlier removal of copies."""

@@ -49,3 +49,10 @@ def test_lines_are_dealt_to_their_years_where_they_lie(spark, inputs):
         batches = updates._batches_by_year(inputs, 2022, 2023, scratch)
         ids = [rows(Inputs(spark, **batch).read("invoice_lines"), "line_id") for batch in batches]
     assert ids == [[(2,), (3,)], [(4,), (5,)], [(0,), (1,)]] and not shuffled_lookups(plans, "LeftOuter")
+
+
+def test_an_increment_picks_its_lines_where_they_lie(inputs, store):
+    with written_plans() as plans:
+        settled = incremental.run_increment(inputs, store)
+    assert rows(settled, "invoice_id", "amount") == [(1, 4), (2, 4)]
+    assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
