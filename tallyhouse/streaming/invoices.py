@@ -27,8 +27,8 @@ def settlement_job(inputs: Inputs) -> StreamJob:
         if is_warehouse(commit):
             merge_checked(commit, {INVOICE: headers, INVOICE_LINE: lines})
         else:
-            prices = inputs.read("prices")
-            merge_batch(commit, Sales(unique_invoices(headers), unique_lines(lines), prices, inputs.read("discounts")))
+            headers, lines = unique_invoices(headers, commit.scratch), unique_lines(lines, commit.scratch)
+            merge_batch(commit, Sales(headers, lines, inputs.read("prices"), inputs.read("discounts")))
 
     return StreamJob("settlement", ("invoices", "invoice_lines"), apply)
 
@@ -42,7 +42,7 @@ def intake_job(inputs: Inputs) -> StreamJob:
     )
 
     def apply(commit: Commit, headers: DataFrame) -> None:
-        new = first_arrivals(commit, "seen_invoice", unique_invoices(headers), "invoice_id")
+        new = first_arrivals(commit, "seen_invoice", unique_invoices(headers, commit.scratch), "invoice_id")
         screened = screen_table(new, INVOICE, {"employee": employees, "client": clients})
         typed = commit.scratch.materialize(lookup_join(screened, clients, "client_id", "left"))
         touched = commit.touched_by(new, "invoice_id")

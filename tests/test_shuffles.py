@@ -56,3 +56,9 @@ def test_an_increment_picks_its_lines_where_they_lie(inputs, store):
         settled = incremental.run_increment(inputs, store)
     assert rows(settled, "invoice_id", "amount") == [(1, 4), (2, 4)]
     assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
+
+
+def test_a_streamed_batch_shuffles_only_its_repeated_lines(inputs, store):
+    with written_plans() as plans, store.commit() as commit:
+        invoices.settlement_job(inputs).apply(commit, inputs.read("invoices"), inputs.read("invoice_lines"))
+    assert store.read("invoice_line").count() == 4 and not groupings_of_all_lines(plans)
