@@ -62,3 +62,10 @@ def test_a_streamed_batch_shuffles_only_its_repeated_lines(inputs, store):
     with written_plans() as plans, store.commit() as commit:
         invoices.settlement_job(inputs).apply(commit, inputs.read("invoices"), inputs.read("invoice_lines"))
     assert store.read("invoice_line").count() == 4 and not groupings_of_all_lines(plans)
+
+
+def test_an_archive_picks_and_deletes_lines_where_they_lie(loaded, tmp_path):
+    with written_plans() as plans:
+        moved = archive.run_archive(Warehouse(loaded, "archived_in_place"), "2023-01-01", str(tmp_path / "archive"))
+    assert rows(loaded.read("invoice_line"), "line_id") == [(4,), (5,)] and moved.read("invoice_line").count() == 4
+    assert not shuffled_lookups(plans)
