@@ -69,3 +69,9 @@ def test_an_archive_picks_and_deletes_lines_where_they_lie(loaded, tmp_path):
         moved = archive.run_archive(Warehouse(loaded, "archived_in_place"), "2023-01-01", str(tmp_path / "archive"))
     assert rows(loaded.read("invoice_line"), "line_id") == [(4,), (5,)] and moved.read("invoice_line").count() == 4
     assert not shuffled_lookups(plans)
+
+
+def test_a_stored_settlement_purges_lines_where_they_lie(loaded):
+    with written_plans() as plans, loaded.commit() as commit:
+        settle_stored(commit)
+    assert loaded.read("invoice_line").count() == 4 and not shuffled_lookups(plans)
