@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import NET
 from tallyhouse.model import DISCOUNT, INVOICE
 from tallyhouse.operators.joins import best_match, narrowed_to
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.mutations import update_from, upsert
 from tallyhouse.operators.screening import require_no_rejects
 from tallyhouse.plans.loads.sales import screen_table
@@ -47,10 +48,11 @@ def run_rule_changes(inputs: Inputs, store: TableStore) -> DataFrame:
 
         partitions = commit.touched_by(affected, INVOICE.key)
         before = commit.read_partitions(INVOICE.name, partitions)
-        incoming = _as_they_came(commit, partitions, narrowed_to(before, affected, INVOICE.key), old_rules)
-        restated = upsert(before, apply_best_discount(incoming, new_rules), INVOICE.key, affected)
+        ids = KeySet.of(affected, INVOICE.key, commit.scratch)
+        incoming = _as_they_came(commit, partitions, ids, ids.keep(before), old_rules)
+        restated = ids.drop(before).unionByName(apply_best_discount(incoming, new_rules))
         after = commit.replace_partitions(INVOICE.name, restated, partitions)
-        return commit.append(RESTATEMENTS, _differences(before, after))
+        return commit.append(RESTATEMENTS, _differences(ids.keep(before), ids.keep(after)))
 
 
 def restate_discounts(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
@@ -58,7 +60,7 @@ def restate_discounts(spark: SparkSession, data_dir: str, cutoff: str = "2024-07
     inputs, store, early = Inputs(spark, data_dir), TableStore.temporary(spark), recorded_before(cutoff)
     with store.commit() as commit:
         merge_rule_changes(commit, inputs.read("discounts"), inputs.read("discount_changes").where(early))
-        merge_batch(commit, inputs.sales())
+        merge_batch(commit, inputs.sales(commit.scratch))
     return run_rule_changes(inputs.where(~early, "discount_changes"), store)
 
 
@@ -68,10 +70,13 @@ def _invoices_under(invoices: DataFrame, rules: DataFrame) -> DataFrame:
     return eligible_rules(invoices, rules).select(INVOICE.key).union(naming.select(INVOICE.key)).distinct()
 
 
-def _as_they_came(commit: Commit, partitions: Partitions, invoices: DataFrame, rules: DataFrame) -> DataFrame:
+def _as_they_came(
+    commit: Commit, partitions: Partitions, ids: KeySet, invoices: DataFrame, rules: DataFrame
+) -> DataFrame:
     """Take away the discounts that `rules` granted, and put back the incoming ones where the store has kept them."""
-    granted = without_settled_values(narrowed_to(invoices, eligible_rules(invoices, rules), INVOICE.key))
-    incoming = upsert(granted, commit.read_partitions(INCOMING_INVOICES, partitions, like=granted), INVOICE.key)
+    kept = ids.keep(commit.read_partitions(INCOMING_INVOICES, partitions, like=invoices))
+    granted = KeySet.only_in(eligible_rules(invoices, rules), kept, INVOICE.key, commit.scratch)
+    incoming = without_settled_values(granted.keep(invoices)).unionByName(kept)
     return update_from(invoices, incoming, INVOICE.key, _DISCOUNT_COLUMNS)
 
 

@@ -75,3 +75,11 @@ def test_a_stored_settlement_purges_lines_where_they_lie(loaded):
     with written_plans() as plans, loaded.commit() as commit:
         settle_stored(commit)
     assert loaded.read("invoice_line").count() == 4 and not shuffled_lookups(plans)
+
+
+def test_a_restatement_picks_its_invoices_where_they_lie(spark, tmp_path):
+    change = (1, 7, "2020-01-01", None, 50, 0, "2025-01-01 00:00:00")
+    data_dir = write_inputs(tmp_path, invoices=[invoice(1, "2020-06-01", amount=8)], discount_changes=[change])
+    with written_plans() as plans:
+        restated = rule_changes.restate_discounts(spark, data_dir)
+    assert rows(restated, "invoice_id", "difference") == [(1, -4)] and not shuffled_lookups(plans)
