@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import CHILDREN_FIRST, CLIENT, INVOICE, PRICE, STOCK, TABLES, Table
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import accepted, require_no_rejects
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, under_surviving_ids
 from tallyhouse.plans.loads.calendar import grow_calendar
 from tallyhouse.plans.loads.products import refresh_products
-from tallyhouse.plans.loads.sales import screen_table
+from tallyhouse.plans.loads.sales import key_number, screen_table
 from tallyhouse.plans.loads.stock import FILES_TAKEN
 from tallyhouse.plans.warehouse.build import run_build
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.plans.warehouse.integrity import screen_rows
 from tallyhouse.sources.inputs import Inputs, recorded_before
-from tallyhouse.sources.tables import Snapshot
+from tallyhouse.sources.tables import Commit
 
 CLEAR_LOG = "clear_request"
 
@@ -95,12 +95,14 @@ def append_prices(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01"
     return warehouse.table(PRICE.name)
 
 
-def _count_blocking_rows(snapshot: Snapshot, table: Table, listed: Collection[str]) -> DataFrame:
-    """Rows are counted by their references first, so a hot parent is looked up once and not once per row."""
+def _count_blocking_rows(commit: Commit, table: Table, listed: Collection[str]) -> DataFrame:
+    """Rows are counted where they lie, against the sets of their parents' keys."""
     staying = {} if table.name in listed else table.foreign_keys
     references = {column: parent for column, parent in staying.items() if parent[0] in listed}
-    rows = snapshot.read(table.name).groupBy(*references).agg(F.count("*").alias("n"), F.lit(False).alias("blocks"))
+    rows = commit.read(table.name).withColumn("blocks", F.lit(False))
     for column, (parent, parent_column) in references.items():
-        keys = snapshot.read(parent).selectExpr(f"{parent_column} AS {column}", "true AS found")
-        rows = lookup_join(rows, keys, column, "left").withColumn("blocks", F.expr("blocks OR found")).drop("found")
-    return rows.selectExpr("coalesce(sum(n), 0) AS rows_before", "coalesce(sum(if(blocks, n, 0)), 0) AS blocking_rows")
+        parents = commit.read(parent)
+        keys = KeySet.of(parents.select(key_number(parents, parent_column).alias(column)), column, commit.scratch)
+        marked = keys.mark(rows.withColumn(column, key_number(rows, column)), "found")
+        rows = marked.withColumn("blocks", F.expr("blocks OR found")).drop("found")
+    return rows.selectExpr("count(*) AS rows_before", "count_if(blocks) AS blocking_rows")

@@ -83,3 +83,10 @@ def test_a_restatement_picks_its_invoices_where_they_lie(spark, tmp_path):
     with written_plans() as plans:
         restated = rule_changes.restate_discounts(spark, data_dir)
     assert rows(restated, "invoice_id", "difference") == [(1, -4)] and not shuffled_lookups(plans)
+
+
+def test_blocking_rows_are_counted_where_they_lie(loaded):
+    with written_plans() as plans:
+        log = maintenance.run_clear(Warehouse(loaded, "cleared_in_place"), ["invoice"])
+    assert rows(log.where("blocking_rows > 0"), "table_name", "blocking_rows") == [("invoice_line", 6)]
+    assert not shuffled_lookups(plans, "LeftOuter")
