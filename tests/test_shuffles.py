@@ -44,6 +44,13 @@ def groupings_of_all_lines(plans):
     return [grouping for grouping in groupings if "isnull(line_id" not in grouping]
 
 
+def test_a_load_checks_the_lines_where_they_lie(inputs, store):
+    with written_plans() as plans, store.commit() as commit:
+        refresh_sales(commit, inputs, {})
+    assert store.read("invoice_line").count() == 6
+    assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans, "LeftOuter")
+
+
 def test_lines_are_dealt_to_their_years_where_they_lie(spark, inputs):
     with written_plans() as plans, Scratch(spark) as scratch:
         batches = updates._batches_by_year(inputs, 2022, 2023, scratch)
