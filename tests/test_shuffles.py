@@ -97,3 +97,9 @@ def test_blocking_rows_are_counted_where_they_lie(loaded):
         log = maintenance.run_clear(Warehouse(loaded, "cleared_in_place"), ["invoice"])
     assert rows(log.where("blocking_rows > 0"), "table_name", "blocking_rows") == [("invoice_line", 6)]
     assert not shuffled_lookups(plans, "LeftOuter")
+
+
+def test_an_export_shuffles_only_repeated_lines_to_drop_copies(spark, inputs):
+    with written_plans() as plans, Scratch(spark) as scratch:
+        exports.sales_lines(inputs, scratch)
+    assert plans and not groupings_of_all_lines(plans)
