@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.transforms import union_tagged
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
@@ -76,15 +77,15 @@ class StreamJob:
 
 
 def first_arrivals(commit: Commit, ledger: str, rows: DataFrame, key: str) -> DataFrame:
-    """Of rows with a unique `key`, those that no earlier batch brought.
+    """Of rows with a unique integer `key`, those that no earlier batch brought.
 
     A copy may come months later, so no watermark could expire the keys seen. They are kept in the
     table `ledger` instead of the executors' state, and a batch reads only those in its own ranges of ids.
     """
     touched = commit.touched_by(rows, key)
     seen = commit.read_partitions(ledger, touched, like=rows.select(key))
-    new = commit.scratch.materialize(rows.join(seen, key, "left_anti"))
-    commit.replace_partitions(ledger, seen.union(new.select(key)), touched)
+    new = commit.scratch.materialize(KeySet.in_both(rows, seen, key, commit.scratch).drop(rows))
+    commit.replace_partitions(ledger, seen.union(new.select(key)), touched, scanned=True)
     return new
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import gross_sum
-from tallyhouse.operators.joins import in_ranges_of, narrowed_to
+from tallyhouse.operators.joins import in_ranges_of
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.mutations import upsert
 from tallyhouse.operators.screening import rejected
 from tallyhouse.plans.loads.products import product_rows
@@ -42,10 +43,10 @@ def daily_sales_job(inputs: Inputs) -> StreamJob:
         return totals.groupBy("product_id", "invoice_date").agg(*counts, money)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
-        new = first_arrivals(commit, "seen_line", unique_lines(lines), "line_id")
+        new = first_arrivals(commit, "seen_line", unique_lines(lines, commit.scratch), "line_id")
 
         def needed(table: DataFrame, key: str) -> DataFrame:
-            return narrowed_to(table.where(in_ranges_of(new, key)), new, key)
+            return KeySet.of(new, key, commit.scratch).keep(table.where(in_ranges_of(new, key)))
 
         headers, billed = unique_invoices(needed(invoices, "invoice_id")), billed_prices(needed(prices, "product_id"))
         totals = at_billed_prices(sold_lines(new, headers), billed, how="left").selectExpr(

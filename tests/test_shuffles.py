@@ -103,3 +103,11 @@ def test_an_export_shuffles_only_repeated_lines_to_drop_copies(spark, inputs):
     with written_plans() as plans, Scratch(spark) as scratch:
         exports.sales_lines(inputs, scratch)
     assert plans and not groupings_of_all_lines(plans)
+
+
+def test_daily_sales_find_the_new_lines_where_they_lie(inputs, store):
+    with written_plans() as plans, store.commit() as commit:
+        for last in (2, 5):
+            products.daily_sales_job(inputs).apply(commit, inputs.read("invoice_lines").where(f"line_id <= {last}"))
+    assert rows(store.read(products.DAILY_SALES), "n_lines") == [(2,)] * 3
+    assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
