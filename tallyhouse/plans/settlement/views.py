@@ -9,7 +9,7 @@ from tallyhouse.plans.settlement.discounts import amounts_after_discount, best_r
 from tallyhouse.plans.settlement.pricing import gross_amounts
 from tallyhouse.plans.settlement.settle import priced_invoices, settle
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 _VIEWS_SIDE_BY_SIDE = """
     WITH best AS (SELECT invoice_id, count(*) AS n_rules FROM best_discounts GROUP BY invoice_id)
@@ -39,7 +39,7 @@ def register_views(sales: Sales) -> None:
 
 def warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the four views says of every settled invoice, asked through SQL."""
-    sales = Inputs(spark, data_dir).sales()
+    sales = Inputs(spark, data_dir).sales(Scratch(spark))
     register_views(sales._replace(invoices=materialize(settle(sales))))
     return spark.sql(_VIEWS_SIDE_BY_SIDE)
 

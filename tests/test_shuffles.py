@@ -111,3 +111,10 @@ def test_daily_sales_find_the_new_lines_where_they_lie(inputs, store):
             products.daily_sales_job(inputs).apply(commit, inputs.read("invoice_lines").where(f"line_id <= {last}"))
     assert rows(store.read(products.DAILY_SALES), "n_lines") == [(2,)] * 3
     assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
+
+
+def test_the_views_shuffle_only_repeated_lines_to_drop_copies(spark, inputs, tmp_path):
+    with written_plans() as plans:
+        answers = views.warehouse_views(spark, str(tmp_path / "in"))
+    assert not groupings_of_all_lines([*plans, plan_of(answers)])
+    assert rows(answers, "invoice_id", "line_amount") == [(1, 4), (2, 4)]
