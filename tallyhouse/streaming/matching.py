@@ -5,10 +5,13 @@ waits in a table until its header comes, however late, and is then decided by th
 Nothing is declared alone for want of a partner until `close_matching` says the feeds are complete.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.keysets import KeySet, drop_copies
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit, TableStore
@@ -24,13 +27,15 @@ def _match_batch(commit: Commit, headers: DataFrame, lines: DataFrame) -> None:
     headers = headers.select("invoice_id", "recorded_at")
     lines = lines.select("line_id", "invoice_id", "recorded_at")
     touched = commit.touched_by(headers.select("invoice_id").union(lines.select("invoice_id")), "invoice_id")
-    headers = commit.read_partitions(HEADERS, touched, like=headers).union(headers).distinct()
-    header_times = commit.replace_partitions(HEADERS, headers, touched).toDF("invoice_id", "header_at")
+    headers = commit.read_partitions(HEADERS, touched, like=headers).union(headers)
+    headers = drop_copies(headers, "invoice_id", commit.scratch, whole_rows=True)
+    header_times = commit.replace_partitions(HEADERS, headers, touched, scanned=True).toDF("invoice_id", "header_at")
 
-    reported = commit.read_partitions(MATCHES, touched, like=lines).select("line_id").where("line_id IS NOT NULL")
-    open_lines = lines.unionByName(commit.read_partitions(WAITING, touched, like=lines)).dropDuplicates(["line_id"])
-    paired = lookup_join(open_lines.join(reported, "line_id", "left_anti"), header_times, "invoice_id", "left")
-    paired = commit.scratch.materialize(paired)
+    reported = commit.read_partitions(MATCHES, touched, like=lines)
+    arrived = lines.unionByName(commit.read_partitions(WAITING, touched, like=lines))
+    unreported = KeySet.in_both(arrived, reported, "line_id", commit.scratch).drop(arrived)
+    open_lines = drop_copies(unreported, "line_id", commit.scratch)
+    paired = commit.scratch.materialize(lookup_join(open_lines, header_times, "invoice_id", "left"))
 
     waits = F.expr("header_at IS NULL AND invoice_id IS NOT NULL")
     matched = f"abs(recorded_at - header_at) <= {MAX_LAG}"
@@ -40,10 +45,10 @@ def _match_batch(commit: Commit, headers: DataFrame, lines: DataFrame) -> None:
         f"if({matched}, 'matched', 'line_alone') AS status",
         f"if({matched}, (recorded_at - header_at) DIV INTERVAL 1 SECOND, NULL) AS lag_seconds",
     )
-    results = commit.read_partitions(MATCHES, touched, like=decided).union(decided)
+    report = commit.append if commit.has(MATCHES) else partial(commit.replace_partitions, partitions=touched)
     run_together(
         commit.spark,
-        lambda: commit.replace_partitions(MATCHES, results, touched),
+        lambda: report(MATCHES, decided),
         lambda: commit.replace_partitions(WAITING, paired.where(waits).drop("header_at"), touched),
     )
 
@@ -63,8 +68,8 @@ def close_matching(store: TableStore, complete_through: str | None = None) -> Da
         overdue = F.expr(f"recorded_at + {MAX_LAG}") <= F.lit(complete_through).cast("timestamp_ntz")
     with store.commit() as commit:
         waiting = commit.read(WAITING)
-        accounted_for = commit.read(MATCHES).where("status != 'line_alone'").select("invoice_id").distinct()
-        headers = commit.read(HEADERS).where(overdue).join(accounted_for, "invoice_id", "left_anti")
+        accounted_for = commit.read(MATCHES).where("status != 'line_alone'")
+        headers = KeySet.of(accounted_for, "invoice_id", commit.scratch).drop(commit.read(HEADERS).where(overdue))
         lines_alone = waiting.where(overdue).selectExpr(
             "invoice_id", "line_id", "'line_alone' AS status", "cast(NULL AS bigint) AS lag_seconds"
         )

@@ -118,3 +118,13 @@ def test_the_views_shuffle_only_repeated_lines_to_drop_copies(spark, inputs, tmp
         answers = views.warehouse_views(spark, str(tmp_path / "in"))
     assert not groupings_of_all_lines([*plans, plan_of(answers)])
     assert rows(answers, "invoice_id", "line_amount") == [(1, 4), (2, 4)]
+
+
+def test_matching_never_writes_a_reported_line_again(inputs, store):
+    job, headers, lines = matching.matching_job(inputs), inputs.read("invoices"), inputs.read("invoice_lines")
+    with store.commit() as commit:
+        job.apply(commit, headers, lines.where("line_id <= 2"))
+        reported = set(commit.folders(matching.MATCHES))
+        job.apply(commit, headers, lines)
+    assert reported < set(commit.folders(matching.MATCHES))
+    assert rows(store.read(matching.MATCHES), "line_id") == list(zip(range(6)))
