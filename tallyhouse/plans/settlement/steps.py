@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
-from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
+from tallyhouse.operators.keysets import KeySet
+from tallyhouse.operators.mutations import delete_where, update_from
 from tallyhouse.plans.settlement.discounts import MATCHED, with_best_rule, with_discounted_amount, with_total
 from tallyhouse.plans.settlement.pricing import gross_amounts
 from tallyhouse.plans.stored import SALES_TABLES, is_warehouse, stored_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Commit, TableStore
 
 LOG_SCHEMA = "step int, step_name string, attempt int, rows_affected bigint, invoices_after bigint, lines_after bigint"
@@ -29,7 +31,8 @@ def update_amount(sales: Sales) -> DataFrame:
 
 
 def delete_lines(sales: Sales) -> DataFrame:
-    return delete_matching(sales.lines, sales.invoices.where("amount IS NULL"), "invoice_id")
+    purged = KeySet.of(sales.invoices.where("amount IS NULL"), "invoice_id", Scratch(sales.lines.sparkSession))
+    return purged.drop(sales.lines)
 
 
 def delete_invoices(sales: Sales) -> DataFrame:
@@ -69,7 +72,8 @@ def begin_settlement(inputs: Inputs, store: TableStore) -> None:
     """Store the extracts, so that every later attempt works on the same rows. A warehouse has its own."""
     with store.commit() as commit:
         if not is_warehouse(commit):
-            run_together(store.spark, *(partial(commit.replace, *table) for table in zip(SALES_TABLES, inputs.sales())))
+            extracts = zip(SALES_TABLES, inputs.sales(commit.scratch))
+            run_together(store.spark, *(partial(commit.replace, *table) for table in extracts))
         sizes = {name: commit.read(name).count() for name in (INVOICE.name, INVOICE_LINE.name)}
         commit.notes[_PROGRESS] = {"sizes": sizes, "log": []}
 

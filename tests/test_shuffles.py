@@ -128,3 +128,10 @@ def test_matching_never_writes_a_reported_line_again(inputs, store):
         job.apply(commit, headers, lines)
     assert reported < set(commit.folders(matching.MATCHES))
     assert rows(store.read(matching.MATCHES), "line_id") == list(zip(range(6)))
+
+
+def test_the_steps_store_and_delete_lines_where_they_lie(inputs, store):
+    with written_plans() as plans:
+        steps.run_stepwise_settlement(inputs, store, stop_after=2)
+    assert store.read("invoice_line").count() == 4
+    assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
