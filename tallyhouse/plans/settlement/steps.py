@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
 from tallyhouse.operators.keysets import KeySet
-from tallyhouse.operators.mutations import delete_where, update_from
+from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
 from tallyhouse.plans.settlement.discounts import MATCHED, with_best_rule, with_discounted_amount, with_total
 from tallyhouse.plans.settlement.pricing import gross_amounts
-from tallyhouse.plans.stored import SALES_TABLES, is_warehouse, stored_sales
+from tallyhouse.plans.stored import SALES_TABLES, StoredSales, is_warehouse, stored_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import Scratch
@@ -31,8 +31,11 @@ def update_amount(sales: Sales) -> DataFrame:
 
 
 def delete_lines(sales: Sales) -> DataFrame:
-    purged = KeySet.of(sales.invoices.where("amount IS NULL"), "invoice_id", Scratch(sales.lines.sparkSession))
-    return purged.drop(sales.lines)
+    """Stored invoices are cheap to gather ids from. Others would have to be priced once more for that."""
+    purged = sales.invoices.where("amount IS NULL")
+    if isinstance(sales, StoredSales):
+        return KeySet.of(purged, "invoice_id", Scratch(purged.sparkSession)).drop(sales.lines)
+    return delete_matching(sales.lines, purged, "invoice_id")
 
 
 def delete_invoices(sales: Sales) -> DataFrame:
