@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GROSS, percent_off
 from tallyhouse.model import DISCOUNT, Sales
 from tallyhouse.operators.joins import COARSE_SLOTS, best_match, interval_join, lookup_join, with_next_date
-from tallyhouse.operators.transforms import union_all
+from tallyhouse.operators.transforms import spread, union_all
 from tallyhouse.plans.settlement.discounts import with_total
 from tallyhouse.plans.settlement.pricing import complete_prices, sold_lines
 from tallyhouse.sources.scratch import Scratch
 
+# A task holds the months of its invoices in several sorts and groupings at once, so it gets about this many at most.
+INVOICES_PER_TASK = 100_000
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _VERSION_HOLDS = "month >= known_from AND (known_until IS NULL OR month < known_until)"
 
@@ -71,6 +73,7 @@ def figures_by_month(sales: Sales, scratch: Scratch) -> DataFrame:
     )
     events = [billed, headers.selectExpr("invoice_id", "first_month AS month"), _rule_months(headers, rules)]
     months = union_all(events, fill_missing=True).groupBy("invoice_id", "month").agg(F.sum("added").alias("added"))
+    months = spread(months, "invoice_id", at_least=headers.count() // INVOICES_PER_TASK + 1)
     line_sum = F.sum("added").over(Window.partitionBy("invoice_id").orderBy("month").rowsBetween(*_SO_FAR))
     priced = months.withColumn("line_sum", line_sum.cast(GROSS)).join(headers, "invoice_id")
     kept = priced.withColumn("amount", F.coalesce("line_sum", "amount")).where("amount IS NOT NULL")

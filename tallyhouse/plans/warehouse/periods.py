@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS, NET, gross_sum, net_sum
 from tallyhouse.model import INVOICE, INVOICE_LINE, Sales
+from tallyhouse.operators.keysets import drop_copies
 from tallyhouse.operators.transforms import union_all
 from tallyhouse.plans.settlement.timeline import figures_by_month, rule_versions
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.scratch import Scratch
 
 POSTINGS = "posting"
 CLOSED_MONTHS = "closed_month"
@@ -30,7 +32,7 @@ def run_close(inputs: Inputs, warehouse: Warehouse, through: str) -> DataFrame:
     if closed is None or date.fromisoformat(closed) < last:
         first = closed and (date.fromisoformat(closed) + timedelta(days=31)).replace(day=1)
         with warehouse.store.commit() as commit:
-            figures = figures_by_month(_known_by(inputs, first, last), commit.scratch)
+            figures = figures_by_month(_known_by(inputs, first, last, commit.scratch), commit.scratch)
             if closed:
                 added = commit.append(POSTINGS, postings(figures, commit.read(POSTINGS)))
             else:
@@ -76,7 +78,7 @@ def close_period(spark: SparkSession, data_dir: str, first_close: str = "2024-06
     return warehouse.store.read(POSTINGS)
 
 
-def _known_by(inputs: Inputs, first: date | None, last: date) -> Sales:
+def _known_by(inputs: Inputs, first: date | None, last: date, scratch: Scratch) -> Sales:
     """The rows that the close of `last` sees, each with the first open `month` whose close sees it."""
 
     def seen(name: str, *not_before: Column) -> DataFrame:
@@ -84,8 +86,9 @@ def _known_by(inputs: Inputs, first: date | None, last: date) -> Sales:
         return inputs.read(name).withColumn("month", month).where(F.col("month") <= last)
 
     dated = seen("invoices", F.trunc("invoice_date", "month")).where("invoice_date IS NOT NULL")
-    invoices = dated.select(*INVOICE.columns, "month").dropDuplicates([INVOICE.key])
-    lines = seen("invoice_lines").select(*INVOICE_LINE.columns, "month").distinct()
+    invoices = drop_copies(dated.select(*INVOICE.columns, "month"), INVOICE.key, scratch)
+    lines = seen("invoice_lines").select(*INVOICE_LINE.columns, "month")
+    lines = drop_copies(lines, INVOICE_LINE.key, scratch, whole_rows=True)
     return Sales(invoices, lines, seen("prices"), rule_versions(inputs.read("discounts"), seen("discount_changes")))
 
 

@@ -99,6 +99,21 @@ def test_blocking_rows_are_counted_where_they_lie(loaded):
     assert not shuffled_lookups(plans, "LeftOuter")
 
 
+def test_a_close_holds_no_table_of_all_lines(inputs, store):
+    with written_plans() as plans:
+        periods.run_close(inputs, Warehouse(store, "closed_in_place"), "2024-06")
+    assert rows(store.read("posting"), "invoice_id", "total_posted") == [(1, 4), (2, 4)]
+    assert not groupings_of_all_lines(plans)
+
+
+def test_a_close_takes_more_tasks_for_more_invoices(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(timeline, "INVOICES_PER_TASK", 2)
+    data_dir = write_inputs(tmp_path / "many", invoices=[invoice(n, "2020-01-01", amount=1) for n in range(21)])
+    with written_plans() as plans:
+        periods.run_close(Inputs(spark, data_dir), Warehouse(store, "closed_in_parts"), "2020-01")
+    assert store.read("posting").count() == 21 and re.search(r"partitioning\(invoice_id#\d+L, 11\)", "".join(plans))
+
+
 def test_an_export_shuffles_only_repeated_lines_to_drop_copies(spark, inputs):
     with written_plans() as plans, Scratch(spark) as scratch:
         exports.sales_lines(inputs, scratch)
