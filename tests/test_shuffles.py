@@ -150,3 +150,11 @@ def test_the_steps_store_and_delete_lines_where_they_lie(inputs, store):
         steps.run_stepwise_settlement(inputs, store, stop_after=2)
     assert store.read("invoice_line").count() == 4
     assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans)
+
+
+def test_an_append_checks_new_lines_where_they_lie(spark, loaded, tmp_path):
+    late = Inputs(spark, write_inputs(tmp_path / "late", invoice_lines=[line(n, 1, 1, 1) for n in range(6, 11)]))
+    with written_plans() as plans, loaded.commit() as commit:
+        append_sales(commit, {INVOICE_LINE: late.read("invoice_lines")})
+    assert loaded.read("invoice_line").count() == 11
+    assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans, "LeftAnti|LeftOuter")
