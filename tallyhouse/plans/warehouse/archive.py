@@ -59,6 +59,7 @@ def run_archive(warehouse: Warehouse, cutoff: str, location: str) -> TableStore:
     with warehouse.store.commit() as commit:
         leaving = _leaving(commit, date.fromisoformat(cutoff))
         with archive.commit() as arrival:
+            arrival.adopt_ranges(commit)
             run_together(commit.spark, *(partial(_store, arrival, *moved) for moved in leaving.items()))
             if ARCHIVED_BEFORE not in arrival.notes:
                 arrival.notes[_ARCHIVED_SINCE] = commit.notes.get(ARCHIVED_BEFORE, "")

@@ -1,6 +1,7 @@
 """Jobs that store sales shuffle whole lines only to price them or to lay them out, never to look up an id."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
@@ -11,7 +12,8 @@ from tallyhouse.plans.settlement.settle import settle_stored
 from tallyhouse.plans.warehouse import archive, exports, maintenance, periods, updates
 from tallyhouse.plans.warehouse.catalog import Warehouse
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, switched_on
+from tallyhouse.sources.tables import TableStore
 from tallyhouse.streaming import invoices, matching, products
 from tests.compare import plan_of, rows, written_plans
 from tests.inputs import invoice, line, price, write_inputs
@@ -34,6 +36,18 @@ def loaded(inputs, store):
     return store
 
 
+@pytest.fixture
+def ranged(spark, tmp_path):
+    """A loaded store whose 300 invoices and 600 lines fill several ranges. The last 50 invoices are of a later year."""
+    headers = [invoice(n, "2022-06-01" if n < 250 else "2024-06-01") for n in range(300)]
+    lines, prices = [line(n, n // 2, 1, 1) for n in range(600)], [price(1, 1, "2022-01-01", 2)]
+    data_dir = write_inputs(tmp_path / "many", invoices=headers, invoice_lines=lines, prices=prices)
+    store = TableStore(spark, str(tmp_path / "ranged"), range_bytes=6000)
+    with store.commit() as commit:
+        refresh_sales(commit, Inputs(spark, data_dir), {})
+    return store
+
+
 def shuffled_lookups(plans, how="LeftSemi|LeftAnti"):
     return re.findall(rf"(?:SortMerge|ShuffledHash)Join \[(?:_key_)?(?:invoice|line)_id.*, (?:{how})", "".join(plans))
 
@@ -158,3 +172,20 @@ def test_an_append_checks_new_lines_where_they_lie(spark, loaded, tmp_path):
         append_sales(commit, {INVOICE_LINE: late.read("invoice_lines")})
     assert loaded.read("invoice_line").count() == 11
     assert not groupings_of_all_lines(plans) and not shuffled_lookups(plans, "LeftAnti|LeftOuter")
+
+
+def test_an_archive_of_several_ranges_is_written_once(ranged, tmp_path):
+    moved = archive.run_archive(Warehouse(ranged, "archived_once"), "2023-01-01", str(tmp_path / "archive")).snapshot()
+    assert rows(moved.read("invoice_line"), "line_id") == list(zip(range(500)))
+    assert len(moved.folders("invoice_line")) > 1
+    assert not [location for location in moved.superseded_locations() if "/archive/invoice" in location]
+
+
+def test_a_setting_stays_on_until_the_last_overlapping_write_ends(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    with ExitStack() as longer:
+        with switched_on(spark, setting, on="16m", off=usual):
+            longer.enter_context(switched_on(spark, setting, on="16m", off=usual))
+        assert spark.conf.get(setting) == "16m"
+    assert spark.conf.get(setting) == usual
