@@ -9,11 +9,13 @@ from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.mutations import delete_matching, delete_where, update_from
 from tallyhouse.plans.settlement.discounts import apply_best_discount
 from tallyhouse.plans.settlement.pricing import complete_prices, gross_amounts
-from tallyhouse.plans.stored import is_warehouse, stored_sales
+from tallyhouse.plans.stored import is_warehouse, stored_sales, updated_invoices
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Commit, TableStore
 
 SETTLED_COLUMNS = ("amount", "discount_id", "discounted_amount", "total_amount")
+# A rule has a copy for each of up to 256 time slots, so these make half a million rows at most.
+MAX_BROADCAST_RULES = 2000
 
 
 def settle(sales: Sales) -> DataFrame:
@@ -71,11 +73,17 @@ def settle_stored(commit: Commit) -> None:
 
     Both tables change in one commit, so no reader sees a line whose invoice is already gone.
     """
-    sales = stored_sales(commit)
     commit.bucket_together([INVOICE_LINE.name, INVOICE.name], INVOICE.key)
-    settled = commit.replace(INVOICE.name, settle(sales), INVOICE.key)
+    sales = stored_sales(commit)
+    if sales.discounts.count() <= MAX_BROADCAST_RULES:
+        rules = F.broadcast(sales.discounts)
+        amounts = commit.scratch.materialize(gross_amounts(sales).sortWithinPartitions(INVOICE.key))
+        rows = updated_invoices(commit, amounts, lambda some, own: apply_best_discount(at_amounts(some, own), rules))
+        settled = commit.replace_buckets(INVOICE.name, rows)
+    else:
+        settled = commit.replace(INVOICE.name, settle(sales), INVOICE.key)
     purged = KeySet.only_in(sales.invoices.where("amount IS NULL"), settled, INVOICE.key, commit.scratch)
-    commit.replace(INVOICE_LINE.name, purged.drop(sales.lines), INVOICE.key)
+    commit.rewrite(INVOICE_LINE.name, commit.touched_by(purged.keep(sales.lines), INVOICE.key), purged.drop)
 
 
 def store_remaining_lines(commit: Commit, inputs: Inputs) -> DataFrame:

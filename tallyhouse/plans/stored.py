@@ -1,7 +1,7 @@
 """What a table store holds, as the jobs that share it see it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ ARCHIVED_BEFORE = "archived_before"
 # A bucketed join has one task per bucket. Large tables get more tasks by being joined in up to this many sections.
 MAX_SECTIONS = 64
 RANGES_PER_SECTION = 4
+# An update sorts whole invoices, several times over, so its tasks take fewer.
+RANGES_PER_UPDATE = 2
 
 
 class StoredSales(Sales):
@@ -54,19 +56,35 @@ def lines_with_headers(snapshot: Snapshot, *columns: str) -> DataFrame:
     key, headers, lines = INVOICE.key, set(snapshot.folders(INVOICE.name)), set(snapshot.folders(INVOICE_LINE.name))
     hot = {folder: span.low for folder in lines if (span := Span.of(folder)).low == span.high}
     joins = []
-    for section in _sections(headers | (lines - hot.keys())):
+    for section in _sections(headers | (lines - hot.keys()), RANGES_PER_SECTION):
         invoices = snapshot.read_folders(INVOICE.name, section & headers, in_buckets=True).select(key, *columns)
         joins.append(snapshot.read_folders(INVOICE_LINE.name, section & lines, in_buckets=True).join(invoices, key))
     if hot:
         invoices = snapshot.read(INVOICE.name).where(F.col(key).isin(set(hot.values()))).select(key, *columns)
         joins.append(snapshot.read_folders(INVOICE_LINE.name, hot).join(F.broadcast(invoices), key))
-    if len(joins) > 1:
+    return _in_own_tasks(joins).select(*INVOICE_LINE.columns, *columns)
+
+
+def updated_invoices(
+    snapshot: Snapshot, values: DataFrame, update: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """`update` the bucketed invoices from a table of `values` by `invoice_id`. Only the values are shuffled."""
+    parts = []
+    for section in _sections(set(snapshot.folders(INVOICE.name)), RANGES_PER_UPDATE):
+        bounds = [bound for folder in section for bound in Span.of(folder)]
+        own = values.where(F.col(INVOICE.key).between(min(bounds, default=0), max(bounds, default=0)))
+        parts.append(update(snapshot.read_folders(INVOICE.name, section, in_buckets=True), own))
+    return _in_own_tasks(parts)
+
+
+def _in_own_tasks(sections: Sequence[DataFrame]) -> DataFrame:
+    if len(sections) > 1:
         # A union would fuse equally partitioned sections into one task per bucket. A computed key hides the likeness.
-        joins = [joined.withColumn(key, F.greatest(key, key)) for joined in joins]
-    return union_all(joins).select(*INVOICE_LINE.columns, *columns)
+        sections = [rows.withColumn(INVOICE.key, F.greatest(INVOICE.key, INVOICE.key)) for rows in sections]
+    return union_all(sections)
 
 
-def _sections(folders: set[str]) -> Sequence[set[str]]:
+def _sections(folders: set[str], ranges_each: int) -> Sequence[set[str]]:
     """The folders in at least one run of ids, cut only where no folder reaches across."""
     clusters, reach = [], -math.inf
     for folder in sorted(folders, key=Span.of):
@@ -75,5 +93,5 @@ def _sections(folders: set[str]) -> Sequence[set[str]]:
             clusters.append(set())
         clusters[-1].add(folder)
         reach = max(reach, span.high)
-    size = max(RANGES_PER_SECTION, math.ceil(len(clusters) / MAX_SECTIONS))
+    size = max(ranges_each, math.ceil(len(clusters) / MAX_SECTIONS))
     return [set().union(*clusters[start : start + size]) for start in range(0, max(len(clusters), 1), size)]

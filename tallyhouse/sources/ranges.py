@@ -54,10 +54,14 @@ class Partitions(NamedTuple):
         return self.spans[max(count - 1, 0) : count]
 
 
+def range_spans(starts: Sequence[int]) -> list[Span]:
+    return [Span(low, following - 1) for low, following in pairwise([LOWEST_ID, *starts, HIGHEST_ID + 1])]
+
+
 def range_label(column: str, starts: Sequence[int]) -> Column:
     """`low_high` of the range that each id falls in, found by binary search. Null counts as the lowest id."""
     lows = [LOWEST_ID, *starts]
-    labels = ",".join(f"{low}_{following - 1}" for low, following in pairwise([*lows, HIGHEST_ID + 1]))
+    labels = ",".join(f"{low}_{high}" for low, high in range_spans(starts))
     if not starts:
         return F.lit(labels)
     ordered = F.split(F.lit(",".join(map(str, lows))), ",").cast("array<bigint>")

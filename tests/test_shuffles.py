@@ -2,12 +2,14 @@
 
 import re
 from contextlib import ExitStack
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from tallyhouse.model import INVOICE_LINE
+from tallyhouse.model import DISCOUNT, INVOICE_LINE
 from tallyhouse.plans.loads.sales import append_sales, refresh_sales
-from tallyhouse.plans.settlement import incremental, rule_changes, steps, timeline, views
+from tallyhouse.plans.settlement import incremental, rule_changes, settle, steps, timeline, views
 from tallyhouse.plans.settlement.settle import settle_stored
 from tallyhouse.plans.warehouse import archive, exports, maintenance, periods, updates
 from tallyhouse.plans.warehouse.catalog import Warehouse
@@ -189,3 +191,39 @@ def test_a_setting_stays_on_until_the_last_overlapping_write_ends(spark):
             longer.enter_context(switched_on(spark, setting, on="16m", off=usual))
         assert spark.conf.get(setting) == "16m"
     assert spark.conf.get(setting) == usual
+
+
+def test_settling_again_writes_only_the_ranges_whose_lines_change(spark, ranged, tmp_path):
+    late = write_inputs(tmp_path / "late", invoices=[invoice(300, "2021-06-01")], invoice_lines=[line(600, 300, 1, 1)])
+    with ranged.commit() as commit:
+        settle_stored(commit)
+        settled = set(commit.folders("invoice_line"))
+        append_sales(commit, Inputs(spark, late).extracts())
+        assert commit.read("invoice_line").count() == 601
+        settle_stored(commit)
+    assert len(settled) > 1 and set(ranged.snapshot().folders("invoice_line")) == settled
+    assert rows(ranged.read("invoice_line"), "line_id") == list(zip(range(600)))
+
+
+def test_lines_that_fill_their_files_go_to_their_buckets_without_a_shuffle(spark, inputs, tmp_path):
+    store = TableStore(spark, str(tmp_path / "filled"), range_bytes=4 << 20)
+    lines = spark.range(0, 60_000, 1, 6).selectExpr("id", "id DIV 2", "1L", "1").toDF(*INVOICE_LINE.columns)
+    with store.commit() as commit, switched_on(spark, "spark.sql.files.minPartitionNum", on="6", off=None):
+        refresh_sales(commit, inputs, {})
+        commit.replace("invoice_line", lines)
+        with written_plans() as plans:
+            settle_stored(commit)
+    assert store.read("invoice_line").count() == 59_998 and store.snapshot().buckets("invoice_line")
+    assert not [plan for plan in plans if "line_id" in plan and "REBALANCE" in plan]
+
+
+@pytest.mark.parametrize("max_rules", [0, 1])
+def test_settlement_leaves_invoices_in_their_buckets_unless_the_rules_are_many(spark, ranged, monkeypatch, max_rules):
+    monkeypatch.setattr(settle, "MAX_BROADCAST_RULES", max_rules, raising=False)
+    rule = (7, date(2024, 1, 1), None, Decimal(50), Decimal(0))
+    with written_plans() as plans, ranged.commit() as commit:
+        commit.replace("discount", spark.createDataFrame([rule], DISCOUNT.ddl))
+        settle_stored(commit)
+    assert rows(ranged.read("invoice"), "invoice_id", "total_amount") == [(n, 4 if n < 250 else 2) for n in range(300)]
+    (discounting,) = (plan for plan in plans if "rule_id" in plan)
+    assert ("REBALANCE" in discounting) == (max_rules == 0)
