@@ -10,7 +10,6 @@ from tallyhouse.model import CALENDAR, CLIENT, INVOICE, INVOICE_LINE
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import orphans
 from tallyhouse.operators.keysets import KeySet
-from tallyhouse.operators.mutations import delete_matching
 from tallyhouse.operators.screening import RejectedRowError
 from tallyhouse.operators.transforms import union_all
 from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, SURVIVOR, record_merges, redirected
@@ -56,11 +55,13 @@ def run_client_merge(warehouse: Warehouse, pairs: DataFrame | None = None) -> Da
         else:
             groups = connected_components(_stored_pairs(commit, pairs), commit.scratch).toDF(CLIENT.key, SURVIVOR)
         merged = record_merges(commit, groups.where("client_id != survivor_id"))
-        moving = KeySet.of(merged, CLIENT.key, commit.scratch).keep(commit.read(INVOICE.name))
-        touched = commit.touched_by(moving, INVOICE.key)
-        moved = redirected(commit.read_partitions(INVOICE.name, touched), merged)
-        commit.replace_partitions(INVOICE.name, moved, touched)
-        commit.replace(CLIENT.name, delete_matching(commit.read(CLIENT.name), merged, CLIENT.key))
+        leaving = KeySet.of(merged, CLIENT.key, commit.scratch)
+        touched = commit.touched_by(leaving.keep(commit.read(INVOICE.name)), INVOICE.key)
+        nearby = commit.read_partitions(INVOICE.name, touched)
+        # Only the invoices that change hands are shuffled. The others are copied where they lie.
+        commit.replace_partitions(INVOICE.name, leaving.drop(nearby), touched, scanned=True)
+        commit.append(INVOICE.name, redirected(leaving.keep(nearby), merged))
+        commit.replace(CLIENT.name, leaving.drop(commit.read(CLIENT.name)))
     warehouse.publish()
     return merged
 

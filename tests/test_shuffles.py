@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.model import DISCOUNT, INVOICE_LINE
+from tallyhouse.model import CLIENT, DISCOUNT, INVOICE_LINE
 from tallyhouse.plans.loads.sales import append_sales, refresh_sales
 from tallyhouse.plans.settlement import incremental, rule_changes, settle, steps, timeline, views
 from tallyhouse.plans.settlement.settle import settle_stored
@@ -227,3 +227,18 @@ def test_settlement_leaves_invoices_in_their_buckets_unless_the_rules_are_many(s
     assert rows(ranged.read("invoice"), "invoice_id", "total_amount") == [(n, 4 if n < 250 else 2) for n in range(300)]
     (discounting,) = (plan for plan in plans if "rule_id" in plan)
     assert ("REBALANCE" in discounting) == (max_rules == 0)
+
+
+def test_a_client_merge_shuffles_only_the_invoices_that_move(spark, loaded):
+    clients = spark.range(3).selectExpr("id", "'Ana'", "DATE '1990-01-01'", "'retail'", "1").toDF(*CLIENT.columns)
+    with loaded.commit() as commit:
+        commit.replace("client", clients)
+        headers = commit.read("invoice")
+        commit.replace("invoice", headers.withColumn("client_id", headers.invoice_id))
+        settle_stored(commit)
+    with written_plans() as plans:
+        updates.run_client_merge(Warehouse(loaded, "merged_in_place"), spark.sql("SELECT 0L AS a, 2L AS b"))
+    assert rows(loaded.read("invoice"), "invoice_id", "client_id") == [(1, 1), (2, 0)]
+    assert rows(loaded.read("client"), "client_id") == [(0,), (1,)]
+    shuffles = [plan for plan in plans if "total_amount" in plan and "Exchange hashpartitioning" in plan]
+    assert shuffles and all("LeftSemi" in plan for plan in shuffles)
