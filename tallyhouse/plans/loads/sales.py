@@ -1,6 +1,7 @@
 """Prices, discounts, invoices and lines, loaded under the constraints of the model."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from tallyhouse.sources.tables import Commit, Snapshot, TableStore, rejects_of
 NUMBERED_LINES = "numbered_line"
 # The column of a sales quarantine with the key of the parent that an orphan waits for.
 AWAITED = "awaited_key"
+# These parents grow with the sales. A join with one that is too large to broadcast would shuffle all its children.
+_GROWING_PARENTS = {table.name: table.key for table in (CLIENT, EMPLOYEE, PRODUCT, INVOICE)}
 
 
 def screen_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame | KeySet]) -> DataFrame:
@@ -80,14 +83,14 @@ def refresh_sales(commit: Commit, inputs: Inputs, dimensions: Mapping[str, DataF
     Rows sent again count once, and a key whose rows differ is rejected. Each table is checked against
     what was loaded before it, so a rejected invoice takes its lines along.
     """
-    parents = dict(dimensions)
+    parents = _for_lookup(commit, dimensions)
     # Whatever was archived, these extracts bring their own prices.
     commit.notes.pop(ARCHIVED_BEFORE, None)
 
     def load(table: Table) -> None:
         rows = _one_per_key(commit, table, inputs.read(EXTRACTS[table]))
         stored = store_screened(commit, table, with_awaited_key(screen_table(rows, table, parents), table), strict)
-        parents[table.name] = KeySet.of(stored, table.key, commit.scratch) if table is INVOICE else stored
+        parents.update(_for_lookup(commit, {table.name: stored}))
 
     parents_first(commit.spark, load)
 
@@ -186,5 +189,12 @@ def number_invoice_lines(spark: SparkSession, data_dir: str, cutoff: str = "2024
     return store.read(NUMBERED_LINES).select("line_id", "invoice_id", "batch", "line_key")
 
 
+def _for_lookup(commit: Commit, parents: Mapping[str, DataFrame]) -> dict[str, DataFrame | KeySet]:
+    """The parents, with the set of its keys in place of each that grows with the sales."""
+    names = [name for name in parents if name in _GROWING_PARENTS]
+    jobs = (partial(KeySet.of, parents[name], _GROWING_PARENTS[name], commit.scratch) for name in names)
+    return {**parents, **dict(zip(names, run_together(commit.spark, *jobs)))}
+
+
 def _one_per_key(commit: Commit, table: Table, extract: DataFrame) -> DataFrame:
     return screen_copies(under_surviving_ids(commit, extract.select(table.columns)), table.key, commit.scratch)

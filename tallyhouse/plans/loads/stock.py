@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import parse_stock_time
 from tallyhouse.functions.text import parse_id, parse_quantity
 from tallyhouse.model import STOCK
 from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.ordering import next_key, with_identity
 from tallyhouse.operators.screening import Field, accepted, rejected, screen_fields, screen_parent
 from tallyhouse.operators.transforms import with_column_once
@@ -31,7 +32,7 @@ STOCK_FIELDS = (
 )
 
 
-def screen_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
+def screen_stock(lines: DataFrame, products: DataFrame | KeySet) -> DataFrame:
     """Every data line with its typed values and its verdict. The time is still text, and any text passes."""
     screened = screen_fields(parse_lines(lines, LAYOUTS["stock_file"]), STOCK_FIELDS)
     return screen_parent(screened, "product_id", products, "product_id", "code")
@@ -52,7 +53,9 @@ def refresh_stock(commit: Commit, inputs: Inputs, products: DataFrame, strict: b
     """Replace the stock table, its quarantine and the record of the files taken."""
     lines = inputs.read("stock_file")
     commit.replace(FILES_TAKEN, lines.select("file_name").distinct())
-    screened = commit.scratch.materialize(screen_stock(lines, products))
+    screened = screen_stock(lines, KeySet.of(products, "product_id", commit.scratch))
+    # Only the quarantine keeps a line's text.
+    screened = commit.scratch.materialize(screened.withColumn("raw_line", F.expr("nvl2(error_code, raw_line, NULL)")))
     return store_screened(commit, STOCK, _numbered(screened, start=1), strict)
 
 

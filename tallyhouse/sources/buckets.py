@@ -8,13 +8,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import sql_literal
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stored tables are mostly ids and amounts, which Zstandard packs far tighter than Spark's usual Snappy."""
+    return rows.write.option("compression", "zstd")
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
@@ -26,7 +31,7 @@ def write_buckets(rows: DataFrame, location: str, partition_by: str, key: str, b
     """
     if deal:
         rows = rows.withColumn("_bucket", bucket_of(key, buckets)).hint("rebalance", partition_by, "_bucket")
-    writer = rows.drop("_bucket").write.partitionBy(partition_by).bucketBy(buckets, key).sortBy(key)
+    writer = table_writer(rows.drop("_bucket")).partitionBy(partition_by).bucketBy(buckets, key).sortBy(key)
     with _external_table(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=location)
 

@@ -242,3 +242,12 @@ def test_a_client_merge_shuffles_only_the_invoices_that_move(spark, loaded):
     assert rows(loaded.read("client"), "client_id") == [(0,), (1,)]
     shuffles = [plan for plan in plans if "total_amount" in plan and "Exchange hashpartitioning" in plan]
     assert shuffles and all("LeftSemi" in plan for plan in shuffles)
+
+
+def test_a_load_shuffles_no_sale_to_find_its_product_client_or_seller(spark, inputs, store):
+    dimensions = {name: spark.range(1000).toDF(f"{name}_id") for name in ("client", "employee")}
+    with written_plans() as plans, store.commit() as commit:
+        refresh_sales(commit, inputs, dimensions | {"product": spark.range(2, 1000).toDF("product_id")})
+    assert store.read("invoice").count() == 3
+    assert rows(store.read("invoice_line_rejects"), "error_code", "error_column") == [("orphan", "product_id")] * 6
+    assert not re.search(r"partitioning\(_key_(product|client|employee)_id", "".join(plans))
