@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import CLIENT, Table
 from tallyhouse.operators.joins import in_ranges_of, lookup_join
+from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.screening import accepted, rejected
 from tallyhouse.operators.transforms import union_all, union_tagged
 from tallyhouse.plans.loads.aliases import MERGED_CLIENTS, under_surviving_ids
@@ -47,7 +48,8 @@ def retry_orphans(commit: Commit) -> None:
             return
         arrived = union_all(arrivals)
         nearby = sales_quarantine(commit, table).where(in_ranges_of(arrived, AWAITED))
-        woken = commit.scratch.materialize(lookup_join(nearby, arrived, _WAITS_FOR, "left_semi"))
+        awaited = KeySet.of(nearby, AWAITED, commit.scratch).keep(arrived)
+        woken = commit.scratch.materialize(lookup_join(nearby, awaited, _WAITS_FOR, "left_semi"))
         if woken.isEmpty():
             return
         screened = screen_for_append(commit, table, under_surviving_ids(commit, woken.select(table.columns)))

@@ -11,15 +11,7 @@ from tallyhouse.model import CALENDAR, CLIENT, DISCOUNT, EMPLOYEE, INVOICE, INVO
 from tallyhouse.operators.joins import in_ranges_of
 from tallyhouse.operators.keysets import KeySet
 from tallyhouse.operators.ordering import next_key, with_identity
-from tallyhouse.operators.screening import (
-    Check,
-    accepted,
-    rejected,
-    screen,
-    screen_copies,
-    screen_parent,
-    screen_unique_ids,
-)
+from tallyhouse.operators.screening import Check, screen, screen_copies, screen_parent, screen_unique_ids
 from tallyhouse.operators.transforms import union_all, union_tagged
 from tallyhouse.plans.loads.aliases import under_surviving_ids
 from tallyhouse.plans.loads.calendar import grow_calendar
@@ -114,14 +106,16 @@ def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Ta
         # Settlement changes four columns of a stored invoice, so a copy is known by the others.
         as_sent = F.struct(*(name for name in table.columns if table is not INVOICE or name not in SETTLED_COLUMNS))
         held = under_surviving_ids(commit, sales_quarantine(commit, table, like=rows))
-        earlier = (commit.read(table.name, like=rows), held)
-        seen = union_all(part.where(nearby).select(table.key, as_sent.alias("as_sent")) for part in earlier)
+        stored = commit.read(table.name, like=rows).where(nearby)
+        seen = union_all(part.select(table.key, as_sent.alias("as_sent")) for part in (stored, held.where(nearby)))
         known = KeySet.in_both(extracts[table], seen, table.key, commit.scratch)
         changed = known.keep(rows).withColumn("as_sent", as_sent).join(known.keep(seen), seen.columns, "left_anti")
         rows = known.drop(rows).unionByName(changed.drop("as_sent"))
-        screened = screen_for_append(commit, table, commit.scratch.materialize(rows))
-        commit.quarantine(table.name, rejected(screened))
-        added[table] = commit.append(table.name, accepted(screened).select(table.columns))
+        # There is one row per key by now, so a key can clash only with a stored one.
+        taken = KeySet.of(known.keep(stored), table.key, commit.scratch)
+        marked = taken.mark(_screen_against_parents(commit, table, rows, extracts[table]), "_taken")
+        screened = screen(marked, [Check("_taken", "duplicate_key", table.key)]).drop("_taken")
+        added[table] = commit.load(table.name, with_awaited_key(screened, table), table.columns, append=True)
 
     parents_first(commit.spark, append)
     return added
@@ -129,15 +123,8 @@ def append_sales(commit: Commit, extracts: Mapping[Table, DataFrame]) -> dict[Ta
 
 def screen_for_append(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     """Screen rows against the stored table and parents, of which only the ranges of the rows' ids are read."""
-
-    def near(name: str, key: str) -> DataFrame:
-        return commit.read(name, like=rows).where(in_ranges_of(rows, key))
-
-    parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
-    if table is INVOICE_LINE:
-        parents[INVOICE.name] = KeySet.of(near(INVOICE.name, INVOICE.key), INVOICE.key, commit.scratch)
-    screened = screen_table(screen_archived(commit, table, rows), table, parents)
-    screened = screen_unique_ids(screened, table.key, near(table.name, table.key), commit.scratch)
+    stored = commit.read(table.name, like=rows).where(in_ranges_of(rows, table.key))
+    screened = screen_unique_ids(_screen_against_parents(commit, table, rows, rows), table.key, stored, commit.scratch)
     return commit.scratch.materialize(with_awaited_key(screened, table))
 
 
@@ -189,6 +176,14 @@ def number_invoice_lines(spark: SparkSession, data_dir: str, cutoff: str = "2024
     return store.read(NUMBERED_LINES).select("line_id", "invoice_id", "batch", "line_key")
 
 
+def _screen_against_parents(commit: Commit, table: Table, rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Every check but that of the key. The invoices to read are found from `source`, so `rows` are not computed."""
+    parents = {name: commit.read(name) for name, _ in table.foreign_keys.values() if commit.has(name)}
+    if table is INVOICE_LINE:
+        parents[INVOICE.name] = commit.read(INVOICE.name, like=source).where(in_ranges_of(source, INVOICE.key))
+    return screen_table(screen_archived(commit, table, rows), table, _for_lookup(commit, parents))
+
+
 def _for_lookup(commit: Commit, parents: Mapping[str, DataFrame]) -> dict[str, DataFrame | KeySet]:
     """The parents, with the set of its keys in place of each that grows with the sales."""
     names = [name for name in parents if name in _GROWING_PARENTS]

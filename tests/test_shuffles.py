@@ -251,3 +251,13 @@ def test_a_load_shuffles_no_sale_to_find_its_product_client_or_seller(spark, inp
     assert store.read("invoice").count() == 3
     assert rows(store.read("invoice_line_rejects"), "error_code", "error_column") == [("orphan", "product_id")] * 6
     assert not re.search(r"partitioning\(_key_(product|client|employee)_id", "".join(plans))
+
+
+def test_an_append_writes_its_lines_once(spark, loaded, tmp_path):
+    copy, clash, new, orphan = line(0, 0, 1, 1), line(1, 0, 1, 9), line(6, 1, 1, 1), line(7, 99, 1, 1)
+    late = Inputs(spark, write_inputs(tmp_path / "late", invoice_lines=[copy, clash, new, new, orphan]))
+    with written_plans() as plans, loaded.commit() as commit:
+        added = append_sales(commit, {INVOICE_LINE: late.read("invoice_lines")})
+    assert rows(added[INVOICE_LINE]) == [(6, 1, 1, 1)] and loaded.read("invoice_line").count() == 7
+    assert rows(loaded.read("invoice_line_rejects"), "line_id", "error_code") == [(1, "duplicate_key"), (7, "orphan")]
+    assert sum("quantity" in plan for plan in plans) == 1
