@@ -135,7 +135,17 @@ def _solve(moments: np.ndarray, n_days: int) -> tuple[list[float], list[float]]:
     noise = 1.0
     for _ in range(10):
         precision = gram / noise + prior_precision
-        means, covariance = np.linalg.solve(precision, with_outcome / noise), np.linalg.inv(precision)
+        means, covariance = np.linalg.solve(precision, with_outcome / noise), _inverse(precision)
         residual = outcome - 2 * means @ with_outcome + means @ gram @ means
         noise = max(residual, 0) / max(n_days - len(gram) + np.trace(covariance @ prior_precision), 1) + 1e-6
     return means[len(CONTROLS) :].tolist(), np.sqrt(np.diag(covariance)[len(CONTROLS) :]).tolist()
+
+
+def _inverse(precision: np.ndarray) -> np.ndarray:
+    """Invert a symmetric matrix by its eigenvectors, scaled to a unit diagonal so that small terms keep their digits.
+
+    `np.linalg.inv` can deadlock in OpenBLAS 0.3.30 once the process has forked, as it does to start Spark.
+    """
+    scale = np.outer(np.diag(precision), np.diag(precision)) ** -0.5
+    values, vectors = np.linalg.eigh(precision * scale)
+    return (vectors / values) @ vectors.T * scale

@@ -1,11 +1,15 @@
 """The models against brute force, held-out sales and planted effects."""
 
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
@@ -274,3 +278,22 @@ def test_uplift_goes_to_the_rule_that_wins_the_band_that_grew(spark, tmp_path):
     small, large = uplift.discount_uplift(spark, data_dir).sort("discount_id").collect()
     assert small.uplift_low < 0 < small.uplift_high < 0.02 < large.uplift_low
     assert (large.uplift, large.extra_spending) == pytest.approx((0.3, 30 * 300), rel=0.1)
+
+
+def test_uplift_of_a_hundred_rules_is_solved_after_a_fork():
+    # Starting Spark forks. The solver gets a process of its own, so that a deadlock fails only this test.
+    script = """
+import os
+import numpy as np
+from tallyhouse.plans.models.uplift import CONTROLS, _solve
+
+terms = np.random.default_rng(0).normal(size=(1000, 1 + len(CONTROLS) + 100))
+moments = terms.T @ terms
+expected = _solve(moments, len(terms))
+if os.fork() == 0:
+    os._exit(0)
+os.wait()
+np.testing.assert_allclose(_solve(moments, len(terms)), expected)
+"""
+    threaded = {**os.environ, "OPENBLAS_NUM_THREADS": "8"}
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], env=threaded, check=True, timeout=60)
